@@ -43,7 +43,7 @@ def forecast_next_month(windows: DataFrame, pairs: DataFrame) -> DataFrame:
         return {"forecast": series.saved_model().predict(series.scale(series.features)[None])[0]}
 
     status = "CASE WHEN status = 'ok' AND NOT is_full THEN 'too_short' ELSE coalesce(status, 'not_loaded') END"
-    rows = windows.join(pairs, "series_key", "left").selectExpr(
+    rows = windows.join(pairs.hint("merge"), "series_key", "left").selectExpr(
         "series_key",
         f"{status} AS status",
         "if(status = 'ok' AND is_full, forecast_date, NULL) AS forecast_date",

@@ -14,14 +14,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.session import parallelism
+from panelcast.session import checkpoint, parallelism
 
 # Groups up to this length are never cut. The session setting overrides the default.
 MIN_CHUNK_ROWS_SETTING = "spark.panelcast.minChunkRows"
 MIN_CHUNK_ROWS = 100_000
 
 # Chunks grow with the table, so that there are about MAX_CUTS cuts at most and twice as many chunks of long groups.
-# That bounds the sample, the cut points and the summaries, which are all that is collected or broadcast.
+# That bounds the sample, the cut points and the summaries, and only the last two are broadcast.
 MAX_CUTS = 20_000
 SAMPLES_PER_CHUNK = 20
 
@@ -154,10 +154,8 @@ class OrderedGroups:
         stride = min(SAMPLES_PER_CHUNK, chunk_rows)
         points = f"filter(sort_array(collect_set({self._position})), (point, i) -> (i + 1) % {stride} = 0)"
         cuts = rows.sample(stride / chunk_rows, seed=0).groupBy(self._by).agg(F.expr(points).alias("_cuts"))
-        found = cuts.where("array_size(_cuts) > 0").toArrow()
-        if found.num_rows == 0:
-            return None, 0
-        return spark.createDataFrame(found, cuts.schema), max(map(len, found["_cuts"]))
+        cuts = checkpoint(cuts.where("array_size(_cuts) > 0"))
+        return cuts, cuts.selectExpr("coalesce(max(array_size(_cuts)), 0)").first()[0]
 
     def _in_chunk(self, frame: str = "") -> str:
         return f"OVER (PARTITION BY {', '.join(self._partition)} ORDER BY {', '.join(self._order)} {frame})"
@@ -173,14 +171,14 @@ class OrderedGroups:
     ) -> DataFrame:
         """Work out what each chunk carries over from the others, and combine it with the chunk's own results.
 
-        The carried values are computed here and now, so that chained steps do not multiply the plan.
+        The carried values are checkpointed, so that chained steps do not multiply the plan.
         """
         per_chunk = summary.selectExpr(
             f"{self._by} AS _group", "_chunk AS _group_chunk", *[f"{sql} AS {name}" for name, sql in carried.items()]
         ).select("_group", "_group_chunk", F.struct(*carried).alias("_carried"))
-        per_chunk = result.sparkSession.createDataFrame(per_chunk.toArrow(), per_chunk.schema)
+        same_chunk = F.expr(f"{self._by} <=> _group AND _chunk = _group_chunk")
         return (
-            result.join(F.broadcast(per_chunk), F.expr(f"{self._by} <=> _group AND _chunk = _group_chunk"), "left")
+            result.join(F.broadcast(checkpoint(per_chunk)), same_chunk, "left")
             .withColumns({name: F.expr(sql) for name, sql in combined.items()})
             .drop(*per_chunk.columns)
         )

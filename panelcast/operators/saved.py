@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.barrier import computed_once
 from panelcast.operators.latest import newest
 from panelcast.schema import FEATURES, N_INPUTS, NETWORK_ARRAYS
 
@@ -39,7 +40,8 @@ def with_status(pairs: DataFrame) -> DataFrame:
         WHEN {_IS_SCALER} AND if(coefs IS NULL, {_IS_NETWORK}, {_IS_LINEAR}) THEN 'ok'
         ELSE 'damaged'
     END"""
-    return pairs.selectExpr("*", f"{status} AS status").selectExpr("*", f"if(status = 'ok', int({_UNITS}), NULL) AS units")
+    checked = pairs.select("*", computed_once(F.expr(status).alias("status")))
+    return checked.selectExpr("*", f"if(status = 'ok', int({_UNITS}), NULL) AS units")
 
 
 def resolve(models: DataFrame, scalers: DataFrame) -> DataFrame:
@@ -70,6 +72,9 @@ def resolve(models: DataFrame, scalers: DataFrame) -> DataFrame:
 
 
 def with_saved_pair(per_series: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The series that have a usable pair, with its model and with its scaler in place of any fitted one."""
+    """The series that have a usable pair, with its model and with its scaler in place of any fitted one.
+
+    Both sides come partitioned by series, so a merge join moves nothing and keeps the work spread over all tasks.
+    """
     usable = pairs.where("status = 'ok'").select("series_key", "folder", "model_id", *MODEL_COLUMNS, *SCALER_COLUMNS)
-    return per_series.drop(*SCALER_COLUMNS).join(usable, "series_key")
+    return per_series.drop(*SCALER_COLUMNS).join(usable.hint("merge"), "series_key")

@@ -67,7 +67,6 @@ def allocate_sectors(rows: DataFrame, sectors: Sequence[Sector], is_valid: str =
         rows.selectExpr("*", f"if({is_valid}, if({feasible}, 'optimal', 'infeasible'), 'invalid') AS status")
         .selectExpr("*", *[f"if(status = 'optimal', {spends[name]}, NULL) AS {name}" for name, *_ in sectors])
         .selectExpr("*", " + ".join(f"{weight}D * {name}" for name, weight, *_ in sectors) + " AS impact")
-        .selectExpr("*", "concat(try_cast(impact AS decimal(38, 2)), ' tons') AS impact_text")
     )
 
 
@@ -77,7 +76,8 @@ def _with_defaults(requests: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame) -> DataFrame:
     """Every request row with its answer in place of its sliders."""
-    return allocate_sectors(_with_defaults(requests), DASHBOARD_SECTORS, _IN_RANGE).drop(*SLIDERS)
+    answers = allocate_sectors(_with_defaults(requests), DASHBOARD_SECTORS, _IN_RANGE).drop(*SLIDERS)
+    return answers.selectExpr("*", "concat(CAST(impact AS decimal(9, 2)), ' tons') AS impact_text")
 
 
 def slider_grid(spark: SparkSession, step: int) -> DataFrame:

@@ -57,6 +57,14 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/panelcast-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder and go on from there, so that losing an executor loses nothing."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder and go on from there, with the lineage cut."""
     folder = output_folder(rows.sparkSession)

@@ -1,7 +1,9 @@
 """Landed responses of the yearly GDP service: ``[{paging}, [{"date": "2023", "value": 41250.5}, ...]]``."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from panelcast.functions.barrier import computed_once
 from panelcast.operators.latest import newest
 
 RECORDS_DDL = "records array<struct<year: int, amount: double>>"
@@ -41,8 +43,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return (
         responses.selectExpr("*", f"CASE WHEN http_status = 200 THEN {_PARSED} END AS parsed")
         .selectExpr("*", f"{_RECORDS} AS records")
-        # Filters cannot pass a generator. Without one, a filter on the verdict would parse each body anew per use.
-        .selectExpr(*kept, f"inline(array(struct({_VERDICT} AS verdict, records)))")
+        .select(*kept, computed_once(F.expr(_VERDICT).alias("verdict"), "records"))
         .selectExpr(*kept, "verdict", "CASE WHEN verdict = 'ok' THEN records END AS records")
     )
 

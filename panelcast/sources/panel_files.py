@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.barrier import computed_once
 from panelcast.functions.cleaning import finite, series_key
 from panelcast.functions.csv_text import is_number_or_missing, position_in, split_fields, strict_date, unquote
 from panelcast.operators.latest import newest
@@ -56,8 +57,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .when(~reduce(and_, map(is_number_or_missing, MEASURES)), "bad_number")
     )
     measures = [finite(f"try_cast({name} AS double)").alias(name) for name in MEASURES]
-    # Filters cannot pass a generator. Without one, a filter on these columns would parse each line anew per use.
-    verdict = F.inline(F.array(F.struct(reason.alias("reason"), "obs_date", "country", *measures)))
+    verdict = computed_once(reason.alias("reason"), "obs_date", "country", *measures)
     return texts.select(*kept, F.expr("line_index + 1 AS line_no"), "line_text", verdict)
 
 

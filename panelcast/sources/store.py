@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.sources import paths
+from panelcast.sources.tables import MissingInput
 
 # Every FAN_IN-th update folds the last FAN_IN into one folder, every FAN_IN²-th the last FAN_IN², and so on.
 # A table with n updates thus has O(log n) live folders, and each row is rewritten O(log n) times.
@@ -46,7 +47,7 @@ class StoredTable:
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: StructType | str | None
     merge: Merge | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
@@ -143,3 +144,11 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, path, rows.schema)
     table.overwrite(rows)
     return table.read()
+
+
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`save` last wrote to a path."""
+    table = StoredTable(spark, path, schema=None)
+    if not table.exists():
+        raise MissingInput(f"No finished table at {path}")
+    return table.read()
