@@ -7,6 +7,8 @@ Landed files need the opposite on all three counts, so their lines are split wit
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelcast.functions.cleaning import finite
+
 # A field is either quoted, with inner quotes doubled, or anything up to the next comma that opens with no quote.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _NEXT_FIELD = rf"\G({_FIELD}),"
@@ -47,3 +49,8 @@ def strict_date(text: str) -> Column:
 def is_number_or_missing(text: str) -> Column:
     """Whether a text is a decimal number (exponent allowed), ``NaN``, empty or absent."""
     return F.expr(f"{text} IS NULL OR {text} RLIKE r'{_NUMBER_OR_MISSING}'")
+
+
+def to_number(text: str) -> Column:
+    """The finite number that a text names, else null. Empty texts are common, so they are spared a failing cast."""
+    return finite(f"try_cast(if({text} = '', NULL, {text}) AS double)")

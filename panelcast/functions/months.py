@@ -17,7 +17,7 @@ def on_calendar(day: str) -> Column:
 
 def month_no(day: str) -> Column:
     """The position of a month-end in the reporting calendar, from 0."""
-    return F.expr(f"int(months_between({day}, DATE'{FIRST_MONTH_END}'))")
+    return F.expr(f"(year({day}) - {FIRST_MONTH_END.year}) * 12 + month({day}) - {FIRST_MONTH_END.month}")
 
 
 def month_end(position: Column) -> Column:

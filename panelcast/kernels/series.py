@@ -24,8 +24,21 @@ class Sequences(NamedTuple):
         return float(errors @ errors) / len(errors)
 
 
+class Scaler(NamedTuple):
+    """Each feature's mean and population deviation. A constant feature has scale 1, and so becomes 0."""
+
+    means: np.ndarray
+    scales: np.ndarray
+
+    @classmethod
+    def fit(cls, features: np.ndarray) -> "Scaler":
+        offsets = features - features[0]
+        deviations = offsets.std(axis=0)
+        return cls(features[0] + offsets.mean(axis=0), np.where(deviations > 0, deviations, 1.0))
+
+
 class Series:
-    """A view of one packed row. Spark has chosen the rows, the scaler and the split sizes."""
+    """A view of one packed row. Spark has chosen the rows and the split sizes."""
 
     def __init__(self, row: Mapping):
         self.row = row
@@ -35,8 +48,16 @@ class Series:
         """The unscaled feature rows, oldest first."""
         return self.row["features"].reshape(-1, len(FEATURES))
 
+    @property
+    def scaler(self) -> Scaler:
+        """The saved scaler if the row brings one, else one fitted on its first ``n_scaler_rows``."""
+        if "means" not in self.row:
+            self.row = {**self.row, **Scaler.fit(self.features[: self.row["n_scaler_rows"]])._asdict()}
+        return Scaler(self.row["means"], self.row["scales"])
+
     def scale(self, features: np.ndarray) -> np.ndarray:
-        return (features - self.row["means"]) / self.row["scales"]
+        means, scales = self.scaler
+        return (features - means) / scales
 
     def sequences(self, start: int, stop: int) -> Sequences:
         """The sequences from ``start`` up to ``stop``, counted from 0."""

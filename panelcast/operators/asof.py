@@ -26,8 +26,8 @@ def asof_join(
     """Add ``match`` to every left row: the right row with the same ``by`` that is nearest in ``on``, as a struct.
 
     ``on`` is a date, a timestamp or a number, and the tolerance is inclusive. Equal distance takes the earlier
-    row. Right rows at one time are ordered by ``right_order``: at or before the left row the last of them is
-    taken, after it the first. A right row matches even if its other columns are null. A null ``by`` or ``on``
+    row. Right rows at one time are ordered by ``right_order``: looking back (which includes the same time) the
+    last of them is taken, looking ahead the first. A right row matches even if its other columns are null. A null ``by`` or ``on``
     never matches. ``left_order`` changes no result; it lets a flood of left rows at one time be shared out.
 
     Both sides are sorted together once and no pairs are formed, so the cost does not depend on the tolerance.
@@ -38,16 +38,27 @@ def asof_join(
     records = right.where(f"{by} IS NOT NULL AND {on} IS NOT NULL").select(by, on, F.struct(*fields).alias("_record"))
     both = left.unionByName(records, allowMissingColumns=True)
 
-    order = [on, "isnull(_record)", *[f"_record.{name}" for name in right_order], *left_order]
+    # A record at the left row's very time must sort to the side on which it will be looked for.
+    side = "isnotnull(_record)" if direction == "forward" else "isnull(_record)"
+    order = [on, side, *[f"_record.{name}" for name in right_order], *left_order]
     groups = OrderedGroups(both, by, order)
     rows = groups.with_neighbours(groups.place(both), "_record", "_backward", "_forward").where("_record IS NULL")
+    return rows.select(*left.columns, pick_match(on, "_backward", "_forward", on, tolerance, direction).alias("match"))
 
-    behind, ahead = F.expr(f"{on} - _backward.{on}"), F.expr(f"_forward.{on} - {on}")
-    backward, forward = _within(F.col("_backward"), behind, tolerance), _within(F.col("_forward"), ahead, tolerance)
-    nearest = F.when(behind.isNull() | (ahead < behind), forward).otherwise(backward)
-    match = {"nearest": nearest, "backward": backward, "forward": forward}[direction]
-    return rows.select(*left.columns, match.alias("match"))
 
-
-def _within(record: Column, distance: Column, tolerance: timedelta | float | None) -> Column:
-    return record if tolerance is None else F.when(distance <= F.lit(tolerance), record)
+def pick_match(
+    time: str,
+    backward: str,
+    forward: str,
+    record_time: str,
+    tolerance: timedelta | float | None,
+    direction: Direction = "nearest",
+) -> Column:
+    """Choose between the structs that lie next behind and next ahead of ``time``; their time is ``record_time``."""
+    behind, ahead = F.expr(f"{time} - {backward}.{record_time}"), F.expr(f"{forward}.{record_time} - {time}")
+    earlier, later = F.col(backward), F.col(forward)
+    if tolerance is not None:
+        earlier, later = F.when(behind <= F.lit(tolerance), earlier), F.when(ahead <= F.lit(tolerance), later)
+    if direction == "nearest":
+        return F.when(behind.isNull() | (ahead < behind), later).otherwise(earlier)
+    return earlier if direction == "backward" else later

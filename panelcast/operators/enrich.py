@@ -1,54 +1,57 @@
 """Enrichment of monthly rows with the nearest year-end value of a yearly indicator.
 
-This is an as-of join whose right side is short: a code has at most one entry per four-digit year. Each place is
-given its code's years as a map, and a row looks up the few year-ends within reach. The large side is not sorted
-and meets only one left join on ``series_key``, which Spark broadcasts when the places are small enough and
-otherwise splits where a series is hot.
+This is an as-of join whose right side is short: a code's records are those of one response. Each place is given
+them as a sorted array with an index by year, and a row looks up its two neighbours there. The large side meets
+only one left join on ``series_key``, which Spark broadcasts when the places are small enough and otherwise splits
+where a series is hot.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.asof import pick_match
 from panelcast.schema import MEASURES
 
-TOLERANCE_DAYS = 400
+TOLERANCE = timedelta(days=400)
 
 
 def place_indicators(places: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Each place with ``years``: its code's first and last record of every year, or null without any record."""
-    record = F.struct("record_no", "year_end", "amount")
-    years = (
-        indicators.groupBy("indicator_code", F.year("year_end").alias("year"))
-        .agg(F.struct(F.min(record).alias("first_record"), F.max(record).alias("last_record")).alias("records"))
-        .groupBy("indicator_code")
-        .agg(F.expr("map_from_entries(collect_list(struct(year, records))) AS years"))
+    """Each place with its code's ``records`` in order of date, or null if there are none.
+
+    ``n_earlier`` tells, for every calendar year within reach of a record, how many records precede that year.
+    """
+    reach = TOLERANCE.days // 365
+    per_code = (
+        indicators.groupBy("indicator_code")
+        .agg(F.expr("sort_array(collect_list(struct(year_end, record_no, amount))) AS records"))
+        .selectExpr("*", "transform(records.year_end, day -> year(day)) AS years")
+        .selectExpr("*", f"array_distinct(flatten(transform(years, y -> sequence(y - {reach}, y + {reach + 1})))) AS near")
+        .selectExpr(
+            "indicator_code",
+            "records",
+            "map_from_arrays(near, transform(near, year -> size(filter(years, y -> y < year)))) AS n_earlier",
+        )
     )
     wanted = places.select("series_key", "indicator_code", "gdp_factor", "held_out")
-    return wanted.join(years, "indicator_code", "left")
+    return wanted.join(per_code, "indicator_code", "left")
 
 
-def match_indicator(rows: DataFrame, lookup: DataFrame, tolerance_days: int = TOLERANCE_DAYS) -> DataFrame:
-    """Add the columns of :func:`place_indicators`, ``has_indicator``, and ``match``, the record nearest in date.
+def match_indicator(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add the place's columns, ``has_indicator``, and ``match``: the record nearest in date, within the tolerance.
 
     Equal distance takes the earlier year-end. Of a repeated year the last record is taken when looking back and
     the first when looking ahead. A record with a null amount still matches.
     """
-    reach = tolerance_days // 365
-    candidates = []
-    for offset in range(-reach - 1, reach + 1):
-        year = f"_year + {offset}"
-        candidates.append(
-            f"""CASE WHEN years[{year}] IS NOT NULL
-                THEN struct(abs(datediff(make_date({year}, 12, 31), obs_date)) AS days, {year} AS year) END"""
-        )
-    records = "years[_nearest.year]"
-    match = f"""CASE WHEN _nearest.days <= {tolerance_days}
-        THEN if(_nearest.year < _year OR _nearest.days = 0, {records}.last_record, {records}.first_record) END"""
+    # The year of the following day, because on 31 December that year's own records already lie behind.
+    n_behind = "n_earlier[year(obs_date + 1)]"
     return (
         rows.join(lookup, "series_key", "left")
-        .selectExpr("*", "year(obs_date) AS _year")
-        .selectExpr("*", f"least({', '.join(candidates)}) AS _nearest")
-        .selectExpr("* EXCEPT (years, _year, _nearest)", "years IS NOT NULL AS has_indicator", f"{match} AS match")
+        .selectExpr("* EXCEPT (n_earlier)", "records IS NOT NULL AS has_indicator", f"{n_behind} AS _n_behind")
+        .selectExpr("*", "get(records, _n_behind - 1) AS _backward", "get(records, _n_behind) AS _forward")
+        .withColumn("match", pick_match("obs_date", "_backward", "_forward", "year_end", TOLERANCE))
+        .drop("records", "_n_behind", "_backward", "_forward")
     )
 
 

@@ -93,9 +93,9 @@ def sequences(labelled: DataFrame) -> DataFrame:
 def latest_windows(lagged: DataFrame) -> DataFrame:
     """One row per series with the input of its next forecast: the last complete rows, unscaled, oldest first.
 
-    ``inputs`` holds their features and ``targets`` their CO2; ``is_full`` says whether they fill a window.
-    ``n_skipped`` counts the incomplete rows since the window's start, and ``latest`` is the last date and value
-    of CO2, complete or not.
+    ``inputs`` (flattened: ``features``) holds their features and ``targets`` their CO2; ``is_full`` says whether
+    they fill a window. ``n_skipped`` counts the incomplete rows since the window's start, and ``latest`` is the
+    last date and value of CO2, complete or not.
     """
     row = f"struct(obs_date, {TARGET} AS y, array({', '.join(FEATURES)}) AS features)"
     return (
@@ -114,6 +114,7 @@ def latest_windows(lagged: DataFrame) -> DataFrame:
             "array_min(recent.obs_date) AS first_date",
             "array_max(recent.obs_date) AS last_date",
             "recent.features AS inputs",
+            "flatten(recent.features) AS features",
             "recent.y AS targets",
         )
         .withColumn("forecast_date", month_end_after("last_date"))

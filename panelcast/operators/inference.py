@@ -4,6 +4,8 @@
 and never copied to the series' rows.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,16 +27,16 @@ DRIVER_CHANGES = {
 }
 
 
-def _ready_windows(windows: DataFrame, pairs: DataFrame, features: str = "flatten(inputs)") -> DataFrame:
+def _ready_windows(windows: DataFrame, pairs: DataFrame, features: str = "features") -> DataFrame:
     full = windows.where("is_full").selectExpr("series_key", "last_date", "targets", f"{features} AS features")
     return with_saved_pair(full, pairs)
 
 
-def forecast_next_month(windows: DataFrame, pairs: DataFrame) -> DataFrame:
+def forecast_next_month(windows: DataFrame, pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """For each series' latest window: ``status`` and, if that is ``ok``, ``forecast_date`` and ``forecast``.
 
     A series whose pair is ``not_loaded`` or ``damaged``, or that is ``too_short`` for a window, keeps its row.
-    The window's ``latest`` and ``targets`` are passed through.
+    The window's columns ``keep`` are passed through.
     """
 
     def task(series: Series) -> dict:
@@ -47,13 +49,12 @@ def forecast_next_month(windows: DataFrame, pairs: DataFrame) -> DataFrame:
         "series_key",
         f"{status} AS status",
         "if(status = 'ok' AND is_full, forecast_date, NULL) AS forecast_date",
-        "latest",
-        "targets",
-        "flatten(inputs) AS features",
+        "features",
+        *keep,
         *MODEL_COLUMNS,
         *SCALER_COLUMNS,
     )
-    return map_series(rows, task, ["series_key", "status", "forecast_date", "latest", "targets"], "forecast double")
+    return map_series(rows, task, ["series_key", "status", "forecast_date", *keep], "forecast double")
 
 
 def forecast_ahead(windows: DataFrame, pairs: DataFrame, months: int = 12) -> DataFrame:

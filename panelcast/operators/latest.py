@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep, whole, the one row of each key that is highest in ``order``.
+def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
+    """Keep, whole, the row (or few rows) of each key that is highest in ``order``.
 
     Spark applies a filter on a row number before the shuffle as well as after it, so every task sends at most
-    one row per key, however often that key was written.
+    ``count`` rows per key, however often that key was written.
     """
     ranking = ", ".join(f"{expression} DESC" for expression in order)
     rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {ranking})"
-    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+    return rows.selectExpr("*", f"{rank} AS _rank").where(f"_rank <= {count}").drop("_rank")

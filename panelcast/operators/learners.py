@@ -16,7 +16,7 @@ from panelcast.kernels.series import Series
 from panelcast.kernels.stopping import EarlyStopping
 from panelcast.operators.saved import with_saved_pair
 from panelcast.operators.series_tasks import map_series, pack_series
-from panelcast.schema import LINEAR_DDL, NETWORK_DDL, VALIDATION_PERCENT, WINDOW
+from panelcast.schema import LINEAR_DDL, NETWORK_DDL, SCALER_DDL, VALIDATION_PERCENT, WINDOW
 from panelcast.session import spread
 
 # Validation errors this close count as equal.
@@ -105,14 +105,15 @@ def fit_series(packed: DataFrame, learner: Learner, keep: Sequence[str] = ()) ->
         model = outcome.pop("model")
         unseen = series.sequences(series.row["n_fit"], series.row["n_sequences"])
         forecast = model.predict(series.scale(series.features[None, -WINDOW:]))[0]
-        return {**outcome, **model.columns(), "yhat": model.predict(unseen.windows), "forecast": forecast}
+        predictions = {"yhat": model.predict(unseen.windows), "forecast": forecast}
+        return {**outcome, **series.scaler._asdict(), **model.columns(), **predictions}
 
     return map_series(
         spread(packed, "series_key", NETWORK_TASKS_PER_CORE) if learner.is_costly else packed,
         task,
-        keep=["series_key", "status", *COUNTS, "means", "scales", "dates", "targets", *keep],
-        returns=f"""{NETWORK_DDL}, {LINEAR_DDL}, penalty double, best_epoch int, epochs_run int, val_mse double,
-            yhat array<double>, forecast double""",
+        keep=["series_key", "status", *COUNTS, "dates", "targets", *keep],
+        returns=f"""{SCALER_DDL}, {NETWORK_DDL}, {LINEAR_DDL}, penalty double, best_epoch int, epochs_run int,
+            val_mse double, yhat array<double>, forecast double""",
     )
 
 

@@ -1,7 +1,7 @@
 """Running sums, lags and nearest neighbours over ordered groups of any length.
 
 A plain window gives each group to one task, which fails when one group holds a third of a table. Here a long
-group is cut, along its order, into chunks of about one task's size. Windows run within chunks, and what a chunk
+group is cut, along its order, into chunks that a task can take. Windows run within chunks, and what a chunk
 must know of the others (their sums, their last few values) comes from a summary with one row per chunk.
 
 As in Spark's range partitioning, the cut points are picked from a sample. They decide only how even the chunks
@@ -14,16 +14,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.latest import newest
 from panelcast.session import checkpoint, parallelism
 
 # Groups up to this length are never cut. The session setting overrides the default.
-MIN_CHUNK_ROWS_SETTING = "spark.panelcast.minChunkRows"
-MIN_CHUNK_ROWS = 100_000
+LONG_GROUP_ROWS_SETTING = "spark.panelcast.longGroupRows"
+LONG_GROUP_ROWS = 100_000
 
-# Chunks grow with the table, so that there are about MAX_CUTS cuts at most and twice as many chunks of long groups.
-# That bounds the sample, the cut points and the summaries, and only the last two are broadcast.
-MAX_CUTS = 20_000
-SAMPLES_PER_CHUNK = 20
+# Chunks reach tasks by hashing, which evens out only if a task gets several.
+CHUNKS_PER_TASK = 4
+
+# Chunks grow with the table, so that there are about MAX_CUTS cuts at most. That bounds the sample, and also the
+# cut points and the chunk summaries, which are all that is broadcast.
+MAX_CUTS = 40_000
+SAMPLES_PER_CHUNK = 10
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -41,6 +45,7 @@ class OrderedGroups:
         self._by = by
         self._order = list(order)
         self._position = "struct({})".format(", ".join(f"{key} AS key_{i}" for i, key in enumerate(order)))
+        self._place = F.expr(f"struct({by} AS key, _chunk AS chunk)")
         self._cuts, self._most_cuts = self._pick_cuts(rows)
         self._partition = [by, "_is_long", "_chunk"] if self.is_split else [by]
 
@@ -104,9 +109,10 @@ class OrderedGroups:
         if not self.is_split:
             return result
         depth = max(lags.values())
-        summary = self._summarise(
-            result.where(f"row_no > n_rows - {depth}"),
-            ["max(n_rows) AS n_rows", f"sort_array(collect_list(struct(row_no, {value}))).{value} AS last_values"],
+        last_rows = newest(placed.where("_is_long"), self._partition, self._order, depth)
+        last_values = f"sort_array(collect_list(struct({self._position} AS position, {value} AS value))).value"
+        summary = self._summarise(placed, ["count(*) AS n_rows"]).join(
+            self._summarise(last_rows, [f"{last_values} AS last_values"]), "_place"
         )
         recent_chunks = self._across_chunks(f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING")
         carried = {
@@ -145,26 +151,28 @@ class OrderedGroups:
         """The sorted cut points of each long group, and the most that one group has."""
         spark = rows.sparkSession
         n_rows = rows.count()
-        chunk_rows = max(
-            int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(MIN_CHUNK_ROWS))),
-            math.ceil(n_rows / min(4 * parallelism(spark), MAX_CUTS)),
+        task_rows = max(
+            int(spark.conf.get(LONG_GROUP_ROWS_SETTING, str(LONG_GROUP_ROWS))),
+            n_rows / min(2 * parallelism(spark), MAX_CUTS / CHUNKS_PER_TASK),
         )
-        if n_rows <= chunk_rows:
+        if n_rows <= task_rows:
             return None, 0
+        chunk_rows = math.ceil(task_rows / CHUNKS_PER_TASK)
         stride = min(SAMPLES_PER_CHUNK, chunk_rows)
         points = f"filter(sort_array(collect_set({self._position})), (point, i) -> (i + 1) % {stride} = 0)"
         cuts = rows.sample(stride / chunk_rows, seed=0).groupBy(self._by).agg(F.expr(points).alias("_cuts"))
-        cuts = checkpoint(cuts.where("array_size(_cuts) > 0"))
+        cuts = checkpoint(cuts.where(f"array_size(_cuts) >= {CHUNKS_PER_TASK}"))
         return cuts, cuts.selectExpr("coalesce(max(array_size(_cuts)), 0)").first()[0]
 
     def _in_chunk(self, frame: str = "") -> str:
         return f"OVER (PARTITION BY {', '.join(self._partition)} ORDER BY {', '.join(self._order)} {frame})"
 
-    def _across_chunks(self, frame: str = "") -> str:
-        return f"OVER (PARTITION BY {self._by} ORDER BY _chunk {frame})"
+    @staticmethod
+    def _across_chunks(frame: str = "") -> str:
+        return f"OVER (PARTITION BY _place.key ORDER BY _place.chunk {frame})"
 
     def _summarise(self, placed: DataFrame, aggregates: Sequence[str]) -> DataFrame:
-        return placed.where("_is_long").groupBy(*self._partition).agg(*map(F.expr, aggregates))
+        return placed.where("_is_long").groupBy(self._place.alias("_place")).agg(*map(F.expr, aggregates))
 
     def _carry(
         self, result: DataFrame, summary: DataFrame, carried: Mapping[str, str], combined: Mapping[str, str]
@@ -173,12 +181,10 @@ class OrderedGroups:
 
         The carried values are checkpointed, so that chained steps do not multiply the plan.
         """
-        per_chunk = summary.selectExpr(
-            f"{self._by} AS _group", "_chunk AS _group_chunk", *[f"{sql} AS {name}" for name, sql in carried.items()]
-        ).select("_group", "_group_chunk", F.struct(*carried).alias("_carried"))
-        same_chunk = F.expr(f"{self._by} <=> _group AND _chunk = _group_chunk")
+        per_chunk = summary.selectExpr("_place", *[f"{sql} AS {name}" for name, sql in carried.items()])
+        per_chunk = checkpoint(per_chunk.select("_place", F.struct(*carried).alias("_carried")))
         return (
-            result.join(F.broadcast(checkpoint(per_chunk)), same_chunk, "left")
+            result.join(F.broadcast(per_chunk), self._place == F.col("_place"), "left")
             .withColumns({name: F.expr(sql) for name, sql in combined.items()})
-            .drop(*per_chunk.columns)
+            .drop("_place", "_carried")
         )

@@ -5,12 +5,13 @@ suits all levels. Tasks sum the normal equations, and only those, of fixed size,
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.kernels.linear import Linear
 from panelcast.kernels.series import Series
-from panelcast.operators.series_tasks import holdout_predictions, map_series, sum_over_series
-from panelcast.schema import FEATURES, N_INPUTS
+from panelcast.operators.series_tasks import map_series, sum_over_series
+from panelcast.schema import FEATURES, N_INPUTS, SCALER_DDL
 
 # Standardised values are held within this many deviations, so that one reading in wrong units cannot dominate.
 Z_LIMIT = 6.0
@@ -20,7 +21,7 @@ _LEVEL = FEATURES.index("co2_lag_1")
 
 
 def _limited(z: np.ndarray) -> np.ndarray:
-    return np.clip(np.nan_to_num(z), -Z_LIMIT, Z_LIMIT)
+    return np.fmax(np.fmin(z, Z_LIMIT), -Z_LIMIT)
 
 
 def fit_pooled(packed: DataFrame) -> Linear:
@@ -28,7 +29,7 @@ def fit_pooled(packed: DataFrame) -> Linear:
 
     def moments(series: Series) -> np.ndarray:
         windows, y = series.sequences(0, series.row["n_train"])
-        z = (y - series.row["means"][_LEVEL]) / series.row["scales"][_LEVEL]
+        z = (y - series.scaler.means[_LEVEL]) / series.scaler.scales[_LEVEL]
         table = _limited(np.column_stack([np.ones(len(y)), windows.reshape(len(y), -1), z]))
         return table.T @ table
 
@@ -38,12 +39,19 @@ def fit_pooled(packed: DataFrame) -> Linear:
     return Linear(float(weights[0]), weights[1:])
 
 
-def pooled_predictions(packed: DataFrame, model: Linear) -> DataFrame:
-    """The actual-against-predicted table, in tons, of the hold-out of every series that has a sequence."""
+def score_pooled(packed: DataFrame, model: Linear) -> DataFrame:
+    """Every series that has a sequence, with its scaler and ``yhat``: its hold-out predictions in tons."""
 
     def task(series: Series) -> dict:
+        means, scales = series.scaler
         z = model.predict(_limited(series.test_part().windows))
-        return {"yhat": series.row["means"][_LEVEL] + series.row["scales"][_LEVEL] * z}
+        return {"means": means, "scales": scales, "yhat": means[_LEVEL] + scales[_LEVEL] * z}
 
     keep = ["series_key", "n_test", "dates", "targets"]
-    return holdout_predictions(map_series(packed.where("n_test > 0"), task, keep, "yhat array<double>"))
+    return map_series(packed.where("n_test > 0"), task, keep, f"{SCALER_DDL}, yhat array<double>")
+
+
+def model_table(spark: SparkSession, model: Linear) -> DataFrame:
+    """The shared model as a table of one row."""
+    values = {**model.columns(), "z_limit": Z_LIMIT}
+    return spark.range(1, numPartitions=1).select([F.lit(value).alias(name) for name, value in values.items()])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelcast.kernels.knapsack import best_subset
 from panelcast.operators.allocation import FUNDING_ORDER, IS_FEASIBLE, SCENARIO_TOTALS
 from panelcast.operators.ordered import OrderedGroups
-from panelcast.session import materialise
+from panelcast.session import checkpoint
 
 GOOD_ENOUGH = 0.955
 
@@ -37,7 +37,7 @@ MAX_CHOSEN = 2 * MAX_LARGE_CHOSEN + 1
 
 def select_projects(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     """Every line of a feasible scenario, with whether it is ``chosen`` and its ``spend``: its cap, or its minimum."""
-    rated = materialise(_rate(lines, budgets))
+    rated = checkpoint(_rate(lines, budgets))
     picks = _solve(_shortlist(rated.where("is_open AND share > 0")))
     return (
         rated.join(picks, ["scenario_id", "is_bundle", "item_no"], "left")

@@ -60,21 +60,21 @@ def name_variants(readings: DataFrame) -> DataFrame:
 def missed_month_runs(panel: DataFrame, places: DataFrame) -> DataFrame:
     """Each place's maximal runs of calendar months without a CO2 value.
 
-    A run is the space between two neighbouring months that have one, so no full calendar is laid out.
+    Each series is first reduced to one bit per month. A run is the space between two neighbouring set bits.
     """
-    present = (
+    words = [f"bit_or(if(month DIV 64 = {i}, shiftleft(1L, pmod(month, 64)), 0L))" for i in range(N_MONTHS // 64 + 1)]
+    seen = (
         panel.where(on_calendar("obs_date") & F.isnotnull(TARGET))
+        .withColumn("month", month_no("obs_date"))
         .groupBy("series_key")
-        .agg(F.sort_array(F.collect_list(month_no("obs_date"))).alias("present"))
+        .agg(F.expr(f"array({', '.join(words)}) AS words"))
     )
+    present = f"filter(sequence(0, {N_MONTHS - 1}), month -> getbit(words[int(month DIV 64)], pmod(month, 64)) = 1)"
     return (
-        places.join(present, "series_key", "left")
-        .selectExpr(
-            "series_key",
-            "array_prepend(coalesce(present, array()), -1) AS previous",
-            f"array_append(coalesce(present, array()), {N_MONTHS}) AS following",
-        )
-        .selectExpr("series_key", "inline(arrays_zip(previous, following))")
+        places.join(seen, "series_key", "left")
+        .selectExpr("series_key", f"{present} AS present")
+        .selectExpr("*", "array_prepend(present, -1) AS previous", f"array_append(present, {N_MONTHS}) AS following")
+        .selectExpr("series_key", "inline_outer(arrays_zip(previous, following))")
         .where("following - previous > 1")
         .select(
             "series_key",
@@ -107,8 +107,15 @@ def missing_artifacts(required: DataFrame, present: dict[str, DataFrame]) -> Dat
 
     ``present`` maps each artifact's name to a table whose ``series_key`` says who has it.
     """
-    rows = required
-    for name, holders in present.items():
-        rows = rows.join(holders.select("series_key").distinct().withColumn(f"has_{name}", F.lit(1)), "series_key", "left")
-    missing = F.array_compact(F.array(*[F.when(F.isnull(f"has_{name}"), name) for name in present]))
-    return rows.select(*required.columns, missing.alias("missing")).withColumn("artifact", F.explode("missing"))
+    holdings = [holders.select("series_key", F.lit(name).alias("held")) for name, holders in present.items()]
+    held = (
+        reduce(DataFrame.unionByName, holdings)
+        .groupBy("series_key")
+        .agg(*[F.bool_or(F.col("held") == name).alias(f"has_{name}") for name in present])
+    )
+    missing = F.array_compact(F.array(*[F.when(F.expr(f"has_{name} IS NOT TRUE"), name) for name in present]))
+    return (
+        required.join(held, "series_key", "left")
+        .select(*required.columns, missing.alias("missing"))
+        .withColumn("artifact", F.explode("missing"))
+    )

@@ -72,9 +72,9 @@ def resolve(models: DataFrame, scalers: DataFrame) -> DataFrame:
 
 
 def with_saved_pair(per_series: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The series that have a usable pair, with its model and with its scaler in place of any fitted one.
+    """The series that have a usable pair, with its model and scaler.
 
     Both sides come partitioned by series, so a merge join moves nothing and keeps the work spread over all tasks.
     """
     usable = pairs.where("status = 'ok'").select("series_key", "folder", "model_id", *MODEL_COLUMNS, *SCALER_COLUMNS)
-    return per_series.drop(*SCALER_COLUMNS).join(usable.hint("merge"), "series_key")
+    return per_series.join(usable.hint("merge"), "series_key")

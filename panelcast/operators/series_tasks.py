@@ -9,52 +9,55 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelcast.functions.months import month_end_after
 from panelcast.kernels.series import Series
-from panelcast.operators.features import (
-    IS_COMPLETE,
-    WHOLE_SERIES,
-    number_complete,
-    row_counts,
-    with_split_sizes,
-    with_training_status,
-)
-from panelcast.operators.scaling import IS_TRAINING_ROW, scaler_aggregates
-from panelcast.schema import FEATURES, TARGET, VALIDATION_PERCENT
+from panelcast.operators.features import IS_COMPLETE, row_counts, with_training_status
+from panelcast.schema import FEATURES, N_INPUTS, TARGET, VALIDATION_PERCENT, WINDOW
 
 ScalerScope = Literal["all", "train"]
 
 
 def pack_series(
-    lagged: DataFrame, validation_percent: int = VALIDATION_PERCENT, scaler_scope: ScalerScope = "all"
+    lagged: DataFrame,
+    validation_percent: int = VALIDATION_PERCENT,
+    scaler_scope: ScalerScope = "all",
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per series: its counts, split sizes and training status, its scaler, and its complete rows.
+    """One row per series: its counts, split sizes and training status, any other aggregates, and its complete rows.
 
-    The rows are the arrays ``dates``, ``targets`` and ``features`` (unscaled, row after row). The scaler is fitted
-    on all complete rows or, with ``scaler_scope="train"``, only on those that training sequences see.
+    The rows are the arrays ``dates``, ``targets`` and ``features`` (unscaled, row after row). A new scaler is
+    fitted on all of them or, with ``scaler_scope="train"``, only on those that training sequences see.
     """
-    scaler_rows = IS_COMPLETE
-    if scaler_scope == "train":
-        counted = number_complete(lagged).selectExpr("*", f"count_if({IS_COMPLETE}) {WHOLE_SERIES} AS n_complete")
-        lagged, scaler_rows = with_split_sizes(counted), IS_TRAINING_ROW
+    n_scaler_rows = {"all": "n_complete", "train": f"n_train + {WINDOW - 1}"}[scaler_scope]
     row = f"struct(obs_date, {TARGET} AS y, array({', '.join(FEATURES)}) AS features)"
-    packed = lagged.groupBy("series_key").agg(
-        *row_counts(),
-        *scaler_aggregates(scaler_rows),
-        F.expr(f"sort_array(collect_list({row}) FILTER (WHERE {IS_COMPLETE})) AS complete"),
-    )
+    complete = F.expr(f"sort_array(collect_list({row}) FILTER (WHERE {IS_COMPLETE})) AS complete")
+    packed = lagged.groupBy("series_key").agg(*row_counts(), *aggregates, complete)
     return with_training_status(packed, validation_percent).selectExpr(
         "* EXCEPT (complete)",
+        f"{n_scaler_rows} AS n_scaler_rows",
         "complete.obs_date AS dates",
         "complete.y AS targets",
         "flatten(complete.features) AS features",
     )
 
 
+def cut_to_last_window(packed: DataFrame) -> DataFrame:
+    """Shorten packed series to the window of their next forecast, with ``is_full`` and ``forecast_date``."""
+    return packed.withColumns(
+        {
+            "is_full": F.expr(f"n_complete >= {WINDOW}"),
+            "forecast_date": month_end_after(F.array_max("dates")),
+            "targets": F.slice("targets", -WINDOW, WINDOW),
+            "features": F.slice("features", -N_INPUTS, N_INPUTS),
+        }
+    ).drop("dates")
+
+
 def map_series(packed: DataFrame, task: Callable[[Series], dict], keep: Sequence[str], returns: str) -> DataFrame:
     """Run a task on every packed row. Gives the columns ``keep`` and the task's results, declared in ``returns``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import enrich, history, quality
 from panelcast.operators.saved import FALLBACK_FOLDER, MAIN_FOLDER
 from panelcast.plans.inputs import read_indicator_lookup, read_panel
-from panelcast.session import output_folder
+from panelcast.session import output_folder, use_all_cores
 from panelcast.sources.indicators import judge_responses, newest_responses
 from panelcast.sources.panel_files import file_owners
 from panelcast.sources.store import StoredTable, save
@@ -49,7 +49,7 @@ def approx_reporting_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every landed GDP response, to show which fetches failed and why."""
     responses = read_table(spark, data_dir, "indicator_responses")
-    return quality.response_audit(judge_responses(responses), newest_responses(responses))
+    return quality.response_audit(judge_responses(use_all_cores(responses)), newest_responses(responses))
 
 
 def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

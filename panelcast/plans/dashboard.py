@@ -53,7 +53,7 @@ def slider_grid_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place's headline figures: latest CO2, next month's forecast, and the answer to its last slider setting."""
     windows = latest_windows(read_lagged(spark, data_dir))
-    outlook = inference.forecast_next_month(windows, read_saved_pairs(spark, data_dir)).selectExpr(
+    outlook = inference.forecast_next_month(windows, read_saved_pairs(spark, data_dir), keep=["latest"]).selectExpr(
         "series_key", "latest.obs_date AS last_date", f"latest.{TARGET} AS last_co2", "forecast"
     )
     requests = newest(read_table(spark, data_dir, "whatif_requests"), ["series_key"], ["requested_at", "request_id"])

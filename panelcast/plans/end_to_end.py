@@ -7,13 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.features import add_lags, row_counts, with_split_sizes
+from panelcast.operators.features import add_lags
 from panelcast.operators.inference import score_holdout
-from panelcast.operators.learners import LEARNERS, train
+from panelcast.operators.learners import LEARNERS, fit_series
 from panelcast.operators.quality import missing_artifacts
 from panelcast.operators.series_tasks import pack_series
 from panelcast.plans.loading import PanelOutputs, build_enriched_panel
-from panelcast.session import output_folder
+from panelcast.session import checkpoint, output_folder
 from panelcast.sources.model_store import ModelStore
 from panelcast.sources.tables import read_table
 
@@ -47,21 +47,22 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     with _stage("train"):
         listed = _listed(spark, data_dir)
         lagged = add_lags(outputs.panel.read().join(listed, "series_key", "semi"))
+        mean_gdp = F.avg("gdp_per_capita").alias("mean_gdp")
+        packed = checkpoint(pack_series(lagged, LEARNERS[learner].validation_percent, aggregates=[mean_gdp]))
         if store.table.exists():
             log.info("Models and scalers are already saved; skipping the training.")
         else:
-            store.save(train(lagged, LEARNERS[learner]).where("status = 'ok'"))
+            store.save(fit_series(packed, LEARNERS[learner]).where("status = 'ok'"))
 
     with _stage("check"):
-        _log_missing(outputs_still_missing(spark, data_dir, out_dir))
-        return _state_of_places(listed, lagged, store)
+        _log_missing(_missing(listed, packed, store))
+        return _state_of_places(listed, packed, store)
 
 
 def outputs_still_missing(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The ``panel``, ``model`` or ``scaler`` that each listed place lacks in an output folder."""
-    store = ModelStore.in_folder(spark, out_dir)
-    present = {"panel": PanelOutputs(spark, out_dir).panel.read(), "model": store.models(), "scaler": store.scalers()}
-    return missing_artifacts(_listed(spark, data_dir), present).select("series_key", "artifact")
+    panel = PanelOutputs(spark, out_dir).panel.read()
+    return _missing(_listed(spark, data_dir), panel, ModelStore.in_folder(spark, out_dir))
 
 
 @contextmanager
@@ -76,6 +77,11 @@ def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "places").where("listed").select("series_key")
 
 
+def _missing(listed: DataFrame, panel: DataFrame, store: ModelStore) -> DataFrame:
+    present = {"panel": panel, "model": store.models(), "scaler": store.scalers()}
+    return missing_artifacts(listed, present).select("series_key", "artifact")
+
+
 def _log_missing(missing: DataFrame) -> None:
     found = [f"{row.artifact} of {row.series_key}" for row in missing.take(MISSING_OUTPUTS_LOGGED + 1)]
     if not found:
@@ -86,18 +92,17 @@ def _log_missing(missing: DataFrame) -> None:
     log.warning("The run ended, but required outputs are missing: %s.", ", ".join(found))
 
 
-def _state_of_places(listed: DataFrame, lagged: DataFrame, store: ModelStore) -> DataFrame:
-    sizes = lagged.groupBy("series_key").agg(*row_counts(), F.avg("gdp_per_capita").alias("mean_gdp"))
-    errors = score_holdout(pack_series(lagged), store.load()).selectExpr("series_key", "rmse AS test_rmse")
+def _state_of_places(listed: DataFrame, packed: DataFrame, store: ModelStore) -> DataFrame:
+    errors = score_holdout(packed, store.load()).select("series_key", "rmse")
     return (
-        listed.join(with_split_sizes(sizes), "series_key", "left")
+        listed.join(packed.select("series_key", "n_rows", "n_sequences", "mean_gdp"), "series_key", "left")
         .join(errors, "series_key", "left")
         .selectExpr(
             "series_key",
             "coalesce(n_rows, 0) AS n_rows",
             "coalesce(n_sequences, 0) AS n_sequences",
             "mean_gdp",
-            "CASE WHEN n_rows IS NULL THEN 'no_data' WHEN test_rmse IS NULL THEN 'untrained' ELSE 'complete' END AS status",
-            "test_rmse",
+            "CASE WHEN n_rows IS NULL THEN 'no_data' WHEN rmse IS NULL THEN 'untrained' ELSE 'complete' END AS status",
+            "rmse AS test_rmse",
         )
     )

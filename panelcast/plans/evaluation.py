@@ -11,8 +11,8 @@ from panelcast.operators.history import approx_quantiles
 from panelcast.operators.learners import LEARNERS, Ridge, train
 from panelcast.operators.series_tasks import holdout_predictions, pack_series
 from panelcast.plans.inputs import read_labelled, read_lagged, read_saved_pairs
-from panelcast.plans.training import save_metrics, save_training_run
-from panelcast.session import cached, output_folder
+from panelcast.plans.training_run import TrainingRun
+from panelcast.session import output_folder, spread
 from panelcast.sources.files import write_files
 from panelcast.sources.store import save
 
@@ -69,8 +69,6 @@ def render_holdout_charts(
     Returns the index of the charts: each series with its number of points and the image's ``chart_path``.
     """
     out_dir = output_folder(spark, out_dir)
-    with cached(train(read_lagged(spark, data_dir), LEARNERS[learner])) as trained:
-        predictions = save_training_run(trained, out_dir)
-        save_metrics(trained, out_dir)
-    index = write_files(holdout_charts(predictions), f"{out_dir}/charts/{uuid.uuid4().hex[:8]}")
+    predictions = TrainingRun(train(read_lagged(spark, data_dir), LEARNERS[learner]), out_dir).publish().predictions
+    index = write_files(holdout_charts(spread(predictions, "series_key")), f"{out_dir}/charts/{uuid.uuid4().hex[:8]}")
     return save(index.withColumnRenamed("path", "chart_path"), f"{out_dir}/chart_index")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import evaluation, inference, scaling
 from panelcast.operators.features import complete_rows, latest_windows
-from panelcast.operators.learners import Ridge, train
+from panelcast.operators.learners import Ridge, fit_series, train
+from panelcast.operators.series_tasks import cut_to_last_window, pack_series
 from panelcast.plans.inputs import read_lagged, read_saved_pairs
-from panelcast.session import output_folder
+from panelcast.session import checkpoint, output_folder
 from panelcast.sources.model_store import ModelStore
 
 
@@ -22,8 +23,7 @@ def forecast_with_saved_models(spark: SparkSession, data_dir: str, trained_dir:
     A missing or damaged model affects only its own series, whose ``status`` says so.
     """
     pairs = ModelStore.in_folder(spark, trained_dir).load() if trained_dir else read_saved_pairs(spark, data_dir)
-    forecasts = inference.forecast_next_month(latest_windows(read_lagged(spark, data_dir)), pairs)
-    return forecasts.select("series_key", "status", "forecast_date", "forecast")
+    return inference.forecast_next_month(latest_windows(read_lagged(spark, data_dir)), pairs)
 
 
 def recursive_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +44,12 @@ def drift_from_saved_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_next_month_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save the ridge forecasters, then forecast each series' next month from the reloaded models."""
-    lagged = read_lagged(spark, data_dir)
+    trained = fit_series(pack_series(read_lagged(spark, data_dir)), Ridge(), keep=["features"])
+    trained = checkpoint(cut_to_last_window(trained.where("status = 'ok'")).drop("status", "yhat"))
     store = ModelStore.in_folder(spark, output_folder(spark, out_dir))
-    store.save(train(lagged, Ridge()).where("status = 'ok'"))
-    forecasts = inference.forecast_next_month(latest_windows(lagged), store.load()).where("status = 'ok'")
+    store.save(trained)
+    windows = trained.select("series_key", "is_full", "forecast_date", "features", "targets")
+    forecasts = inference.forecast_next_month(windows, store.load(), keep=["targets"])
     return forecasts.selectExpr("series_key", "forecast_date", "forecast", "element_at(targets, -1) AS last_co2")
 
 

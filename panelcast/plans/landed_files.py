@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.plans.inputs import read_panel
 from panelcast.schema import PANEL_DDL
-from panelcast.session import output_folder
+from panelcast.session import output_folder, use_all_cores
 from panelcast.sources import panel_files
 from panelcast.sources.panel_csv import csv_table, to_file_layout
 from panelcast.sources.store import StoredTable, replace_by, save
@@ -24,7 +24,7 @@ def load_panel_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def panel_file_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every line of every write, replaced ones too, that does not fit the panel schema, kept in quarantine."""
-    lines = panel_files.parse_lines(read_table(spark, data_dir, "panel_files"))
+    lines = panel_files.parse_lines(use_all_cores(read_table(spark, data_dir, "panel_files")))
     return save(panel_files.rejected_lines(lines), f"{output_folder(spark, out_dir)}/rejected_lines")
 
 

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -37,6 +39,16 @@ def spread(rows: DataFrame, key: str, tasks_per_core: int = 1) -> DataFrame:
     return rows.repartition(tasks_per_core * parallelism(rows.sparkSession), key)
 
 
+def use_all_cores(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Deal rows out evenly if their ``source`` table (by default the rows themselves) has fewer splits than cores.
+
+    For text that compresses well and is costly to parse. A large table is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if source is None else source).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them: ``spark.checkpoint.dir``.
 
@@ -65,13 +77,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a table in the shared folder and go on from there, with the lineage cut."""
-    folder = output_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while several writes use them. Lost blocks are recomputed from the lineage."""
@@ -80,3 +85,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions at the same time and return their results, so that small ones fill idle cores."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.barrier import computed_once
 from panelcast.operators.latest import newest
+from panelcast.session import use_all_cores
 
 RECORDS_DDL = "records array<struct<year: int, amount: double>>"
 
@@ -66,4 +67,5 @@ def year_end_values(judged: DataFrame) -> DataFrame:
 
 def decode_indicators(responses: DataFrame) -> DataFrame:
     """The year-end values in each code's newest response. If that is invalid, older ones do not step in."""
-    return year_end_values(judge_responses(newest_responses(responses))).drop("response_id")
+    current = use_all_cores(newest_responses(responses), responses)
+    return year_end_values(judge_responses(current)).drop("response_id")

@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.barrier import computed_once
-from panelcast.functions.cleaning import finite, series_key
-from panelcast.functions.csv_text import is_number_or_missing, position_in, split_fields, strict_date, unquote
+from panelcast.functions.cleaning import series_key
+from panelcast.functions.csv_text import (
+    is_number_or_missing,
+    position_in,
+    split_fields,
+    strict_date,
+    to_number,
+    unquote,
+)
 from panelcast.operators.latest import newest
 from panelcast.operators.panel import PANEL_KEY
 from panelcast.schema import MEASURES, PANEL_DDL
+from panelcast.session import use_all_cores
 
 FILE_SUFFIX = "_timeseries.csv"
 FILE_COLUMNS = ("date", "country", *MEASURES)
@@ -23,7 +31,7 @@ REJECTS_DDL = "file_id bigint, line_no int, reason string, line_text string"
 
 def newest_writes(files: DataFrame) -> DataFrame:
     """The last write of every file name, even if it is empty."""
-    return newest(files, ["file_name"], WRITE_ORDER)
+    return use_all_cores(newest(files, ["file_name"], WRITE_ORDER), files)
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
@@ -44,7 +52,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         )
     )
     texts = (
-        layout.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (line_index, line_text)")
+        layout.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_index, line_text)")
         .where("line_index > 0 AND line_text != ''")
         .withColumn("fields", split_fields("line_text"))
         .withColumns({name: unquote(f"get(fields, {name}_at)") for name in FILE_COLUMNS})
@@ -56,7 +64,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .when(F.expr("coalesce(country, '') = ''"), "no_country")
         .when(~reduce(and_, map(is_number_or_missing, MEASURES)), "bad_number")
     )
-    measures = [finite(f"try_cast({name} AS double)").alias(name) for name in MEASURES]
+    measures = [to_number(name).alias(name) for name in MEASURES]
     verdict = computed_once(reason.alias("reason"), "obs_date", "country", *measures)
     return texts.select(*kept, F.expr("line_index + 1 AS line_no"), "line_text", verdict)
 
@@ -85,7 +93,8 @@ def file_owners(files: DataFrame) -> DataFrame:
 
 def own_files(places: DataFrame, files: DataFrame) -> DataFrame:
     """The last write of each place's own file, with the place's ``series_key``."""
-    return newest(file_owners(files), ["series_key"], WRITE_ORDER).join(places, "series_key", "semi")
+    owned = newest(file_owners(files), ["series_key"], WRITE_ORDER).join(places, "series_key", "semi")
+    return use_all_cores(owned, files)
 
 
 def places_without_file(places: DataFrame, files: DataFrame) -> DataFrame:

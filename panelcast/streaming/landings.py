@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.session import cached, output_folder
+from panelcast.session import cached, output_folder, use_all_cores
 from panelcast.sources import indicators, panel_files
 from panelcast.sources.store import StoredTable, replace_by
 from panelcast.streaming.runner import catch_up
@@ -35,7 +35,7 @@ class PanelFiles:
 
     def update(self, batch: DataFrame, version: int) -> None:
         writes = batch.select("file_id", "file_name", "written_at")
-        with cached(panel_files.parse_lines(batch)) as lines:
+        with cached(panel_files.parse_lines(use_all_cores(batch))) as lines:
             self.quarantine.update(panel_files.rejected_lines(lines), version)
             counts = lines.groupBy("file_id").agg(
                 F.expr("count_if(reason IS NULL) AS n_good"),
@@ -72,7 +72,7 @@ class IndicatorValues:
         )
 
     def update(self, batch: DataFrame, version: int) -> None:
-        valid = indicators.judge_responses(batch).where("verdict = 'ok'").drop("verdict")
+        valid = indicators.judge_responses(use_all_cores(batch)).where("verdict = 'ok'").drop("verdict")
         self.responses.update(indicators.newest_responses(valid), version)
 
     def read(self) -> DataFrame:

@@ -7,7 +7,7 @@ from panelcast.operators.features import add_lags, latest_windows
 from panelcast.operators.inference import forecast_next_month
 from panelcast.operators.panel import keyed_reports
 from panelcast.plans.inputs import read_indicator_lookup, read_saved_pairs
-from panelcast.session import materialise, output_folder
+from panelcast.session import checkpoint, output_folder
 from panelcast.sources.panel_table import PanelTable
 from panelcast.sources.store import StoredTable, replace_by
 from panelcast.streaming.runner import catch_up, first_arrivals
@@ -72,7 +72,7 @@ class NextMonthForecasts:
         touched = keyed_reports(batch).select("series_key").distinct()
         forecasts = forecast_next_month(latest_windows(add_lags(self.panel.read(touched))), self.pairs)
         # A series that a restatement has spoiled is stored too, so that its earlier forecast is withdrawn.
-        self.forecasts.update(forecasts.select("series_key", "status", "forecast_date", "forecast"), version)
+        self.forecasts.update(forecasts, version)
 
     def read(self) -> DataFrame:
         return self.forecasts.read().where("status = 'ok'").drop("status")
@@ -85,12 +85,12 @@ def stream_current_panel(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_enrich_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Enrich readings with yearly GDP as they arrive, appending each report exactly once."""
-    lookup = materialise(read_indicator_lookup(spark, data_dir))
+    lookup = checkpoint(read_indicator_lookup(spark, data_dir))
     return catch_up(EnrichedReadings(spark, f"{output_folder(spark, out_dir)}/enrich_stream", lookup), spark, data_dir)
 
 
 def stream_next_month_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every series' next-month forecast up to date as new and restated readings stream in."""
-    pairs = materialise(read_saved_pairs(spark, data_dir))
+    pairs = checkpoint(read_saved_pairs(spark, data_dir))
     job = NextMonthForecasts(spark, f"{output_folder(spark, out_dir)}/forecast_stream", pairs)
     return catch_up(job, spark, data_dir)

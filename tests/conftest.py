@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from panelcast.operators.ordered import MIN_CHUNK_ROWS_SETTING
+from panelcast.operators.ordered import LONG_GROUP_ROWS_SETTING
 from panelcast.session import build_session
 from tests import made_up
 
@@ -52,7 +52,7 @@ def settings(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
@@ -62,4 +62,4 @@ def settings(spark):
 @pytest.fixture
 def tiny_chunks(settings):
     """Makes groups of a few rows count as too long for one task."""
-    settings({MIN_CHUNK_ROWS_SETTING: "3"})
+    settings({LONG_GROUP_ROWS_SETTING: "3"})

@@ -32,10 +32,12 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 
 
 def land(folder: Path, **tables: list[dict]) -> str:
-    """Add one more file of rows to each named table of a data folder."""
+    """Add one more file of rows to each named table of a data folder; a stream never sees half of it."""
     for name, rows in tables.items():
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet" / f"part-{next(_ids)}.parquet")
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, rows), table / "_landing")
+        (table / "_landing").rename(table / f"part-{next(_ids)}.parquet")
     return str(folder)
 
 
