@@ -79,7 +79,9 @@ class Network:
         i, f, g, o = gates.swapaxes(0, 1)
         squashed = np.tanh(cells[1:])
         state_by_cell = o * (1 - squashed * squashed)
-        d_gates = np.stack([g * i * (1 - i), cells[:-1] * f * (1 - f), i * (1 - g * g), squashed * o * (1 - o)], 1)
+        d_gates = 1 - gates
+        for block, factor in enumerate((i * g, f * cells[:-1], i + i * g, o * squashed)):
+            d_gates[:, block] *= factor
         d_sums = d_gates.reshape(len(gates), -1, len(y))
         for t in reversed(range(len(gates))):
             d_cell = d_cell + d_state * state_by_cell[t]
@@ -96,15 +98,15 @@ class Network:
         inputs[:-1, :N_FEATURES], inputs[0, N_FEATURES:-1] = windows.transpose(1, 2, 0), 0
         gates, cells = np.empty((steps, 4, u, n), dtype), np.zeros((steps + 1, u, n), dtype)
         # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves all four gates, and nothing overflows.
-        slope = np.array([0.5, 0.5, 1, 0.5], dtype).reshape(4, 1, 1)
-        weights, shift = (self._recurrent.T.reshape(4, u, -1) * slope).reshape(4 * u, -1), 1 - slope
-        for t, step_gates in enumerate(gates):
-            np.tanh((weights @ inputs[t]).reshape(4, u, n), out=step_gates)
+        slope = np.array([0.5, 0.5, 1, 0.5], dtype).repeat(u * n).reshape(4 * u, n)
+        weights, shift = np.multiply(self._recurrent.T, slope[:, :1], order="C"), 1 - slope
+        i, f, g, o = gates.swapaxes(0, 1)
+        for t, step_gates in enumerate(gates.reshape(steps, 4 * u, n)):
+            np.tanh(weights.dot(inputs[t]), out=step_gates)
             step_gates *= slope
             step_gates += shift
-            i, f, g, o = step_gates
-            cells[t + 1] = f * cells[t] + i * g
-            inputs[t + 1, N_FEATURES:-1] = o * np.tanh(cells[t + 1])
+            cell = np.add(f[t] * cells[t], i[t] * g[t], out=cells[t + 1])
+            np.multiply(o[t], np.tanh(cell), out=inputs[t + 1, N_FEATURES:-1])
         return inputs, gates, cells
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import finite
 from panelcast.operators.ordered import OrderedGroups
+from panelcast.session import checkpoint
 
 FUNDING_ORDER = ("-weight", "line_id")
 
@@ -100,7 +101,13 @@ def segments(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     groups = OrderedGroups(lines, "scenario_id", ["line_id"])
     paid = fund_lines(lines, budgets).where("spend > 0").select("scenario_id", "line_id", "sector", "spend")
     return groups.with_sums(groups.place(paid), before={"n_before": "1", "start_at": "spend"}).selectExpr(
-        "scenario_id", "n_before + 1 AS segment_no", "line_id", "sector", "spend", "start_at", "start_at + spend AS end_at"
+        "scenario_id",
+        "n_before + 1 AS segment_no",
+        "line_id",
+        "sector",
+        "spend",
+        "start_at",
+        "start_at + spend AS end_at",
     )
 
 
@@ -173,7 +180,7 @@ def constraint_costs(lines: DataFrame, budgets: DataFrame) -> DataFrame:
 def pooling_gain(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per place, the impact of its feasible scenarios solved one by one, and solved as one with a common budget."""
     budgets = budgets.where("series_key IS NOT NULL")
-    funded = fund_lines(lines, budgets)
+    funded = checkpoint(fund_lines(lines, budgets).drop("sector", "room_before", "budget"))
     places = (
         summarise_scenarios(funded, budgets)
         .where("status = 'optimal'")
@@ -185,8 +192,8 @@ def pooling_gain(lines: DataFrame, budgets: DataFrame) -> DataFrame:
             F.expr("sum(budget - min_total) AS slack"),
         )
     )
-    groups = OrderedGroups(lines.join(budgets, "scenario_id"), "series_key", FUNDING_ORDER)
     pool = funded.where("is_feasible").select("series_key", "line_id", "weight", "minimum", "cap", "room")
+    groups = OrderedGroups(pool, "series_key", FUNDING_ORDER)
     ranked = groups.with_sums(groups.place(pool), before={"room_before": "room"})
     pooled = (
         groups.attach(ranked, places.select("series_key", "slack"))

@@ -27,8 +27,9 @@ def asof_join(
 
     ``on`` is a date, a timestamp or a number, and the tolerance is inclusive. Equal distance takes the earlier
     row. Right rows at one time are ordered by ``right_order``: looking back (which includes the same time) the
-    last of them is taken, looking ahead the first. A right row matches even if its other columns are null. A null ``by`` or ``on``
-    never matches. ``left_order`` changes no result; it lets a flood of left rows at one time be shared out.
+    last of them is taken, looking ahead the first. A right row matches even if its other columns are null.
+    A null ``by`` or ``on`` never matches. ``left_order`` changes no result; it lets a flood of left rows at one
+    time be shared among tasks.
 
     Both sides are sorted together once and no pairs are formed, so the cost does not depend on the tolerance.
     """

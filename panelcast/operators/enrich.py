@@ -2,8 +2,7 @@
 
 This is an as-of join whose right side is short: a code's records are those of one response. Each place is given
 them as a sorted array with an index by year, and a row looks up its two neighbours there. The large side meets
-only one left join on ``series_key``, which Spark broadcasts when the places are small enough and otherwise splits
-where a series is hot.
+only one left join, on ``series_key``.
 """
 
 from datetime import timedelta
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.asof import pick_match
+from panelcast.operators.ordered import OrderedGroups
 from panelcast.schema import MEASURES
 
 TOLERANCE = timedelta(days=400)
@@ -23,11 +23,12 @@ def place_indicators(places: DataFrame, indicators: DataFrame) -> DataFrame:
     ``n_earlier`` tells, for every calendar year within reach of a record, how many records precede that year.
     """
     reach = TOLERANCE.days // 365
+    years_in_reach = f"sequence(y - {reach}, y + {reach + 1})"
     per_code = (
         indicators.groupBy("indicator_code")
         .agg(F.expr("sort_array(collect_list(struct(year_end, record_no, amount))) AS records"))
         .selectExpr("*", "transform(records.year_end, day -> year(day)) AS years")
-        .selectExpr("*", f"array_distinct(flatten(transform(years, y -> sequence(y - {reach}, y + {reach + 1})))) AS near")
+        .selectExpr("*", f"array_distinct(flatten(transform(years, y -> {years_in_reach}))) AS near")
         .selectExpr(
             "indicator_code",
             "records",
@@ -35,34 +36,39 @@ def place_indicators(places: DataFrame, indicators: DataFrame) -> DataFrame:
         )
     )
     wanted = places.select("series_key", "indicator_code", "gdp_factor", "held_out")
-    return wanted.join(per_code, "indicator_code", "left")
+    return OrderedGroups(wanted, "indicator_code", ["series_key"]).look_up(wanted, per_code)
 
 
-def match_indicator(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def report_groups(reports: DataFrame) -> OrderedGroups:
+    """How to split the series of raw reports. Unlike a panel's, they can be too long for one task of a join."""
+    return OrderedGroups(reports, "series_key", ["report_id"])
+
+
+def match_indicator(rows: DataFrame, lookup: DataFrame, groups: OrderedGroups | None = None) -> DataFrame:
     """Add the place's columns, ``has_indicator``, and ``match``: the record nearest in date, within the tolerance.
 
     Equal distance takes the earlier year-end. Of a repeated year the last record is taken when looking back and
-    the first when looking ahead. A record with a null amount still matches.
+    the first when looking ahead. A record with a null amount still matches. Raw reports need :func:`report_groups`.
     """
+    joined = groups.look_up(rows, lookup) if groups else rows.join(lookup, "series_key", "left")
     # The year of the following day, because on 31 December that year's own records already lie behind.
     n_behind = "n_earlier[year(obs_date + 1)]"
     return (
-        rows.join(lookup, "series_key", "left")
-        .selectExpr("* EXCEPT (n_earlier)", "records IS NOT NULL AS has_indicator", f"{n_behind} AS _n_behind")
+        joined.selectExpr("* EXCEPT (n_earlier)", "records IS NOT NULL AS has_indicator", f"{n_behind} AS _n_behind")
         .selectExpr("*", "get(records, _n_behind - 1) AS _backward", "get(records, _n_behind) AS _forward")
         .withColumn("match", pick_match("obs_date", "_backward", "_forward", "year_end", TOLERANCE))
         .drop("records", "_n_behind", "_backward", "_forward")
     )
 
 
-def enrich_gdp(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def enrich_gdp(rows: DataFrame, lookup: DataFrame, groups: OrderedGroups | None = None) -> DataFrame:
     """Replace ``gdp_per_capita`` in series that have an indicator, keeping what :func:`match_indicator` adds.
 
     The matched amount is used or, lacking one, the row's own value. Either is multiplied by the place's factor,
     which is how a city borrows its land's figure.
     """
     enriched = "coalesce(match.amount, gdp_per_capita) * coalesce(gdp_factor, 1)"
-    return match_indicator(rows, lookup).withColumn(
+    return match_indicator(rows, lookup, groups).withColumn(
         "gdp_per_capita", F.expr(f"if(has_indicator, {enriched}, gdp_per_capita)")
     )
 

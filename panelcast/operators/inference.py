@@ -19,7 +19,7 @@ from panelcast.operators.series_tasks import dated_predictions, map_series
 from panelcast.schema import COVARIATES, FEATURES, LAGS
 
 # What-if changes to every row of a window: the new value of one feature, given its old value ``x``.
-DRIVER_CHANGES = {
+WHAT_IFS = {
     "none": {},
     "richer": {"gdp_per_capita": "{x} * 1.1D"},
     "warmer": {"temp_avg": "{x} + 1"},
@@ -76,25 +76,26 @@ def forecast_ahead(windows: DataFrame, pairs: DataFrame, months: int = 12) -> Da
         map_series(_ready_windows(windows, pairs), task, ["series_key", "last_date"], "forecasts array<double>")
         .selectExpr("series_key", "last_date", "posexplode(forecasts) AS (step, forecast)")
         .withColumn("horizon", F.expr("step + 1"))
-        .select("series_key", "horizon", month_end_after("last_date", F.col("horizon")).alias("forecast_date"), "forecast")
+        .withColumn("forecast_date", month_end_after("last_date", F.col("horizon")))
+        .select("series_key", "horizon", "forecast_date", "forecast")
     )
 
 
 def forecast_what_ifs(windows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Next month's forecast under each of the ``DRIVER_CHANGES``."""
+    """Next month's forecast under each of the ``WHAT_IFS``."""
 
     def task(series: Series) -> dict:
-        altered = series.scale(series.features).reshape(len(DRIVER_CHANGES), -1, len(FEATURES))
+        altered = series.scale(series.features).reshape(len(WHAT_IFS), -1, len(FEATURES))
         return {"forecast": series.saved_model().predict(altered)}
 
     altered_windows = []
-    for change in DRIVER_CHANGES.values():
+    for change in WHAT_IFS.values():
         row = ", ".join(change.get(name, "{x}").format(x=f"old[{i}]") for i, name in enumerate(FEATURES))
         altered_windows.append(f"transform(inputs, old -> array({row}))")
     ready = _ready_windows(windows, pairs, f"flatten(concat({', '.join(altered_windows)}))")
     return (
         map_series(ready, task, ["series_key"], "forecast array<double>")
-        .withColumn("driver_change", F.lit(list(DRIVER_CHANGES)))
+        .withColumn("driver_change", F.lit(list(WHAT_IFS)))
         .selectExpr("series_key", "inline(arrays_zip(driver_change, forecast))")
     )
 

@@ -15,7 +15,7 @@ from panelcast.kernels.recurrent import Network, adam_epochs
 from panelcast.kernels.series import Series
 from panelcast.kernels.stopping import EarlyStopping
 from panelcast.operators.saved import with_saved_pair
-from panelcast.operators.series_tasks import map_series, pack_series
+from panelcast.operators.series_tasks import ScalerScope, map_series, pack_series
 from panelcast.schema import LINEAR_DDL, NETWORK_DDL, SCALER_DDL, VALIDATION_PERCENT, WINDOW
 from panelcast.session import spread
 
@@ -109,7 +109,7 @@ def fit_series(packed: DataFrame, learner: Learner, keep: Sequence[str] = ()) ->
         return {**outcome, **series.scaler._asdict(), **model.columns(), **predictions}
 
     return map_series(
-        spread(packed, "series_key", NETWORK_TASKS_PER_CORE) if learner.is_costly else packed,
+        spread(packed, tasks_per_core=NETWORK_TASKS_PER_CORE) if learner.is_costly else packed,
         task,
         keep=["series_key", "status", *COUNTS, "dates", "targets", *keep],
         returns=f"""{SCALER_DDL}, {NETWORK_DDL}, {LINEAR_DDL}, penalty double, best_epoch int, epochs_run int,
@@ -117,9 +117,9 @@ def fit_series(packed: DataFrame, learner: Learner, keep: Sequence[str] = ()) ->
     )
 
 
-def train(lagged: DataFrame, learner: Learner) -> DataFrame:
+def train(lagged: DataFrame, learner: Learner, scaler_scope: ScalerScope = "all") -> DataFrame:
     """Scale, split and fit every series of a lagged panel; see :func:`fit_series` for the result."""
-    return fit_series(pack_series(lagged, learner.validation_percent), learner)
+    return fit_series(pack_series(lagged, learner.validation_percent, scaler_scope), learner)
 
 
 def refresh_networks(packed: DataFrame, pairs: DataFrame, learner: Recurrent = REFRESHER) -> DataFrame:
@@ -137,7 +137,7 @@ def refresh_networks(packed: DataFrame, pairs: DataFrame, learner: Recurrent = R
 
     ready = with_saved_pair(packed.where("n_fit > 0"), pairs.where("coefs IS NULL"))
     return map_series(
-        spread(ready, "series_key", NETWORK_TASKS_PER_CORE),
+        spread(ready, tasks_per_core=NETWORK_TASKS_PER_CORE),
         task,
         keep=["series_key", "model_id", "folder"],
         returns=f"val_rmse_before double, epochs_run int, val_rmse_after double, {NETWORK_DDL}",

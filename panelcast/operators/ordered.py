@@ -71,15 +71,19 @@ class OrderedGroups:
         """Drop the columns that :meth:`place` added."""
         return placed.drop("_is_long", "_chunk")
 
-    def attach(self, placed: DataFrame, per_group: DataFrame) -> DataFrame:
-        """Inner-join a table with one row per group, copied to each chunk so that the join has no hot key."""
+    def attach(self, placed: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a table with one row per group, copied to each chunk so that the join has no hot key."""
         if self.is_split:
             per_group = per_group.join(F.broadcast(self._cuts), self._by, "left").selectExpr(
                 "* EXCEPT (_cuts)",
                 "_cuts IS NOT NULL AS _is_long",
                 "explode(sequence(0, coalesce(array_size(_cuts), 0))) AS _chunk",
             )
-        return placed.join(per_group, self._partition)
+        return placed.join(per_group, self._partition, how)
+
+    def look_up(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        """Place, left-join and release in one step, for when the join is all that is wanted."""
+        return self.release(self.attach(self.place(rows), per_group, "left"))
 
     def with_sums(
         self, placed: DataFrame, before: Mapping[str, str] | None = None, total: Mapping[str, str] | None = None
@@ -148,21 +152,21 @@ class OrderedGroups:
         return self._carry(result, summary, carried, {name: f"coalesce({name}, _carried.{name})" for name in carried})
 
     def _pick_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """The sorted cut points of each long group, and the most that one group has."""
+        """The sorted cut points of each long group, and a generous estimate of the most that one group has."""
         spark = rows.sparkSession
-        n_rows = rows.count()
-        task_rows = max(
-            int(spark.conf.get(LONG_GROUP_ROWS_SETTING, str(LONG_GROUP_ROWS))),
-            n_rows / min(2 * parallelism(spark), MAX_CUTS / CHUNKS_PER_TASK),
-        )
-        if n_rows <= task_rows:
+        long_group_rows = int(spark.conf.get(LONG_GROUP_ROWS_SETTING, str(LONG_GROUP_ROWS)))
+        rate = min(SAMPLES_PER_CHUNK * CHUNKS_PER_TASK / long_group_rows, 1.0)
+        sizes = rows.sample(rate, seed=0).groupBy(self._by).agg((F.count("*") / rate).alias("_rows"))
+        n_rows, longest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
+
+        task_rows = max(long_group_rows, n_rows / min(2 * parallelism(spark), MAX_CUTS / CHUNKS_PER_TASK))
+        if longest <= task_rows:
             return None, 0
         chunk_rows = math.ceil(task_rows / CHUNKS_PER_TASK)
         stride = min(SAMPLES_PER_CHUNK, chunk_rows)
         points = f"filter(sort_array(collect_set({self._position})), (point, i) -> (i + 1) % {stride} = 0)"
         cuts = rows.sample(stride / chunk_rows, seed=0).groupBy(self._by).agg(F.expr(points).alias("_cuts"))
-        cuts = checkpoint(cuts.where(f"array_size(_cuts) >= {CHUNKS_PER_TASK}"))
-        return cuts, cuts.selectExpr("coalesce(max(array_size(_cuts)), 0)").first()[0]
+        return checkpoint(cuts.where("array_size(_cuts) > 1")), math.ceil(2 * longest / chunk_rows)
 
     def _in_chunk(self, frame: str = "") -> str:
         return f"OVER (PARTITION BY {', '.join(self._partition)} ORDER BY {', '.join(self._order)} {frame})"

@@ -68,17 +68,17 @@ def group_series(constants: DataFrame, n_groups: int = 4) -> DataFrame:
     rows = constants.select("series_key", *CONSTANTS)
     points = rows.withColumn("point", _standardised_point(rows))
     n_groups = points.select("point").distinct().limit(n_groups).count()
+    mean_point = F.array(*[F.expr(f"avg(point[{i}])") for i in range(len(CONSTANTS))])
     for attempt in range(KMEANS_ATTEMPTS):
         grouped = _cluster(points, n_groups, attempt)
-        centres = grouped.groupBy("group_no").agg(
-            F.array(*[F.expr(f"avg(point[{i}])") for i in range(len(CONSTANTS))]).alias("centre")
-        )
-        if centres.count() == n_groups:
+        centres = dict(grouped.groupBy("group_no").agg(mean_point).collect())
+        if len(centres) == n_groups:
             break
     else:
         raise RuntimeError(f"k-means left one of {n_groups} groups empty in {KMEANS_ATTEMPTS} attempts.")
+    by_group = F.lit([centres[group_no] for group_no in sorted(centres)]).cast("array<array<double>>")
     squares = " + ".join(f"pow(point[{i}] - centre[{i}], 2)" for i in range(len(CONSTANTS)))
-    return grouped.join(F.broadcast(centres), "group_no").selectExpr(
+    return grouped.withColumn("centre", F.try_element_at(by_group, "group_no")).selectExpr(
         *rows.columns, "group_no", f"sqrt({squares}) AS distance"
     )
 

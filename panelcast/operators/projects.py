@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelcast.kernels.knapsack import best_subset
 from panelcast.operators.allocation import FUNDING_ORDER, IS_FEASIBLE, SCENARIO_TOTALS
 from panelcast.operators.ordered import OrderedGroups
-from panelcast.session import checkpoint
+from panelcast.session import checkpoint, spread
 
 GOOD_ENOUGH = 0.955
 
@@ -96,13 +96,12 @@ def _solve(items: DataFrame) -> DataFrame:
     def choose(costs: pd.Series, shares: pd.Series, slacks: pd.Series) -> pd.Series:
         return pd.Series(map(_choose, costs, shares, slacks), dtype=object)
 
+    problems = spread(items, "scenario_id").groupBy("scenario_id").agg(
+        F.expr("max(slack) AS slack"),
+        F.expr("sort_array(collect_list(struct(is_bundle, item_no, cost, share))) AS items"),
+    )
     return (
-        items.groupBy("scenario_id")
-        .agg(
-            F.expr("max(slack) AS slack"),
-            F.expr("sort_array(collect_list(struct(is_bundle, item_no, cost, share))) AS items"),
-        )
-        .withColumn("is_picked", choose.asNondeterministic()("items.cost", "items.share", "slack"))
+        problems.withColumn("is_picked", choose.asNondeterministic()("items.cost", "items.share", "slack"))
         .selectExpr("scenario_id", "inline(arrays_zip(items, is_picked))")
         .where("is_picked")
         .select("scenario_id", "items.is_bundle", "items.item_no", "is_picked")

@@ -28,7 +28,9 @@ _NETWORK_LENGTHS = {
     "out_w": _DENSE_UNITS,
     "array(out_b)": 1,
 }
-_IS_NETWORK = " AND ".join([f"{_UNITS} > 0", f"{_DENSE_UNITS} > 0", *(_holds(*item) for item in _NETWORK_LENGTHS.items())])
+_IS_NETWORK = " AND ".join(
+    [f"{_UNITS} > 0", f"{_DENSE_UNITS} > 0", *(_holds(array, length) for array, length in _NETWORK_LENGTHS.items())]
+)
 _IS_LINEAR = f"{_holds('coefs', N_INPUTS)} AND {_holds('array(intercept)', 1)}"
 _IS_SCALER = f"{_holds('means', len(FEATURES))} AND {_holds('scales', len(FEATURES))} AND array_min(scales) > 0"
 

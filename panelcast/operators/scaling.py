@@ -69,11 +69,8 @@ def apply_scalers(rows: DataFrame, scalers: DataFrame) -> DataFrame:
 
 def by_feature(**arrays: str) -> Column:
     """A generator of one row per ``feature``, with each named array's entry for it."""
-    rows = (
-        "struct('{}' AS feature, {})".format(feature, ", ".join(f"{array}[{i}] AS {name}" for name, array in arrays.items()))
-        for i, feature in enumerate(FEATURES)
-    )
-    return F.expr(f"inline(array({', '.join(rows)}))")
+    names = _per_feature("'{x}'").alias("feature")
+    return F.inline(F.arrays_zip(names, *[F.col(array).alias(name) for name, array in arrays.items()]))
 
 
 def drift(complete: DataFrame, scalers: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.types import is_list, is_struct, is_temporal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -113,13 +114,15 @@ def holdout_predictions(scored: DataFrame) -> DataFrame:
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[Series]:
-    for cells in zip(*map(_cells, batch.columns)):
-        yield Series(dict(zip(batch.schema.names, cells)))
+    """The batch's rows. Dates and structs are only ever passed through, so they stay in Arrow."""
+    names = [field.name for field in batch.schema if not (is_temporal(field.type) or is_struct(field.type))]
+    for cells in zip(*(_cells(batch[name]) for name in names)):
+        yield Series(dict(zip(names, cells)))
 
 
 def _cells(column: pa.Array) -> list:
     """A column's values; those of an array column as numpy views of one buffer."""
-    if not pa.types.is_list(column.type):
+    if not is_list(column.type):
         return column.to_pylist()
     values, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
     valid = column.is_valid().to_pylist()

@@ -11,7 +11,7 @@ from panelcast.plans.inputs import read_indicator_lookup, read_panel
 from panelcast.session import output_folder, use_all_cores
 from panelcast.sources.indicators import judge_responses, newest_responses
 from panelcast.sources.panel_files import file_owners
-from panelcast.sources.store import StoredTable, save
+from panelcast.sources.store import StoredTable
 from panelcast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -68,14 +68,15 @@ def missing_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     missing = quality.missing_artifacts(read_table(spark, data_dir, "places"), present).selectExpr(
         "series_key", "artifact", "listed", "if(array_contains(missing, 'panel_file'), 'load', 'train') AS next_stage"
     )
-    return report_missing(missing, f"{output_folder(spark, out_dir)}/missing_outputs")
+    report = StoredTable(spark, f"{output_folder(spark, out_dir)}/missing_outputs", missing.schema)
+    report.overwrite(missing)
+    report_completeness(report)
+    return report.read()
 
 
-def report_missing(missing: DataFrame, path: str) -> DataFrame:
-    """Store a list of missing outputs, and call the run complete only if it is empty."""
-    missing = save(missing, path)
-    if n_missing := missing.count():
-        log.warning("The run is incomplete: %d required outputs are missing; see %s.", n_missing, path)
+def report_completeness(missing: StoredTable) -> None:
+    """Call a run complete only if its stored list of missing outputs is empty."""
+    if n_missing := missing.read().count():
+        log.warning("The run is incomplete: %d required outputs are missing; see %s.", n_missing, missing.path)
     else:
         log.info("The run is complete: all required outputs exist.")
-    return missing

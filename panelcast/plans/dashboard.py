@@ -34,7 +34,8 @@ def yearly_emission_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's approximate spread of every measure across all series, as context for any one place."""
-    values = read_panel(spark, data_dir).unpivot(F.year("obs_date").alias("obs_year"), list(MEASURES), "measure", "value")
+    panel = read_panel(spark, data_dir).withColumn("obs_year", F.year("obs_date"))
+    values = panel.unpivot("obs_year", list(MEASURES), "measure", "value")
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     return history.approx_quantiles(values, ["obs_year", "measure"], "value", quantiles, rank_error=0.0025)
 

@@ -12,15 +12,15 @@ from panelcast.operators.inference import score_holdout
 from panelcast.operators.learners import LEARNERS, fit_series
 from panelcast.operators.quality import missing_artifacts
 from panelcast.operators.series_tasks import pack_series
+from panelcast.plans.audits import report_completeness
 from panelcast.plans.loading import PanelOutputs, build_enriched_panel
 from panelcast.session import checkpoint, output_folder
 from panelcast.sources.model_store import ModelStore
+from panelcast.sources.store import StoredTable
 from panelcast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-MISSING_OUTPUTS_LOGGED = 50
-
 
 class StageFailed(RuntimeError):
     """A stage ended the run. The stages before it are kept, so a restart begins with this one."""
@@ -34,37 +34,37 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Build the enriched panel, train the listed places and check the outputs, skipping what is already done.
 
     Returns each listed place's state, and the test error of its forecaster as reloaded from the output folder.
+    The table ``still_missing`` there lists every panel, model and scaler that a listed place lacks.
     """
     out_dir = output_folder(spark, out_dir)
     outputs, store = PanelOutputs(spark, out_dir), ModelStore.in_folder(spark, out_dir)
 
     with _stage("load"):
-        if outputs.exist():
+        if was_loaded := outputs.exist():
             log.info("The panel is already written; skipping the load.")
         else:
             build_enriched_panel(spark, data_dir, out_dir)
 
     with _stage("train"):
-        listed = _listed(spark, data_dir)
+        listed = read_table(spark, data_dir, "places").where("listed").select("series_key")
         lagged = add_lags(outputs.panel.read().join(listed, "series_key", "semi"))
         mean_gdp = F.avg("gdp_per_capita").alias("mean_gdp")
         packed = checkpoint(pack_series(lagged, LEARNERS[learner].validation_percent, aggregates=[mean_gdp]))
-        if store.table.exists():
+        if was_trained := store.exists():
             log.info("Models and scalers are already saved; skipping the training.")
         else:
             store.save(fit_series(packed, LEARNERS[learner]).where("status = 'ok'"))
 
     with _stage("check"):
-        _log_missing(_missing(listed, packed, store))
+        present = {"panel": packed, "model": store.models(), "scaler": store.scalers()}
+        missing = missing_artifacts(listed, present).select("series_key", "artifact")
+        report = StoredTable(spark, f"{out_dir}/still_missing", missing.schema)
+        if not (was_loaded and was_trained and report.exists()):
+            report.overwrite(missing)
+        report_completeness(report)
         return _state_of_places(listed, packed, store)
 
 
-def outputs_still_missing(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """The ``panel``, ``model`` or ``scaler`` that each listed place lacks in an output folder."""
-    panel = PanelOutputs(spark, out_dir).panel.read()
-    return _missing(_listed(spark, data_dir), panel, ModelStore.in_folder(spark, out_dir))
-
-
 @contextmanager
 def _stage(name: str) -> Iterator[None]:
     try:
@@ -73,25 +73,6 @@ def _stage(name: str) -> Iterator[None]:
         raise StageFailed(name) from error
 
 
-def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "places").where("listed").select("series_key")
-
-
-def _missing(listed: DataFrame, panel: DataFrame, store: ModelStore) -> DataFrame:
-    present = {"panel": panel, "model": store.models(), "scaler": store.scalers()}
-    return missing_artifacts(listed, present).select("series_key", "artifact")
-
-
-def _log_missing(missing: DataFrame) -> None:
-    found = [f"{row.artifact} of {row.series_key}" for row in missing.take(MISSING_OUTPUTS_LOGGED + 1)]
-    if not found:
-        log.info("The run is complete: all required outputs exist.")
-        return
-    if len(found) > MISSING_OUTPUTS_LOGGED:
-        found[-1] = "and more, which outputs_still_missing() lists"
-    log.warning("The run ended, but required outputs are missing: %s.", ", ".join(found))
-
-
 def _state_of_places(listed: DataFrame, packed: DataFrame, store: ModelStore) -> DataFrame:
     errors = score_holdout(packed, store.load()).select("series_key", "rmse")
     return (

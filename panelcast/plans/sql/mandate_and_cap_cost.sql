@@ -1,7 +1,8 @@
 -- uses: spending_lines, scenario_states, allocate_budgets
 SELECT scenario_id, sum(weight * spend) AS impact,
        sum(weight * (low + least(room, greatest(0, budget - low_total - room_before)))) AS impact_no_mandates,
-       sum(weight * (minimum + CASE WHEN place = 1 AND weight > 0 THEN budget - min_total ELSE 0 END)) AS impact_no_caps,
+       sum(weight * (minimum + CASE WHEN place = 1 AND weight > 0 THEN budget - min_total ELSE 0 END))
+           AS impact_no_caps,
        coalesce(max(weight) FILTER (weight > 0 AND (cap IS NULL OR spend < cap)), 0) AS marginal_weight
 FROM (
     SELECT *, row_number() OVER w AS place, sum(low) OVER (PARTITION BY scenario_id) AS low_total,

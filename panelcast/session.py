@@ -15,6 +15,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs are many short stages with much in common, so let them share compiled code and build plans quickly.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -31,12 +36,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
-def spread(rows: DataFrame, key: str, tasks_per_core: int = 1) -> DataFrame:
-    """Deal rows out over the whole cluster by ``key``.
+def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
+    """Deal rows out over the whole cluster: by their ``keys`` or, without any, evenly.
 
     Spark sizes stages by bytes, so it would give few tasks to rows that are small but expand or cost much work.
     """
-    return rows.repartition(tasks_per_core * parallelism(rows.sparkSession), key)
+    return rows.repartition(tasks_per_core * parallelism(rows.sparkSession), *keys)
 
 
 def use_all_cores(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:

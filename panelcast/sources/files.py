@@ -18,7 +18,9 @@ _WRITE_ID = "shiftrightunsigned(xxhash64(path, modificationTime), 1)"
 _TEXT = "make_valid_utf8(string(content))"
 
 
-def _read_whole_files(spark: SparkSession, pattern: str, table: str, columns: list[str], on_missing: OnMissing):
+def _read_whole_files(
+    spark: SparkSession, pattern: str, table: str, columns: list[str], on_missing: OnMissing
+) -> DataFrame:
     if not input_present(spark, pattern, on_missing):
         return spark.createDataFrame([], TABLES[table])
     return spark.read.format("binaryFile").load(pattern).selectExpr(*columns)
@@ -26,7 +28,12 @@ def _read_whole_files(spark: SparkSession, pattern: str, table: str, columns: li
 
 def read_panel_files(spark: SparkSession, pattern: str, on_missing: OnMissing = "error") -> DataFrame:
     """The CSV files at a path, folder or glob pattern, shaped like the ``panel_files`` table."""
-    columns = [f"{_WRITE_ID} AS file_id", f"{_FILE_NAME} AS file_name", f"{_MODIFIED} AS written_at", f"{_TEXT} AS csv_text"]
+    columns = [
+        f"{_WRITE_ID} AS file_id",
+        f"{_FILE_NAME} AS file_name",
+        f"{_MODIFIED} AS written_at",
+        f"{_TEXT} AS csv_text",
+    ]
     return _read_whole_files(spark, pattern, "panel_files", columns, on_missing)
 
 

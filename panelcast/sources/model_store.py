@@ -38,29 +38,37 @@ class ModelStore:
 
     def adopt(self, pairs: DataFrame) -> None:
         """Take over, unchanged, pairs saved elsewhere, for the series that have none here."""
-        if self.table.exists():
+        if self.exists():
             pairs = pairs.join(self.table.read(), "series_key", "anti")
             if pairs.isEmpty():
                 return
         self._put(pairs)
 
+    def exists(self) -> bool:
+        """Whether a save has finished, which always means both its models and their scalers."""
+        return self.table.exists()
+
     def load(self) -> DataFrame:
         """Every series' pair with its ``status``, ready for forecasting."""
-        return with_status(self.table.read().withColumn("folder", F.lit(MAIN_FOLDER)))
+        return with_status(self._pairs())
 
     def models(self) -> DataFrame:
         """The models as a table keyed by series: the layout of ``saved_models``, plus the linear weights."""
-        return self.load().selectExpr("model_id", "series_key", "folder", "model_saved_at AS saved_at", *MODEL_COLUMNS)
+        return self._saves("model", MODEL_COLUMNS)
 
     def scalers(self) -> DataFrame:
         """The scalers as a table keyed by series, in the layout of ``saved_scalers``."""
-        return self.load().selectExpr(
-            "scaler_id", "series_key", "folder", "scaler_saved_at AS saved_at", *SCALER_COLUMNS
-        )
+        return self._saves("scaler", SCALER_COLUMNS)
 
     def with_model_path(self, rows: DataFrame) -> DataFrame:
         """Add ``model_path``, where a series' model is found: the store's path, ``#`` and the series key."""
         return rows.withColumn("model_path", F.concat(F.lit(f"{self.table.path}#"), "series_key"))
 
+    def _pairs(self) -> DataFrame:
+        return self.table.read().withColumn("folder", F.lit(MAIN_FOLDER))
+
+    def _saves(self, kind: str, columns: tuple[str, ...]) -> DataFrame:
+        return self._pairs().selectExpr(f"{kind}_id", "series_key", "folder", f"{kind}_saved_at AS saved_at", *columns)
+
     def _put(self, pairs: DataFrame) -> None:
         self.table.update(pairs.to(StructType.fromDDL(PAIR_DDL)))

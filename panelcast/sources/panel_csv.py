@@ -62,7 +62,7 @@ class SeriesCsv:
         if series_key is not None:
             key = F.lit(series_key)
             rows = rows.where((F.col("bucket") == F.pmod(F.hash(key), "buckets")) & (F.col("country") == key))
-        return rows.selectExpr("country AS series_key", "date AS obs_date", *MEASURES)
+        return rows.selectExpr("coalesce(country, '') AS series_key", "date AS obs_date", *MEASURES)
 
     @staticmethod
     def _bucketed(panel: DataFrame) -> DataFrame:

@@ -35,7 +35,11 @@ class PanelTable:
         winners = current_reports(keyed_reports(readings))
         self.table.update(winners.selectExpr("*", f"{batch_no} AS first_batch", f"{batch_no} AS last_batch"), version)
 
-    def read(self, series: DataFrame | None = None) -> DataFrame:
-        """The current panel, or only that of the ``series_key`` values in ``series``."""
-        narrow = None if series is None else lambda rows: rows.join(series, "series_key", "semi")
-        return self.table.read(narrow).drop("received_at")
+    def read(self) -> DataFrame:
+        """The current panel."""
+        return self.table.read().drop("received_at")
+
+    def read_touched(self, batch_no: int) -> DataFrame:
+        """All current rows of the series that a batch may have changed."""
+        touched = self.table.read(lambda rows: rows.where(f"last_batch = {batch_no}")).select("series_key").distinct()
+        return self.table.read(lambda rows: rows.join(touched, "series_key", "semi")).drop("received_at")

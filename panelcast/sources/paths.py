@@ -1,7 +1,5 @@
 """Questions about paths, asked of the cluster's own file systems. Nothing here changes a file."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import SparkSession
 
 
@@ -28,11 +26,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def first_existing(spark: SparkSession, candidates: Iterable[str]) -> str | None:
-    """The first of several locations that is there, for inputs that have a fallback."""
-    return next((path for path in candidates if exists(spark, path)), None)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """A path made absolute, with the scheme of the file system that Spark would use for it."""
     file_system, location = _locate(spark, path)

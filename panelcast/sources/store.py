@@ -146,9 +146,12 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def load(spark: SparkSession, path: str) -> DataFrame:
-    """The table that :func:`save` last wrote to a path."""
-    table = StoredTable(spark, path, schema=None)
-    if not table.exists():
+def load(spark: SparkSession, path: str, merge: Merge | None = None) -> DataFrame:
+    """The Parquet table at a path. One that has been updated needs the ``merge`` that it was written with."""
+    table = StoredTable(spark, path, schema=None, merge=merge)
+    n_folders = len(table.folders())
+    if n_folders == 0:
         raise MissingInput(f"No finished table at {path}")
+    if n_folders > 1 and merge is None:
+        raise ValueError(f"The table at {path} holds updates; say how to merge them.")
     return table.read()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators.enrich import enrich_gdp
+from panelcast.operators.enrich import enrich_gdp, report_groups
 from panelcast.operators.features import add_lags, latest_windows
 from panelcast.operators.inference import forecast_next_month
 from panelcast.operators.panel import keyed_reports
@@ -45,7 +45,8 @@ class EnrichedReadings:
 
     def update(self, batch: DataFrame, version: int) -> None:
         reports = keyed_reports(batch).select("report_id", "series_key", "obs_date", "gdp_per_capita", "received_at")
-        enriched = enrich_gdp(first_arrivals(reports, self.reports, "report_id", "received_at"), self.lookup)
+        new_reports = first_arrivals(reports, self.reports, "report_id", "received_at")
+        enriched = enrich_gdp(new_reports, self.lookup, report_groups(reports))
         self.reports.update(enriched.selectExpr(*reports.columns, "isnotnull(match.amount) AS from_indicator"), version)
 
     def read(self) -> DataFrame:
@@ -69,8 +70,7 @@ class NextMonthForecasts:
 
     def update(self, batch: DataFrame, version: int) -> None:
         self.panel.merge(batch, batch_no=version, version=version)
-        touched = keyed_reports(batch).select("series_key").distinct()
-        forecasts = forecast_next_month(latest_windows(add_lags(self.panel.read(touched))), self.pairs)
+        forecasts = forecast_next_month(latest_windows(add_lags(self.panel.read_touched(version))), self.pairs)
         # A series that a restatement has spoiled is stored too, so that its earlier forecast is withdrawn.
         self.forecasts.update(forecasts, version)
 

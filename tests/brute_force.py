@@ -123,18 +123,24 @@ class SavedNetwork:
         self.w = {name: np.array(value) for name, value in model.items() if isinstance(value, list)}
         self.means, self.scales = np.array(scaler["means"]), np.array(scaler["scales"])
 
-    def __call__(self, window: np.ndarray) -> float:
+    def __call__(self, window: np.ndarray):
+        """The output for one window, or for each of a stack of windows."""
         w, units = self.w, len(self.w["gate_b"]) // 4
         h = c = np.zeros(units)
-        for x in (window - self.means) / self.scales:
+        for x in np.moveaxis((window - self.means) / self.scales, -2, 0):
             sums = x @ w["input_w"].reshape(7, -1) + h @ w["state_w"].reshape(units, -1) + w["gate_b"]
-            i, f, _, o = (1 / (1 + np.exp(-np.maximum(sums, -700)))).reshape(4, units)
-            c = f * c + i * np.tanh(sums[2 * units : 3 * units])
-            h = o * np.tanh(c)
-        return float(np.maximum(0, h @ w["dense_w"].reshape(units, -1) + w["dense_b"]) @ w["out_w"] + self.out_b)
+            i, f, g, o = np.split(sums, 4, axis=-1)
+            c = _sigmoid(f) * c + _sigmoid(i) * np.tanh(g)
+            h = _sigmoid(o) * np.tanh(c)
+        return np.maximum(0, h @ w["dense_w"].reshape(units, -1) + w["dense_b"]) @ w["out_w"] + self.out_b
 
     def rmse(self, part: list[Sequence]) -> float:
-        return math.sqrt(mse([sequence.y - self(sequence.window) for sequence in part]))
+        yhat = self(np.array([sequence.window for sequence in part]))
+        return math.sqrt(mse([sequence.y for sequence in part] - yhat))
+
+
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.maximum(z, -700)))
 
 
 @cache

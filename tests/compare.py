@@ -43,16 +43,18 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     actual, expected = result.toArrow(), duck(data_dir, sql)
-    assert actual.column_names == expected.column_names
+    assert actual.column_names == expected.column_names and expected.num_rows > 0
     assert_same_rows(actual, expected)
 
 
 def _close(got, wanted, tolerance: float) -> bool:
+    if got == wanted:
+        return True
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted))
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or math.isnan(got) and math.isnan(wanted)
-    return got == wanted
+    return False
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -136,7 +136,8 @@ def _awkward_readings(rng: random.Random) -> list[dict]:
     rows += [row for name in ODD_NAMES for row in series(name, 30)]
     for row in series("Gappy", 150):
         if rng.random() < 0.9:
-            rows.append(row | ({rng.choice(MEASURES): rng.choice([None, NAN, INF, -INF])} if rng.random() < 0.06 else {}))
+            damage = {rng.choice(MEASURES): rng.choice([None, NAN, INF, -INF])} if rng.random() < 0.06 else {}
+            rows.append(row | damage)
     for _ in range(400):
         stamp = NOON + timedelta(days=rng.choice([-3000, -900, 0, 0, 1]))
         name = rng.choice(["ALDER VALE", "alder_vale", "Alder Vale"])
@@ -276,5 +277,5 @@ def _awkward_events(rng: random.Random) -> list[dict]:
         for _ in range(700)
     ]
     twins = [row | {"value": rng.choice([None, NAN, 3.5])} for row in rng.choices(rows, k=150)]
-    flood = [{"event_id": 5, "ts": NOON, "user_id": 1, "event_type": kind, "value": 1.0} for kind in ("click", "purchase")]
-    return rows + twins + flood * 150
+    flood = {"event_id": 5, "ts": NOON, "user_id": 1, "value": 1.0}
+    return rows + twins + [flood | {"event_type": "click"}, flood | {"event_type": "purchase"}] * 150

@@ -39,7 +39,8 @@ def test_no_spending_beats_the_allocation_or_its_variants(spark, awkward_dir):
     expected = []
     for scenario_id, (budget, by_id) in _scenarios(awkward_dir).items():
         if 0 < len(lines := list(by_id.values())) < 10:
-            variants = lines, [(w, min(low, 0), cap) for w, low, cap in lines], [(w, low, math.inf) for w, low, _ in lines]
+            no_mandates = [(weight, min(low, 0), cap) for weight, low, cap in lines]
+            variants = lines, no_mandates, [(weight, low, math.inf) for weight, low, _ in lines]
             marginal = (_best_corner(lines, budget + 0.125) - _best_corner(lines, budget)) / 0.125
             expected.append((scenario_id, *(_best_corner(variant, budget) for variant in variants), marginal))
     assert len(expected) > 30
@@ -55,7 +56,11 @@ def test_standing_policy_and_dashboard_defaults(spark):
     answers = whatif.answer_requests(made_up.frame(spark, "whatif_requests", requests))
     assert_same_rows(
         answers.select("status", "renewables", "buildings", "impact_text"),
-        [("optimal", 135.0, 30.0, "147.00 tons"), ("optimal", 60.0, 30.0, "79.50 tons"), ("infeasible", None, None, None)],
+        [
+            ("optimal", 135.0, 30.0, "147.00 tons"),
+            ("optimal", 60.0, 30.0, "79.50 tons"),
+            ("infeasible", None, None, None),
+        ],
     )
 
 
@@ -89,7 +94,8 @@ def knapsacks_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(
-    ("folder", "chunked"), [("awkward_dir", False), ("small_dir", False), ("knapsacks_dir", False), ("knapsacks_dir", True)]
+    ("folder", "chunked"),
+    [("awkward_dir", False), ("small_dir", False), ("knapsacks_dir", False), ("knapsacks_dir", True)]
 )
 def test_whole_projects_reach_95_percent_of_the_best_gain(spark, request, folder, chunked):
     if chunked:

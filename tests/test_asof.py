@@ -13,19 +13,23 @@ from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("chunked", [False, True])
-@pytest.mark.parametrize(("direction", "tolerance"), [("nearest", 3), ("nearest", None), ("backward", 5), ("forward", 5)])
+@pytest.mark.parametrize(
+    ("direction", "tolerance"), [("nearest", 3), ("nearest", None), ("backward", 5), ("forward", 5)]
+)
 def test_equals_pandas(spark, request, chunked, direction, tolerance):
     if chunked:
         request.getfixturevalue("tiny_chunks")
     rng = random.Random(1)
     left = pd.DataFrame([(i, rng.choice("aaabcd"), rng.randrange(150)) for i in range(500)], columns=["id", "k", "t"])
-    right = pd.DataFrame([(i, rng.choice("aabce"), 10 * rng.randrange(15)) for i in range(50)], columns=["no", "k", "t"])
+    records = [(i, rng.choice("aabce"), 10 * rng.randrange(15)) for i in range(50)]
+    right = pd.DataFrame(records, columns=["no", "k", "t"])
     sides = left.sort_values("t"), right.sort_values(["t", "no"])
     expected = pd.merge_asof(*sides, on="t", by="k", direction=direction, tolerance=tolerance)
 
     frames = map(spark.createDataFrame, (left, right))
     joined = asof_join(*frames, "k", "t", tolerance=tolerance, direction=direction, right_order=["no"])
-    assert_same_rows(joined.selectExpr("id", "coalesce(match.no, -1)"), zip(expected.id, expected.no.fillna(-1).astype(int)))
+    matches = expected.no.fillna(-1).astype(int)
+    assert_same_rows(joined.selectExpr("id", "coalesce(match.no, -1)"), zip(expected.id, matches))
 
 
 @pytest.mark.parametrize(
@@ -62,5 +66,6 @@ def test_yearly_lookup_equals_the_general_join_on_every_day(spark):
     days = places.selectExpr("series_key", "explode(sequence(DATE'1999-06-01', DATE'2011-06-01')) AS obs_date")
     right = records.selectExpr("indicator_code AS series_key", "year_end AS obs_date", "record_no")
     general = asof_join(days, right, "series_key", "obs_date", tolerance=TOLERANCE, right_order=["record_no"])
+    yearly = match_indicator(days, place_indicators(places, records))
     columns = "series_key", "obs_date", "match.record_no"
-    assert_same_rows(match_indicator(days, place_indicators(places, records)).select(*columns), general.select(*columns))
+    assert_same_rows(yearly.select(*columns), general.select(*columns))

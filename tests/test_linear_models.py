@@ -6,7 +6,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from panelcast.operators.series_tasks import pack_series
+from panelcast.operators.learners import Ridge, train
+from panelcast.operators.scaling import by_feature
 from panelcast.plans import evaluation, forecasting, training
 from panelcast.plans.inputs import read_lagged
 from panelcast.sources.store import load
@@ -64,9 +65,9 @@ def test_best_learner(spark, data_dir):
             return fit.history.errors(fit.weights, part)
         return [sequence.y - sequence.window_y[-1 if learner == "previous" else 0] for sequence in part]
 
-    expected = []
+    expected, learners = [], ("previous", "seasonal", "ridge")
     for key, fit in slow.ridge_fits(data_dir).items():
-        losses = {name: slow.mse(errors(fit, name, fit.history.validation)) for name in ("previous", "seasonal", "ridge")}
+        losses = {name: slow.mse(errors(fit, name, fit.history.validation)) for name in learners}
         best = next(name for name, loss in losses.items() if loss <= min(losses.values()) + 1e-9)
         expected.append((key, best, losses[best], slow.mse(errors(fit, best, fit.history.test)) ** 0.5))
     assert_same_rows(evaluation.best_learner_per_series(spark, data_dir), expected)
@@ -100,14 +101,15 @@ def test_saved_lines_forecast_like_any_other_model(spark, awkward_dir, tmp_path)
     assert_same_rows(forecasts.where("status = 'ok'").select("series_key", "forecast"), expected)
 
 
-def test_scaler_scope_train_is_blind_to_the_holdout(spark, awkward_dir):
-    packed = pack_series(read_lagged(spark, awkward_dir), scaler_scope="train").where("n_train > 0")
+@pytest.mark.parametrize(("scope", "twin"), [("all", "scaler_params"), ("train", "train_only_scaler")])
+def test_models_get_the_scaler_of_their_scope(spark, awkward_dir, scope, twin):
+    trained = train(read_lagged(spark, awkward_dir), Ridge(), scope).where("status = 'ok'")
     expected = [
-        (key, list(history.features[: len(history.train) + 11].mean(axis=0)))
-        for key, history in slow.histories(awkward_dir).items()
-        if history.train
+        (row["series_key"], row["feature"], row["mean"], row["scale"])
+        for row in slow.twin(awkward_dir, twin)
+        if row["series_key"] in slow.ridge_fits(awkward_dir)
     ]
-    assert_same_rows(packed.select("series_key", "means"), expected)
+    assert_same_rows(trained.select("series_key", by_feature(mean="means", scale="scales")), expected)
 
 
 def test_pooled_forecaster_covers_short_series_and_beats_the_lag(spark, data_dir, tmp_path):

@@ -36,18 +36,25 @@ LINES = {
     **{f"2020-01-31,A,{text}": "bad_number" for text in (" 1", "1d", "nan", "Infinity", "0x10", "1e", ".", '"1,5"')},
 }
 
-BODIES = {
+GOOD_BODIES = {
     ' [ 0 , [ {"value" : -1.5e2 , "date" : 1000} ] , "more" ]\n': [(1000, -150.0)],
     '[null,[{"date":"2001","value":null,"x":{"date":"no","value":"no"}}]]': [(2001, None)],
     '[{},[{"date":"2001","value":1},{"date":"2001","value":0.1}]]': [(2001, 1.0), (2001, 0.1)],
-    **dict.fromkeys(["", "null", "oops", "[{}]", '{"0":1,"1":[]}', "[{},[]", "[{},[],]", "[{},[{'date':'2001'}]]"], "bad_body"),
-    **{made_up.body(("2001", 1)) + tail: "bad_body" for tail in (" x", "]", ",1", ",1]", "[]")},
-    '[{},[{"date":"2001","value":NaN}]]': "bad_body",
-    **dict.fromkeys(["[{},null]", "[{},[]]", '[{},{"date":"2001","value":1}]', '[{},"[{}]"]'], "no_records"),
-    **{made_up.body(("2001", 1), (year, 1)): "bad_record" for year in ("0999", 999, 10000, 2001.0, " 2001", "2001\n", None)},
-    **{made_up.body(("2001", value)): "bad_record" for value in ("1", True, [1], {"value": 1})},
-    **dict.fromkeys(['[{},[{"date":"2001"}]]', '[{},[{"Date":"2001","value":1}]]', "[{},[null]]", "[{},[[]]]"], "bad_record"),
 }
+BAD_BODIES = {
+    "bad_body": [
+        *["", "null", "oops", "[{}]", '{"0":1,"1":[]}', "[{},[]", "[{},[],]", "[{},[{'date':'2001'}]]"],
+        *[made_up.body(("2001", 1)) + tail for tail in (" x", "]", ",1", ",1]", "[]")],
+        '[{},[{"date":"2001","value":NaN}]]',
+    ],
+    "no_records": ["[{},null]", "[{},[]]", '[{},{"date":"2001","value":1}]', '[{},"[{}]"]'],
+    "bad_record": [
+        *[made_up.body(("2001", 1), (year, 1)) for year in ("0999", 999, 10000, 2001.0, " 2001", "2001\n", None)],
+        *[made_up.body(("2001", value)) for value in ("1", True, [1], {"value": 1})],
+        *['[{},[{"date":"2001"}]]', '[{},[{"Date":"2001","value":1}]]', "[{},[null]]", "[{},[[]]]"],
+    ],
+}
+BODIES = GOOD_BODIES | {text: verdict for verdict, texts in BAD_BODIES.items() for text in texts}
 
 
 def test_each_line_gets_its_reason_or_its_values(spark):

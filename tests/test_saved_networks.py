@@ -1,5 +1,7 @@
 """Inference with saved networks against a gate-by-gate computation."""
 
+from operator import itemgetter
+
 import numpy as np
 
 from panelcast.plans import dashboard, evaluation, forecasting
@@ -70,9 +72,9 @@ def test_feature_importance(spark, data_dir):
 
 def test_policy_brief(spark, data_dir):
     answers = {row["request_id"]: row for row in slow.twin(data_dir, "answer_whatif_requests")}
-    plans = {}
-    for row in sorted(slow.table(data_dir, "whatif_requests"), key=lambda row: (row["requested_at"], row["request_id"])):
-        plans[row["series_key"]] = tuple(answers[row["request_id"]][name] for name in ("request_id", "status", "impact"))
+    requests = sorted(slow.table(data_dir, "whatif_requests"), key=itemgetter("requested_at", "request_id"))
+    plan_of = itemgetter("request_id", "status", "impact")
+    plans = {row["series_key"]: plan_of(answers[row["request_id"]]) for row in requests}
     latest = {
         key: (row["obs_date"], row["co2_per_capita"])
         for key, history in slow.histories(data_dir).items()

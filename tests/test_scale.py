@@ -75,7 +75,9 @@ def test_one_series_is_fetched_from_one_bucket(spark, tiny_dir, tmp_path):
 
 def test_a_hot_group_is_cut_evenly_although_its_order_is_lopsided(spark, settings):
     settings({LONG_GROUP_ROWS_SETTING: "1000"})
-    rows = spark.range(300_000).selectExpr("if(id < 100000, -1, id DIV 5) AS key", "greatest(id, 90000) AS weight", "id")
+    rows = spark.range(300_000).selectExpr(
+        "if(id < 100000, -1, id DIV 5) AS key", "greatest(id, 90000) AS weight", "id"
+    )
     groups = OrderedGroups(rows, "key", ["-weight", "id"])
     sizes = groups.place(rows).groupBy("key", "_chunk").count()
     assert sizes.agg(F.max("count")).first()[0] < 15_000

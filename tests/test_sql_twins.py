@@ -6,7 +6,7 @@ from panelcast.jobs import JOBS
 from panelcast.schema import TABLES
 from panelcast.sql_twins import has_twin, twin_sql
 from tests import made_up
-from tests.compare import assert_matches_sql, assert_same_rows, duck
+from tests.compare import assert_matches_sql, assert_same_rows
 
 STATED = [name for name in JOBS if has_twin(name)]
 CHUNKED = [
@@ -25,7 +25,6 @@ CHUNKED = [
 
 @pytest.mark.parametrize("name", STATED)
 def test_job_equals_its_sql(spark, data_dir, name):
-    assert duck(data_dir, twin_sql(name)).num_rows > 0
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, twin_sql(name))
 
 

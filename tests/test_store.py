@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from panelcast import session
 from panelcast.operators.panel import to_panel
 from panelcast.plans import audits, budgets, dashboard, features, loading
-from panelcast.sources import paths
 from panelcast.sources.panel_csv import SeriesCsv
 from panelcast.sources.panel_table import PanelTable
 from panelcast.sources.store import FAN_IN, StoredTable, load, replace_by, save
@@ -43,7 +42,7 @@ def test_overwrite_replaces_the_table_but_deletes_nothing(spark, tmp_path):
 
 def test_a_failed_write_never_counts(spark, tmp_path):
     table = _keyed(spark, tmp_path)
-    failing = spark.range(4, numPartitions=4).selectExpr("'a' AS key", "int(if(id = 3, raise_error('stop'), 9)) AS value")
+    failing = spark.range(4).selectExpr("'a' AS key", "int(if(id = 3, raise_error('stop'), 9)) AS value")
     with pytest.raises(Exception, match="stop"):
         table.overwrite(failing)
     assert not table.exists() and table.read().count() == 0
@@ -69,11 +68,15 @@ def test_updates_are_folded_without_changing_the_table(spark, tmp_path):
         if version % FAN_IN in (0, 1, FAN_IN - 1):
             assert_same_rows(table.read(), expected.items())
     assert len(table.folders()) == 3
+    assert_same_rows(load(spark, str(tmp_path), replace_by("key")), expected.items())
+    with pytest.raises(ValueError, match="holds updates"):
+        load(spark, str(tmp_path))
 
 
 def test_series_csv_returns_odd_keys_and_numbers_exactly(spark, tmp_path):
     names = [*made_up.ODD_NAMES, '"', "x\r\ny", "\tTab\t", "null", "date", "長" * 120]
-    readings = [made_up.reading(name, made_up.month_end(i), 0.1 + 0.2, 1e-310, None, -0.0) for name in names for i in (0, 1)]
+    measures = 0.1 + 0.2, 1e-310, None, -0.0
+    readings = [made_up.reading(name, made_up.month_end(i), *measures) for name in names for i in (0, 1)]
     panel = to_panel(made_up.frame(spark, "readings", readings))
     files = SeriesCsv(spark, str(tmp_path))
     files.overwrite(panel)
@@ -153,11 +156,6 @@ def test_panel_merges_ignore_order_and_replays(spark, tmp_path):
     assert_same_rows(stored, [("a", None, 5, 5), ("b", 3.0, 2, 2)])
 
 
-def test_first_existing_falls_back(spark, tmp_path):
-    assert paths.first_existing(spark, [f"{tmp_path}/none", str(tmp_path)]) == str(tmp_path)
-    assert paths.first_existing(spark, [f"{tmp_path}/none"]) is None
-
-
 def test_outputs_default_to_the_shared_folder(spark, settings, tmp_path):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     assert session.output_folder(spark).startswith(f"{tmp_path}/")

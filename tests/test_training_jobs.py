@@ -39,7 +39,8 @@ def test_all_series_are_trained_saved_and_summarised(spark, data_dir, tmp_path,
     assert_same_rows([(row[0], *row[2:6]) for row in rows], [(k, *slow.summary(*zip(*v))) for k, v in written.items()])
     assert_same_rows(csv_table(spark, f"{tmp_path}/metrics_summary_csv", metrics.schema).read(), metrics)
 
-    skipped = [(k, "too_short" if len(h.rows) < 22 else "no_sequences") for k, h in histories.items() if k not in trainable]
+    untrainable = histories.keys() - trainable.keys()
+    skipped = [(key, "too_short" if len(histories[key].rows) < 22 else "no_sequences") for key in untrainable]
     assert_same_rows(load(spark, f"{tmp_path}/skipped_series").select("series_key", "status"), skipped)
 
     path, _, key = rows[0].model_path.partition("#")
@@ -192,7 +193,7 @@ def test_end_to_end_run(spark, data_dir, tmp_path):
         missing += [(key, artifact) for artifact in lacks]
     assert_same_rows([row[:5] for row in rows], expected)
     assert all(math.isfinite(row.test_rmse) if row.status == "complete" else row.test_rmse is None for row in rows)
-    assert_same_rows(end_to_end.outputs_still_missing(spark, data_dir, str(tmp_path)), missing)
+    assert_same_rows(load(spark, f"{tmp_path}/still_missing"), missing)
 
     before = files_in(tmp_path)
     assert_same_rows(end_to_end.run_end_to_end(spark, data_dir, str(tmp_path)), rows)
