@@ -9,6 +9,12 @@ def series_key(name: str) -> Column:
     return F.expr(f"replace(lower({name}), ' ', '_')")
 
 
+def file_name(key: str, suffix: str) -> Column:
+    """A name that any file system takes. A plain key stays as it is; any other is cut to plain letters and hashed."""
+    stand_in = f"concat(left(regexp_replace({key}, '^_+|[^a-z0-9_]+', '-'), 80), '-', lower(hex(xxhash64({key}))))"
+    return F.expr(rf"concat(if({key} RLIKE r'\A[a-z0-9][a-z0-9_]{{0,199}}\z', {key}, {stand_in}), '{suffix}')")
+
+
 def finite(name: str) -> Column:
     """The column with NaN and infinities turned into null, so that there is one kind of missing value."""
     return F.expr(f"CASE WHEN abs({name}) < double('inf') THEN {name} END")

@@ -35,6 +35,11 @@ def unquote(field: str) -> Column:
     )
 
 
+def quote(text: str) -> Column:
+    """A text as a field: in quotes, inner ones doubled, if it holds a comma, a quote or a line break."""
+    return F.expr(rf"""if({text} RLIKE r'[,"\r\n]', concat('"', replace({text}, '"', '""'), '"'), {text})""")
+
+
 def position_in(header: str, name: str) -> Column:
     """Where a column name first stands among the header's fields, from 0; null if it is absent."""
     plain, quoted = (f"nullif(array_position({header}, '{text}'), 0)" for text in (name, f'"{name}"'))

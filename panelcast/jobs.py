@@ -19,6 +19,8 @@ JOBS = {
     job.__name__: job
     for job in (
         loading.build_enriched_panel,
+        loading.export_series_files,
+        loading.merge_delivery,
         loading.backfill_missing_series,
         loading.current_panel,
         loading.decode_indicator_responses,

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.cleaning import file_name
+
 LEFT, RIGHT, TOP, BOTTOM = 70, 770, 50, 340
 
 _HOLDOUT_CHART = f"""<svg xmlns="http://www.w3.org/2000/svg" width="800" height="400" font-family="sans-serif" \
@@ -28,11 +30,6 @@ def _xml_text(name: str) -> Column:
     return F.expr(rf"replace(replace(regexp_replace({name}, r'\p{{Cntrl}}', ' '), '&', '&amp;'), '<', '&lt;')")
 
 
-def _file_stem(key: str) -> str:
-    """A name that any file system takes: the key's plain letters for the reader, its hash to tell keys apart."""
-    return f"concat(left(regexp_replace({key}, '^_+|[^a-z0-9_]+', '-'), 80), '-', lower(hex(xxhash64({key}))))"
-
-
 def _polyline(value: str) -> Column:
     """The points of a line. A lone point is given twice, so that it shows as a dot."""
     across = "coalesce(try_divide(datediff(p.target_date, first_date), datediff(last_date, first_date)), 0.5)"
@@ -55,7 +52,7 @@ def holdout_charts(predictions: DataFrame) -> DataFrame:
         .select(
             "series_key",
             F.expr("size(points) AS n_points"),
-            F.expr(f"concat({_file_stem('series_key')}, '_forecast.svg') AS file_name"),
+            file_name("series_key", "_forecast.svg").alias("file_name"),
             F.format_string(
                 _HOLDOUT_CHART,
                 _xml_text("series_key"),

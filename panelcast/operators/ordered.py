@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.latest import newest
 from panelcast.session import checkpoint, parallelism
 
-# Groups up to this length are never cut. The session setting overrides the default.
+# Nothing is cut unless some group is longer than about this. The session setting overrides the default.
 LONG_GROUP_ROWS_SETTING = "spark.panelcast.longGroupRows"
 LONG_GROUP_ROWS = 100_000
 
@@ -62,6 +62,7 @@ class OrderedGroups:
         placed = rows.join(cuts, F.expr(f"{self._by} <=> _group"), "left").withColumns(
             {"_is_long": F.isnotnull("_cuts"), "_position": F.expr(self._position), "_chunk": F.lit(0)}
         )
+        # A binary search among the cuts, one projection per step, so that it all stays in generated code.
         for step in (1 << bit for bit in reversed(range(self._most_cuts.bit_length()))):
             bisect = f"_chunk + if(get(_cuts, _chunk + {step - 1}) <= _position, {step}, 0)"
             placed = placed.withColumn("_chunk", F.expr(bisect))
@@ -164,6 +165,7 @@ class OrderedGroups:
             return None, 0
         chunk_rows = math.ceil(task_rows / CHUNKS_PER_TASK)
         stride = min(SAMPLES_PER_CHUNK, chunk_rows)
+        # Every stride-th of a group's sampled positions becomes a cut.
         points = f"filter(sort_array(collect_set({self._position})), (point, i) -> (i + 1) % {stride} = 0)"
         cuts = rows.sample(stride / chunk_rows, seed=0).groupBy(self._by).agg(F.expr(points).alias("_cuts"))
         return checkpoint(cuts.where("array_size(_cuts) > 1")), math.ceil(2 * longest / chunk_rows)

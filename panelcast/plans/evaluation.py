@@ -1,7 +1,5 @@
 """Jobs that score forecasters on their hold-out."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.metrics import error_summary
@@ -14,7 +12,6 @@ from panelcast.plans.inputs import read_labelled, read_lagged, read_saved_pairs
 from panelcast.plans.training_run import TrainingRun
 from panelcast.session import output_folder, spread
 from panelcast.sources.files import write_files
-from panelcast.sources.store import save
 
 
 def naive_benchmark_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +63,8 @@ def render_holdout_charts(
 ) -> DataFrame:
     """Train every series and write its actual-against-predicted chart, an SVG image, beside the metrics summary.
 
-    Returns the index of the charts: each series with its number of points and the image's ``chart_path``.
+    Returns the index of the charts: each series with its number of points and the image's ``path``.
     """
     out_dir = output_folder(spark, out_dir)
     predictions = TrainingRun(train(read_lagged(spark, data_dir), LEARNERS[learner]), out_dir).publish().predictions
-    index = write_files(holdout_charts(spread(predictions, "series_key")), f"{out_dir}/charts/{uuid.uuid4().hex[:8]}")
-    return save(index.withColumnRenamed("path", "chart_path"), f"{out_dir}/chart_index")
+    return write_files(holdout_charts(spread(predictions, "series_key")), f"{out_dir}/charts")

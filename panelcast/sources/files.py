@@ -1,6 +1,7 @@
 """Loose files: landed CSV and JSON files read in the shape of the input tables, and one file written per row."""
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.schema import TABLES
 from panelcast.sources import paths
+from panelcast.sources.store import save
 from panelcast.sources.tables import OnMissing, input_present
 
 _FILE_NAME = "substring_index(path, '/', -1)"
@@ -49,12 +51,13 @@ def read_responses(spark: SparkSession, pattern: str, on_missing: OnMissing = "e
     return _read_whole_files(spark, pattern, "indicator_responses", columns, on_missing)
 
 
-def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Have the executors write each row's ``content`` to ``file_name`` in a new folder, when the result is used.
+def write_files(files: DataFrame, path: str) -> DataFrame:
+    """Have the executors write each row's ``content`` to its ``file_name``, in a new folder below ``path``.
 
-    The result is the other columns and the file's ``path``. A repeated task writes the same files again.
+    Returns the index, which is stored at ``path`` once all files are there: the other columns and each file's own
+    ``path``. A repeated task writes the same files again.
     """
-    folder = paths.qualified(files.sparkSession, folder)
+    folder = paths.qualified(files.sparkSession, f"{path}/files-{uuid.uuid4().hex[:8]}")
     uri = re.sub(r"^s3[an]:", "s3:", folder).removeprefix("file:")
     others = files.drop("content").schema
 
@@ -68,4 +71,4 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
             yield batch.drop_columns("content")
 
     written = files.mapInArrow(write, others)
-    return written.withColumn("path", F.concat(F.lit(f"{folder}/"), "file_name")).drop("file_name")
+    return save(written.withColumn("path", F.concat(F.lit(f"{folder}/"), "file_name")).drop("file_name"), path)

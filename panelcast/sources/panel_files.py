@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.barrier import computed_once
-from panelcast.functions.cleaning import series_key
+from panelcast.functions.cleaning import file_name, series_key
 from panelcast.functions.csv_text import (
     is_number_or_missing,
     position_in,
+    quote,
     split_fields,
     strict_date,
     to_number,
@@ -119,3 +120,19 @@ def named_series(files: DataFrame) -> DataFrame:
         .where("file_id = newest_file.file_id")
         .select(*PANEL_KEY, *MEASURES, "file_id")
     )
+
+
+def to_own_files(panel: DataFrame) -> DataFrame:
+    """The reverse of reading: per series its ``n_rows``, its ``file_name``, and the file's ``content`` by date."""
+    numbers = [F.expr(f"coalesce(string({name}), '')") for name in MEASURES]
+    return (
+        panel.withColumn("line", F.concat_ws(",", "obs_date", quote("series_key"), *numbers))
+        .groupBy("series_key")
+        .agg(F.count("*").alias("n_rows"), F.expr("sort_array(collect_list(struct(obs_date, line))).line AS lines"))
+        .select(
+            "series_key",
+            "n_rows",
+            file_name("series_key", FILE_SUFFIX).alias("file_name"),
+            F.concat_ws("\n", F.lit(",".join(FILE_COLUMNS)), "lines", F.lit("")).alias("content"),
+        )
+    )

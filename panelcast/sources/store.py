@@ -28,6 +28,8 @@ from panelcast.sources.tables import MissingInput
 # A table with n updates thus has O(log n) live folders, and each row is rewritten O(log n) times.
 FAN_IN = 8
 
+_WRITE_FOLDERS = "[0-9]*-[0-9]*-????????"
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -96,11 +98,11 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished folders. They can go once no earlier reader or writer is running."""
-        return sorted(set(paths.matching(self.spark, f"{self.path}/*-*-*")) - set(self.folders()))
+        return sorted(set(paths.matching(self.spark, f"{self.path}/{_WRITE_FOLDERS}")) - set(self.folders()))
 
     def _live(self) -> list[_Write]:
         finished = []
-        for marker in paths.matching(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
+        for marker in paths.matching(self.spark, f"{self.path}/{_WRITE_FOLDERS}/_SUCCESS"):
             folder = marker.rpartition("/")[0]
             first, last, _ = folder.rpartition("/")[2].split("-")
             finished.append(_Write(int(first), int(last), folder))

@@ -39,18 +39,20 @@ class EnrichedReadings:
         self.reports = StoredTable(
             spark,
             f"{folder}/reports",
-            """report_id bigint, series_key string, obs_date date, gdp_per_capita double, received_at timestamp_ntz,
+            """report_id bigint, series_key string, obs_date date, gdp_per_capita double, received_on date,
             from_indicator boolean""",
         )
 
     def update(self, batch: DataFrame, version: int) -> None:
-        reports = keyed_reports(batch).select("report_id", "series_key", "obs_date", "gdp_per_capita", "received_at")
-        new_reports = first_arrivals(reports, self.reports, "report_id", "received_at")
+        reports = keyed_reports(batch).selectExpr(
+            "report_id", "series_key", "obs_date", "gdp_per_capita", "date(received_at) AS received_on"
+        )
+        new_reports = first_arrivals(reports, self.reports, "report_id", "received_on")
         enriched = enrich_gdp(new_reports, self.lookup, report_groups(reports))
         self.reports.update(enriched.selectExpr(*reports.columns, "isnotnull(match.amount) AS from_indicator"), version)
 
     def read(self) -> DataFrame:
-        return self.reports.read().drop("received_at")
+        return self.reports.read().drop("received_on")
 
 
 class NextMonthForecasts:

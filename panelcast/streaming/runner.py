@@ -8,6 +8,7 @@ batch's number; after a stop Spark replays the unfinished batch, and tables that
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.sources.store import StoredTable
@@ -44,15 +45,14 @@ def catch_up(job: StreamJob, spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def first_arrivals(batch: DataFrame, table: StoredTable, row_id: str, stamp: str) -> DataFrame:
+def first_arrivals(batch: DataFrame, table: StoredTable, row_id: str, day: str) -> DataFrame:
     """The batch's distinct rows whose ``row_id`` the table does not hold yet.
 
-    A copy has the timestamp ``stamp`` of its original, so only that span of the table is searched, and Parquet
-    statistics skip the rest of its history.
+    A copy bears the date ``day`` of its original, so only the batch's few days are searched, and Parquet statistics
+    skip the rest of the table's history. It must be a date: Spark skips nothing by zone-less timestamps.
     """
     rows = batch.distinct()
     if not table.exists():
         return rows
-    earliest, latest = batch.selectExpr(f"string(min({stamp}))", f"string(max({stamp}))").first()
-    stored = table.read()
-    return rows.join(stored.where(stored[stamp].between(earliest, latest)), row_id, "anti")
+    days = batch.select(F.collect_set(day)).first()[0]
+    return rows.join(table.read().where(F.col(day).isin(days)), row_id, "anti")

@@ -27,8 +27,8 @@ class WhatIfAnswers:
         self.answers = StoredTable(
             spark,
             f"{folder}/answers",
-            f"""request_id bigint, series_key string, requested_at timestamp_ntz, status string, {spends},
-            impact double, impact_text string, batch_no int""",
+            f"""request_id bigint, series_key string, requested_at timestamp_ntz, request_date date, status string,
+            {spends}, impact double, impact_text string, batch_no int""",
         )
         counts = ", ".join(f"{name} bigint" for name in COUNTS)
         self._totals = StoredTable(
@@ -39,12 +39,13 @@ class WhatIfAnswers:
         )
 
     def update(self, batch: DataFrame, version: int) -> None:
-        requests = first_arrivals(batch, self.answers, "request_id", "requested_at")
+        dated = batch.withColumn("request_date", F.expr("date(requested_at)"))
+        requests = first_arrivals(dated, self.answers, "request_id", "request_date")
         self.answers.update(answer_requests(requests).withColumn("batch_no", F.lit(version)), version)
         # The totals come from the stored answers: in a replayed batch those requests are no first arrivals any more.
         added = self.answers.read().where(f"batch_no = {version}")
         contributions = added.selectExpr(
-            "date(requested_at) AS request_date",
+            "request_date",
             "hour(requested_at) AS request_hour",
             *[f"bigint(status = '{status}') AS {name}" for name, status in COUNTS.items()],
             "impact AS total_impact",

@@ -1,18 +1,20 @@
 """Landed CSV and JSON, case by case. All damaged texts here are made up for the test."""
 
+import csv
 from datetime import date
 
 import pytest
 
 from panelcast.operators.baseline import baseline, with_month_ends
 from panelcast.operators.enrich import enrich_panel, place_indicators
-from panelcast.plans import landed_files
+from panelcast.plans import landed_files, loading
 from panelcast.sources import europe, files, indicators, panel_files
 from panelcast.sources.panel_csv import SeriesCsv
 from panelcast.sources.store import load
 from panelcast.sources.tables import MissingInput
+from panelcast.sql_twins import twin_sql
 from tests import made_up
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, duck, rows_of
 
 LINES = {
     "2020-02-29,A,1.5": (None, "A", 1.5),
@@ -93,6 +95,19 @@ def test_each_response_gets_its_verdict_or_its_records(spark):
     assert {row.indicator_code: row.records or row.verdict for row in judged} == BODIES
 
 
+def test_exported_files_give_the_enriched_panel_back(spark, data_dir, tmp_path):
+    index = loading.export_series_files(spark, data_dir, str(tmp_path)).collect()
+    rows = []
+    for key, n_rows, path in index:
+        with open(path.removeprefix("file:"), newline="", encoding="utf-8") as file:
+            header, *lines = csv.reader(file)
+        assert header == made_up.HEADER.split(",") and len(lines) == n_rows and lines == sorted(lines)
+        assert path.endswith(f"/{key}_timeseries.csv") or not (key.isascii() and key.isalnum())
+        for day, name, *numbers in lines:
+            rows.append((name, date.fromisoformat(day), *(float(text) if text else None for text in numbers)))
+    assert_same_rows(rows, duck(data_dir, twin_sql("build_enriched_panel")).drop("in_combined"), tolerance=0)
+
+
 def test_missing_loose_files_stop_or_are_skipped(spark, tmp_path):
     with pytest.raises(MissingInput):
         files.read_panel_files(spark, f"{tmp_path}/*.csv")

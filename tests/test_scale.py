@@ -11,7 +11,9 @@ from panelcast.operators.ordered import LONG_GROUP_ROWS_SETTING, OrderedGroups
 from panelcast.operators.quality import with_broken_rules
 from panelcast.plans.inputs import read_panel
 from panelcast.sources.panel_csv import SeriesCsv
+from panelcast.sources.store import StoredTable
 from panelcast.sources.tables import read_table
+from panelcast.streaming.runner import first_arrivals
 from tests import made_up
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -73,6 +75,18 @@ def test_one_series_is_fetched_from_one_bucket(spark, tiny_dir, tmp_path):
     assert files.read(files.read().first().series_key).rdd.getNumPartitions() == 1
 
 
+def test_the_search_for_copies_skips_the_history(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    history = spark.range(80_000, numPartitions=8).selectExpr("id", "date_from_unix_date(int(id DIV 100)) AS day")
+    table = StoredTable(spark, str(tmp_path), history.schema)
+    table.update(history)
+    batch = spark.sql("VALUES (7L, DATE'1970-01-01'), (-1L, DATE'1970-01-02'), (-1L, DATE'1970-01-02') AS t(id, day)")
+    new = first_arrivals(batch, table, "id", "day")
+    assert [row.id for row in new.collect()] == [-1]
+    scan = new._jdf.queryExecution().executedPlan().collectLeaves().last()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 10_000
+
+
 def test_a_hot_group_is_cut_evenly_although_its_order_is_lopsided(spark, settings):
     settings({LONG_GROUP_ROWS_SETTING: "1000"})
     rows = spark.range(300_000).selectExpr(
@@ -108,3 +122,9 @@ def test_joins_on_a_hot_series_are_split_when_places_are_too_many_to_broadcast(s
     checked = with_broken_rules(read_table(spark, hot_dir, "readings"), read_table(spark, hot_dir, "places"))
     for rows in (checked, JOBS["asof_nearest_indicator"](spark, hot_dir)):
         assert re.search(r"Join\(skew=true\) \[series_key", _final_plan(rows))
+
+
+def test_reports_of_a_hot_series_are_shared_out_without_adaptive_execution(spark, hot_dir, settings):
+    settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", LONG_GROUP_ROWS_SETTING: "1000"})
+    sizes = JOBS["asof_nearest_indicator"](spark, hot_dir).groupBy(F.spark_partition_id()).count()
+    assert sizes.selectExpr("max(count) / sum(count)").first()[0] < 0.3

@@ -13,6 +13,7 @@ CHUNKED = [
     "allocate_budgets",
     "allocation_segments",
     "asof_nearest_events",
+    "asof_nearest_indicator",
     "impact_frontier",
     "long_series_lags",
     "long_series_sequences",
@@ -20,6 +21,7 @@ CHUNKED = [
     "pooled_budget_gain",
     "scenario_budget_sweep",
     "scenario_impact",
+    "stream_enrich_readings",
 ]
 
 

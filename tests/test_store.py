@@ -156,6 +156,15 @@ def test_panel_merges_ignore_order_and_replays(spark, tmp_path):
     assert_same_rows(stored, [("a", None, 5, 5), ("b", 3.0, 2, 2)])
 
 
+def test_deliveries_add_up_to_the_current_panel(spark, tmp_path):
+    readings = made_up.awkward_tables()["readings"]
+    first, second = (made_up.land(tmp_path / str(half), readings=readings[half::2]) for half in (0, 1))
+    states = [loading.merge_delivery(spark, folder, str(tmp_path)) for folder in (first, second, first)]
+    assert_same_rows(states[2], states[1])
+    whole = made_up.land(tmp_path / "whole", readings=readings)
+    assert_matches_sql(states[2].drop("first_batch", "last_batch"), whole, twin_sql("stream_current_panel"))
+
+
 def test_outputs_default_to_the_shared_folder(spark, settings, tmp_path):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     assert session.output_folder(spark).startswith(f"{tmp_path}/")

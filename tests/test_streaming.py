@@ -65,7 +65,7 @@ def test_shuffled_batches_with_a_stop_in_each(spark, tmp_path, monkeypatch, name
         assert_matches_sql(job.quarantine.read(), data_dir, twin_sql("panel_file_rejects"))
     if name == "stream_whatif_answers":
         answers = whatif.WhatIfAnswers(spark, f"{out_dir}/whatif_stream").answers.read()
-        answers = answers.drop("series_key", "requested_at", "batch_no")
+        answers = answers.drop("series_key", "requested_at", "request_date", "batch_no")
         assert_matches_sql(answers, data_dir, twin_sql("answer_whatif_requests"))
 
 

@@ -145,6 +145,27 @@ def test_resume_trains_only_what_is_not_saved(spark, data_dir, tmp_path):
     assert files_in(tmp_path) == before
 
 
+def test_a_stop_between_waves_loses_only_the_running_wave(spark, awkward_dir, tmp_path, monkeypatch):
+    def outcomes(result) -> dict:
+        return dict(rows_of(result.select("series_key", "outcome")))
+
+    at_once = training.resume_training_after_stop(spark, awkward_dir)
+    assert_same_rows(training.resume_training_after_stop(spark, awkward_dir, waves=2), at_once)
+
+    save, saved = ModelStore.save, []
+
+    def save_then_stop(store, trained):
+        save(store, trained)
+        saved.extend(row.series_key for row in trained.collect())
+        raise OSError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        patch.setattr(ModelStore, "save", save_then_stop)
+        training.resume_training_after_stop(spark, awkward_dir, str(tmp_path), waves=2)
+    after = outcomes(training.resume_training_after_stop(spark, awkward_dir, str(tmp_path)))
+    assert after == outcomes(at_once) | dict.fromkeys(saved, "kept") and "trained" in after.values()
+
+
 def test_refreshed_weights_are_no_worse_and_reproduce_their_error(spark, data_dir, tmp_path):
     rows = {row.series_key: row for row in training.refresh_saved_models(spark, data_dir, str(tmp_path)).collect()}
     written = load(spark, f"{tmp_path}/refreshed_models")
@@ -166,9 +187,9 @@ def test_every_trained_series_gets_a_chart(spark, awkward_dir, tmp_path):
     index = evaluation.render_holdout_charts(spark, awkward_dir, f"{tmp_path}/with space").collect()
     fits = slow.ridge_fits(awkward_dir)
     assert {row.series_key for row in index} == fits.keys()
-    assert len({row.chart_path for row in index}) == len(fits)
+    assert len({row.path for row in index}) == len(fits)
     for row in index:
-        image = ElementTree.parse(row.chart_path.removeprefix("file:"))
+        image = ElementTree.parse(row.path.removeprefix("file:"))
         lines = {
             line.get("id"): np.array([point.split(",") for point in line.get("points").split()], dtype=float)
             for line in image.iterfind(".//{*}polyline")
