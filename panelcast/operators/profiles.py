@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.months import yearly_wave, years_elapsed
+from panelcast.operators.features import WHOLE_SERIES
 from panelcast.schema import TARGET
 
 CONSTANTS = ("base_co2", "co2_trend", "co2_swing")
@@ -34,7 +35,7 @@ def trend_and_season(panel: DataFrame) -> DataFrame:
         panel.where(f"{TARGET} IS NOT NULL")
         .selectExpr("series_key", "obs_date", f"{TARGET} AS y")
         .withColumns({"t": years_elapsed("obs_date"), "wave": yearly_wave("obs_date")})
-        .selectExpr("*", *[f"{sql} OVER (PARTITION BY series_key) AS {name}" for name, sql in moments.items()])
+        .selectExpr("*", *[f"{sql} {WHOLE_SERIES} AS {name}" for name, sql in moments.items()])
         .selectExpr(
             "*",
             f"try_divide(t_y * wave_wave - wave_y * t_wave, {determinant}) AS co2_trend",

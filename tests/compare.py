@@ -5,7 +5,9 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from panelcast.schema import TABLES
@@ -41,10 +43,28 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    actual, expected = result.toArrow(), duck(data_dir, sql)
-    assert actual.column_names == expected.column_names and expected.num_rows > 0
-    assert_same_rows(actual, expected)
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
+    """The same columns, types and rows, and not just because there are none."""
+    actual = _in_order(result.toArrow() if isinstance(result, DataFrame) else result)
+    expected = _in_order(duck(data_dir, sql))
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows > 0
+    for name in actual.column_names:
+        got, wanted = actual[name], expected[name]
+        while pa.types.is_list(got.type):
+            assert pc.list_value_length(got).equals(pc.list_value_length(wanted)), name
+            got, wanted = pc.list_flatten(got), pc.list_flatten(wanted)
+        assert got.type == wanted.type and got.is_null().equals(wanted.is_null()), name
+        if pa.types.is_floating(got.type):
+            np.testing.assert_allclose(got, wanted, rtol=1e-11, atol=1e-9, err_msg=name)
+        else:
+            np.testing.assert_array_equal(got.drop_null(), wanted.drop_null(), err_msg=name)
+
+
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that rounding noise cannot change which rows are paired."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields if not pa.types.is_list(field.type)])
 
 
 def _close(got, wanted, tolerance: float) -> bool:
@@ -58,6 +78,5 @@ def _close(got, wanted, tolerance: float) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    """Exact values first, so that rounding noise cannot change which rows are paired."""
     exact = [str(value) for value in row if value is not None and not isinstance(value, (float, list))]
     return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row]

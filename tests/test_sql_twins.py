@@ -1,5 +1,9 @@
 """Every job that SQL can state returns what DuckDB computes for that statement."""
 
+import math
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from panelcast.jobs import JOBS
@@ -25,9 +29,28 @@ CHUNKED = [
 ]
 
 
+def _run_selected(request, test, data_dir: str) -> dict[str, Future]:
+    """Run the jobs that a test is selected for, a few at a time, since tables this small leave most cores idle."""
+    spark = request.getfixturevalue("spark")
+    names = {item.callspec.params["name"] for item in request.session.items if item.function is test}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in sorted(names)}
+
+
+@pytest.fixture(scope="module")
+def results(request, data_dir) -> dict[str, Future]:
+    return _run_selected(request, test_job_equals_its_sql, data_dir)
+
+
+@pytest.fixture(scope="module")
+def results_without_rows(request, spark, tmp_path_factory) -> dict[str, Future]:
+    empty_dir = made_up.land(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
+    return _run_selected(request, test_job_takes_tables_without_rows, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, twin_sql(name))
+def test_job_equals_its_sql(results, data_dir, name):
+    assert_matches_sql(results[name].result(), data_dir, twin_sql(name))
 
 
 @pytest.mark.parametrize("name", CHUNKED)
@@ -41,17 +64,15 @@ def test_session_time_zone_changes_no_result(spark, awkward_dir, settings, tiny_
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, twin_sql(name))
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return made_up.land(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
-
-
 @pytest.mark.parametrize("name", JOBS)
-def test_job_takes_tables_without_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).toArrow().num_rows == (262_200 if name == "slider_grid_sweep" else 0)
+def test_job_takes_tables_without_rows(results_without_rows, name):
+    assert results_without_rows[name].result().num_rows == (262_200 if name == "slider_grid_sweep" else 0)
 
 
-@pytest.mark.parametrize("other", [[(1, 1.001)], [(1, None)], [(2, 1.0)], [(1, 1.0), (1, 1.0)], []])
-def test_comparison_notices_differences(other):
+@pytest.mark.parametrize("other", [[(1, 1.001)], [(1, None)], [(1, math.nan)], [(2, 1.0)], [(1, 1.0), (1, 1.0)], []])
+def test_comparisons_notice_differences(tmp_path, other):
     with pytest.raises(AssertionError):
         assert_same_rows([(1, 1.0)], other)
+    table = pa.Table.from_pylist([{"a": a, "b": b} for a, b in other], pa.schema({"a": pa.int32(), "b": pa.float64()}))
+    with pytest.raises(AssertionError):
+        assert_matches_sql(table, str(tmp_path), "SELECT 1 AS a, 1::DOUBLE AS b")
