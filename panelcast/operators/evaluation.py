@@ -7,7 +7,7 @@ from panelcast.functions.metrics import error_summary, mse, rmse
 from panelcast.functions.months import month_end_after
 from panelcast.operators.features import IN_ORDER, WHOLE_SERIES
 from panelcast.operators.learners import TIE
-from panelcast.operators.series_tasks import dated_predictions
+from panelcast.operators.series_tasks import aligned, dated_predictions
 from panelcast.schema import WINDOW
 
 # Forecasts that repeat the CO2 of so many complete rows back: the window's newest row, and its oldest.
@@ -33,17 +33,17 @@ def choose_learner(trained: DataFrame, name: str) -> DataFrame:
 
     Ties go to the simpler one. The test error is reported but plays no part in the choice.
     """
-    candidates = {learner: f"targets[position - {back}]" for learner, back in REPEATERS.items()} | {name: "yhat"}
+    candidates = {learner: aligned("targets", back) for learner, back in REPEATERS.items()} | {name: "yhat"}
     scores = [
         F.struct(
             F.lit(learner).alias("learner"),
-            mse(yhat, "NOT is_test").alias("val_mse"),
-            rmse(yhat, "is_test").alias("test_rmse"),
+            mse(learner, "NOT is_test").alias("val_mse"),
+            rmse(learner, "is_test").alias("test_rmse"),
         )
-        for learner, yhat in candidates.items()
+        for learner in candidates
     ]
     return (
-        dated_predictions(trained)
+        dated_predictions(trained, **candidates)
         .groupBy("series_key")
         .agg(F.array(*scores).alias("scores"))
         .selectExpr("series_key", f"filter(scores, s -> s.val_mse <= array_min(scores.val_mse) + {TIE})[0] AS best")
@@ -59,7 +59,7 @@ def forecast_bands(trained: DataFrame, percent: int = 90) -> DataFrame:
     n_validation = "int(n_train - n_fit)"
     return (
         trained.where("status = 'ok'")
-        .withColumn("errors", F.expr("zip_with(slice(targets, -size(yhat), size(yhat)), yhat, (y, p) -> abs(y - p))"))
+        .withColumn("errors", F.expr(f"zip_with({aligned('targets')}, yhat, (y, p) -> abs(y - p))"))
         .withColumn(
             "half_width",
             F.expr(f"sort_array(slice(errors, 1, {n_validation}))[int(({n_validation} * {percent} - 1) DIV 100)]"),

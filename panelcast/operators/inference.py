@@ -116,6 +116,7 @@ def feature_importance(packed: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def task(series: Series) -> dict:
         windows = series.test_part().windows
+        # One mask per feature, which zeroes it, and a last one that keeps them all.
         masks = 1 - np.eye(len(FEATURES) + 1, len(FEATURES))
         variants = (masks[:, None, None] * windows).reshape(-1, *windows.shape[1:])
         without, full = np.split(series.saved_model().predict(variants), [-len(windows)])
@@ -125,12 +126,11 @@ def feature_importance(packed: DataFrame, pairs: DataFrame) -> DataFrame:
     scored = map_series(
         ready, task, ["series_key", "n_test", "dates", "targets"], "yhat array<double>, yhat_without array<double>"
     )
-    step = "position - array_size(targets) + n_test"
-    errors = F.array(*[rmse(f"yhat_without[int({i} * n_test + {step})]") for i in range(len(FEATURES))])
+    without = {name: f"slice(yhat_without, {i} * size(yhat) + 1, size(yhat))" for i, name in enumerate(FEATURES)}
     return (
-        dated_predictions(scored)
+        dated_predictions(scored, **without)
         .groupBy("series_key")
-        .agg(rmse().alias("rmse_full"), errors.alias("errors"))
+        .agg(rmse().alias("rmse_full"), F.array(*map(rmse, without)).alias("errors"))
         .select("series_key", "rmse_full", by_feature(rmse_without="errors"))
         .select("series_key", "feature", "rmse_full", "rmse_without")
     )

@@ -157,8 +157,9 @@ class OrderedGroups:
         spark = rows.sparkSession
         long_group_rows = int(spark.conf.get(LONG_GROUP_ROWS_SETTING, str(LONG_GROUP_ROWS)))
         rate = min(SAMPLES_PER_CHUNK * CHUNKS_PER_TASK / long_group_rows, 1.0)
-        sizes = rows.sample(rate, seed=0).groupBy(self._by).agg((F.count("*") / rate).alias("_rows"))
-        n_rows, longest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
+        # The two largest counts of a rollup are those of the whole table and of its longest group.
+        sizes = rows.sample(rate, seed=0).rollup(self._by).agg(F.count("*").alias("_rows"))
+        n_rows, longest = [size._rows / rate for size in sizes.sort(F.desc("_rows")).take(2)] or (0, 0)
 
         task_rows = max(long_group_rows, n_rows / min(2 * parallelism(spark), MAX_CUTS / CHUNKS_PER_TASK))
         if longest <= task_rows:

@@ -24,6 +24,7 @@ from panelcast.operators.allocation import FUNDING_ORDER, IS_FEASIBLE, SCENARIO_
 from panelcast.operators.ordered import OrderedGroups
 from panelcast.session import checkpoint, spread
 
+# The share of the bound at which funding by weight settles a scenario.
 GOOD_ENOUGH = 0.955
 
 # Gains are measured in shares of the bound. Below SMALL_SHARE a project is small, and bundles are that wide.
@@ -31,6 +32,7 @@ SMALL_SHARE = 0.005
 CLASS_RATIO = 1.01
 ROUNDING_LOSS = 0.0075
 
+# No choice within the bound holds more large projects, or more items of any kind, than this.
 MAX_LARGE_CHOSEN = math.ceil(1 / SMALL_SHARE)
 MAX_CHOSEN = 2 * MAX_LARGE_CHOSEN + 1
 
@@ -68,11 +70,10 @@ def _rate(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     )
     rows = rows.selectExpr("*", f"is_open AND share > 0 AND share < {SMALL_SHARE} AS is_small")
     rows = groups.with_sums(rows, before={"small_before": "if(is_small, share, 0)"})
+    kept = ["line_id", "scenario_id", "minimum", "cap", "slack", "cost", "share", "is_greedy_pick", "is_open"]
     # Once the better small projects have gained the whole bound, the money is spent, so later ones need no bundle.
     return rows.selectExpr("*", "is_small AND small_before < 1 AS is_bundle").selectExpr(
-        *["line_id", "scenario_id", "minimum", "cap", "slack", "cost", "share"],
-        *["is_greedy_pick", "is_open", "is_bundle"],
-        f"if(is_bundle, floor(small_before / {SMALL_SHARE}), line_id) AS item_no",
+        *kept, "is_bundle", f"if(is_bundle, floor(small_before / {SMALL_SHARE}), line_id) AS item_no"
     )
 
 
@@ -96,12 +97,15 @@ def _solve(items: DataFrame) -> DataFrame:
     def choose(costs: pd.Series, shares: pd.Series, slacks: pd.Series) -> pd.Series:
         return pd.Series(map(_choose, costs, shares, slacks), dtype=object)
 
-    problems = spread(items, "scenario_id").groupBy("scenario_id").agg(
-        F.expr("max(slack) AS slack"),
-        F.expr("sort_array(collect_list(struct(is_bundle, item_no, cost, share))) AS items"),
-    )
     return (
-        problems.withColumn("is_picked", choose.asNondeterministic()("items.cost", "items.share", "slack"))
+        spread(items, "scenario_id")
+        .groupBy("scenario_id")
+        .agg(
+            F.expr("max(slack) AS slack"),
+            F.expr("sort_array(collect_list(struct(is_bundle, item_no, cost, share))) AS items"),
+        )
+        # Marked so only to keep the optimiser from running the solver a second time inside a filter.
+        .withColumn("is_picked", choose.asNondeterministic()("items.cost", "items.share", "slack"))
         .selectExpr("scenario_id", "inline(arrays_zip(items, is_picked))")
         .where("is_picked")
         .select("scenario_id", "items.is_bundle", "items.item_no", "is_picked")

@@ -90,21 +90,23 @@ def sum_over_series(packed: DataFrame, task: Callable[[Series], np.ndarray], sha
     return total
 
 
-def dated_predictions(scored: DataFrame) -> DataFrame:
+def aligned(array: str, back: int = 0) -> str:
+    """The part of a packed array that lines up with ``yhat``, or that lies so many rows before that."""
+    return f"slice({array}, -size(yhat) - {back}, size(yhat))"
+
+
+def dated_predictions(scored: DataFrame, **others: str) -> DataFrame:
     """Unfold the array ``yhat``, which covers a series' last sequences, into rows with ``target_date`` and ``y``.
 
-    ``position`` is the target's place in the series' arrays, and ``is_test`` whether it belongs to the hold-out.
+    ``is_test`` marks the hold-out. ``others`` names the SQL of further arrays, as long as ``yhat``, to unfold too.
     """
+    arrays = {"target_date": aligned("dates"), "y": aligned("targets"), "yhat": "yhat", **others}
+    rows = F.arrays_zip(*[F.expr(sql).alias(name) for name, sql in arrays.items()])
+    scalars = [name for name, kind in scored.dtypes if not kind.startswith("array")]
     return (
-        scored.selectExpr("*", "array_size(targets) - array_size(yhat) AS first_position")
-        .selectExpr("* EXCEPT (yhat)", "posexplode(yhat) AS (step, yhat)")
-        .selectExpr("* EXCEPT (first_position, step)", "first_position + step AS position")
-        .selectExpr(
-            "*",
-            "dates[position] AS target_date",
-            "targets[position] AS y",
-            "position >= array_size(targets) - n_test AS is_test",
-        )
+        scored.where("yhat IS NOT NULL")
+        .select(*scalars, F.expr("size(yhat) - n_test AS n_before"), F.posexplode(rows).alias("step", "row"))
+        .selectExpr(*scalars, "row.*", "step >= n_before AS is_test")
     )
 
 

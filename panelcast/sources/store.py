@@ -86,6 +86,8 @@ class StoredTable:
         version = version or reached + 1
         if version <= reached:
             return
+        if version > reached + 1:
+            raise ValueError(f"The table at {self.path} is at version {reached} and lacks updates before {version}.")
         span = 1
         while version % (span * FAN_IN) == 0:
             span *= FAN_IN
@@ -133,9 +135,8 @@ def replace_by(key: str) -> Merge:
     """A merge in which an update replaces all earlier rows of the keys it holds and leaves other keys alone."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        rewritten = rows.where("update_no > 0").groupBy(F.col(key).alias("new_key")).agg(
-            F.max("update_no").alias("newest")
-        )
+        later = rows.where("update_no > 0").selectExpr(f"{key} AS new_key", "update_no")
+        rewritten = later.groupBy("new_key").agg(F.max("update_no").alias("newest"))
         return rows.join(rewritten, F.expr(f"{key} = new_key AND update_no < newest"), "left_anti")
 
     return merge

@@ -52,11 +52,13 @@ def test_a_failed_write_never_counts(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1)] and table.version() == 1
 
 
-def test_a_replayed_version_is_skipped(spark, tmp_path):
+def test_a_replayed_version_is_skipped_and_a_lost_one_is_noticed(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "key string, value int")
     for version in (1, 2, 2, 1):
         table.update(_pairs(spark, a=version), version)
     assert_same_rows(table.read(), [("a", 1), ("a", 2)])
+    with pytest.raises(ValueError, match="lacks updates"):
+        table.update(_pairs(spark, a=4), 4)
 
 
 def test_updates_are_folded_without_changing_the_table(spark, tmp_path):
