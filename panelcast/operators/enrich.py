@@ -39,16 +39,11 @@ def place_indicators(places: DataFrame, indicators: DataFrame) -> DataFrame:
     return OrderedGroups(wanted, "indicator_code", ["series_key"]).look_up(wanted, per_code)
 
 
-def report_groups(reports: DataFrame) -> OrderedGroups:
-    """How to split the series of raw reports. Unlike a panel's, they can be too long for one task of a join."""
-    return OrderedGroups(reports, "series_key", ["report_id"])
-
-
 def match_indicator(rows: DataFrame, lookup: DataFrame, groups: OrderedGroups | None = None) -> DataFrame:
     """Add the place's columns, ``has_indicator``, and ``match``: the record nearest in date, within the tolerance.
 
     Equal distance takes the earlier year-end. Of a repeated year the last record is taken when looking back and
-    the first when looking ahead. A record with a null amount still matches. Raw reports need :func:`report_groups`.
+    the first when looking ahead. A record with a null amount still matches. Raw reports need their ``groups``.
     """
     joined = groups.look_up(rows, lookup) if groups else rows.join(lookup, "series_key", "left")
     # The year of the following day, because on 31 December that year's own records already lie behind.

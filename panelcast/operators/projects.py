@@ -39,18 +39,19 @@ MAX_CHOSEN = 2 * MAX_LARGE_CHOSEN + 1
 
 def select_projects(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     """Every line of a feasible scenario, with whether it is ``chosen`` and its ``spend``: its cap, or its minimum."""
-    rated = checkpoint(_rate(lines, budgets))
+    groups = OrderedGroups(lines, "scenario_id", FUNDING_ORDER)
+    rated = checkpoint(_rate(groups, lines, budgets))
     picks = _solve(_shortlist(rated.where("is_open AND share > 0")))
+    is_picked = "share > 0 AND array_contains(picked, struct(is_bundle, item_no))"
     return (
-        rated.join(picks, ["scenario_id", "is_bundle", "item_no"], "left")
-        .withColumn("chosen", F.expr("if(is_open, is_picked IS TRUE, is_greedy_pick)"))
+        groups.look_up(rated, picks)
+        .withColumn("chosen", F.expr(f"if(is_open, {is_picked}, is_greedy_pick)"))
         .selectExpr("line_id", "scenario_id", "chosen", "if(chosen, cap, minimum) AS spend")
     )
 
 
-def _rate(lines: DataFrame, budgets: DataFrame) -> DataFrame:
+def _rate(groups: OrderedGroups, lines: DataFrame, budgets: DataFrame) -> DataFrame:
     """Give each line the greedy choice, whether that leaves its scenario open, and its item in the reduced problem."""
-    groups = OrderedGroups(lines, "scenario_id", FUNDING_ORDER)
     rows = (
         groups.attach(groups.with_sums(groups.place(lines), total=SCENARIO_TOTALS), budgets)
         .where(IS_FEASIBLE)
@@ -70,7 +71,7 @@ def _rate(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     )
     rows = rows.selectExpr("*", f"is_open AND share > 0 AND share < {SMALL_SHARE} AS is_small")
     rows = groups.with_sums(rows, before={"small_before": "if(is_small, share, 0)"})
-    kept = ["line_id", "scenario_id", "minimum", "cap", "slack", "cost", "share", "is_greedy_pick", "is_open"]
+    kept = ["line_id", "scenario_id", "weight", "minimum", "cap", "slack", "cost", "share", "is_greedy_pick", "is_open"]
     # Once the better small projects have gained the whole bound, the money is spent, so later ones need no bundle.
     return rows.selectExpr("*", "is_small AND small_before < 1 AS is_bundle").selectExpr(
         *kept, "is_bundle", f"if(is_bundle, floor(small_before / {SMALL_SHARE}), line_id) AS item_no"
@@ -91,7 +92,7 @@ def _shortlist(projects: DataFrame) -> DataFrame:
 
 
 def _solve(items: DataFrame) -> DataFrame:
-    """The items that the best choice in each reduced problem takes."""
+    """Per scenario, the items ``picked`` by the best choice in its reduced problem."""
 
     @F.pandas_udf("array<boolean>")
     def choose(costs: pd.Series, shares: pd.Series, slacks: pd.Series) -> pd.Series:
@@ -104,11 +105,9 @@ def _solve(items: DataFrame) -> DataFrame:
             F.expr("max(slack) AS slack"),
             F.expr("sort_array(collect_list(struct(is_bundle, item_no, cost, share))) AS items"),
         )
-        # Marked so only to keep the optimiser from running the solver a second time inside a filter.
-        .withColumn("is_picked", choose.asNondeterministic()("items.cost", "items.share", "slack"))
-        .selectExpr("scenario_id", "inline(arrays_zip(items, is_picked))")
-        .where("is_picked")
-        .select("scenario_id", "items.is_bundle", "items.item_no", "is_picked")
+        .withColumn("is_picked", choose("items.cost", "items.share", "slack"))
+        .selectExpr("scenario_id", "filter(items, (item, i) -> is_picked[i]) AS items")
+        .selectExpr("scenario_id", "transform(items, item -> struct(item.is_bundle, item.item_no)) AS picked")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import finite, series_key
 from panelcast.functions.months import N_MONTHS, month_end, month_no, on_calendar
+from panelcast.operators.panel import report_groups
 from panelcast.schema import MEASURES, TARGET
 
 
@@ -15,7 +16,7 @@ def with_broken_rules(readings: DataFrame, places: DataFrame) -> DataFrame:
     """Every distinct report, whole, with ``broken_rules``: the names of the schema rules it breaks."""
     rules = {
         "no_country": F.expr("coalesce(country, '') = ''"),
-        "unknown_place": F.expr("country != '' AND known_key IS NULL"),
+        "unknown_place": F.expr("country != '' AND is_known IS NULL"),
         "no_date": F.isnull("obs_date"),
         "off_calendar": ~on_calendar("obs_date"),
         "missing_measure": reduce(or_, (F.isnull(finite(name)) for name in MEASURES)),
@@ -23,12 +24,9 @@ def with_broken_rules(readings: DataFrame, places: DataFrame) -> DataFrame:
         "share_out_of_range": ~finite("renewable_share").between(0, 1),
     }
     broken = F.array_remove(F.array(*[F.when(test, name).otherwise("") for name, test in rules.items()]), "")
-    return (
-        readings.distinct()
-        .withColumn("series_key", series_key("country"))
-        .join(places.selectExpr("series_key AS known_key"), F.expr("series_key = known_key"), "left")
-        .select(*readings.columns, broken.alias("broken_rules"))
-    )
+    key, known = {"series_key": series_key("country")}, places.selectExpr("series_key", "true AS is_known")
+    joined = report_groups(readings.withColumns(key)).look_up(readings.distinct().withColumns(key), known)
+    return joined.select(*readings.columns, broken.alias("broken_rules"))
 
 
 def name_variants(readings: DataFrame) -> DataFrame:

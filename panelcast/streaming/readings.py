@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators.enrich import enrich_gdp, report_groups
+from panelcast.operators.enrich import enrich_gdp
 from panelcast.operators.features import add_lags, latest_windows
 from panelcast.operators.inference import forecast_next_month
-from panelcast.operators.panel import keyed_reports
+from panelcast.operators.panel import keyed_reports, report_groups
 from panelcast.plans.inputs import read_indicator_lookup, read_saved_pairs
 from panelcast.session import checkpoint, output_folder
 from panelcast.sources.panel_table import PanelTable

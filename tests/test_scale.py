@@ -23,11 +23,6 @@ def _plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def _final_plan(rows: DataFrame) -> str:
-    rows.toArrow()
-    return _plan(rows).partition("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -109,22 +104,11 @@ def hot_dir(spark, tmp_path_factory) -> str:
     )
 
 
-def test_joins_on_a_hot_series_are_split_when_places_are_too_many_to_broadcast(spark, hot_dir, settings):
-    settings(
-        NO_BROADCAST
-        | {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        }
-    )
+def test_reports_of_a_hot_series_are_shared_out_when_places_are_too_many_to_broadcast(spark, hot_dir, settings):
+    settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", LONG_GROUP_ROWS_SETTING: "1000"})
     checked = with_broken_rules(read_table(spark, hot_dir, "readings"), read_table(spark, hot_dir, "places"))
     for rows in (checked, JOBS["asof_nearest_indicator"](spark, hot_dir)):
-        assert re.search(r"Join\(skew=true\) \[series_key", _final_plan(rows))
-
-
-def test_reports_of_a_hot_series_are_shared_out_without_adaptive_execution(spark, hot_dir, settings):
-    settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", LONG_GROUP_ROWS_SETTING: "1000"})
-    sizes = JOBS["asof_nearest_indicator"](spark, hot_dir).groupBy(F.spark_partition_id()).count()
-    assert sizes.selectExpr("max(count) / sum(count)").first()[0] < 0.3
+        # The hash uses every column, so that the join cannot be optimised away.
+        sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(F.hash("*")))
+        counts = [row.n for row in sizes.collect()]
+        assert max(counts) < 0.3 * sum(counts)

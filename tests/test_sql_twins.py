@@ -26,6 +26,7 @@ CHUNKED = [
     "scenario_budget_sweep",
     "scenario_impact",
     "stream_enrich_readings",
+    "validate_readings",
 ]
 
 
