@@ -18,6 +18,7 @@ OPTIONS = {
     "out_dir": {"help": "where to write (default: a new folder under spark.checkpoint.dir)"},
     "trained_dir": {"help": "use the models in this output folder of a training job"},
     "learner": {"help": "the kind of forecaster to train", "choices": list(LEARNERS)},
+    "enriched": {"help": "use the panel with yearly GDP in place of the feed's own", "action": "store_true"},
     "waves": {"help": "train and save the series in this many parts, one after the other", "type": int},
     "region": {"help": "label the whole history with this name"},
 }

@@ -17,9 +17,11 @@ class Linear(NamedTuple):
     coefs: np.ndarray
 
     def predict(self, windows: np.ndarray) -> np.ndarray:
+        """One output per window of scaled feature rows."""
         return self.intercept + _flat(windows) @ self.coefs
 
     def columns(self) -> dict:
+        """The model as stored columns."""
         return self._asdict()
 
 

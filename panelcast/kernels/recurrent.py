@@ -29,6 +29,7 @@ class Network:
 
     @classmethod
     def from_columns(cls, row: Mapping) -> "Network":
+        """The network in a stored row. Its sizes follow from the lengths of the biases."""
         weights = np.concatenate([*(row[name] for name in NETWORK_ARRAYS), [row["out_b"]]])
         return cls(weights, len(row["gate_b"]) // 4, len(row["dense_b"]))
 
@@ -51,11 +52,13 @@ class Network:
         return cls.from_columns(columns)
 
     def columns(self) -> dict:
+        """The network as stored columns, matrices row-major."""
         u, d = self.units, self.dense_units
         *arrays, out_b = np.split(self.weights, np.cumsum([N_FEATURES * 4 * u, u * 4 * u, 4 * u, u * d, d, d]))
         return {**dict(zip(NETWORK_ARRAYS, arrays)), "out_b": out_b[0]}
 
     def copy(self) -> "Network":
+        """A network with weights of its own."""
         return Network(self.weights, self.units, self.dense_units)
 
     def predict(self, windows: np.ndarray) -> np.ndarray:

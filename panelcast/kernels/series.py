@@ -20,6 +20,7 @@ class Sequences(NamedTuple):
     y: np.ndarray
 
     def mse(self, model: Model) -> float:
+        """A model's mean squared error on these sequences."""
         errors = model.predict(self.windows) - self.y
         return float(errors @ errors) / len(errors)
 
@@ -32,6 +33,7 @@ class Scaler(NamedTuple):
 
     @classmethod
     def fit(cls, features: np.ndarray) -> "Scaler":
+        """Measured from the first row, so that a constant feature gives exact results."""
         offsets = features - features[0]
         deviations = offsets.std(axis=0)
         return cls(features[0] + offsets.mean(axis=0), np.where(deviations > 0, deviations, 1.0))
@@ -56,6 +58,7 @@ class Series:
         return Scaler(self.row["means"], self.row["scales"])
 
     def scale(self, features: np.ndarray) -> np.ndarray:
+        """Feature rows, or windows of them, under the series' scaler."""
         means, scales = self.scaler
         return (features - means) / scales
 
@@ -65,15 +68,19 @@ class Series:
         return Sequences(self.scale(self.features)[positions], self.row["targets"][start + WINDOW : stop + WINDOW])
 
     def fit_part(self) -> Sequences:
+        """The sequences that a model learns from."""
         return self.sequences(0, self.row["n_fit"])
 
     def validation_part(self) -> Sequences:
+        """The tail of the train sequences, which only chooses among models."""
         return self.sequences(self.row["n_fit"], self.row["n_train"])
 
     def test_part(self) -> Sequences:
+        """The hold-out."""
         return self.sequences(self.row["n_train"], self.row["n_sequences"])
 
     def saved_model(self) -> Model:
+        """The model that was joined to the row."""
         if self.row["coefs"] is not None:
             return Linear(self.row["intercept"], self.row["coefs"])
         return Network.from_columns(self.row)

@@ -37,6 +37,7 @@ class Ridge:
     is_costly: ClassVar[bool] = False
 
     def fit(self, series: Series) -> dict:
+        """The best ``model``, its ``penalty`` and its ``val_mse``."""
         models, validation = ridge_fits(*series.fit_part(), self.penalties), series.validation_part()
         errors = [validation.mse(model) for model in models]
         best = max(range(len(models)), key=lambda i: (errors[i] <= min(errors) + TIE, self.penalties[i]))
@@ -53,6 +54,7 @@ class Descent:
     is_costly: ClassVar[bool] = False
 
     def fit(self, series: Series) -> dict:
+        """The best epoch's ``model`` and ``val_mse``, with ``best_epoch`` and ``epochs_run``."""
         epochs = descent_epochs(*series.fit_part(), self.rate)
         return self.stopping.best_of(epochs, series.validation_part().mse)._asdict()
 

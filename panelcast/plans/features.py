@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import features, scaling
-from panelcast.operators.enrich import enrich_panel
 from panelcast.operators.panel import PANEL_KEY
-from panelcast.plans.inputs import read_indicator_lookup, read_lagged, read_panel
+from panelcast.plans.inputs import read_lagged
 from panelcast.schema import FEATURES, LAGS, MEASURES, TARGET
 from panelcast.session import output_folder
 from panelcast.sources.store import StoredTable, replace_by, save
@@ -19,9 +18,8 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From raw feed and GDP responses to the stored table of complete, lagged feature rows, in one job."""
-    panel = enrich_panel(read_panel(spark, data_dir), read_indicator_lookup(spark, data_dir))
-    rows = features.complete_rows(features.add_lags(panel)).select(*PANEL_KEY, "complete_no", *MEASURES, *LAGS)
-    return save(rows, f"{output_folder(spark, out_dir)}/features")
+    rows = features.complete_rows(read_lagged(spark, data_dir, enriched=True))
+    return save(rows.select(*PANEL_KEY, "complete_no", *MEASURES, *LAGS), f"{output_folder(spark, out_dir)}/features")
 
 
 def series_training_status(spark: SparkSession, data_dir: str) -> DataFrame:

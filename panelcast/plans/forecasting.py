@@ -16,14 +16,17 @@ def resolve_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_saved_pairs(spark, data_dir).select("series_key", "folder", "model_id", "scaler_id", "status", "units")
 
 
-def forecast_with_saved_models(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
+def forecast_with_saved_models(
+    spark: SparkSession, data_dir: str, trained_dir: str | None = None, enriched: bool = False
+) -> DataFrame:
     """The inference job: next month's CO2 for every series, from its saved model and latest twelve complete rows.
 
     Models come from the input tables or, given ``trained_dir``, from the output folder of a training job.
+    Set ``enriched`` for models that learned from the enriched panel, as those of the end-to-end run do.
     A missing or damaged model affects only its own series, whose ``status`` says so.
     """
     pairs = ModelStore.in_folder(spark, trained_dir).load() if trained_dir else read_saved_pairs(spark, data_dir)
-    return inference.forecast_next_month(latest_windows(read_lagged(spark, data_dir)), pairs)
+    return inference.forecast_next_month(latest_windows(read_lagged(spark, data_dir, enriched)), pairs)
 
 
 def recursive_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.allocation import clean_budgets, clean_lines
-from panelcast.operators.enrich import place_indicators
+from panelcast.operators.enrich import enrich_panel, place_indicators
 from panelcast.operators.features import add_lags, complete_rows, label_splits
 from panelcast.operators.panel import to_panel
 from panelcast.operators.saved import resolve
@@ -16,9 +16,12 @@ def read_panel(spark: SparkSession, data_dir: str, on_missing: OnMissing = "erro
     return to_panel(read_table(spark, data_dir, "readings", on_missing))
 
 
-def read_lagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel with its CO2 lags."""
-    return add_lags(read_panel(spark, data_dir))
+def read_lagged(
+    spark: SparkSession, data_dir: str, enriched: bool = False, on_missing: OnMissing = "error"
+) -> DataFrame:
+    """The panel with its CO2 lags; if ``enriched``, with yearly GDP in place of the feed's own."""
+    panel = read_panel(spark, data_dir, on_missing)
+    return add_lags(enrich_panel(panel, read_indicator_lookup(spark, data_dir)) if enriched else panel)
 
 
 def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ class PanelFiles:
         )
 
     def update(self, batch: DataFrame, version: int) -> None:
+        """Parse every write once. The manifest goes before the rows, as it says which writes are the newest."""
         writes = batch.select("file_id", "file_name", "written_at")
         with cached(panel_files.parse_lines(use_all_cores(batch))) as lines:
             self.quarantine.update(panel_files.rejected_lines(lines), version)
@@ -54,6 +55,7 @@ class PanelFiles:
         return self._rows.read().where("line_no IS NOT NULL")
 
     def read(self) -> DataFrame:
+        """The manifest: per file name its number of writes, and what the newest one holds."""
         return self._manifest.read().drop("written_at")
 
 
@@ -72,10 +74,12 @@ class IndicatorValues:
         )
 
     def update(self, batch: DataFrame, version: int) -> None:
+        """Store the batch's newest valid response of each code. Invalid ones change nothing."""
         valid = indicators.judge_responses(use_all_cores(batch)).where("verdict = 'ok'").drop("verdict")
         self.responses.update(indicators.newest_responses(valid), version)
 
     def read(self) -> DataFrame:
+        """Each code's current year-end values."""
         return indicators.year_end_values(self.responses.read())
 
 

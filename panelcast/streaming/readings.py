@@ -23,9 +23,11 @@ class CurrentPanel:
         self.panel = PanelTable(spark, f"{folder}/panel")
 
     def update(self, batch: DataFrame, version: int) -> None:
+        """Merge in the batch's winning reports."""
         self.panel.merge(batch, batch_no=version, version=version)
 
     def read(self) -> DataFrame:
+        """The current report of every series and date."""
         return self.panel.read().drop("first_batch", "last_batch")
 
 
@@ -44,6 +46,7 @@ class EnrichedReadings:
         )
 
     def update(self, batch: DataFrame, version: int) -> None:
+        """Enrich and append the reports that no earlier batch brought."""
         reports = keyed_reports(batch).selectExpr(
             "report_id", "series_key", "obs_date", "gdp_per_capita", "date(received_at) AS received_on"
         )
@@ -52,6 +55,7 @@ class EnrichedReadings:
         self.reports.update(enriched.selectExpr(*reports.columns, "isnotnull(match.amount) AS from_indicator"), version)
 
     def read(self) -> DataFrame:
+        """Every report so far; ``from_indicator`` says whether its GDP is a yearly figure."""
         return self.reports.read().drop("received_on")
 
 
@@ -71,12 +75,14 @@ class NextMonthForecasts:
         )
 
     def update(self, batch: DataFrame, version: int) -> None:
+        """Merge the batch, then replace the forecasts of its series from their whole stored history."""
         self.panel.merge(batch, batch_no=version, version=version)
         forecasts = forecast_next_month(latest_windows(add_lags(self.panel.read_touched(version))), self.pairs)
         # A series that a restatement has spoiled is stored too, so that its earlier forecast is withdrawn.
         self.forecasts.update(forecasts, version)
 
     def read(self) -> DataFrame:
+        """The forecasts that currently stand."""
         return self.forecasts.read().where("status = 'ok'").drop("status")
 
 

@@ -39,6 +39,7 @@ class WhatIfAnswers:
         )
 
     def update(self, batch: DataFrame, version: int) -> None:
+        """Answer the requests that no earlier batch brought, and count them."""
         dated = batch.withColumn("request_date", F.expr("date(requested_at)"))
         requests = first_arrivals(dated, self.answers, "request_id", "request_date")
         self.answers.update(answer_requests(requests).withColumn("batch_no", F.lit(version)), version)
@@ -53,6 +54,7 @@ class WhatIfAnswers:
         self._totals.update(_sum_by_hour(contributions), version)
 
     def read(self) -> DataFrame:
+        """Per hour, the requests by status and the mean impact of the optimal plans."""
         return self._totals.read().selectExpr(*HOUR, *COUNTS, "try_divide(total_impact, n_optimal) AS mean_impact")
 
 

@@ -221,6 +221,18 @@ def test_end_to_end_run(spark, data_dir, tmp_path):
     assert files_in(tmp_path) == before
 
 
+def test_models_of_the_enriched_panel_forecast_from_it(spark, awkward_dir, tmp_path):
+    end_to_end.run_end_to_end(spark, awkward_dir, f"{tmp_path}/listed")
+    training.train_all_series(spark, awkward_dir, f"{tmp_path}/all", enriched=True)
+    listed, everything = (
+        forecasting.forecast_with_saved_models(spark, awkward_dir, f"{tmp_path}/{name}", enriched=True)
+        for name in ("listed", "all")
+    )
+    listed = listed.where("status = 'ok'").collect()
+    assert {row.series_key for row in listed} == {"alder_vale", "birch", "no_gdp"}
+    assert set(listed) < set(everything.collect())
+
+
 def test_a_failed_stage_is_named_and_a_restart_runs_only_what_is_unfinished(spark, awkward_dir, tmp_path, monkeypatch):
     def written(name: str) -> dict[Path, int]:
         return files_in(tmp_path / name)
