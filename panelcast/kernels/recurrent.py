@@ -34,8 +34,8 @@ class Network:
         return cls(weights, len(row["gate_b"]) // 4, len(row["dense_b"]))
 
     @classmethod
-    def untrained(cls, units: int, dense_units: int, level: float, rng: np.random.Generator) -> "Network":
-        """Glorot-uniform weights, orthogonal state weights and open forget gates, with the output at ``level``."""
+    def untrained(cls, units: int, dense_units: int, rng: np.random.Generator) -> "Network":
+        """Glorot-uniform weights, orthogonal state weights and open forget gates."""
 
         def glorot(n_in: int, n_out: int) -> np.ndarray:
             return rng.uniform(-1, 1, n_in * n_out) * np.sqrt(6 / (n_in + n_out))
@@ -47,7 +47,7 @@ class Network:
             "dense_w": glorot(units, dense_units),
             "dense_b": np.zeros(dense_units),
             "out_w": glorot(dense_units, 1),
-            "out_b": level,
+            "out_b": 0.0,
         }
         return cls.from_columns(columns)
 
@@ -61,6 +61,12 @@ class Network:
         """A network with weights of its own."""
         return Network(self.weights, self.units, self.dense_units)
 
+    def centred(self, windows: np.ndarray, y: np.ndarray) -> "Network":
+        """A copy whose output bias makes it right on average, which gradient steps would take long to reach."""
+        network = self.copy()
+        network.weights[-1] += np.mean(y - self.predict(windows))
+        return network
+
     def predict(self, windows: np.ndarray) -> np.ndarray:
         """One output per window of scaled feature rows, oldest first."""
         outputs = []

@@ -61,7 +61,7 @@ class Descent:
 
 @dataclass(frozen=True)
 class Recurrent:
-    """An LSTM network trained with Adam. Its output starts at the mean target, which centres the problem."""
+    """An LSTM network, centred on the fit targets and then trained with Adam."""
 
     units: int = 64
     dropout: float = 0.2
@@ -75,7 +75,7 @@ class Recurrent:
     def fit(self, series: Series, start: Network | None = None) -> dict:
         """Train a new network, or go on from ``start``, which is kept unless some epoch beats it."""
         part, rng = series.fit_part(), series.rng()
-        network = start or Network.untrained(self.units, self.dense_units, part.y.mean(), rng)
+        network = (start or Network.untrained(self.units, self.dense_units, rng)).centred(*part)
         epochs = adam_epochs(network, *part, rng, batch_size=self.batch_size, rate=self.rate, dropout=self.dropout)
         return self.stopping.best_of(epochs, series.validation_part().mse, start)._asdict()
 
@@ -90,7 +90,7 @@ LEARNERS = {
 }
 
 # A saved network needs a few large corrections rather than many small ones.
-REFRESHER = Recurrent(dropout=0.0, batch_size=256, rate=0.03, stopping=EarlyStopping(patience=8))
+REFRESHER = Recurrent(dropout=0.0, batch_size=256, rate=0.06, stopping=EarlyStopping(patience=8))
 
 
 def fit_series(packed: DataFrame, learner: Learner, keep: Sequence[str] = ()) -> DataFrame:

@@ -28,6 +28,13 @@ def test_network_survives_huge_inputs():
     assert np.isfinite(network.predict(np.full((1, 12, 7), -1e12))).all()
 
 
+def test_centring_removes_the_mean_error_and_leaves_the_original_alone():
+    network, windows = Network.from_columns(made_up.network("a")), np.random.default_rng(0).normal(size=(9, 12, 7))
+    before = network.predict(windows)
+    assert network.centred(windows, np.full(9, 20.0)).predict(windows) == pytest.approx(before - before.mean() + 20)
+    assert (network.predict(windows) == before).all()
+
+
 def test_gradient_matches_finite_differences():
     rng = np.random.default_rng(1)
     network = Network.from_columns(made_up.network("a"))
@@ -51,7 +58,7 @@ def test_training_learns_what_needs_memory():
     rng = np.random.default_rng(3)
     windows = rng.normal(size=(1800, 12, 7))
     y = windows[:, -3, 0]
-    start, unseen = Network.untrained(16, 8, 0, rng), Sequences(windows[1600:], y[1600:])
+    start, unseen = Network.untrained(16, 8, rng), Sequences(windows[1600:], y[1600:])
     epochs = adam_epochs(start, windows[:1600], y[:1600], rng, batch_size=16, rate=0.01, dropout=0.2)
     assert EarlyStopping(patience=5, max_epochs=15).best_of(epochs, unseen.mse).val_mse < 0.1 * y.var()
 
