@@ -9,7 +9,7 @@ from panelcast.operators.history import approx_quantiles
 from panelcast.operators.learners import LEARNERS, Ridge, train
 from panelcast.operators.series_tasks import holdout_predictions, pack_series
 from panelcast.plans.inputs import read_labelled, read_lagged, read_saved_pairs
-from panelcast.plans.training_run import TrainingRun
+from panelcast.plans.training_run import publish
 from panelcast.session import output_folder, spread
 from panelcast.sources.files import write_files
 
@@ -66,5 +66,5 @@ def render_holdout_charts(
     Returns the index of the charts: each series with its number of points and the image's ``path``.
     """
     out_dir = output_folder(spark, out_dir)
-    predictions = TrainingRun(train(read_lagged(spark, data_dir), LEARNERS[learner]), out_dir).publish().predictions
+    predictions = publish(train(read_lagged(spark, data_dir), LEARNERS[learner]), out_dir).predictions
     return write_files(holdout_charts(spread(predictions, "series_key")), f"{out_dir}/charts")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.schema import MEASURES, MEASURES_DDL
 from panelcast.session import parallelism
@@ -22,7 +23,7 @@ CSV_OPTIONS = {
 }
 
 
-def csv_table(spark: SparkSession, path: str, schema: str = FILE_DDL, **settings) -> StoredTable:
+def csv_table(spark: SparkSession, path: str, schema: StructType | str = FILE_DDL, **settings) -> StoredTable:
     """A stored table kept as CSV with a header."""
     return StoredTable(spark, path, schema, format="csv", options=CSV_OPTIONS, **settings)
 

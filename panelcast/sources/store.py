@@ -94,6 +94,15 @@ class StoredTable:
         folded = [write for write in live if write.first > version - span]
         self._write(self._merged([*map(self._load, folded), rows]), folded[0].first if folded else version, version)
 
+    def compact(self) -> str:
+        """Merge all updates into one folder, which any tool can read as it is, and return that folder."""
+        live = self._live()
+        if not live:
+            raise MissingInput(f"No finished table at {self.path}")
+        if len(live) > 1:
+            self._write(self.read(), 1, live[-1].last)
+        return self.folders()[0]
+
     def folders(self) -> list[str]:
         """The folders that hold the current table, oldest first."""
         return [write.folder for write in self._live()]
@@ -109,7 +118,7 @@ class StoredTable:
             first, last, _ = folder.rpartition("/")[2].split("-")
             finished.append(_Write(int(first), int(last), folder))
         live: list[_Write] = []
-        for write in sorted(finished, key=lambda write: write.last, reverse=True):
+        for write in sorted(finished, key=lambda write: (-write.last, write.first)):
             if not live or write.last < live[-1].first:
                 live.append(write)
         return live[::-1]

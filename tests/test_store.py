@@ -74,6 +74,9 @@ def test_updates_are_folded_without_changing_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="holds updates"):
         load(spark, str(tmp_path))
 
+    assert_same_rows(spark.read.parquet(table.compact()), expected.items())
+    assert len(table.folders()) == 1 and table.version() == version
+
 
 def test_series_csv_returns_odd_keys_and_numbers_exactly(spark, tmp_path):
     names = [*made_up.ODD_NAMES, '"', "x\r\ny", "\tTab\t", "null", "date", "長" * 120]
