@@ -10,6 +10,7 @@ from panelcast.functions.cleaning import finite, series_key
 from panelcast.functions.months import N_MONTHS, month_end, month_no, on_calendar
 from panelcast.operators.panel import report_groups
 from panelcast.schema import MEASURES, TARGET
+from panelcast.session import spread
 
 
 def with_broken_rules(readings: DataFrame, places: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def missed_month_runs(panel: DataFrame, places: DataFrame) -> DataFrame:
     )
     present = f"filter(sequence(0, {N_MONTHS - 1}), month -> getbit(words[int(month DIV 64)], pmod(month, 64)) = 1)"
     return (
-        places.join(seen, "series_key", "left")
+        spread(places.select("series_key"), "series_key")
+        .join(seen, "series_key", "left")
         .selectExpr("series_key", f"{present} AS present")
         .selectExpr("*", "array_prepend(present, -1) AS previous", f"array_append(present, {N_MONTHS}) AS following")
         .selectExpr("series_key", "inline_outer(arrays_zip(previous, following))")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.schema import TABLES
+from panelcast.session import checkpoint
 from panelcast.sources import paths
 from panelcast.sources.store import save
 from panelcast.sources.tables import OnMissing, input_present
@@ -55,11 +56,29 @@ def write_files(files: DataFrame, path: str) -> DataFrame:
     """Have the executors write each row's ``content`` to its ``file_name``, in a new folder below ``path``.
 
     Returns the index, which is stored at ``path`` once all files are there: the other columns and each file's own
-    ``path``. A repeated task writes the same files again.
+    ``path``. Spark's writers cannot name a file, so Arrow's are used. On a file system that Arrow cannot reach,
+    Spark writes after all, and each ``path`` is a folder that holds the one file.
     """
     folder = paths.qualified(files.sparkSession, f"{path}/files-{uuid.uuid4().hex[:8]}")
+    if uri := _arrow_uri(folder):
+        written, prefix = _write_named(files, uri), f"{folder}/"
+    else:
+        written, prefix = checkpoint(files), f"{folder}/file_name="
+        written.select("file_name", "content").write.partitionBy("file_name").text(folder)
+    return save(written.withColumn("path", F.concat(F.lit(prefix), "file_name")).drop("file_name", "content"), path)
+
+
+def _arrow_uri(folder: str) -> str | None:
     uri = re.sub(r"^s3[an]:", "s3:", folder).removeprefix("file:")
-    others = files.drop("content").schema
+    try:
+        FileSystem.from_uri(uri)
+    except (OSError, pa.ArrowException):
+        return None
+    return uri
+
+
+def _write_named(files: DataFrame, uri: str) -> DataFrame:
+    """The rows without their content, which is written as they pass. A repeated task writes the same files again."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
@@ -70,5 +89,4 @@ def write_files(files: DataFrame, path: str) -> DataFrame:
                     file.write(content.as_buffer())
             yield batch.drop_columns("content")
 
-    written = files.mapInArrow(write, others)
-    return save(written.withColumn("path", F.concat(F.lit(f"{folder}/"), "file_name")).drop("file_name"), path)
+    return files.mapInArrow(write, files.drop("content").schema)

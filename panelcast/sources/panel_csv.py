@@ -1,12 +1,15 @@
-"""CSV outputs in the panel file layout: a header, then ``date``, ``country`` and the four measures."""
+"""CSV data sets in the panel file layout: a header, then ``date``, ``country`` and the four measures."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.schema import MEASURES, MEASURES_DDL
+from panelcast.functions.cleaning import series_key
+from panelcast.functions.csv_text import strict_date, to_number
+from panelcast.schema import MEASURES, MEASURES_DDL, PANEL_DDL
 from panelcast.session import parallelism
 from panelcast.sources.store import StoredTable, replace_by
+from panelcast.sources.tables import OnMissing, input_present
 
 FILE_DDL = f"date date, country string, {MEASURES_DDL}"
 
@@ -28,6 +31,22 @@ def csv_table(spark: SparkSession, path: str, schema: StructType | str = FILE_DD
     return StoredTable(spark, path, schema, format="csv", options=CSV_OPTIONS, **settings)
 
 
+def scan_panel_csv(spark: SparkSession, pattern: str, on_missing: OnMissing = "error") -> DataFrame:
+    """The panel rows of CSV files of any size that share one header; each file is split among many tasks.
+
+    Columns are found by name and no type is inferred. Lines without a real date or a name are left out, and
+    whatever is no number is null. For files that differ or need a quarantine, see :mod:`.panel_files`.
+    """
+    if not input_present(spark, pattern, on_missing):
+        return spark.createDataFrame([], PANEL_DDL)
+    texts = spark.read.csv(pattern, header=True, enforceSchema=False, escape='"')
+    return texts.select(
+        series_key("country").alias("series_key"),
+        strict_date("date").alias("obs_date"),
+        *[to_number(name if name in texts.columns else "NULL").alias(name) for name in MEASURES],
+    ).where("obs_date IS NOT NULL AND series_key != ''")
+
+
 def to_file_layout(rows: DataFrame, name: str = "series_key") -> DataFrame:
     """Panel rows in the file's column order, with the column ``name`` as ``country``; other columns are dropped."""
     return rows.selectExpr("obs_date AS date", f"{name} AS country", *MEASURES)

@@ -1,4 +1,7 @@
-"""The command line."""
+"""The command line and the README."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -24,3 +27,10 @@ def test_train_then_forecast(spark, tiny_dir, tmp_path, capsys):
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, caplog):
     assert cli.main(["run_end_to_end", str(tmp_path)]) == 1
     assert "load stage" in caplog.text and "readings.parquet" in caplog.text
+
+
+def test_the_readme_names_every_job_and_its_example_runs(spark, tiny_dir, capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+    exec(re.search("```python(.*?)```", readme, re.DOTALL)[1], {"data_dir": tiny_dir})
+    assert "target_date" in capsys.readouterr().out

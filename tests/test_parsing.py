@@ -9,7 +9,7 @@ from panelcast.operators.baseline import baseline, with_month_ends
 from panelcast.operators.enrich import enrich_panel, place_indicators
 from panelcast.plans import landed_files, loading
 from panelcast.sources import europe, files, indicators, panel_files
-from panelcast.sources.panel_csv import SeriesCsv
+from panelcast.sources.panel_csv import SeriesCsv, scan_panel_csv
 from panelcast.sources.store import load
 from panelcast.sources.tables import MissingInput
 from panelcast.sql_twins import twin_sql
@@ -114,6 +114,21 @@ def test_missing_loose_files_stop_or_are_skipped(spark, tmp_path):
     assert files.read_panel_files(spark, f"{tmp_path}/*.csv", on_missing="empty").count() == 0
 
 
+def test_a_large_csv_is_split_among_tasks_and_read_by_column_name(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    lines = [f'"Far, ""East""",junk,{number},{made_up.month_end(number)},NaN' for number in range(250)]
+    header = "country,gdp_per_capita_x,temp_avg,date,co2_per_capita"
+    (tmp_path / "all.csv").write_text("\n".join([header, *lines, ",x,1,2020-01-31,1", "A,x,1,soon,1"]))
+    panel = scan_panel_csv(spark, str(tmp_path))
+    assert panel.rdd.getNumPartitions() > 3
+    assert_same_rows(panel, [('far,_"east"', made_up.month_end(n), None, None, float(n), None) for n in range(250)])
+    assert scan_panel_csv(spark, f"{tmp_path}/none.csv", on_missing="empty").dtypes == panel.dtypes
+
+    (tmp_path / "other.csv").write_text("country,gdp_per_capita_x,co2_per_capita,date,temp_avg\nB,x,1,2020-01-31,2")
+    with pytest.raises(Exception, match="other.csv"):
+        scan_panel_csv(spark, str(tmp_path)).collect()
+
+
 def test_calendar_holds_only_month_ends_within_its_bounds(spark):
     days = [row.obs_date for row in with_month_ends(spark.range(1), date(2000, 1, 1), date(2023, 12, 1)).collect()]
     assert days == [made_up.month_end(number) for number in range(287)]

@@ -2,6 +2,7 @@
 
 import logging
 import random
+import tempfile
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast import session
 from panelcast.operators.panel import to_panel
-from panelcast.plans import audits, budgets, dashboard, features, loading
+from panelcast.plans import audits, budgets, dashboard, evaluation, features, loading
 from panelcast.sources.panel_csv import SeriesCsv
 from panelcast.sources.panel_table import PanelTable
 from panelcast.sources.store import FAN_IN, StoredTable, load, replace_by, save
@@ -170,12 +171,28 @@ def test_deliveries_add_up_to_the_current_panel(spark, tmp_path):
     assert_matches_sql(states[2].drop("first_batch", "last_batch"), whole, twin_sql("stream_current_panel"))
 
 
+def test_outputs_work_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./shared", tmp_path.as_uri())
+    data_dir = made_up.land(tmp_path / "in", readings=made_up.series("Alder", 40))
+    chart = evaluation.render_holdout_charts(spark, data_dir, "viewfs://test/shared/out").first()
+    assert chart.path.startswith("viewfs:") and chart.path.endswith("alder_forecast.svg")
+    assert spark.read.text(chart.path, wholetext=True).first().value.startswith("<svg")
+
+
 def test_outputs_default_to_the_shared_folder(spark, settings, tmp_path):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     assert session.output_folder(spark).startswith(f"{tmp_path}/")
     assert session.output_folder(spark) != session.output_folder(spark)
 
 
+def test_only_a_single_machine_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    local = SimpleNamespace(sparkContext=context, conf={})
+    assert session.shared_folder(local) == session.shared_folder(local) == str(next(tmp_path.iterdir()))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
