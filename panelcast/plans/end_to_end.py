@@ -50,10 +50,11 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         lagged = add_lags(outputs.panel.read().join(listed, "series_key", "semi"))
         mean_gdp = F.avg("gdp_per_capita").alias("mean_gdp")
         packed = checkpoint(pack_series(lagged, LEARNERS[learner].validation_percent, aggregates=[mean_gdp]))
-        if was_trained := store.exists():
+        unsaved = store.without_pair(packed.where("status = 'ok'"))
+        if was_trained := store.exists() and unsaved.isEmpty():
             log.info("Models and scalers are already saved; skipping the training.")
         else:
-            store.save(fit_series(packed, LEARNERS[learner]).where("status = 'ok'"))
+            store.save(fit_series(unsaved, LEARNERS[learner]))
 
     with _stage("check"):
         present = {"panel": packed, "model": store.models(), "scaler": store.scalers()}

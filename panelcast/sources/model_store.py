@@ -38,11 +38,13 @@ class ModelStore:
 
     def adopt(self, pairs: DataFrame) -> None:
         """Take over, unchanged, pairs saved elsewhere, for the series that have none here."""
-        if self.exists():
-            pairs = pairs.join(self.table.read(), "series_key", "anti")
-            if pairs.isEmpty():
-                return
-        self._put(pairs)
+        new_pairs = self.without_pair(pairs)
+        if not (self.exists() and new_pairs.isEmpty()):
+            self._put(new_pairs)
+
+    def without_pair(self, rows: DataFrame) -> DataFrame:
+        """The rows whose series has no model and scaler here."""
+        return rows.join(self.table.read(), "series_key", "anti") if self.exists() else rows
 
     def exists(self) -> bool:
         """Whether a save has finished, which always means both its models and their scalers."""

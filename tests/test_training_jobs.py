@@ -233,6 +233,18 @@ def test_models_of_the_enriched_panel_forecast_from_it(spark, awkward_dir, tmp_p
     assert set(listed) < set(everything.collect())
 
 
+def test_a_rerun_trains_only_a_newly_listed_place(spark, tmp_path):
+    readings = made_up.series("Alder", 40) + made_up.series("Birch", 40)
+    data_dir = made_up.land(tmp_path / "in", readings=readings, indicator_responses=[])
+    models = []
+    for key in ("alder", "birch"):
+        made_up.land(tmp_path / "in", places=[made_up.place(key, listed=True)])
+        states = end_to_end.run_end_to_end(spark, data_dir, str(tmp_path))
+        models.append(ModelStore.in_folder(spark, str(tmp_path)).models().sort("series_key").collect())
+    assert_same_rows(states.select("series_key", "status"), [("alder", "complete"), ("birch", "complete")])
+    assert models[0] == models[1][:1] and load(spark, f"{tmp_path}/still_missing").isEmpty()
+
+
 def test_a_failed_stage_is_named_and_a_restart_runs_only_what_is_unfinished(spark, awkward_dir, tmp_path, monkeypatch):
     def written(name: str) -> dict[Path, int]:
         return files_in(tmp_path / name)
