@@ -41,7 +41,8 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
 
     Spark sizes stages by bytes, so it would give few tasks to rows that are small but expand or cost much work.
     """
-    return rows.repartition(tasks_per_core * parallelism(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    return rows.repartition(max(tasks_per_core * spark.sparkContext.defaultParallelism, parallelism(spark)), *keys)
 
 
 def use_all_cores(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
