@@ -3,6 +3,7 @@
 One budget and a minimum and cap per line make a linear programme with a closed solution: every line gets its
 minimum, and the rest goes to the lines that save most per unit, each up to its cap. What is left for a line is
 then a running sum, so all scenarios are solved together, and one huge scenario is shared among many tasks.
+Those sums are exact, so whether a scenario is feasible and which lines it funds never depends on how it was shared.
 """
 
 from collections.abc import Sequence
@@ -10,25 +11,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.amounts import add
 from panelcast.functions.cleaning import finite
-from panelcast.operators.ordered import OrderedGroups
+from panelcast.operators.ladders import Ladders
 from panelcast.session import checkpoint
 
 FUNDING_ORDER = ("-weight", "line_id")
 
-SCENARIO_TOTALS = {"min_total": "minimum", "n_bad_bounds": "int(minimum > cap)"}
+FUNDING_LADDER = {"": ("minimum", "top")}
+BAD_BOUNDS = {"n_bad_bounds": "int(minimum > cap)"}
 IS_FEASIBLE = "n_bad_bounds = 0 AND min_total <= budget"
 
 
-def spend_sql(
-    slack: str, room_before: str = "room_before", minimum: str = "minimum", cap: str = "cap", weight: str = "weight"
-) -> str:
-    """A line's best spend, given the money above all minimums and what the better lines can take of it."""
-    return f"if({weight} > 0, least({cap}, {minimum} + greatest({slack} - ({room_before}), 0)), {minimum})"
+def _spend(budget: str, ladder: str = "", between: str | None = None) -> str:
+    """A line's best spend, by where the budget lies against the line's rungs on a ladder."""
+    between = between or f"{ladder}minimum + ({budget} - {ladder}from_total)"
+    return f"""CASE
+        WHEN {budget} <= {ladder}from_total THEN {ladder}minimum
+        WHEN {budget} >= {ladder}to_total THEN {ladder}top
+        ELSE least({ladder}top, {between})
+    END"""
+
+
+def line_ladders(lines: DataFrame, by: str = "scenario_id") -> Ladders:
+    """How to add up the minimums and caps of groups of lines."""
+    return Ladders(lines, by, FUNDING_ORDER, amounts=["minimum", "cap"])
 
 
 def clean_lines(sectors: DataFrame) -> DataFrame:
-    """Lines with no missing number: ``weight``, ``minimum``, ``cap`` (infinite for none) and ``room`` to fund."""
+    """Lines without nulls: ``weight``, ``minimum``, ``cap`` (infinite for none) and the useful ``top``."""
     return sectors.select(
         "line_id",
         "scenario_id",
@@ -36,7 +47,7 @@ def clean_lines(sectors: DataFrame) -> DataFrame:
         F.coalesce(finite("weight"), F.lit(0.0)).alias("weight"),
         F.coalesce(finite("min_spend"), F.lit(0.0)).alias("minimum"),
         F.coalesce(finite("max_spend"), F.lit(float("inf"))).alias("cap"),
-    ).selectExpr("*", "if(weight > 0, cap - minimum, 0) AS room")
+    ).selectExpr("*", "if(weight > 0, cap, minimum) AS top")
 
 
 def clean_budgets(scenarios: DataFrame) -> DataFrame:
@@ -46,12 +57,11 @@ def clean_budgets(scenarios: DataFrame) -> DataFrame:
 
 def fund_lines(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     """The lines of known scenarios with their scenario's columns, ``is_feasible`` and, if so, their ``spend``."""
-    groups = OrderedGroups(lines, "scenario_id", FUNDING_ORDER)
-    ranked = groups.with_sums(groups.place(lines), before={"room_before": "room"}, total=SCENARIO_TOTALS)
+    groups = line_ladders(lines)
+    ranked = groups.with_rungs(groups.place(lines), FUNDING_LADDER, total=BAD_BOUNDS)
+    spend = _spend("budget", between=add("budget", "-from_total", "minimum"))
     return groups.release(groups.attach(ranked, budgets)).selectExpr(
-        "*",
-        f"({IS_FEASIBLE}) IS TRUE AS is_feasible",
-        f"if({IS_FEASIBLE}, {spend_sql('budget - min_total')}, NULL) AS spend",
+        "*", f"({IS_FEASIBLE}) IS TRUE AS is_feasible", f"if({IS_FEASIBLE}, {spend}, NULL) AS spend"
     )
 
 
@@ -98,16 +108,16 @@ def summarise_scenarios(funded: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def segments(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     """Each scenario's funded lines laid end to end in display order."""
-    groups = OrderedGroups(lines, "scenario_id", ["line_id"])
-    paid = fund_lines(lines, budgets).where("spend > 0").select("scenario_id", "line_id", "sector", "spend")
-    return groups.with_sums(groups.place(paid), before={"n_before": "1", "start_at": "spend"}).selectExpr(
+    paid = checkpoint(fund_lines(lines, budgets).where("spend > 0").select("scenario_id", "line_id", "sector", "spend"))
+    groups = Ladders(paid, "scenario_id", ["line_id"], amounts=["spend"])
+    return groups.with_rungs(groups.place(paid), {"": ("0D", "spend")}, before={"n_before": "1"}).selectExpr(
         "scenario_id",
         "n_before + 1 AS segment_no",
         "line_id",
         "sector",
         "spend",
-        "start_at",
-        "start_at + spend AS end_at",
+        "from_total AS start_at",
+        "to_total AS end_at",
     )
 
 
@@ -116,11 +126,11 @@ def sweep_budgets(lines: DataFrame, scenarios: DataFrame, levels: Sequence[int])
 
     The funding order does not depend on the budget, so the lines are ranked once and not repeated per level.
     """
-    groups = OrderedGroups(lines, "scenario_id", FUNDING_ORDER)
-    ranked = groups.with_sums(groups.place(lines), before={"room_before": "room"}, total=SCENARIO_TOTALS)
-    impacts = ", ".join(f"sum(weight * {spend_sql(f'{level} - min_total')})" for level in levels)
+    groups = line_ladders(lines)
+    ranked = groups.with_rungs(groups.place(lines), FUNDING_LADDER, total=BAD_BOUNDS)
+    impacts = ", ".join(f"sum(weight * {_spend(str(level))})" for level in levels)
     solved = ranked.groupBy("scenario_id").agg(
-        *[F.max(name).alias(name) for name in SCENARIO_TOTALS], F.expr(f"array({impacts}) AS impacts")
+        *[F.max(name).alias(name) for name in ("min_total", "n_bad_bounds")], F.expr(f"array({impacts}) AS impacts")
     )
     feasible = "coalesce(n_bad_bounds, 0) = 0 AND coalesce(min_total, 0) <= trial_budget"
     return (
@@ -137,40 +147,38 @@ def sweep_budgets(lines: DataFrame, scenarios: DataFrame, levels: Sequence[int])
 
 def frontier(lines: DataFrame) -> DataFrame:
     """The corners of each scenario's curve of best impact against budget: one step per line that can be raised."""
-    groups = OrderedGroups(lines, "scenario_id", FUNDING_ORDER)
-    ranked = groups.with_sums(
+    groups = line_ladders(lines)
+    ranked = groups.with_rungs(
         groups.place(lines),
-        before={"steps_before": "int(room > 0)", "room_before": "room", "gain_before": "weight * room"},
-        total={**SCENARIO_TOTALS, "min_impact": "weight * minimum"},
+        FUNDING_LADDER,
+        before={"steps_before": "int(top > minimum)", "gain_before": "weight * (top - minimum)"},
+        total={**BAD_BOUNDS, "min_impact": "weight * minimum"},
     )
-    return ranked.where("n_bad_bounds = 0 AND room > 0 AND room_before < double('inf')").selectExpr(
+    return ranked.where("n_bad_bounds = 0 AND top > minimum AND from_total < double('inf')").selectExpr(
         "scenario_id",
         "steps_before + 1 AS step_no",
         "line_id",
         "weight",
-        "min_total + room_before AS from_budget",
+        "from_total AS from_budget",
         "min_impact + gain_before AS from_impact",
-        "nullif(min_total + room_before + room, double('inf')) AS to_budget",
+        "nullif(to_total, double('inf')) AS to_budget",
     )
 
 
 def constraint_costs(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     """Each feasible scenario's best impact as it is, without mandates and without caps, and its marginal weight."""
-    groups = OrderedGroups(lines, "scenario_id", FUNDING_ORDER)
-    ranked = groups.with_sums(
-        groups.place(lines.selectExpr("*", "least(minimum, 0) AS free_minimum")),
-        before={"room_before": "room", "free_room_before": "if(weight > 0, cap - free_minimum, 0)"},
-        total={**SCENARIO_TOTALS, "free_min_total": "free_minimum"},
-    )
-    free_spend = spend_sql("budget - free_min_total", "free_room_before", "free_minimum")
+    groups = line_ladders(lines)
+    freed = lines.selectExpr("*", "least(minimum, 0) AS free_minimum", "if(weight > 0, cap, free_minimum) AS free_top")
+    ladders = {**FUNDING_LADDER, "free_": ("free_minimum", "free_top")}
+    ranked = groups.with_rungs(groups.place(freed), ladders, total=BAD_BOUNDS)
     return (
         groups.attach(ranked, budgets)
         .where(IS_FEASIBLE)
-        .selectExpr("*", f"{spend_sql('budget - min_total')} AS spend")
+        .selectExpr("*", f"{_spend('budget')} AS spend")
         .groupBy("scenario_id")
         .agg(
             F.expr("sum(weight * spend) AS impact"),
-            F.expr(f"sum(weight * {free_spend}) AS impact_no_mandates"),
+            F.expr(f"sum(weight * {_spend('budget', 'free_')}) AS impact_no_mandates"),
             F.expr("sum(weight * minimum) + max(greatest(weight, 0) * (budget - min_total)) AS impact_no_caps"),
             F.expr("max(if(weight > 0 AND spend < cap, weight, 0)) AS marginal_weight"),
         )
@@ -180,7 +188,7 @@ def constraint_costs(lines: DataFrame, budgets: DataFrame) -> DataFrame:
 def pooling_gain(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per place, the impact of its feasible scenarios solved one by one, and solved as one with a common budget."""
     budgets = budgets.where("series_key IS NOT NULL")
-    funded = checkpoint(fund_lines(lines, budgets).drop("sector", "room_before", "budget"))
+    funded = checkpoint(fund_lines(lines, budgets).drop("sector", "from_total", "to_total", "budget"))
     places = (
         summarise_scenarios(funded, budgets)
         .where("status = 'optimal'")
@@ -189,15 +197,14 @@ def pooling_gain(lines: DataFrame, budgets: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_scenarios"),
             F.expr("sum(budget) AS total_budget"),
             F.expr("sum(impact) AS separate_impact"),
-            F.expr("sum(budget - min_total) AS slack"),
         )
     )
-    pool = funded.where("is_feasible").select("series_key", "line_id", "weight", "minimum", "cap", "room")
-    groups = OrderedGroups(pool, "series_key", FUNDING_ORDER)
-    ranked = groups.with_sums(groups.place(pool), before={"room_before": "room"})
+    pool = funded.where("is_feasible").select("series_key", "line_id", "weight", "minimum", "cap", "top")
+    groups = line_ladders(pool, by="series_key")
+    ranked = groups.with_rungs(groups.place(pool), FUNDING_LADDER)
     pooled = (
-        groups.attach(ranked, places.select("series_key", "slack"))
+        groups.attach(ranked, places.select("series_key", "total_budget"))
         .groupBy("series_key")
-        .agg(F.expr(f"sum(weight * {spend_sql('slack')}) AS pooled_impact"))
+        .agg(F.expr(f"sum(weight * {_spend('total_budget')}) AS pooled_impact"))
     )
     return places.drop("slack").join(pooled, "series_key", "left").fillna({"pooled_impact": 0.0})

@@ -5,7 +5,9 @@ group is cut, along its order, into chunks that a task can take. Windows run wit
 must know of the others (their sums, their last few values) comes from a summary with one row per chunk.
 
 As in Spark's range partitioning, the cut points are picked from a sample. They decide only how even the chunks
-are: every row is processed and all results are exact. Without long groups the plan is the plain window.
+are: every row is processed, and only sums of doubles can differ, by rounding. Sums that decide something belong in
+:mod:`.ladders`. Without long groups the plan is the plain window. Either way the input is read twice: for the
+sample, and for the work.
 """
 
 import math
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.latest import newest
-from panelcast.session import checkpoint, parallelism
+from panelcast.session import cached, checkpoint, parallelism
 
 # Nothing is cut unless some group is longer than about this. The session setting overrides the default.
 LONG_GROUP_ROWS_SETTING = "spark.panelcast.longGroupRows"
@@ -38,15 +40,21 @@ class OrderedGroups:
 
     Creating one measures ``rows``, which may be any cheap table that is distributed like the real input.
     Pass the real input through :meth:`place` and then through the other methods. Rows that tie in ``order``
-    stay in one chunk, so end it with a column that tells them apart.
+    stay in one chunk, so end it with a column that tells them apart. The same pass notes, in ``flags``, which
+    bits of the bigint expression of that name any row sets.
     """
 
-    def __init__(self, rows: DataFrame, by: str, order: Sequence[str]):
+    def __init__(self, rows: DataFrame, by: str, order: Sequence[str], flags: str = "0L"):
         self._by = by
         self._order = list(order)
         self._position = "struct({})".format(", ".join(f"{key} AS key_{i}" for i, key in enumerate(order)))
         self._place = F.expr(f"struct({by} AS key, _chunk AS chunk)")
-        self._cuts, self._most_cuts = self._pick_cuts(rows)
+        long_group_rows = int(rows.sparkSession.conf.get(LONG_GROUP_ROWS_SETTING, str(LONG_GROUP_ROWS)))
+        self._rate = min(SAMPLES_PER_CHUNK * CHUNKS_PER_TASK / long_group_rows, 1.0)
+        with cached(self._sample(rows, flags)) as sample:
+            n_rows, longest, self.flags = self._measure(sample)
+            n_tasks = min(2 * parallelism(rows.sparkSession), MAX_CUTS / CHUNKS_PER_TASK)
+            self._cuts, self._most_cuts = self._pick_cuts(sample, longest, max(long_group_rows, n_rows / n_tasks))
         self._partition = [by, "_is_long", "_chunk"] if self.is_split else [by]
 
     @property
@@ -55,7 +63,11 @@ class OrderedGroups:
         return self._most_cuts > 0
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """Assign rows to chunks by their values alone, so that a repeated task decides the same."""
+        """Assign rows to chunks. If any group is cut they are written out, for the summaries and windows to share."""
+        return checkpoint(self._assign(rows)) if self.is_split else rows
+
+    def _assign(self, rows: DataFrame) -> DataFrame:
+        """A row's chunk follows from its values alone, so that a repeated task decides the same."""
         if not self.is_split:
             return rows
         cuts = F.broadcast(self._cuts.withColumnRenamed(self._by, "_group"))
@@ -84,7 +96,7 @@ class OrderedGroups:
 
     def look_up(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
         """Place, left-join and release in one step, for when the join is all that is wanted."""
-        return self.release(self.attach(self.place(rows), per_group, "left"))
+        return self.release(self.attach(self._assign(rows), per_group, "left"))
 
     def with_sums(
         self, placed: DataFrame, before: Mapping[str, str] | None = None, total: Mapping[str, str] | None = None
@@ -152,23 +164,35 @@ class OrderedGroups:
         }
         return self._carry(result, summary, carried, {name: f"coalesce({name}, _carried.{name})" for name in carried})
 
-    def _pick_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
+    def _sample(self, rows: DataFrame, flags: str) -> DataFrame:
+        """The ``drawn`` positions, and one more row with the flags of all rows that were not drawn."""
+        drawn = f"if(rand(0) < {self._rate}, struct({self._by} AS key, {self._position} AS position), NULL)"
+        return (
+            rows.selectExpr(f"{drawn} AS drawn", f"{flags} AS flags")
+            .where("drawn IS NOT NULL OR flags != 0")
+            .groupBy("drawn")
+            .agg(F.count("drawn").alias("n_drawn"), F.bit_or("flags").alias("flags"))
+            .selectExpr("drawn.key", "drawn.position", "n_drawn", "flags")
+        )
+
+    def _measure(self, sample: DataFrame) -> tuple[float, float, int]:
+        """About how many rows the table and its longest group have, and the flags of all rows."""
+        totals = map(F.expr, ("grouping(key) AS is_whole", "sum(n_drawn) AS n_drawn", "bit_or(flags) AS flags"))
+        largest = sample.rollup("key").agg(*totals).sort(F.desc("is_whole"), F.desc("n_drawn")).take(2)
+        if not largest:
+            return 0, 0, 0
+        return largest[0].n_drawn / self._rate, largest[1].n_drawn / self._rate, largest[0].flags
+
+    def _pick_cuts(self, sample: DataFrame, longest: float, task_rows: float) -> tuple[DataFrame | None, int]:
         """The sorted cut points of each long group, and a generous estimate of the most that one group has."""
-        spark = rows.sparkSession
-        long_group_rows = int(spark.conf.get(LONG_GROUP_ROWS_SETTING, str(LONG_GROUP_ROWS)))
-        rate = min(SAMPLES_PER_CHUNK * CHUNKS_PER_TASK / long_group_rows, 1.0)
-        # The two largest counts of a rollup are those of the whole table and of its longest group.
-        sizes = rows.sample(rate, seed=0).rollup(self._by).agg(F.count("*").alias("_rows"))
-        n_rows, longest = [size._rows / rate for size in sizes.sort(F.desc("_rows")).take(2)] or (0, 0)
-
-        task_rows = max(long_group_rows, n_rows / min(2 * parallelism(spark), MAX_CUTS / CHUNKS_PER_TASK))
         if longest <= task_rows:
             return None, 0
         chunk_rows = math.ceil(task_rows / CHUNKS_PER_TASK)
         stride = min(SAMPLES_PER_CHUNK, chunk_rows)
         # Every stride-th of a group's sampled positions becomes a cut.
-        points = f"filter(sort_array(collect_set({self._position})), (point, i) -> (i + 1) % {stride} = 0)"
-        cuts = rows.sample(stride / chunk_rows, seed=0).groupBy(self._by).agg(F.expr(points).alias("_cuts"))
+        points = F.expr(f"filter(sort_array(collect_set(position)), (point, i) -> (i + 1) % {stride} = 0)")
+        thinned = sample.sample(min(stride / chunk_rows / self._rate, 1.0), seed=1)
+        cuts = thinned.groupBy(F.col("key").alias(self._by)).agg(points.alias("_cuts"))
         return checkpoint(cuts.where("array_size(_cuts) > 1")), math.ceil(2 * longest / chunk_rows)
 
     def _in_chunk(self, frame: str = "") -> str:

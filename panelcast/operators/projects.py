@@ -13,15 +13,17 @@ Any other is reduced, after Ibarra and Kim (1975), to a problem whose size does
 """
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.amounts import add
 from panelcast.kernels.knapsack import best_subset
-from panelcast.operators.allocation import FUNDING_ORDER, IS_FEASIBLE, SCENARIO_TOTALS
-from panelcast.operators.ordered import OrderedGroups
+from panelcast.operators.allocation import BAD_BOUNDS, FUNDING_LADDER, IS_FEASIBLE, line_ladders
+from panelcast.operators.ladders import Ladders
 from panelcast.session import checkpoint, spread
 
 # The share of the bound at which funding by weight settles a scenario.
@@ -39,7 +41,7 @@ MAX_CHOSEN = 2 * MAX_LARGE_CHOSEN + 1
 
 def select_projects(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     """Every line of a feasible scenario, with whether it is ``chosen`` and its ``spend``: its cap, or its minimum."""
-    groups = OrderedGroups(lines, "scenario_id", FUNDING_ORDER)
+    groups = line_ladders(lines)
     rated = checkpoint(_rate(groups, lines, budgets))
     picks = _solve(_shortlist(rated.where("is_open AND share > 0")))
     is_picked = "share > 0 AND array_contains(picked, struct(is_bundle, item_no))"
@@ -50,18 +52,19 @@ def select_projects(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     )
 
 
-def _rate(groups: OrderedGroups, lines: DataFrame, budgets: DataFrame) -> DataFrame:
+def _rate(groups: Ladders, lines: DataFrame, budgets: DataFrame) -> DataFrame:
     """Give each line the greedy choice, whether that leaves its scenario open, and its item in the reduced problem."""
     rows = (
-        groups.attach(groups.with_sums(groups.place(lines), total=SCENARIO_TOTALS), budgets)
+        groups.attach(groups.with_rungs(groups.place(lines), FUNDING_LADDER, total=BAD_BOUNDS), budgets)
         .where(IS_FEASIBLE)
-        .selectExpr("*", "budget - min_total AS slack", "if(room <= budget - min_total, room, 0) AS cost")
+        .selectExpr("*", f"{add('budget', '-min_total')} AS slack", f"{add('top', '-minimum')} AS room")
+        .selectExpr("*", "if(room <= slack, room, 0) AS cost", "if(room <= slack, top, minimum) AS affordable")
     )
-    rows = groups.with_sums(rows, before={"cost_before": "cost"}).selectExpr(
-        "*", "cost > 0 AND cost_before + cost <= slack AS is_greedy_pick"
+    rows = groups.with_rungs(rows, {"whole_": ("minimum", "affordable")}).selectExpr(
+        "*", "cost > 0 AND whole_to_total <= budget AS is_greedy_pick"
     )
     gains = {
-        "bound": "weight * least(cost, greatest(slack - cost_before, 0))",
+        "bound": "weight * least(cost, greatest(budget - whole_from_total, 0))",
         "greedy_gain": "if(is_greedy_pick, weight * cost, 0)",
     }
     rows = groups.with_sums(rows, total=gains).selectExpr(
@@ -113,4 +116,9 @@ def _solve(items: DataFrame) -> DataFrame:
 
 def _choose(costs: np.ndarray, shares: np.ndarray, slack: float) -> np.ndarray:
     levels = math.ceil(min(len(costs), MAX_CHOSEN) / ROUNDING_LOSS)
-    return best_subset(costs, (shares * levels).astype(int), slack, levels)
+    # In whole multiples of a common unit doubles add exactly, so projects that just meet the budget are seen to fit.
+    written = [Fraction(str(amount)) for amount in (slack, *costs)] if math.isfinite(slack) else []
+    per_unit = math.lcm(*(amount.denominator for amount in written))
+    if written and written[0] * per_unit < 2**52:
+        slack, *costs = (float(amount * per_unit) for amount in written)
+    return best_subset(np.asarray(costs), (shares * levels).astype(int), slack, levels)

@@ -7,8 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.allocation import spend_sql
-
 
 class Slider(NamedTuple):
     """An inclusive range in millions, and the value that stands in for null."""
@@ -61,7 +59,8 @@ def allocate_sectors(rows: DataFrame, sectors: Sequence[Sector], is_valid: str =
     feasible = " AND ".join([f"{slack} >= 0", *(f"{sector.minimum} <= {sector.cap}" for sector in sectors)])
     spends, room_before = {}, "0"
     for name, weight, minimum, cap in sorted(sectors, key=lambda sector: -sector.weight):
-        spends[name] = spend_sql(slack, room_before, f"double({minimum})", f"{cap}", f"{weight}")
+        extra = f"greatest({slack} - ({room_before}), 0)" if weight > 0 else "0"
+        spends[name] = f"least({cap}, double({minimum}) + {extra})"
         room_before += f" + {cap} - double({minimum})"
     return (
         rows.selectExpr("*", f"if({is_valid}, if({feasible}, 'optimal', 'infeasible'), 'invalid') AS status")

@@ -4,15 +4,18 @@ import itertools
 import math
 import random
 from collections import defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.operators import whatif
+from panelcast.operators.ordered import LONG_GROUP_ROWS_SETTING
 from panelcast.plans import budgets
 from tests import brute_force as slow
 from tests import made_up
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 
 def _best_corner(lines: list[tuple], budget: float) -> float:
@@ -118,3 +121,44 @@ def test_whole_projects_reach_95_percent_of_the_best_gain(spark, request, folder
                 best_by_quarters[cost:] = np.maximum(best_by_quarters[cost:], with_it)
         assert sum(result[line_id].spend for line_id in lines) <= budget
         assert gain >= 0.95 * best_by_quarters[-1]
+
+
+# Scenarios whose answers depend on the last bit of a sum: budget, lines, and the spends that exact sums give.
+DELICATE = {
+    1: (100.0, [(1.0, 0.1, 0.1)] * 1000, [0.1] * 1000),
+    2: (3.3, [(1.0, 1.1, None), (0.5, 2.2, None)], [1.1, 2.2]),
+    3: (0.8, [(3.0, 0, 0.1), (2.0, 0, 0.7), (1.0, 0, 5.0)], [0.1, 0.7, 0.0]),
+    4: (160.0, [(2.0, 0, 0.1), (2.0, 0, 0.7)] * 200 + [(1.0, 0, 9.0)], [0.1, 0.7] * 200 + [0.0]),
+    5: (3e302, [(1.0, 1e300, 1e300)] * 300, [1e300] * 300),
+    6: (4.0, [(0.0, 1e300, None), (0.0, 5.0, None), (0.0, -1e300, None)], None),
+    7: (2e-300, [(1.0, 1e-300, None)] * 3, None),
+    8: (0.8, [(2.0, 0, 0.7), (1.0, 0, 1e300), (0.5, 0, 1.0)], [0.7, 0.1, 0.0]),
+}
+
+
+@pytest.mark.parametrize(("long_group_rows", "partitions", "n_unrelated"), [(100_000, 8, 0), (3, 8, 0), (3, 13, 1500)])
+def test_sums_are_exact_however_scenarios_are_cut(spark, settings, tmp_path, long_group_rows, partitions, n_unrelated):
+    settings({LONG_GROUP_ROWS_SETTING: str(long_group_rows), "spark.sql.shuffle.partitions": str(partitions)})
+    lines = {key: [made_up.line(key, *line) for line in own] for key, (_, own, _) in DELICATE.items()}
+    unrelated = [made_up.line(100 + number, 1.0, number / 7) for number in range(n_unrelated)]
+    scenarios = [{"scenario_id": key, "series_key": str(key), "budget": case[0]} for key, case in DELICATE.items()]
+    data_dir = made_up.land(tmp_path, budget_scenarios=scenarios, scenario_sectors=sum(lines.values(), unrelated))
+    feasible = {key: spends for key, (*_, spends) in DELICATE.items() if spends}
+
+    statuses = dict(rows_of(budgets.scenario_impact(spark, data_dir).select("scenario_id", "status")))
+    assert statuses == {key: "optimal" if key in feasible else "mandates_exceed_budget" for key in DELICATE}
+    spent = dict(rows_of(budgets.allocate_budgets(spark, data_dir).select("line_id", "spend").dropna()))
+    assert spent == {line["line_id"]: spend for key in feasible for line, spend in zip(lines[key], feasible[key])}
+
+    ends = {key: [0, *itertools.accumulate(Decimal(str(x)) for x in spends if x)] for key, spends in feasible.items()}
+    expected = [(key, float(start), float(end)) for key in ends for start, end in itertools.pairwise(ends[key])]
+    segments = budgets.allocation_segments(spark, data_dir).select("scenario_id", "start_at", "end_at")
+    assert sorted(rows_of(segments)) == expected
+
+    marginal = dict(rows_of(budgets.mandate_and_cap_cost(spark, data_dir).select("scenario_id", "marginal_weight")))
+    assert marginal == {1: 0, 2: 1, 3: 1, 4: 1, 5: 0, 8: 1}
+    swept = budgets.scenario_budget_sweep(spark, data_dir).where("scenario_id = 1 AND status = 'optimal'")
+    assert min(row.trial_budget for row in swept.collect()) == 100
+    assert {int(row.series_key) for row in budgets.pooled_budget_gain(spark, data_dir).collect()} == set(feasible)
+    chosen = budgets.whole_project_selection(spark, data_dir).groupBy("scenario_id").agg(F.count_if("chosen"))
+    assert dict(rows_of(chosen)) == {1: 0, 2: 0, 3: 2, 4: 400, 5: 0, 8: 1}
