@@ -38,8 +38,10 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     """Replace each response's ``body`` by a ``verdict`` and, if that is ``ok``, its ``records`` of year and amount.
 
     A response is all or nothing: one record without a four-digit year, or without a number or an explicit null
-    as its value, spoils it. No body makes the job fail.
+    as its value, spoils it. No body makes the job fail. Of a key that an object repeats, the last counts.
     """
+    # Spark's parser rejects repeated keys unless the session says otherwise; it takes no option of its own.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     kept = [name for name in responses.columns if name not in ("body", "http_status")]
     return (
         responses.selectExpr("*", f"CASE WHEN http_status = 200 THEN {_PARSED} END AS parsed")
