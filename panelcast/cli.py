@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from panelcast.jobs import JOBS
 from panelcast.operators.learners import LEARNERS
@@ -16,7 +17,13 @@ log = logging.getLogger("panelcast")
 # The options of the jobs that have a parameter of that name.
 OPTIONS = {
     "out_dir": {"help": "where to write (default: a new folder under spark.checkpoint.dir)"},
-    "trained_dir": {"help": "use the models in this output folder of a training job"},
+    "trained_dir": {"help": "use the models in this output folder of a training or publishing job"},
+    "panel": {"help": "the rows to use: feed, enriched, files, a load job's output FOLDER, csv:FOLDER, or FILES.csv"},
+    "landing_dir": {"help": "the folder of loose CSV and JSON files (default: the data folder)"},
+    "europe": {"help": "use the built-in list of European places", "action": "store_true"},
+    "start": {"help": "the first day of the calendar", "type": date.fromisoformat},
+    "end": {"help": "the last day of the calendar", "type": date.fromisoformat},
+    "image_format": {"help": "the kind of image to write", "choices": ["svg", "png"]},
     "learner": {"help": "the kind of forecaster to train", "choices": list(LEARNERS)},
     "enriched": {"help": "use the panel with yearly GDP in place of the feed's own", "action": "store_true"},
     "waves": {"help": "train and save the series in this many parts, one after the other", "type": int},
@@ -33,9 +40,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder; else show its top")
-        for option in OPTIONS:
-            if option in inspect.signature(job).parameters:
-                command.add_argument("--" + option.replace("_", "-"), default=argparse.SUPPRESS, **OPTIONS[option])
+        for option, parameter in inspect.signature(job).parameters.items():
+            if option in OPTIONS:
+                flag, required = "--" + option.replace("_", "-"), parameter.default is parameter.empty
+                command.add_argument(flag, default=argparse.SUPPRESS, required=required, **OPTIONS[option])
     return parser
 
 

@@ -3,16 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SERIES_BUCKETS = 1 << 16
+
 
 def series_key(name: str) -> Column:
     """The key of a place name: lower case, each space an underscore, nothing trimmed."""
     return F.expr(f"replace(lower({name}), ' ', '_')")
 
 
-def file_name(key: str, suffix: str) -> Column:
-    """A name that any file system takes. A plain key stays as it is; any other is cut to plain letters and hashed."""
-    stand_in = f"concat(left(regexp_replace({key}, '^_+|[^a-z0-9_]+', '-'), 80), '-', lower(hex(xxhash64({key}))))"
-    return F.expr(rf"concat(if({key} RLIKE r'\A[a-z0-9][a-z0-9_]{{0,199}}\z', {key}, {stand_in}), '{suffix}')")
+def series_bucket() -> Column:
+    """The ``bucket`` by which tables are clustered when single series must be found in them."""
+    return F.expr(f"int(pmod(xxhash64(series_key), {SERIES_BUCKETS})) AS bucket")
 
 
 def finite(name: str) -> Column:

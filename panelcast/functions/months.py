@@ -10,9 +10,9 @@ from panelcast.schema import FIRST_MONTH_END, LAST_MONTH_END
 N_MONTHS = (LAST_MONTH_END.year - FIRST_MONTH_END.year) * 12 + LAST_MONTH_END.month - FIRST_MONTH_END.month + 1
 
 
-def on_calendar(day: str) -> Column:
-    """Whether a date is one of the reporting calendar's month-ends."""
-    return F.expr(f"{day} = last_day({day}) AND {day} BETWEEN DATE'{FIRST_MONTH_END}' AND DATE'{LAST_MONTH_END}'")
+def on_calendar(day: str, start: date = FIRST_MONTH_END, end: date = LAST_MONTH_END) -> Column:
+    """Whether a date is one of a calendar's month-ends."""
+    return F.expr(f"{day} = last_day({day}) AND {day} BETWEEN DATE'{start}' AND DATE'{end}'")
 
 
 def month_no(day: str) -> Column:
@@ -30,9 +30,9 @@ def month_end_after(day: Column | str, months: Column | int = 1) -> Column:
     return F.last_day(F.add_months(day, months))
 
 
-def years_elapsed(day: str, start: date = FIRST_MONTH_END) -> Column:
-    """Calendar years between the start and a date."""
-    return F.expr(f"year({day}) - {start.year}")
+def years_elapsed(day: str) -> Column:
+    """Calendar years since the one for which profiles state their levels, whatever calendar is being built."""
+    return F.expr(f"year({day}) - {FIRST_MONTH_END.year}")
 
 
 def yearly_wave(day: str) -> Column:

@@ -8,10 +8,12 @@ from panelcast.plans import (
     evaluation,
     features,
     forecasting,
+    handover,
     landed_files,
     loading,
     long_series,
     training,
+    upkeep,
 )
 from panelcast.streaming import landings, readings, whatif
 
@@ -19,6 +21,7 @@ JOBS = {
     job.__name__: job
     for job in (
         loading.build_enriched_panel,
+        loading.build_panel_for_calendar,
         loading.export_series_files,
         loading.merge_delivery,
         loading.backfill_missing_series,
@@ -29,6 +32,7 @@ JOBS = {
         loading.enriched_baseline_series,
         loading.fill_gaps_from_baseline,
         landed_files.load_panel_files,
+        landed_files.load_landing_folder,
         landed_files.panel_file_rejects,
         landed_files.replace_series_from_files,
         landed_files.combine_series_files,
@@ -52,6 +56,7 @@ JOBS = {
         long_series.asof_nearest_events,
         training.train_all_series,
         training.train_listed_series,
+        training.train_from_written_panel,
         training.resume_training_after_stop,
         training.refresh_saved_models,
         training.ridge_window_fit,
@@ -71,6 +76,7 @@ JOBS = {
         evaluation.render_holdout_charts,
         forecasting.resolve_saved_models,
         forecasting.forecast_with_saved_models,
+        forecasting.replay_forecast_history,
         forecasting.recursive_year_forecast,
         forecasting.driver_whatif_forecast,
         forecasting.drift_from_saved_scalers,
@@ -92,6 +98,9 @@ JOBS = {
         dashboard.slider_grid_sweep,
         dashboard.policy_brief,
         end_to_end.run_end_to_end,
+        upkeep.retrain_changed_series,
+        handover.publish_trained_models,
+        handover.report_finished_run,
         readings.stream_current_panel,
         readings.stream_enrich_readings,
         readings.stream_next_month_forecast,

@@ -34,9 +34,11 @@ class Scaler(NamedTuple):
     @classmethod
     def fit(cls, features: np.ndarray) -> "Scaler":
         """Measured from the first row, so that a constant feature gives exact results."""
-        offsets = features - features[0]
-        deviations = offsets.std(axis=0)
-        return cls(features[0] + offsets.mean(axis=0), np.where(deviations > 0, deviations, 1.0))
+        # Dividing by a power of two changes no digit, and keeps the squares of huge values finite.
+        unit = np.ldexp(0.5, np.frexp(np.abs(features).max(axis=0))[1])
+        offsets = features / unit - features[0] / unit
+        deviations = offsets.std(axis=0) * unit
+        return cls(features[0] + offsets.mean(axis=0) * unit, np.where(deviations > 0, deviations, 1.0))
 
 
 class Series:

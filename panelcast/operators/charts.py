@@ -1,11 +1,14 @@
-"""Charts as SVG text, built by SQL expressions, so executors need no plotting library."""
+"""Charts that need no plotting library: SVG text built by SQL expressions, or small PNG images."""
 
+from typing import Literal
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.cleaning import file_name
+from panelcast.kernels.raster import BOTTOM, LEFT, RIGHT, TOP, line_chart
 
-LEFT, RIGHT, TOP, BOTTOM = 70, 770, 50, 340
+ImageFormat = Literal["svg", "png"]
 
 _HOLDOUT_CHART = f"""<svg xmlns="http://www.w3.org/2000/svg" width="800" height="400" font-family="sans-serif" \
 font-size="12">
@@ -38,8 +41,25 @@ def _polyline(value: str) -> Column:
     return F.expr(f"array_join(transform(if(size(points) = 1, points || points, points), p -> {point}), ' ')")
 
 
-def holdout_charts(predictions: DataFrame) -> DataFrame:
-    """Per series of an actual-against-predicted table: ``n_points``, a ``file_name`` and the SVG ``content``."""
+def _svg() -> Column:
+    dates = F.expr("string(first_date)"), F.expr("string(last_date)")
+    lines = _polyline("y"), _polyline("yhat")
+    return F.format_string(_HOLDOUT_CHART, _xml_text("series_key"), "high", "low", *dates, *lines)
+
+
+def _png() -> Column:
+    def draw_one(key: str, days, y, yhat) -> bytes:
+        return line_chart(f"{key}: actual and predicted CO2, tons per head", days, {"Actual": y, "Predicted": yhat})
+
+    @F.pandas_udf("binary")
+    def draw(keys: pd.Series, days: pd.Series, y: pd.Series, yhat: pd.Series) -> pd.Series:
+        return pd.Series(map(draw_one, keys, days, y, yhat), dtype=object)
+
+    return draw("series_key", F.transform("points.target_date", F.unix_date), "points.y", "points.yhat")
+
+
+def holdout_charts(predictions: DataFrame, image_format: ImageFormat = "svg") -> DataFrame:
+    """Per series of an actual-against-predicted table: ``n_points``, a ``file_name`` and the image as ``content``."""
     return (
         predictions.groupBy("series_key")
         .agg(
@@ -52,16 +72,7 @@ def holdout_charts(predictions: DataFrame) -> DataFrame:
         .select(
             "series_key",
             F.expr("size(points) AS n_points"),
-            file_name("series_key", "_forecast.svg").alias("file_name"),
-            F.format_string(
-                _HOLDOUT_CHART,
-                _xml_text("series_key"),
-                "high",
-                "low",
-                F.expr("string(first_date)"),
-                F.expr("string(last_date)"),
-                _polyline("y"),
-                _polyline("yhat"),
-            ).alias("content"),
+            F.concat("series_key", F.lit(f"_forecast.{image_format}")).alias("file_name"),
+            {"svg": _svg, "png": _png}[image_format]().alias("content"),
         )
     )

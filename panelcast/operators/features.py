@@ -7,6 +7,7 @@ and a chain of them shuffles the panel once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.cleaning import finite
 from panelcast.functions.months import month_end_after
 from panelcast.schema import FEATURES, LAGS, MIN_SERIES_ROWS, TARGET, TRAIN_PERCENT, VALIDATION_PERCENT, WINDOW
 
@@ -19,8 +20,12 @@ WHOLE_SERIES = f"OVER ({_BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED
 
 
 def add_lags(panel: DataFrame) -> DataFrame:
-    """Add the CO2 of 1, 3, 6 and 12 rows earlier. Rows without CO2 keep their place and give null lags."""
-    return panel.selectExpr("*", *[f"lag({TARGET}, {lag}) {IN_ORDER} AS {name}" for name, lag in LAGS.items()])
+    """Add the CO2 of 1, 3, 6 and 12 rows earlier. Rows without CO2 keep their place and give null lags.
+
+    GDP that enrichment has made infinite becomes missing, like any other measure that is not finite.
+    """
+    rows = panel.withColumn("gdp_per_capita", finite("gdp_per_capita"))
+    return rows.selectExpr("*", *[f"lag({TARGET}, {lag}) {IN_ORDER} AS {name}" for name, lag in LAGS.items()])
 
 
 def number_complete(lagged: DataFrame) -> DataFrame:

@@ -100,15 +100,20 @@ def forecast_what_ifs(windows: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def score_holdout(packed: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each usable model's errors on its series' test sequences."""
+def predict_holdout(packed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each usable model's dated actual and predicted values on its series' test sequences."""
 
     def task(series: Series) -> dict:
         return {"yhat": series.saved_model().predict(series.test_part().windows)}
 
     ready = with_saved_pair(packed.where("n_test > 0"), pairs)
-    scored = map_series(ready, task, ["series_key", "model_id", "n_test", "dates", "targets"], "yhat array<double>")
-    return dated_predictions(scored).groupBy("series_key", "model_id").agg(*error_summary())
+    kept = ["series_key", "model_id", "n_train", "n_test", "dates", "targets"]
+    return dated_predictions(map_series(ready, task, kept, "yhat array<double>"))
+
+
+def score_holdout(packed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each usable model's errors on its series' test sequences."""
+    return predict_holdout(packed, pairs).groupBy("series_key", "model_id").agg(*error_summary())
 
 
 def feature_importance(packed: DataFrame, pairs: DataFrame) -> DataFrame:

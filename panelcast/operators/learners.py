@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.kernels.linear import descent_epochs, ridge_fits
 from panelcast.kernels.recurrent import Network, adam_epochs
@@ -16,7 +18,7 @@ from panelcast.kernels.series import Series
 from panelcast.kernels.stopping import EarlyStopping
 from panelcast.operators.saved import with_saved_pair
 from panelcast.operators.series_tasks import ScalerScope, map_series, pack_series
-from panelcast.schema import LINEAR_DDL, NETWORK_DDL, SCALER_DDL, VALIDATION_PERCENT, WINDOW
+from panelcast.schema import LINEAR_DDL, MEASURES, NETWORK_DDL, SCALER_DDL, VALIDATION_PERCENT, WINDOW
 from panelcast.session import spread
 
 # Validation errors this close count as equal.
@@ -93,29 +95,39 @@ LEARNERS = {
 REFRESHER = Recurrent(dropout=0.0, batch_size=256, rate=0.06, stopping=EarlyStopping(patience=8))
 
 
+def fingerprint(learner: Learner) -> Column:
+    """An aggregate over a series' panel rows that changes with any date or measure, and with the learner."""
+    measures = (F.coalesce(name, F.lit(float("nan"))) for name in MEASURES)
+    return F.xxhash64(F.bit_xor(F.xxhash64("obs_date", *measures)), F.lit(repr(learner))).alias("fingerprint")
+
+
 def fit_series(packed: DataFrame, learner: Learner, keep: Sequence[str] = ()) -> DataFrame:
     """Fit a model for every packed series whose ``status`` is ``ok``; the other series pass through without one.
 
     Beside the counts, scaler and model, the result holds what the learner chose (``penalty`` or ``best_epoch`` and
     ``epochs_run``), ``val_mse``, ``yhat`` for the validation and test sequences, and next month's ``forecast``.
+    A series whose numbers overflow gets no model but the status ``diverged``.
     """
 
     def task(series: Series) -> dict:
         if series.row["status"] != "ok":
-            return {}
+            return {"status": series.row["status"]}
         outcome = learner.fit(series)
         model = outcome.pop("model")
         unseen = series.sequences(series.row["n_fit"], series.row["n_sequences"])
         forecast = model.predict(series.scale(series.features[None, -WINDOW:]))[0]
         predictions = {"yhat": model.predict(unseen.windows), "forecast": forecast}
-        return {**outcome, **series.scaler._asdict(), **model.columns(), **predictions}
+        numbers = {**series.scaler._asdict(), **model.columns(), **predictions}
+        if not all(np.isfinite(values).all() for values in numbers.values()):
+            return {"status": "diverged"}
+        return {"status": "ok", **outcome, **numbers}
 
     return map_series(
         spread(packed, tasks_per_core=NETWORK_TASKS_PER_CORE) if learner.is_costly else packed,
         task,
-        keep=["series_key", "status", *COUNTS, "dates", "targets", *keep],
-        returns=f"""{SCALER_DDL}, {NETWORK_DDL}, {LINEAR_DDL}, penalty double, best_epoch int, epochs_run int,
-            val_mse double, yhat array<double>, forecast double""",
+        keep=["series_key", *COUNTS, "dates", "targets", *keep],
+        returns=f"""status string, {SCALER_DDL}, {NETWORK_DDL}, {LINEAR_DDL}, penalty double, best_epoch int,
+            epochs_run int, val_mse double, yhat array<double>, forecast double""",
     )
 
 

@@ -1,5 +1,6 @@
 """Checks on the raw feed, the landed responses and the panel's calendar."""
 
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -9,17 +10,19 @@ from pyspark.sql import functions as F
 from panelcast.functions.cleaning import finite, series_key
 from panelcast.functions.months import N_MONTHS, month_end, month_no, on_calendar
 from panelcast.operators.panel import report_groups
-from panelcast.schema import MEASURES, TARGET
+from panelcast.schema import FIRST_MONTH_END, LAST_MONTH_END, MEASURES, TARGET
 from panelcast.session import spread
 
 
-def with_broken_rules(readings: DataFrame, places: DataFrame) -> DataFrame:
+def with_broken_rules(
+    readings: DataFrame, places: DataFrame, start: date = FIRST_MONTH_END, end: date = LAST_MONTH_END
+) -> DataFrame:
     """Every distinct report, whole, with ``broken_rules``: the names of the schema rules it breaks."""
     rules = {
         "no_country": F.expr("coalesce(country, '') = ''"),
         "unknown_place": F.expr("country != '' AND is_known IS NULL"),
         "no_date": F.isnull("obs_date"),
-        "off_calendar": ~on_calendar("obs_date"),
+        "off_calendar": ~on_calendar("obs_date", start, end),
         "missing_measure": reduce(or_, (F.isnull(finite(name)) for name in MEASURES)),
         "negative_co2": finite(TARGET) < 0,
         "share_out_of_range": ~finite("renewable_share").between(0, 1),

@@ -1,34 +1,40 @@
 """Jobs that check the inputs and outputs rather than change them."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import enrich, history, quality
 from panelcast.operators.saved import FALLBACK_FOLDER, MAIN_FOLDER
-from panelcast.plans.inputs import read_indicator_lookup, read_panel
+from panelcast.plans.inputs import read_indicator_lookup, read_panel, trained_store
+from panelcast.schema import FIRST_MONTH_END, LAST_MONTH_END
 from panelcast.session import output_folder, use_all_cores
 from panelcast.sources.indicators import judge_responses, newest_responses
 from panelcast.sources.panel_files import file_owners
-from panelcast.sources.store import StoredTable
+from panelcast.sources.store import StoredTable, save_sorted_out
 from panelcast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def validate_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def validate_readings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date = FIRST_MONTH_END,
+    end: date = LAST_MONTH_END,
+) -> DataFrame:
     """Sort the feed's distinct reports into a clean and a quarantine table, and list the rules that each breaks.
 
     The two tables are the partitions ``verdict=clean`` and ``verdict=quarantine`` of one write, so that a report
-    is always in exactly one of them.
+    is always in exactly one of them. Dates must be month-ends from ``start`` to ``end``.
     """
-    checked = quality.with_broken_rules(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "places"))
-    checked = checked.withColumn("verdict", F.expr("if(size(broken_rules) = 0, 'clean', 'quarantine')"))
-    path = f"{output_folder(spark, out_dir)}/checked_readings"
-    table = StoredTable(spark, path, checked.schema, partition_by=["verdict"])
-    table.overwrite(checked)
-    return table.read().where("verdict = 'quarantine'").selectExpr("report_id", "explode(broken_rules) AS broken_rule")
+    readings, places = (read_table(spark, data_dir, name) for name in ("readings", "places"))
+    checked, out_dir = quality.with_broken_rules(readings, places, start, end), output_folder(spark, out_dir)
+    _, quarantined = save_sorted_out(checked, "size(broken_rules) = 0", f"{out_dir}/checked_readings")
+    return quarantined.selectExpr("report_id", "explode(broken_rules) AS broken_rule")
 
 
 def series_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +63,18 @@ def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.coverage(read_panel(spark, data_dir), read_indicator_lookup(spark, data_dir))
 
 
-def missing_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def missing_outputs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_dir: str | None = None
+) -> DataFrame:
     """The panel files, models and scalers that places still lack, and the stage to run next for each."""
-    is_usable = F.col("folder").isin(MAIN_FOLDER, FALLBACK_FOLDER)
-    present = {
-        "panel_file": file_owners(read_table(spark, data_dir, "panel_files")),
-        "model": read_table(spark, data_dir, "saved_models").where(is_usable),
-        "scaler": read_table(spark, data_dir, "saved_scalers").where(is_usable),
-    }
+    if trained_dir:
+        models = scalers = trained_store(spark, trained_dir).origins()
+    else:
+        is_usable = F.col("folder").isin(MAIN_FOLDER, FALLBACK_FOLDER)
+        models = read_table(spark, data_dir, "saved_models").where(is_usable)
+        scalers = read_table(spark, data_dir, "saved_scalers").where(is_usable)
+    files = file_owners(read_table(spark, data_dir, "panel_files"))
+    present = {"panel_file": files, "model": models, "scaler": scalers}
     missing = quality.missing_artifacts(read_table(spark, data_dir, "places"), present).selectExpr(
         "series_key", "artifact", "listed", "if(array_contains(missing, 'panel_file'), 'load', 'train') AS next_stage"
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from panelcast.operators import history, inference, whatif
 from panelcast.operators.features import latest_windows
 from panelcast.operators.latest import newest
-from panelcast.plans.inputs import read_lagged, read_panel, read_saved_pairs
-from panelcast.schema import MEASURES, TARGET
+from panelcast.plans.inputs import read_model_inputs, read_panel
+from panelcast.schema import FEED, MEASURES, TARGET
 from panelcast.session import output_folder
 from panelcast.sources.store import save
 from panelcast.sources.tables import read_table
@@ -16,14 +16,15 @@ PREVIEW_ROWS = 5
 
 
 def dashboard_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, region: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, region: str | None = None, panel: str = FEED
 ) -> DataFrame:
     """Write every series' history for the trend chart, and return its timeline with its five latest rows.
 
     The history is labelled with its series' key or, for all series alike, with ``region``.
     """
     label = F.col("series_key") if region is None else F.lit(region)
-    stored = save(read_panel(spark, data_dir).withColumn("region", label), f"{output_folder(spark, out_dir)}/history")
+    labelled = read_panel(spark, data_dir, panel).withColumn("region", label)
+    stored = save(labelled, f"{output_folder(spark, out_dir)}/history")
     return history.latest_rows(stored, PREVIEW_ROWS)
 
 
@@ -51,10 +52,12 @@ def slider_grid_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return whatif.sweep_sliders(read_table(spark, data_dir, "whatif_requests"))
 
 
-def policy_brief(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_brief(
+    spark: SparkSession, data_dir: str, trained_dir: str | None = None, panel: str | None = None
+) -> DataFrame:
     """Every place's headline figures: latest CO2, next month's forecast, and the answer to its last slider setting."""
-    windows = latest_windows(read_lagged(spark, data_dir))
-    outlook = inference.forecast_next_month(windows, read_saved_pairs(spark, data_dir), keep=["latest"]).selectExpr(
+    lagged, pairs = read_model_inputs(spark, data_dir, trained_dir, panel)
+    outlook = inference.forecast_next_month(latest_windows(lagged), pairs, keep=["latest"]).selectExpr(
         "series_key", "latest.obs_date AS last_date", f"latest.{TARGET} AS last_co2", "forecast"
     )
     requests = newest(read_table(spark, data_dir, "whatif_requests"), ["series_key"], ["requested_at", "request_id"])

@@ -5,17 +5,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.operators.features import add_lags
 from panelcast.operators.inference import score_holdout
-from panelcast.operators.learners import LEARNERS, fit_series
+from panelcast.operators.learners import LEARNERS
 from panelcast.operators.quality import missing_artifacts
-from panelcast.operators.series_tasks import pack_series
 from panelcast.plans.audits import report_completeness
-from panelcast.plans.loading import PanelOutputs, build_enriched_panel
+from panelcast.plans.loading import build_enriched_panel
+from panelcast.plans.training_run import pack_for, train_in_waves
+from panelcast.schema import ENRICHED
 from panelcast.session import checkpoint, output_folder
 from panelcast.sources.model_store import ModelStore
+from panelcast.sources.panel_outputs import PanelOutputs
 from panelcast.sources.store import StoredTable
 from panelcast.sources.tables import read_table
 
@@ -37,7 +38,7 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     The table ``still_missing`` there lists every panel, model and scaler that a listed place lacks.
     """
     out_dir = output_folder(spark, out_dir)
-    outputs, store = PanelOutputs(spark, out_dir), ModelStore.in_folder(spark, out_dir)
+    outputs, store = PanelOutputs(spark, out_dir), ModelStore.in_folder(spark, out_dir, ENRICHED)
 
     with _stage("load"):
         if was_loaded := outputs.exist():
@@ -48,16 +49,16 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     with _stage("train"):
         listed = read_table(spark, data_dir, "places").where("listed").select("series_key")
         lagged = add_lags(outputs.panel.read().join(listed, "series_key", "semi"))
-        mean_gdp = F.avg("gdp_per_capita").alias("mean_gdp")
-        packed = checkpoint(pack_series(lagged, LEARNERS[learner].validation_percent, aggregates=[mean_gdp]))
+        packed = checkpoint(pack_for(LEARNERS[learner], lagged))
         unsaved = store.without_pair(packed.where("status = 'ok'"))
         if was_trained := store.exists() and unsaved.isEmpty():
             log.info("Models and scalers are already saved; skipping the training.")
         else:
-            store.save(fit_series(unsaved, LEARNERS[learner]))
+            train_in_waves(unsaved, LEARNERS[learner], store)
 
     with _stage("check"):
-        present = {"panel": packed, "model": store.models(), "scaler": store.scalers()}
+        usable = store.load().where("status = 'ok'")
+        present = {"panel": packed, "model": usable, "scaler": usable}
         missing = missing_artifacts(listed, present).select("series_key", "artifact")
         report = StoredTable(spark, f"{out_dir}/still_missing", missing.schema)
         if not (was_loaded and was_trained and report.exists()):
@@ -66,6 +67,16 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         return _state_of_places(listed, packed, store)
 
 
+def place_status(has_model: str) -> str:
+    """A place's state from its series' training ``status``. It is ``no_model`` if it should have one but has not."""
+    return f"""CASE
+        WHEN status IS NULL THEN 'no_data'
+        WHEN status != 'ok' THEN 'untrained'
+        WHEN {has_model} THEN 'complete'
+        ELSE 'no_model'
+    END"""
+
+
 @contextmanager
 def _stage(name: str) -> Iterator[None]:
     try:
@@ -77,14 +88,14 @@ def _stage(name: str) -> Iterator[None]:
 def _state_of_places(listed: DataFrame, packed: DataFrame, store: ModelStore) -> DataFrame:
     errors = score_holdout(packed, store.load()).select("series_key", "rmse")
     return (
-        listed.join(packed.select("series_key", "n_rows", "n_sequences", "mean_gdp"), "series_key", "left")
+        listed.join(packed.select("series_key", "status", "n_rows", "n_sequences", "mean_gdp"), "series_key", "left")
         .join(errors, "series_key", "left")
         .selectExpr(
             "series_key",
             "coalesce(n_rows, 0) AS n_rows",
             "coalesce(n_sequences, 0) AS n_sequences",
             "mean_gdp",
-            "CASE WHEN n_rows IS NULL THEN 'no_data' WHEN rmse IS NULL THEN 'untrained' ELSE 'complete' END AS status",
+            f"{place_status('rmse IS NOT NULL')} AS status",
             "rmse AS test_rmse",
         )
     )

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.metrics import error_summary
 from panelcast.operators import evaluation, inference, lines
-from panelcast.operators.charts import holdout_charts
+from panelcast.operators.charts import ImageFormat, holdout_charts
 from panelcast.operators.history import approx_quantiles
 from panelcast.operators.learners import LEARNERS, Ridge, train
 from panelcast.operators.series_tasks import holdout_predictions, pack_series
-from panelcast.plans.inputs import read_labelled, read_lagged, read_saved_pairs
-from panelcast.plans.training_run import publish
+from panelcast.plans.inputs import read_labelled, read_lagged, read_model_inputs
+from panelcast.plans.training_run import run_training, stored_predictions
+from panelcast.schema import FEED
 from panelcast.session import output_folder, spread
 from panelcast.sources.files import write_files
+from panelcast.sources.model_store import ModelStore
 
 
 def naive_benchmark_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,23 +50,40 @@ def best_learner_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.choose_learner(train(read_lagged(spark, data_dir), Ridge()), "ridge")
 
 
-def saved_model_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_holdout_metrics(
+    spark: SparkSession, data_dir: str, trained_dir: str | None = None, panel: str | None = None
+) -> DataFrame:
     """Run every saved network over its series' hold-out windows and report its errors on today's data."""
-    return inference.score_holdout(pack_series(read_lagged(spark, data_dir)), read_saved_pairs(spark, data_dir))
+    lagged, pairs = read_model_inputs(spark, data_dir, trained_dir, panel)
+    return inference.score_holdout(pack_series(lagged), pairs)
 
 
-def saved_model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_feature_importance(
+    spark: SparkSession, data_dir: str, trained_dir: str | None = None, panel: str | None = None
+) -> DataFrame:
     """How much each saved network relies on each input: its hold-out error with that input neutralised."""
-    return inference.feature_importance(pack_series(read_lagged(spark, data_dir)), read_saved_pairs(spark, data_dir))
+    lagged, pairs = read_model_inputs(spark, data_dir, trained_dir, panel)
+    return inference.feature_importance(pack_series(lagged), pairs)
 
 
 def render_holdout_charts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: str = "ridge"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    learner: str = "ridge",
+    image_format: ImageFormat = "svg",
 ) -> DataFrame:
-    """Train every series and write its actual-against-predicted chart, an SVG image, beside the metrics summary.
+    """Write every trained series' actual-against-predicted chart beside the metrics summary.
 
-    Returns the index of the charts: each series with its number of points and the image's ``path``.
+    The charts show the predictions stored in the output folder, or else those of the models there. Only if it has
+    neither are the series trained first. Returns the index: each series' number of points and its image's ``path``.
     """
     out_dir = output_folder(spark, out_dir)
-    predictions = publish(train(read_lagged(spark, data_dir), LEARNERS[learner]), out_dir).predictions
-    return write_files(holdout_charts(spread(predictions, "series_key")), f"{out_dir}/charts")
+    if (stored := stored_predictions(spark, out_dir)).exists():
+        predictions = stored.read()
+    elif ModelStore.in_folder(spark, out_dir).exists():
+        lagged, pairs = read_model_inputs(spark, data_dir, out_dir)
+        predictions = inference.predict_holdout(pack_series(lagged), pairs)
+    else:
+        predictions = run_training(read_lagged(spark, data_dir), LEARNERS[learner], out_dir, FEED).predictions
+    return write_files(holdout_charts(spread(predictions, "series_key"), image_format), f"{out_dir}/charts")

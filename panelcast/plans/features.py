@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators import features, scaling
 from panelcast.operators.panel import PANEL_KEY
 from panelcast.plans.inputs import read_lagged
-from panelcast.schema import FEATURES, LAGS, MEASURES, TARGET
+from panelcast.schema import ENRICHED, FEATURES, LAGS, MEASURES, TARGET
 from panelcast.session import output_folder
 from panelcast.sources.store import StoredTable, replace_by, save
 from panelcast.sources.tables import read_table
@@ -18,7 +18,7 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From raw feed and GDP responses to the stored table of complete, lagged feature rows, in one job."""
-    rows = features.complete_rows(read_lagged(spark, data_dir, enriched=True))
+    rows = features.complete_rows(read_lagged(spark, data_dir, ENRICHED))
     return save(rows.select(*PANEL_KEY, "complete_no", *MEASURES, *LAGS), f"{output_folder(spark, out_dir)}/features")
 
 

@@ -5,57 +5,82 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators import evaluation, inference, scaling
 from panelcast.operators.features import complete_rows, latest_windows
 from panelcast.operators.learners import Ridge, fit_series, train
+from panelcast.operators.panel import keyed_reports
+from panelcast.operators.replay import replay_forecasts
 from panelcast.operators.series_tasks import cut_to_last_window, pack_series
-from panelcast.plans.inputs import read_lagged, read_saved_pairs
+from panelcast.plans.inputs import read_lagged, read_model_inputs, read_saved_pairs
+from panelcast.schema import ENRICHED, FEED
 from panelcast.session import checkpoint, output_folder
 from panelcast.sources.model_store import ModelStore
+from panelcast.sources.store import save
+from panelcast.sources.tables import read_table
 
 
-def resolve_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_saved_models(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
     """The model and scaler that each series would load, from the main or the fallback folder, and their state."""
-    return read_saved_pairs(spark, data_dir).select("series_key", "folder", "model_id", "scaler_id", "status", "units")
+    pairs = read_saved_pairs(spark, data_dir, trained_dir)
+    return pairs.select("series_key", "folder", "model_id", "scaler_id", "status", "units")
 
 
 def forecast_with_saved_models(
-    spark: SparkSession, data_dir: str, trained_dir: str | None = None, enriched: bool = False
+    spark: SparkSession, data_dir: str, trained_dir: str | None = None, enriched: bool = False, panel: str | None = None
 ) -> DataFrame:
     """The inference job: next month's CO2 for every series, from its saved model and latest twelve complete rows.
 
-    Models come from the input tables or, given ``trained_dir``, from the output folder of a training job.
-    Set ``enriched`` for models that learned from the enriched panel, as those of the end-to-end run do.
+    Models come from the input tables or, given ``trained_dir``, from the output folder of a training job. Those run
+    on the panel that they learned from, unless another is named; ``enriched`` is short for that ``panel``.
     A missing or damaged model affects only its own series, whose ``status`` says so.
     """
-    pairs = ModelStore.in_folder(spark, trained_dir).load() if trained_dir else read_saved_pairs(spark, data_dir)
-    return inference.forecast_next_month(latest_windows(read_lagged(spark, data_dir, enriched)), pairs)
+    lagged, pairs = read_model_inputs(spark, data_dir, trained_dir, ENRICHED if enriched else panel)
+    return inference.forecast_next_month(latest_windows(lagged), pairs)
 
 
-def recursive_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_forecast_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_dir: str | None = None
+) -> DataFrame:
+    """The audit job: every month's forecast from only the readings received by then, beside the final value."""
+    reports = keyed_reports(read_table(spark, data_dir, "readings"))
+    history = replay_forecasts(reports, read_saved_pairs(spark, data_dir, trained_dir))
+    return save(history, f"{output_folder(spark, out_dir)}/forecast_history")
+
+
+def recursive_year_forecast(
+    spark: SparkSession, data_dir: str, trained_dir: str | None = None, panel: str | None = None
+) -> DataFrame:
     """Twelve months ahead for every series, by feeding each forecast back into its saved network."""
-    return inference.forecast_ahead(latest_windows(read_lagged(spark, data_dir)), read_saved_pairs(spark, data_dir))
+    lagged, pairs = read_model_inputs(spark, data_dir, trained_dir, panel)
+    return inference.forecast_ahead(latest_windows(lagged), pairs)
 
 
-def driver_whatif_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_whatif_forecast(
+    spark: SparkSession, data_dir: str, trained_dir: str | None = None, panel: str | None = None
+) -> DataFrame:
     """How each saved model's next-month forecast responds to higher GDP, warmer weather or more renewables."""
-    return inference.forecast_what_ifs(latest_windows(read_lagged(spark, data_dir)), read_saved_pairs(spark, data_dir))
+    lagged, pairs = read_model_inputs(spark, data_dir, trained_dir, panel)
+    return inference.forecast_what_ifs(latest_windows(lagged), pairs)
 
 
-def drift_from_saved_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_from_saved_scalers(
+    spark: SparkSession, data_dir: str, trained_dir: str | None = None, panel: str | None = None
+) -> DataFrame:
     """Each saved scaler applied to its series' latest rows, to show which models now get unfamiliar inputs."""
-    usable = read_saved_pairs(spark, data_dir).where("status = 'ok'")
-    return scaling.drift(complete_rows(read_lagged(spark, data_dir)), usable)
+    lagged, pairs = read_model_inputs(spark, data_dir, trained_dir, panel)
+    return scaling.drift(complete_rows(lagged), pairs.where("status = 'ok'"))
 
 
-def ridge_next_month_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ridge_next_month_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, panel: str = FEED
+) -> DataFrame:
     """Train and save the ridge forecasters, then forecast each series' next month from the reloaded models."""
-    trained = fit_series(pack_series(read_lagged(spark, data_dir)), Ridge(), keep=["features"])
+    trained = fit_series(pack_series(read_lagged(spark, data_dir, panel)), Ridge(), keep=["features"])
     trained = checkpoint(cut_to_last_window(trained.where("status = 'ok'")).drop("status", "yhat"))
-    store = ModelStore.in_folder(spark, output_folder(spark, out_dir))
+    store = ModelStore.in_folder(spark, output_folder(spark, out_dir), panel)
     store.save(trained)
     windows = trained.select("series_key", "is_full", "forecast_date", "features", "targets")
     forecasts = inference.forecast_next_month(windows, store.load(), keep=["targets"])
     return forecasts.selectExpr("series_key", "forecast_date", "forecast", "element_at(targets, -1) AS last_co2")
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_intervals(spark: SparkSession, data_dir: str, panel: str = FEED) -> DataFrame:
     """A 90% band around each ridge forecast, from its validation errors, and the band's coverage of the hold-out."""
-    return evaluation.forecast_bands(train(read_lagged(spark, data_dir), Ridge()))
+    return evaluation.forecast_bands(train(read_lagged(spark, data_dir, panel), Ridge()))

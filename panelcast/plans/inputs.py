@@ -1,32 +1,55 @@
-"""The starting points that several jobs share."""
+"""The starting points that several jobs share.
+
+Jobs that train or run models take a ``panel``, which says where their rows come from:
+
+* ``feed``: the raw feed in the data folder;
+* ``enriched``: the same, with yearly GDP in place of the feed's own;
+* ``files``: the places' own CSV files in the data folder's ``panel_files``;
+* the output folder of a load job: the panel stored there;
+* ``csv:`` and such a folder: its CSV outputs, with held-out and backfilled places;
+* a path or pattern that ends in ``.csv``: combined CSV files from elsewhere.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators.allocation import clean_budgets, clean_lines
 from panelcast.operators.enrich import enrich_panel, place_indicators
 from panelcast.operators.features import add_lags, complete_rows, label_splits
 from panelcast.operators.panel import to_panel
 from panelcast.operators.saved import resolve
+from panelcast.schema import CSV_PANEL_PREFIX, ENRICHED, FEED, OWN_FILES
+from panelcast.session import output_folder
 from panelcast.sources.indicators import decode_indicators
-from panelcast.sources.tables import OnMissing, read_table
+from panelcast.sources.model_store import ModelStore
+from panelcast.sources.panel_csv import scan_panel_csv
+from panelcast.sources.panel_files import own_series
+from panelcast.sources.panel_outputs import PanelOutputs, without_bad_lines
+from panelcast.sources.tables import MissingInput, OnMissing, read_table
 
 
-def read_panel(spark: SparkSession, data_dir: str, on_missing: OnMissing = "error") -> DataFrame:
-    """The current panel of the raw feed."""
-    return to_panel(read_table(spark, data_dir, "readings", on_missing))
+def read_panel(spark: SparkSession, data_dir: str, panel: str = FEED, on_missing: OnMissing = "error") -> DataFrame:
+    """One current row per series and date."""
+    if panel in (FEED, ENRICHED):
+        rows = to_panel(read_table(spark, data_dir, "readings", on_missing))
+        return rows if panel == FEED else enrich_panel(rows, read_indicator_lookup(spark, data_dir)).drop("in_combined")
+    if panel == OWN_FILES:
+        return own_series(read_table(spark, data_dir, "places"), read_table(spark, data_dir, "panel_files", on_missing))
+    if panel.startswith(CSV_PANEL_PREFIX):
+        return PanelOutputs(spark, panel.removeprefix(CSV_PANEL_PREFIX)).read_csv(output_folder(spark)).drop("source")
+    if panel.endswith(".csv"):
+        return without_bad_lines(scan_panel_csv(spark, panel, on_missing), output_folder(spark))
+    return PanelOutputs(spark, panel).read_panel(on_missing)
 
 
-def read_lagged(
-    spark: SparkSession, data_dir: str, enriched: bool = False, on_missing: OnMissing = "error"
-) -> DataFrame:
-    """The panel with its CO2 lags; if ``enriched``, with yearly GDP in place of the feed's own."""
-    panel = read_panel(spark, data_dir, on_missing)
-    return add_lags(enrich_panel(panel, read_indicator_lookup(spark, data_dir)) if enriched else panel)
+def read_lagged(spark: SparkSession, data_dir: str, panel: str = FEED, on_missing: OnMissing = "error") -> DataFrame:
+    """A panel with its CO2 lags."""
+    return add_lags(read_panel(spark, data_dir, panel, on_missing))
 
 
-def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_labelled(spark: SparkSession, data_dir: str, panel: str = FEED) -> DataFrame:
     """The unscaled complete rows, each labelled with the split that it is a target of."""
-    return label_splits(complete_rows(read_lagged(spark, data_dir)))
+    return label_splits(complete_rows(read_lagged(spark, data_dir, panel)))
 
 
 def read_indicator_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,11 +58,43 @@ def read_indicator_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_indicators(read_table(spark, data_dir, "places"), indicators)
 
 
-def read_saved_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model and scaler that each series would load from what earlier runs saved."""
+def trained_store(spark: SparkSession, trained_dir: str) -> ModelStore:
+    """The models in the output folder of a training or publishing job, which must be there."""
+    store = ModelStore.in_folder(spark, trained_dir)
+    if not store.exists():
+        raise MissingInput(f"No trained models at {store.table.path}")
+    return store
+
+
+def read_saved_pairs(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
+    """The model and scaler that each series would load: from the input tables, or else from ``trained_dir``."""
+    if trained_dir:
+        return trained_store(spark, trained_dir).load()
     return resolve(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "saved_scalers"))
 
 
+def read_model_inputs(
+    spark: SparkSession, data_dir: str, trained_dir: str | None = None, panel: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """A lagged panel, and the pairs to run on it.
+
+    Unless a ``panel`` is named, each series with a model in ``trained_dir`` takes its rows from the panel that this
+    model learned from. Series without a model come from the panel that most models use, or else from the feed.
+    """
+    pairs = read_saved_pairs(spark, data_dir, trained_dir)
+    if panel or not trained_dir:
+        return read_lagged(spark, data_dir, panel or FEED), pairs
+    origins = trained_store(spark, trained_dir).origins()
+    by_use = origins.groupBy("panel").count().sort(F.desc("count"), "panel").collect()
+    usual, *others = [row.panel for row in by_use] or [FEED]
+    rows = read_panel(spark, data_dir, usual)
+    for name in others:
+        keys = origins.where(F.col("panel") == name)
+        own = read_panel(spark, data_dir, name).join(keys, "series_key", "semi")
+        rows = rows.join(keys, "series_key", "anti").unionByName(own)
+    return add_lags(rows), pairs
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spending lines of all scenarios."""
     return clean_lines(read_table(spark, data_dir, "scenario_sectors"))

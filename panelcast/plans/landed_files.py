@@ -3,14 +3,20 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelcast.operators.enrich import enrich_gdp, place_indicators
 from panelcast.plans.inputs import read_panel
 from panelcast.schema import PANEL_DDL
 from panelcast.session import output_folder, use_all_cores
 from panelcast.sources import panel_files
+from panelcast.sources.europe import european_places
+from panelcast.sources.files import read_panel_files, read_responses
+from panelcast.sources.indicators import decode_indicators
 from panelcast.sources.panel_csv import csv_table, to_file_layout
-from panelcast.sources.store import StoredTable, replace_by, save
-from panelcast.sources.tables import read_table
+from panelcast.sources.panel_outputs import PanelOutputs
+from panelcast.sources.store import StoredTable, replace_by, save, save_sorted_out
+from panelcast.sources.tables import input_present, read_table
 
 log = logging.getLogger(__name__)
 
@@ -18,8 +24,30 @@ log = logging.getLogger(__name__)
 def load_panel_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows from the newest write of every file, columns aligned by name; bad lines go to quarantine."""
     lines = panel_files.parse_lines(panel_files.newest_writes(read_table(spark, data_dir, "panel_files")))
-    save(panel_files.rejected_lines(lines), f"{output_folder(spark, out_dir)}/quarantined_lines")
-    return panel_files.good_rows(lines)
+    return panel_files.good_rows(_sort_out(lines.drop("written_at"), output_folder(spark, out_dir))[0])
+
+
+def load_landing_folder(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None, out_dir: str | None = None, europe: bool = False
+) -> DataFrame:
+    """The load job on loose files: a stored, enriched panel from ``KEY_timeseries.csv`` and ``CODE.json`` files.
+
+    They lie in ``landing_dir``, or else in the data folder. With ``europe`` the built-in list of places stands in for
+    the ``places`` table. Bad lines are quarantined, and places without a file and files without a place are listed.
+    """
+    landing_dir, out_dir = landing_dir or data_dir, output_folder(spark, out_dir)
+    input_present(spark, landing_dir)
+    places = european_places(spark) if europe else read_table(spark, data_dir, "places")
+    files, responses = read_panel_files(spark, landing_dir, "empty"), read_responses(spark, landing_dir, "empty")
+
+    good, bad = _sort_out(panel_files.parse_lines(panel_files.own_files(places, files)), out_dir)
+    if n_bad := bad.count():
+        log.warning("Quarantined %d bad lines in %s/checked_lines.", n_bad, out_dir)
+    _report(panel_files.places_without_file(places, files), out_dir, "places_without_file")
+    _report(panel_files.files_without_place(places, files), out_dir, "files_without_place")
+    rows = panel_files.last_lines(good)
+    enriched = enrich_gdp(rows, place_indicators(places, decode_indicators(responses)))
+    return PanelOutputs(spark, out_dir).save_panel(enriched.select(rows.columns))
 
 
 def panel_file_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,11 +71,19 @@ def combine_series_files(spark: SparkSession, data_dir: str, out_dir: str | None
     places = read_table(spark, data_dir, "places").where("NOT held_out")
     files = read_table(spark, data_dir, "panel_files")
 
-    skipped = save(panel_files.places_without_file(places, files), f"{out_dir}/places_without_file")
-    if n_skipped := skipped.count():
-        log.warning("Skipped %d places without a file; see %s/places_without_file.", n_skipped, out_dir)
-
+    _report(panel_files.places_without_file(places, files), out_dir, "places_without_file")
     rows = panel_files.good_lines(panel_files.parse_lines(panel_files.own_files(places, files)))
     combined = csv_table(spark, f"{out_dir}/combined_csv")
     combined.overwrite(to_file_layout(rows, name="country"))
     return combined.read().withColumnRenamed("date", "obs_date")
+
+
+def _sort_out(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store parsed lines, so that each text is parsed once. Only the bad ones keep their text."""
+    stored = lines.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+    return save_sorted_out(stored, "reason IS NULL", f"{out_dir}/checked_lines")
+
+
+def _report(skipped: DataFrame, out_dir: str, name: str) -> None:
+    if n_skipped := save(skipped, f"{out_dir}/{name}").count():
+        log.warning("Skipped %d %s; see %s/%s.", n_skipped, name.replace("_", " "), out_dir, name)

@@ -21,6 +21,10 @@ MIN_SERIES_ROWS = 22
 FIRST_MONTH_END = date(2000, 1, 31)
 LAST_MONTH_END = date(2023, 11, 30)
 
+# The panels that a model can learn from, beside those named by a path; see ``plans.inputs``.
+FEED, ENRICHED, OWN_FILES = "feed", "enriched", "files"
+CSV_PANEL_PREFIX = "csv:"
+
 NETWORK_ARRAYS = ("input_w", "state_w", "gate_b", "dense_w", "dense_b", "out_w")
 
 MEASURES_DDL = ", ".join(f"{name} double" for name in MEASURES)

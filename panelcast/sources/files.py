@@ -1,5 +1,10 @@
-"""Loose files: landed CSV and JSON files read in the shape of the input tables, and one file written per row."""
+"""Loose files: landed CSV and JSON files read in the shape of the input tables, and one file written per row.
 
+Any name survives the round trip. Characters that file systems or Spark's readers do not take are spelled ``%XX`` on
+disk. A name that is then too long is replaced by its digest, and a ``.name`` file beside it holds the real one.
+"""
+
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -9,84 +14,95 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.schema import TABLES
-from panelcast.session import checkpoint
+from panelcast.session import shared_folder
 from panelcast.sources import paths
 from panelcast.sources.store import save
 from panelcast.sources.tables import OnMissing, input_present
 
-_FILE_NAME = "substring_index(path, '/', -1)"
-_MODIFIED = "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz))"
-_WRITE_ID = "shiftrightunsigned(xxhash64(path, modificationTime), 1)"
-_TEXT = "make_valid_utf8(string(content))"
-
-
-def _read_whole_files(
-    spark: SparkSession, pattern: str, table: str, columns: list[str], on_missing: OnMissing
-) -> DataFrame:
-    if not input_present(spark, pattern, on_missing):
-        return spark.createDataFrame([], TABLES[table])
-    return spark.read.format("binaryFile").load(pattern).selectExpr(*columns)
+# File systems take 255 bytes, and Hadoop looks for a checksum file whose name is a little longer.
+MAX_NAME_BYTES = 240
+NAME_FILE_SUFFIX = ".name"
+
+# Spark skips files that begin with a dot or an underscore, and reads brackets and the like as patterns.
+_UNSAFE = re.compile(r'^[._]|[\x00-\x1f\x7f%/\\:*?"<>|\[\]{}]')
+_LISTING_DDL = "path string, modificationTime timestamp, content binary"
+
+
+def _read_whole_files(spark: SparkSession, pattern: str, extension: str, on_missing: OnMissing) -> DataFrame:
+    """Each file's ``write_id``, real ``name``, time ``modified`` and ``text``. Spark skips files without any byte."""
+    if paths.is_folder(spark, pattern):
+        pattern = f"{pattern}/*{extension}"
+    reader, nothing = spark.read.format("binaryFile"), spark.createDataFrame([], _LISTING_DDL).limit(0)
+    files = reader.load(pattern) if input_present(spark, pattern, on_missing) else nothing
+    name_files = reader.load(pattern + NAME_FILE_SUFFIX) if paths.exists(spark, pattern + NAME_FILE_SUFFIX) else nothing
+    long_names = name_files.selectExpr(
+        f"left(path, length(path) - {len(NAME_FILE_SUFFIX)}) AS path", "string(content) AS long_name"
+    )
+    on_disk = "substring_index(path, '/', -1)"
+    return files.join(long_names, "path", "left").selectExpr(
+        "shiftrightunsigned(xxhash64(path, modificationTime), 1) AS write_id",
+        f"coalesce(long_name, try_url_decode(replace({on_disk}, '+', '%2B')), {on_disk}) AS name",
+        "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified",
+        "make_valid_utf8(string(content)) AS text",
+    )
 
 
 def read_panel_files(spark: SparkSession, pattern: str, on_missing: OnMissing = "error") -> DataFrame:
     """The CSV files at a path, folder or glob pattern, shaped like the ``panel_files`` table."""
-    columns = [
-        f"{_WRITE_ID} AS file_id",
-        f"{_FILE_NAME} AS file_name",
-        f"{_MODIFIED} AS written_at",
-        f"{_TEXT} AS csv_text",
-    ]
-    return _read_whole_files(spark, pattern, "panel_files", columns, on_missing)
+    return _read_whole_files(spark, pattern, ".csv", on_missing).toDF("file_id", "file_name", "written_at", "csv_text")
 
 
 def read_responses(spark: SparkSession, pattern: str, on_missing: OnMissing = "error") -> DataFrame:
     """Response bodies saved as ``CODE.json``, shaped like the ``indicator_responses`` table."""
-    columns = [
-        f"{_WRITE_ID} AS response_id",
-        f"substring_index({_FILE_NAME}, '.', 1) AS indicator_code",
-        f"{_MODIFIED} AS fetched_at",
+    return _read_whole_files(spark, pattern, ".json", on_missing).selectExpr(
+        "write_id AS response_id",
+        r"regexp_replace(name, r'\.json\z', '') AS indicator_code",
+        "modified AS fetched_at",
         "200 AS http_status",
-        f"{_TEXT} AS body",
-    ]
-    return _read_whole_files(spark, pattern, "indicator_responses", columns, on_missing)
+        "text AS body",
+    )
 
 
 def write_files(files: DataFrame, path: str) -> DataFrame:
     """Have the executors write each row's ``content`` to its ``file_name``, in a new folder below ``path``.
 
     Returns the index, which is stored at ``path`` once all files are there: the other columns and each file's own
-    ``path``. Spark's writers cannot name a file, so Arrow's are used. On a file system that Arrow cannot reach,
-    Spark writes after all, and each ``path`` is a folder that holds the one file.
+    ``path``. Spark's writers cannot name a file, so Arrow's are used. A repeated task writes the same files again.
     """
     folder = paths.qualified(files.sparkSession, f"{path}/files-{uuid.uuid4().hex[:8]}")
-    if uri := _arrow_uri(folder):
-        written, prefix = _write_named(files, uri), f"{folder}/"
-    else:
-        written, prefix = checkpoint(files), f"{folder}/file_name="
-        written.select("file_name", "content").write.partitionBy("file_name").text(folder)
-    return save(written.withColumn("path", F.concat(F.lit(prefix), "file_name")).drop("file_name", "content"), path)
-
-
-def _arrow_uri(folder: str) -> str | None:
-    uri = re.sub(r"^s3[an]:", "s3:", folder).removeprefix("file:")
-    try:
-        FileSystem.from_uri(uri)
-    except (OSError, pa.ArrowException):
-        return None
-    return uri
-
-
-def _write_named(files: DataFrame, uri: str) -> DataFrame:
-    """The rows without their content, which is written as they pass. A repeated task writes the same files again."""
+    uri = _shared_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
         file_system.create_dir(root)
+
+        def put(on_disk: str, content: bytes | pa.Buffer) -> str:
+            with file_system.open_output_stream(f"{root}/{on_disk}", compression=None) as file:
+                file.write(content)
+            return f"{folder}/{on_disk}"
+
+        def put_named(name: str, content: pa.Scalar) -> str:
+            on_disk = _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
+            if not 0 < len(on_disk.encode()) <= MAX_NAME_BYTES:
+                on_disk = "%%" + hashlib.sha256(name.encode()).hexdigest() + re.search(r"(\.\w{1,8})?$", on_disk)[0]
+                put(on_disk + NAME_FILE_SUFFIX, name.encode())
+            return put(on_disk, content.as_buffer())
+
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                with file_system.open_output_stream(f"{root}/{name}") as file:
-                    file.write(content.as_buffer())
-            yield batch.drop_columns("content")
+            written = pa.array(map(put_named, batch["file_name"].to_pylist(), batch["content"]), pa.string())
+            yield batch.drop_columns(["file_name", "content"]).append_column("path", written)
+
+    return save(files.mapInArrow(write, files.drop("file_name", "content").withColumn("path", F.lit("")).schema), path)
 
-    return files.mapInArrow(write, files.drop("content").schema)
+
+def _shared_uri(spark: SparkSession, folder: str) -> str:
+    """The folder as Arrow names it, if every executor can write there."""
+    is_own_disk = folder.startswith("file:") and not spark.sparkContext.master.startswith("local")
+    if is_own_disk and not folder.startswith(paths.qualified(spark, shared_folder(spark))):
+        raise ValueError(f"Each executor would write {folder} to its own disk. Name a folder that they share.")
+    uri = re.sub(r"^s3[an]:", "s3:", folder).removeprefix("file:")
+    try:
+        FileSystem.from_uri(uri)
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"Loose files need a file system that pyarrow can open, unlike that of {folder}.") from error
+    return uri

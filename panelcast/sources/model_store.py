@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.operators.saved import MAIN_FOLDER, MODEL_COLUMNS, SCALER_COLUMNS, with_status
-from panelcast.schema import LINEAR_DDL, NETWORK_DDL, SCALER_DDL
+from panelcast.schema import FEED, LINEAR_DDL, NETWORK_DDL, SCALER_DDL
 from panelcast.sources.store import StoredTable, replace_by
 
-PAIR_DDL = f"""series_key string,
+PAIR_DDL = f"""series_key string, panel string, fingerprint bigint,
     model_id bigint, model_saved_at timestamp_ntz, {NETWORK_DDL}, {LINEAR_DDL},
     scaler_id bigint, scaler_saved_at timestamp_ntz, {SCALER_DDL}"""
 
@@ -20,31 +20,42 @@ class ModelStore:
     """One model, recurrent or linear, and one scaler per series.
 
     A model is useless under another scaler, so the two are written as one row: no stop can leave one without the
-    other. Saving a series again replaces only its own pair.
+    other. Saving a series again replaces only its own pair. Each pair records the ``panel`` that it learned from.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, panel: str = FEED):
+        self.panel = panel
         self.table = StoredTable(spark, path, PAIR_DDL, merge=replace_by("series_key"))
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, out_dir: str) -> "ModelStore":
+    def in_folder(cls, spark: SparkSession, out_dir: str, panel: str = FEED) -> "ModelStore":
         """The store that the jobs keep in an output folder."""
-        return cls(spark, f"{out_dir}/{MAIN_FOLDER}")
+        return cls(spark, f"{out_dir}/{MAIN_FOLDER}", panel)
 
     def save(self, trained: DataFrame) -> None:
         """Save the models and scalers of newly trained series."""
         stamps = {"model_id": NEW_SAVE_ID, "model_saved_at": NOW, "scaler_id": NEW_SAVE_ID, "scaler_saved_at": NOW}
-        self._put(trained.withColumns({name: F.expr(sql) for name, sql in stamps.items()}))
+        stamped = trained.withColumns({name: F.expr(sql) for name, sql in stamps.items()})
+        self.put(stamped.withColumn("panel", F.lit(self.panel)))
+
+    def put(self, pairs: DataFrame) -> None:
+        """Store pairs as they are."""
+        self.table.update(pairs.to(StructType.fromDDL(PAIR_DDL)))
+
+    def withdraw(self, series: DataFrame) -> None:
+        """Leave these series without model and scaler."""
+        if not series.isEmpty():
+            self.put(series.select("series_key"))
 
     def adopt(self, pairs: DataFrame) -> None:
         """Take over, unchanged, pairs saved elsewhere, for the series that have none here."""
         new_pairs = self.without_pair(pairs)
         if not (self.exists() and new_pairs.isEmpty()):
-            self._put(new_pairs)
+            self.put(new_pairs)
 
     def without_pair(self, rows: DataFrame) -> DataFrame:
         """The rows whose series has no model and scaler here."""
-        return rows.join(self.table.read(), "series_key", "anti") if self.exists() else rows
+        return rows.join(self._pairs(), "series_key", "anti") if self.exists() else rows
 
     def exists(self) -> bool:
         """Whether a save has finished, which always means both its models and their scalers."""
@@ -54,6 +65,10 @@ class ModelStore:
         """Every series' pair with its ``status``, ready for forecasting."""
         return with_status(self._pairs())
 
+    def origins(self) -> DataFrame:
+        """For each series with a pair, the ``panel`` and the ``fingerprint`` of the rows that it learned from."""
+        return self._pairs().select("series_key", "panel", "fingerprint").fillna({"panel": FEED})
+
     def models(self) -> DataFrame:
         """The models as a table keyed by series: the layout of ``saved_models``, plus the linear weights."""
         return self._saves("model", MODEL_COLUMNS)
@@ -67,10 +82,7 @@ class ModelStore:
         return rows.withColumn("model_path", F.concat(F.lit(f"{self.table.path}#"), "series_key"))
 
     def _pairs(self) -> DataFrame:
-        return self.table.read().withColumn("folder", F.lit(MAIN_FOLDER))
+        return self.table.read().where("model_id IS NOT NULL").withColumn("folder", F.lit(MAIN_FOLDER))
 
     def _saves(self, kind: str, columns: tuple[str, ...]) -> DataFrame:
         return self._pairs().selectExpr(f"{kind}_id", "series_key", "folder", f"{kind}_saved_at AS saved_at", *columns)
-
-    def _put(self, pairs: DataFrame) -> None:
-        self.table.update(pairs.to(StructType.fromDDL(PAIR_DDL)))

@@ -1,13 +1,18 @@
 """CSV data sets in the panel file layout: a header, then ``date``, ``country`` and the four measures."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from panelcast.functions.barrier import computed_once
 from panelcast.functions.cleaning import series_key
 from panelcast.functions.csv_text import strict_date, to_number
-from panelcast.schema import MEASURES, MEASURES_DDL, PANEL_DDL
+from panelcast.schema import MEASURES, MEASURES_DDL
 from panelcast.session import parallelism
+from panelcast.sources.panel_files import FILE_COLUMNS, line_fault
 from panelcast.sources.store import StoredTable, replace_by
 from panelcast.sources.tables import OnMissing, input_present
 
@@ -25,26 +30,58 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": "2000000",
 }
 
+# Where Spark's reader puts a line that has more or fewer fields than the header.
+_MISSHAPEN = "misshapen_line"
+
 
 def csv_table(spark: SparkSession, path: str, schema: StructType | str = FILE_DDL, **settings) -> StoredTable:
     """A stored table kept as CSV with a header."""
     return StoredTable(spark, path, schema, format="csv", options=CSV_OPTIONS, **settings)
 
 
+def _judged(fields: DataFrame, names_are_keys: bool = False) -> DataFrame:
+    """Lines read as texts, turned into panel rows. A bad one has a ``reason`` and its ``line_text``."""
+    line_text = F.coalesce(_MISSHAPEN, F.concat_ws(",", *(F.coalesce(name, F.lit("")) for name in FILE_COLUMNS)))
+    return (
+        fields.replace(["Infinity", "-Infinity", "inf", "-inf"], "NaN", list(MEASURES))
+        .withColumn("obs_date", strict_date("date"))
+        .withColumn("reason", line_fault(F.isnotnull(_MISSHAPEN), F.isnull("country")))
+        .select(
+            (F.col("country") if names_are_keys else series_key("country")).alias("series_key"),
+            "obs_date",
+            *[to_number(name).alias(name) for name in MEASURES],
+            "reason",
+            F.when(F.isnotnull("reason"), line_text).alias("line_text"),
+        )
+    )
+
+
 def scan_panel_csv(spark: SparkSession, pattern: str, on_missing: OnMissing = "error") -> DataFrame:
-    """The panel rows of CSV files of any size that share one header; each file is split among many tasks.
+    """Every line of CSV files of any size that share one header; each file is split among many tasks.
 
-    Columns are found by name and no type is inferred. Lines without a real date or a name are left out, and
-    whatever is no number is null. For files that differ or need a quarantine, see :mod:`.panel_files`.
+    Columns are found by name and no type is inferred. A line that does not fit has a ``reason`` and its
+    ``line_text``. For files whose headers differ, see :mod:`.panel_files`.
     """
     if not input_present(spark, pattern, on_missing):
-        return spark.createDataFrame([], PANEL_DDL)
-    texts = spark.read.csv(pattern, header=True, enforceSchema=False, escape='"')
-    return texts.select(
-        series_key("country").alias("series_key"),
-        strict_date("date").alias("obs_date"),
-        *[to_number(name if name in texts.columns else "NULL").alias(name) for name in MEASURES],
-    ).where("obs_date IS NOT NULL AND series_key != ''")
+        return _judged(spark.createDataFrame([], _as_texts(FILE_COLUMNS)))
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', columnNameOfCorruptRecord=_MISSHAPEN)
+    header = reader.csv(pattern).columns
+    absent = {name: F.lit(None).cast("string") for name in FILE_COLUMNS if name not in header}
+    return _judged(reader.csv(pattern, _as_texts(header)).select(computed_once("*")).withColumns(absent))
+
+
+def checked_lines(table: StoredTable, names_are_keys: bool) -> DataFrame:
+    """Every line of a stored CSV table, judged as in :func:`scan_panel_csv`, since other tools may have edited it."""
+    schema = _as_texts(FILE_COLUMNS)
+    for name in table.partition_by:
+        schema.add(name, "integer")
+    # A key may be empty. It is written in quotes, which with this null value tells it from a missing name.
+    options = {**table.options, "columnNameOfCorruptRecord": _MISSHAPEN, "nullValue": "\0"}
+    return _judged(replace(table, schema=schema, options=options).read(), names_are_keys)
+
+
+def _as_texts(header: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*header, _MISSHAPEN)])
 
 
 def to_file_layout(rows: DataFrame, name: str = "series_key") -> DataFrame:
@@ -78,11 +115,11 @@ class SeriesCsv:
 
     def read(self, series_key: str | None = None) -> DataFrame:
         """The panel rows of one series, or of all."""
-        rows = self.table.read()
+        rows = self.table.read().fillna({"country": ""})
         if series_key is not None:
             key = F.lit(series_key)
             rows = rows.where((F.col("bucket") == F.pmod(F.hash(key), "buckets")) & (F.col("country") == key))
-        return rows.selectExpr("coalesce(country, '') AS series_key", "date AS obs_date", *MEASURES)
+        return rows.selectExpr("country AS series_key", "date AS obs_date", *MEASURES)
 
     @staticmethod
     def _bucketed(panel: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.barrier import computed_once
-from panelcast.functions.cleaning import file_name, series_key
+from panelcast.functions.cleaning import series_key
 from panelcast.functions.csv_text import (
     is_number_or_missing,
     position_in,
@@ -35,6 +35,16 @@ def newest_writes(files: DataFrame) -> DataFrame:
     return use_all_cores(newest(files, ["file_name"], WRITE_ORDER), files)
 
 
+def line_fault(is_misshapen: Column, lacks_country: Column) -> Column:
+    """The first fault, or null, of a line that has its parsed ``obs_date`` and its measures still as texts."""
+    return (
+        F.when(is_misshapen, "field_count")
+        .when(F.isnull("obs_date"), "bad_date")
+        .when(lacks_country, "no_country")
+        .when(~reduce(and_, map(is_number_or_missing, MEASURES)), "bad_number")
+    )
+
+
 def parse_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line after the header, with the file's other columns.
 
@@ -59,12 +69,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .withColumns({name: unquote(f"get(fields, {name}_at)") for name in FILE_COLUMNS})
         .withColumn("obs_date", strict_date("date"))
     )
-    reason = (
-        F.when(F.expr("(array_size(fields) = width) IS NOT TRUE"), "field_count")
-        .when(F.isnull("obs_date"), "bad_date")
-        .when(F.expr("coalesce(country, '') = ''"), "no_country")
-        .when(~reduce(and_, map(is_number_or_missing, MEASURES)), "bad_number")
-    )
+    reason = line_fault(F.expr("(array_size(fields) = width) IS NOT TRUE"), F.expr("coalesce(country, '') = ''"))
     measures = [to_number(name).alias(name) for name in MEASURES]
     verdict = computed_once(reason.alias("reason"), "obs_date", "country", *measures)
     return texts.select(*kept, F.expr("line_index + 1 AS line_no"), "line_text", verdict)
@@ -103,10 +108,20 @@ def places_without_file(places: DataFrame, files: DataFrame) -> DataFrame:
     return places.select("series_key").join(file_owners(files).select("series_key").distinct(), "series_key", "anti")
 
 
+def files_without_place(places: DataFrame, files: DataFrame) -> DataFrame:
+    """The names of the files that are no place's own."""
+    own_names = places.select(F.concat("series_key", F.lit(FILE_SUFFIX)).alias("file_name"))
+    return files.select("file_name").distinct().join(own_names, "file_name", "anti")
+
+
+def last_lines(lines: DataFrame) -> DataFrame:
+    """A panel, with ``line_no``, from the good lines of places' own files. Of a date the last line wins."""
+    return newest(lines, PANEL_KEY, ["line_no"]).select(*PANEL_KEY, "line_no", *MEASURES)
+
+
 def own_series(places: DataFrame, files: DataFrame) -> DataFrame:
-    """Each place's panel as its own file gives it, whatever names the lines bear. Of a date the last line wins."""
-    rows = parse_lines(own_files(places, files)).where("reason IS NULL")
-    return newest(rows, PANEL_KEY, ["line_no"]).select(*PANEL_KEY, *MEASURES)
+    """Each place's panel as its own file gives it, whatever names the lines bear."""
+    return last_lines(parse_lines(own_files(places, files)).where("reason IS NULL")).drop("line_no")
 
 
 def named_series(files: DataFrame) -> DataFrame:
@@ -123,16 +138,20 @@ def named_series(files: DataFrame) -> DataFrame:
 
 
 def to_own_files(panel: DataFrame) -> DataFrame:
-    """The reverse of reading: per series its ``n_rows``, its ``file_name``, and the file's ``content`` by date."""
+    """The reverse of reading: per series its ``n_rows``, its ``file_name``, and the file's ``content`` by date.
+
+    No field may span lines, so in the ``country`` column a key's line breaks become spaces.
+    """
+    country = quote(r"translate(series_key, '\r\n', '  ')")
     numbers = [F.expr(f"coalesce(string({name}), '')") for name in MEASURES]
     return (
-        panel.withColumn("line", F.concat_ws(",", "obs_date", quote("series_key"), *numbers))
+        panel.withColumn("line", F.concat_ws(",", "obs_date", country, *numbers))
         .groupBy("series_key")
         .agg(F.count("*").alias("n_rows"), F.expr("sort_array(collect_list(struct(obs_date, line))).line AS lines"))
         .select(
             "series_key",
             "n_rows",
-            file_name("series_key", FILE_SUFFIX).alias("file_name"),
+            F.concat("series_key", F.lit(FILE_SUFFIX)).alias("file_name"),
             F.concat_ws("\n", F.lit(",".join(FILE_COLUMNS)), "lines", F.lit("")).alias("content"),
         )
     )

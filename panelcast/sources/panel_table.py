@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.cleaning import series_bucket
 from panelcast.operators.panel import PANEL_KEY, current_reports, keyed_reports
 from panelcast.schema import MEASURES, MEASURES_DDL
 from panelcast.sources.store import StoredTable
 
 SCHEMA = f"""series_key string, obs_date date, report_id bigint, {MEASURES_DDL}, received_at timestamp_ntz,
-    first_batch int, last_batch int"""
+    first_batch int, last_batch int, bucket int"""
 
 
 def _keep_winners(rows: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def _keep_winners(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(PANEL_KEY)
         .agg(winner.alias("winner"), F.min_by("first_batch", "update_no").alias("first_batch"))
-        .select(*PANEL_KEY, "first_batch", "winner.*")
+        .select(*PANEL_KEY, "first_batch", "winner.*", series_bucket())
     )
 
 
@@ -28,18 +29,18 @@ class PanelTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, SCHEMA, merge=_keep_winners)
+        self.table = StoredTable(spark, path, SCHEMA, merge=_keep_winners, cluster_by="bucket")
 
     def merge(self, readings: DataFrame, batch_no: int, version: int | None = None) -> None:
         """Merge in a batch of raw readings. For ``version`` see :meth:`StoredTable.update`."""
-        winners = current_reports(keyed_reports(readings))
-        self.table.update(winners.selectExpr("*", f"{batch_no} AS first_batch", f"{batch_no} AS last_batch"), version)
+        batch = [F.lit(batch_no).alias(name) for name in ("first_batch", "last_batch")]
+        self.table.update(current_reports(keyed_reports(readings)).select("*", *batch, series_bucket()), version)
 
     def read(self) -> DataFrame:
         """The current panel."""
-        return self.table.read().drop("received_at")
+        return self.table.read().drop("received_at", "bucket")
 
-    def read_touched(self, batch_no: int) -> DataFrame:
-        """All current rows of the series that a batch may have changed."""
-        touched = self.table.read(lambda rows: rows.where(f"last_batch = {batch_no}")).select("series_key").distinct()
-        return self.table.read(lambda rows: rows.join(touched, "series_key", "semi")).drop("received_at")
+    def read_series(self, keys: DataFrame) -> DataFrame:
+        """All current rows of some series, given by ``series_key`` and ``bucket``. Only their buckets are read."""
+        rows = self.table.read_around(keys, lambda update: update.join(keys, "series_key", "semi"))
+        return rows.drop("received_at", "bucket")

@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder rather than a file or a pattern."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path made absolute, with the scheme of the file system that Spark would use for it."""
     file_system, location = _locate(spark, path)

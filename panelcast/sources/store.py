@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,11 @@ from panelcast.sources.tables import MissingInput
 # A table with n updates thus has O(log n) live folders, and each row is rewritten O(log n) times.
 FAN_IN = 8
 
+# A clustered table is sorted, and searched by the statistics of Parquet pages of at most so many rows.
+CLUSTER_PAGE_ROWS = 500
+# The wanted values are searched as at most so many ranges, parted at the widest gaps.
+MAX_RANGES = 128
+
 _WRITE_FOLDERS = "[0-9]*-[0-9]*-????????"
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -45,6 +50,7 @@ class StoredTable:
 
     ``merge`` gets the rows of several updates, numbered from 0 in ``update_no``, and returns those that hold.
     It must give the same result when applied in stages. Without it updates simply append.
+    ``cluster_by`` names a date or small integer by which every write is sorted, for :meth:`read_around`.
     """
 
     spark: SparkSession
@@ -54,6 +60,7 @@ class StoredTable:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
+    cluster_by: str | None = None
 
     def version(self) -> int:
         """The number of the last finished write, 0 before the first."""
@@ -72,6 +79,12 @@ class StoredTable:
         updates = map(self._load, self._live())
         return self._merged(list(map(narrow, updates) if narrow else updates))
 
+    def read_around(self, wanted: DataFrame, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """At least the rows that have the ``cluster_by`` value of some ``wanted`` row, without reading the rest."""
+        values = sorted(wanted.select(F.collect_set(self.cluster_by)).first()[0])
+        is_near = F.isnull(self.cluster_by) | _in_ranges(F.col(self.cluster_by), _ranges_around(values))
+        return self.read(lambda rows: (narrow(rows) if narrow else rows).where(is_near))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(rows, 1, self.version() + 1)
@@ -112,14 +125,14 @@ class StoredTable:
         return sorted(set(paths.matching(self.spark, f"{self.path}/{_WRITE_FOLDERS}")) - set(self.folders()))
 
     def _live(self) -> list[_Write]:
-        finished = []
-        for marker in paths.matching(self.spark, f"{self.path}/{_WRITE_FOLDERS}/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
+        writes = []
+        for folder in paths.matching(self.spark, f"{self.path}/{_WRITE_FOLDERS}"):
             first, last, _ = folder.rpartition("/")[2].split("-")
-            finished.append(_Write(int(first), int(last), folder))
+            writes.append(_Write(int(first), int(last), folder))
         live: list[_Write] = []
-        for write in sorted(finished, key=lambda write: (-write.last, write.first)):
-            if not live or write.last < live[-1].first:
+        # Only folders that no later one hides are asked for their marker.
+        for write in sorted(writes, key=lambda write: (-write.last, write.first)):
+            if (not live or write.last < live[-1].first) and paths.is_file(self.spark, f"{write.folder}/_SUCCESS"):
                 live.append(write)
         return live[::-1]
 
@@ -135,18 +148,37 @@ class StoredTable:
         return self.merge(reduce(DataFrame.unionByName, numbered)).select(updates[0].columns)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        writer = rows.write.format(self.format).options(**self.options).partitionBy(*self.partition_by)
+        options = dict(self.options)
+        if self.cluster_by:
+            # Folding also gives each file a range of its own, so that a search touches few files of a long history.
+            rows = rows.repartitionByRange(self.cluster_by, F.xxhash64(rows.columns[0])) if first < last else rows
+            rows = rows.sortWithinPartitions(self.cluster_by)
+            options["parquet.page.row.count.limit"] = str(CLUSTER_PAGE_ROWS)
+        writer = rows.write.format(self.format).options(**options).partitionBy(*self.partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{first:06d}-{last:06d}-{uuid.uuid4().hex[:8]}")
 
 
+def _ranges_around(values: Sequence) -> list[tuple]:
+    by_gap = sorted(range(1, len(values)), key=lambda at: values[at] - values[at - 1], reverse=True)
+    cuts = sorted(by_gap[: MAX_RANGES - 1])
+    return [(values[start], values[end - 1]) for start, end in zip([0, *cuts], [*cuts, len(values)]) if start < end]
+
+
+def _in_ranges(column: Column, ranges: Sequence[tuple]) -> Column:
+    """A balanced tree of comparisons. Parquet would treat a long IN list as one range from its least to its most."""
+    if len(ranges) > 1:
+        return _in_ranges(column, ranges[: len(ranges) // 2]) | _in_ranges(column, ranges[len(ranges) // 2 :])
+    return column.between(*ranges[0]) if ranges else F.lit(False)
+
+
 def replace_by(key: str) -> Merge:
     """A merge in which an update replaces all earlier rows of the keys it holds and leaves other keys alone."""
 
     def merge(rows: DataFrame) -> DataFrame:
         later = rows.where("update_no > 0").selectExpr(f"{key} AS new_key", "update_no")
         rewritten = later.groupBy("new_key").agg(F.max("update_no").alias("newest"))
-        return rows.join(rewritten, F.expr(f"{key} = new_key AND update_no < newest"), "left_anti")
+        return rows.join(rewritten, F.expr(f"{key} <=> new_key AND update_no < newest"), "left_anti")
 
     return merge
 
@@ -158,6 +190,19 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def save_sorted_out(rows: DataFrame, is_clean: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the table at a path, and return its clean and its quarantined rows as read back.
+
+    They are the partitions ``verdict=clean`` and ``verdict=quarantine`` of one write, so the rows are computed once
+    and each is always in exactly one of them.
+    """
+    judged = rows.withColumn("verdict", F.expr(f"if({is_clean}, 'clean', 'quarantine')"))
+    table = StoredTable(rows.sparkSession, path, judged.schema, partition_by=["verdict"])
+    table.overwrite(judged)
+    stored = table.read()
+    return stored.where("verdict = 'clean'").drop("verdict"), stored.where("verdict = 'quarantine'").drop("verdict")
+
+
 def load(spark: SparkSession, path: str, merge: Merge | None = None) -> DataFrame:
     """The Parquet table at a path. One that has been updated needs the ``merge`` that it was written with."""
     table = StoredTable(spark, path, schema=None, merge=merge)

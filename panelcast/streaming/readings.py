@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.functions.cleaning import series_bucket
 from panelcast.operators.enrich import enrich_gdp
 from panelcast.operators.features import add_lags, latest_windows
 from panelcast.operators.inference import forecast_next_month
@@ -43,6 +44,7 @@ class EnrichedReadings:
             f"{folder}/reports",
             """report_id bigint, series_key string, obs_date date, gdp_per_capita double, received_on date,
             from_indicator boolean""",
+            cluster_by="received_on",
         )
 
     def update(self, batch: DataFrame, version: int) -> None:
@@ -50,7 +52,7 @@ class EnrichedReadings:
         reports = keyed_reports(batch).selectExpr(
             "report_id", "series_key", "obs_date", "gdp_per_capita", "date(received_at) AS received_on"
         )
-        new_reports = first_arrivals(reports, self.reports, "report_id", "received_on")
+        new_reports = first_arrivals(reports, self.reports, "report_id")
         enriched = enrich_gdp(new_reports, self.lookup, report_groups(reports))
         self.reports.update(enriched.selectExpr(*reports.columns, "isnotnull(match.amount) AS from_indicator"), version)
 
@@ -65,7 +67,9 @@ class NextMonthForecasts:
     source = "readings"
 
     def __init__(self, spark: SparkSession, folder: str, pairs: DataFrame):
-        self.folder, self.pairs = folder, pairs
+        self.folder, bucketed = folder, pairs.select("*", series_bucket())
+        self.pairs = StoredTable(spark, f"{folder}/pairs", bucketed.schema, cluster_by="bucket")
+        self.pairs.overwrite(bucketed)
         self.panel = PanelTable(spark, f"{folder}/panel")
         self.forecasts = StoredTable(
             spark,
@@ -77,7 +81,9 @@ class NextMonthForecasts:
     def update(self, batch: DataFrame, version: int) -> None:
         """Merge the batch, then replace the forecasts of its series from their whole stored history."""
         self.panel.merge(batch, batch_no=version, version=version)
-        forecasts = forecast_next_month(latest_windows(add_lags(self.panel.read_touched(version))), self.pairs)
+        touched = checkpoint(keyed_reports(batch).select("series_key", series_bucket()).distinct())
+        pairs = self.pairs.read_around(touched).join(touched, "series_key", "semi")
+        forecasts = forecast_next_month(latest_windows(add_lags(self.panel.read_series(touched))), pairs)
         # A series that a restatement has spoiled is stored too, so that its earlier forecast is withdrawn.
         self.forecasts.update(forecasts, version)
 
@@ -97,8 +103,10 @@ def stream_enrich_readings(spark: SparkSession, data_dir: str, out_dir: str | No
     return catch_up(EnrichedReadings(spark, f"{output_folder(spark, out_dir)}/enrich_stream", lookup), spark, data_dir)
 
 
-def stream_next_month_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_next_month_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_dir: str | None = None
+) -> DataFrame:
     """Keep every series' next-month forecast up to date as new and restated readings stream in."""
-    pairs = checkpoint(read_saved_pairs(spark, data_dir))
+    pairs = read_saved_pairs(spark, data_dir, trained_dir)
     job = NextMonthForecasts(spark, f"{output_folder(spark, out_dir)}/forecast_stream", pairs)
     return catch_up(job, spark, data_dir)

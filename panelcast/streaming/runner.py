@@ -8,7 +8,6 @@ batch's number; after a stop Spark replays the unfinished batch, and tables that
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.sources.store import StoredTable
@@ -45,14 +44,10 @@ def catch_up(job: StreamJob, spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def first_arrivals(batch: DataFrame, table: StoredTable, row_id: str, day: str) -> DataFrame:
+def first_arrivals(batch: DataFrame, table: StoredTable, row_id: str) -> DataFrame:
     """The batch's distinct rows whose ``row_id`` the table does not hold yet.
 
-    A copy bears the date ``day`` of its original, so only the batch's few days are searched, and Parquet statistics
-    skip the rest of the table's history. It must be a date: Spark skips nothing by zone-less timestamps.
+    The table is clustered by a date that a copy shares with its original, so only the batch's days are searched.
     """
     rows = batch.distinct()
-    if not table.exists():
-        return rows
-    days = batch.select(F.collect_set(day)).first()[0]
-    return rows.join(table.read().where(F.col(day).isin(days)), row_id, "anti")
+    return rows.join(table.read_around(batch), row_id, "anti") if table.exists() else rows

@@ -29,6 +29,7 @@ class WhatIfAnswers:
             f"{folder}/answers",
             f"""request_id bigint, series_key string, requested_at timestamp_ntz, request_date date, status string,
             {spends}, impact double, impact_text string, batch_no int""",
+            cluster_by="request_date",
         )
         counts = ", ".join(f"{name} bigint" for name in COUNTS)
         self._totals = StoredTable(
@@ -41,7 +42,7 @@ class WhatIfAnswers:
     def update(self, batch: DataFrame, version: int) -> None:
         """Answer the requests that no earlier batch brought, and count them."""
         dated = batch.withColumn("request_date", F.expr("date(requested_at)"))
-        requests = first_arrivals(dated, self.answers, "request_id", "request_date")
+        requests = first_arrivals(dated, self.answers, "request_id")
         self.answers.update(answer_requests(requests).withColumn("batch_no", F.lit(version)), version)
         # The totals come from the stored answers: in a replayed batch those requests are no first arrivals any more.
         added = self.answers.read().where(f"batch_no = {version}")

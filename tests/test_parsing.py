@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from urllib.parse import unquote
 
 import pytest
 
@@ -42,6 +43,8 @@ GOOD_BODIES = {
     ' [ 0 , [ {"value" : -1.5e2 , "date" : 1000} ] , "more" ]\n': [(1000, -150.0)],
     '[null,[{"date":"2001","value":null,"x":{"date":"no","value":"no"}}]]': [(2001, None)],
     '[{},[{"date":"2001","value":1},{"date":"2001","value":0.1}]]': [(2001, 1.0), (2001, 0.1)],
+    '[{"page":1,"page":1},[{"date":"2001","value":1,"x":{"id":1,"id":2}}]]': [(2001, 1.0)],
+    '[{},[{"date":"soon","value":{"a":1,"a":2},"date":"2002","value":2}]]': [(2002, 2.0)],
 }
 BAD_BODIES = {
     "bad_body": [
@@ -54,6 +57,7 @@ BAD_BODIES = {
         *[made_up.body(("2001", 1), (year, 1)) for year in ("0999", 999, 10000, 2001.0, " 2001", "2001\n", None)],
         *[made_up.body(("2001", value)) for value in ("1", True, [1], {"value": 1})],
         *['[{},[{"date":"2001"}]]', '[{},[{"Date":"2001","value":1}]]', "[{},[null]]", "[{},[[]]]"],
+        '[{},[{"date":"2001","value":1,"value":"1"}]]',
     ],
 }
 BODIES = GOOD_BODIES | {text: verdict for verdict, texts in BAD_BODIES.items() for text in texts}
@@ -83,29 +87,44 @@ def test_the_first_line_names_the_columns(spark, text, expected):
 
 def test_loading_quarantines_bad_lines_and_combining_reports_places_without_a_file(spark, awkward_dir, tmp_path):
     landed_files.load_panel_files(spark, awkward_dir, str(tmp_path))
-    assert sorted(row.line_no for row in load(spark, f"{tmp_path}/quarantined_lines").collect()) == [6, 7, 8, 9, 10, 11]
+    quarantined = load(spark, f"{tmp_path}/checked_lines").where("verdict = 'quarantine'")
+    assert sorted(row.line_no for row in quarantined.collect()) == [6, 7, 8, 9, 10, 11]
     landed_files.combine_series_files(spark, awkward_dir, str(tmp_path))
     skipped = load(spark, f"{tmp_path}/places_without_file")
     assert_same_rows(skipped, [("no_gdp",), ("gappy",), ("undated",), ('Not, a "key" ',)])
 
 
 def test_each_response_gets_its_verdict_or_its_records(spark):
-    responses = made_up.frame(spark, "indicator_responses", [made_up.response(text, text) for text in BODIES])
+    untouched = spark.newSession()
+    assert untouched.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    responses = made_up.frame(untouched, "indicator_responses", [made_up.response(text, text) for text in BODIES])
     judged = indicators.judge_responses(responses).collect()
     assert {row.indicator_code: row.records or row.verdict for row in judged} == BODIES
 
 
+def _read_back(spark, index, folder):
+    return panel_files.own_series(index, files.read_panel_files(spark, str(next(folder.glob("series_files/files-*")))))
+
+
 def test_exported_files_give_the_enriched_panel_back(spark, data_dir, tmp_path):
-    index = loading.export_series_files(spark, data_dir, str(tmp_path)).collect()
-    rows = []
-    for key, n_rows, path in index:
+    index = loading.export_series_files(spark, data_dir, str(tmp_path))
+    for key, n_rows, path in index.collect():
         with open(path.removeprefix("file:"), newline="", encoding="utf-8") as file:
             header, *lines = csv.reader(file)
         assert header == made_up.HEADER.split(",") and len(lines) == n_rows and lines == sorted(lines)
-        assert path.endswith(f"/{key}_timeseries.csv") or not (key.isascii() and key.isalnum())
-        for day, name, *numbers in lines:
-            rows.append((name, date.fromisoformat(day), *(float(text) if text else None for text in numbers)))
-    assert_same_rows(rows, duck(data_dir, twin_sql("build_enriched_panel")).drop("in_combined"), tolerance=0)
+        assert unquote(path.rpartition("/")[2]) == f"{key}_timeseries.csv"
+    expected = duck(data_dir, twin_sql("build_enriched_panel")).drop("in_combined")
+    assert_same_rows(_read_back(spark, index, tmp_path), expected, tolerance=0)
+
+
+def test_any_key_comes_back_from_its_file(spark, tmp_path):
+    plain = ["dabezévend", "a,_b", "a+b", "長長"]
+    keys = [*plain, "a/b", "a%2fb", "100%", ".hidden", "_x", "c:d", "[*]", "..", "é" * 200, "é" * 200 + "/", "x" * 9000]
+    readings = [made_up.reading(key, made_up.month_end(0)) for key in keys]
+    data_dir = made_up.land(tmp_path / "in", readings=readings, places=[], indicator_responses=[])
+    index = loading.export_series_files(spark, data_dir, str(tmp_path))
+    assert sorted(row.series_key for row in _read_back(spark, index, tmp_path).collect()) == sorted(keys)
+    assert {f"{key}_timeseries.csv" for key in plain} <= {path.name for path in tmp_path.rglob("*.csv")}
 
 
 def test_missing_loose_files_stop_or_are_skipped(spark, tmp_path):
@@ -118,11 +137,14 @@ def test_a_large_csv_is_split_among_tasks_and_read_by_column_name(spark, tmp_pat
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     lines = [f'"Far, ""East""",junk,{number},{made_up.month_end(number)},NaN' for number in range(250)]
     header = "country,gdp_per_capita_x,temp_avg,date,co2_per_capita"
-    (tmp_path / "all.csv").write_text("\n".join([header, *lines, ",x,1,2020-01-31,1", "A,x,1,soon,1"]))
-    panel = scan_panel_csv(spark, str(tmp_path))
-    assert panel.rdd.getNumPartitions() > 3
+    (tmp_path / "all.csv").write_text("\n".join([header, *lines, ",x,1,2020-01-31,2", "A,x,1,soon,2", "A,x,1"]))
+    bad = {"2020-01-31,,2,,1,": "no_country", "soon,A,2,,1,": "bad_date", "A,x,1": "field_count"}
+    scanned = scan_panel_csv(spark, str(tmp_path))
+    assert scanned.rdd.getNumPartitions() > 3
+    assert dict(rows_of(scanned.where("reason IS NOT NULL").select("line_text", "reason"))) == bad
+    panel = scanned.where("reason IS NULL").drop("reason", "line_text")
     assert_same_rows(panel, [('far,_"east"', made_up.month_end(n), None, None, float(n), None) for n in range(250)])
-    assert scan_panel_csv(spark, f"{tmp_path}/none.csv", on_missing="empty").dtypes == panel.dtypes
+    assert scan_panel_csv(spark, f"{tmp_path}/none.csv", on_missing="empty").dtypes == scanned.dtypes
 
     (tmp_path / "other.csv").write_text("country,gdp_per_capita_x,co2_per_capita,date,temp_avg\nB,x,1,2020-01-31,2")
     with pytest.raises(Exception, match="other.csv"):

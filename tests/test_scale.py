@@ -5,15 +5,19 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.jobs import JOBS
 from panelcast.operators.ordered import LONG_GROUP_ROWS_SETTING, OrderedGroups
 from panelcast.operators.quality import with_broken_rules
-from panelcast.plans.inputs import read_panel
+from panelcast.plans.inputs import read_indicator_lookup, read_panel, read_saved_pairs
+from panelcast.schema import TABLES
+from panelcast.session import checkpoint
 from panelcast.sources.panel_csv import SeriesCsv
 from panelcast.sources.store import StoredTable
 from panelcast.sources.tables import read_table
-from panelcast.streaming.runner import first_arrivals
+from panelcast.streaming.readings import EnrichedReadings, NextMonthForecasts
+from panelcast.streaming.whatif import WhatIfAnswers
 from tests import made_up
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -37,7 +41,7 @@ def _plan(rows: DataFrame) -> str:
         ("forecast_intervals", 2),
         ("asof_nearest_events", 1),
         ("impact_frontier", 1),
-        ("allocation_segments", 2),
+        ("allocation_segments", 1),
         ("mandate_and_cap_cost", 2),
         ("scenario_budget_sweep", 2),
         ("answer_whatif_requests", 1),
@@ -70,16 +74,70 @@ def test_one_series_is_fetched_from_one_bucket(spark, tiny_dir, tmp_path):
     assert files.read(files.read().first().series_key).rdd.getNumPartitions() == 1
 
 
-def test_the_search_for_copies_skips_the_history(spark, tmp_path, settings):
-    settings({"spark.sql.adaptive.enabled": "false"})
-    history = spark.range(80_000, numPartitions=8).selectExpr("id", "date_from_unix_date(int(id DIV 100)) AS day")
-    table = StoredTable(spark, str(tmp_path), history.schema)
-    table.update(history)
-    batch = spark.sql("VALUES (7L, DATE'1970-01-01'), (-1L, DATE'1970-01-02'), (-1L, DATE'1970-01-02') AS t(id, day)")
-    new = first_arrivals(batch, table, "id", "day")
-    assert [row.id for row in new.collect()] == [-1]
-    scan = new._jdf.queryExecution().executedPlan().collectLeaves().last()
-    assert 0 < scan.metrics().apply("numOutputRows").value() <= 10_000
+def _rows_scanned(spark, folder, action) -> int:
+    """How many rows the scans of files below a folder gave while an action ran, by the metrics of Spark's listener."""
+    queries, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    bus.waitUntilEmpty()
+    known = queries.executionsList().last().executionId()
+    action()
+    bus.waitUntilEmpty()
+    counts = {}
+    for query in range(known + 1, queries.executionsList().last().executionId() + 1):
+        values = dict(re.findall(r"^(\d+) -> ([\d,]+)$", queries.executionMetrics(query).mkString("\n"), re.MULTILINE))
+        for node in as_java(queries.planGraph(query).allNodes()):
+            if node.name().startswith("Scan parquet") and str(folder) in node.desc():
+                metric = re.search(r"number of output rows,(\d+)", node.metrics().toString())[1]
+                counts[query, metric] = int(values.get(metric, "0").replace(",", ""))
+    return sum(counts.values())
+
+
+def _mixed_batch(spark, table: str, number: int) -> DataFrame:
+    """Rows of all days of three years and of a thousand series, in no order."""
+    stamp = "TIMESTAMP_NTZ'2020-01-01' + make_dt_interval(pmod(hash(id), 1000))"
+    columns = {
+        "whatif_requests": ["id AS request_id", f"{stamp} AS requested_at"],
+        "readings": [
+            "id AS report_id",
+            f"{stamp} AS received_at",
+            "concat('place ', id % 1000) AS country",
+            "last_day(add_months(DATE'2000-01-01', int(id DIV 1000))) AS obs_date",
+        ],
+    }
+    rows = spark.range(10_000 * number, 10_000 * (number + 1), numPartitions=2).selectExpr(*columns[table])
+    return rows.to(StructType.fromDDL(TABLES[table]))
+
+
+@pytest.mark.parametrize("history", ["answers", "reports", "panel"])
+def test_a_small_stream_batch_reads_little_of_the_history(spark, awkward_dir, tmp_path, settings, history):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    folder = str(tmp_path)
+    job = {
+        "answers": lambda: WhatIfAnswers(spark, folder),
+        "reports": lambda: EnrichedReadings(spark, folder, checkpoint(read_indicator_lookup(spark, awkward_dir))),
+        "panel": lambda: NextMonthForecasts(spark, folder, read_saved_pairs(spark, awkward_dir)),
+    }[history]()
+    for version in range(1, 11):
+        job.update(_mixed_batch(spark, job.source, version), version)
+    stored = StoredTable(spark, f"{tmp_path}/{history}", None)
+    copy, late_row = (_mixed_batch(spark, job.source, number).limit(1) for number in (1, 0))
+    assert 0 < _rows_scanned(spark, stored.path, lambda: job.update(copy.union(late_row), 11)) < 10_000
+    assert stored.read().count() == 100_000 + (2 if history == "panel" else 1)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("whole_project_selection", "scenario_sectors", 2),
+        ("allocation_segments", "scenario_sectors", 2),
+        ("long_series_lags", "readings", 2),
+        ("load_panel_files", "panel_files", 1),
+    ],
+)
+def test_a_large_table_is_not_scanned_again_and_again(spark, tiny_dir, settings, name, table, scans):
+    settings({"spark.sql.maxMetadataStringLength": "1000", LONG_GROUP_ROWS_SETTING: "3"})
+    n_rows = read_table(spark, tiny_dir, table).count()
+    assert _rows_scanned(spark, f"{table}.parquet", lambda: JOBS[name](spark, tiny_dir).collect()) == scans * n_rows
 
 
 def test_a_hot_group_is_cut_evenly_although_its_order_is_lopsided(spark, settings):

@@ -13,6 +13,7 @@ from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 
 STATED = [name for name in JOBS if has_twin(name)]
+NEED_AN_EARLIER_RUN = {"publish_trained_models", "report_finished_run"}
 CHUNKED = [
     "allocate_budgets",
     "allocation_segments",
@@ -65,7 +66,7 @@ def test_session_time_zone_changes_no_result(spark, awkward_dir, settings, tiny_
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, twin_sql(name))
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - NEED_AN_EARLIER_RUN))
 def test_job_takes_tables_without_rows(results_without_rows, name):
     assert results_without_rows[name].result().num_rows == (262_200 if name == "slider_grid_sweep" else 0)
 

@@ -110,6 +110,14 @@ def test_backfill_lands_beside_other_series_and_can_be_repeated(spark, awkward_d
     assert_same_rows(loading.PanelOutputs(spark, str(tmp_path)).by_series.read(), loaded.union(filled))
 
 
+def test_backfilling_the_empty_key_twice_doubles_nothing(spark, tmp_path):
+    data_dir = made_up.land(tmp_path / "in", places=[made_up.place(""), made_up.place("a")], readings=[])
+    for _ in range(2):
+        filled = loading.backfill_missing_series(spark, data_dir, str(tmp_path))
+        assert_same_rows(filled.groupBy("series_key").count(), [("", 287), ("a", 287)])
+    assert loading.PanelOutputs(spark, str(tmp_path)).by_series.read("").count() == 287
+
+
 def test_saving_a_scaler_again_replaces_only_its_own(spark, tmp_path):
     first = made_up.land(tmp_path / "first", readings=made_up.series("Alder", 20) + made_up.series("Birch", 20))
     second = made_up.land(tmp_path / "second", readings=made_up.series("Birch", 30))
@@ -171,12 +179,12 @@ def test_deliveries_add_up_to_the_current_panel(spark, tmp_path):
     assert_matches_sql(states[2].drop("first_batch", "last_batch"), whole, twin_sql("stream_current_panel"))
 
 
-def test_outputs_work_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+def test_a_file_system_that_only_hadoop_knows_takes_tables_and_refuses_loose_files(spark, tmp_path):
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./shared", tmp_path.as_uri())
     data_dir = made_up.land(tmp_path / "in", readings=made_up.series("Alder", 40))
-    chart = evaluation.render_holdout_charts(spark, data_dir, "viewfs://test/shared/out").first()
-    assert chart.path.startswith("viewfs:") and chart.path.endswith("alder_forecast.svg")
-    assert spark.read.text(chart.path, wholetext=True).first().value.startswith("<svg")
+    with pytest.raises(ValueError, match="pyarrow can open"):
+        evaluation.render_holdout_charts(spark, data_dir, "viewfs://test/shared/out")
+    assert load(spark, "viewfs://test/shared/out/holdout_predictions").count() == 4
 
 
 def test_outputs_default_to_the_shared_folder(spark, settings, tmp_path):
