@@ -18,7 +18,7 @@ from panelcast.llm.near_duplicates import drop_near_duplicates
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.quality import fit_likelihood_ratios, judge_quality
 from panelcast.session import build_session, output_folder
-from panelcast.sources import paths
+from panelcast.sources.store import StoredTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,14 +61,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` in a folder, and return the packed pieces.
 
-    Each stage is written as Parquet to a folder of its name and read back. With the ``out_dir`` of a run that was
+    Each stage is written as a Parquet table of its name and read back. With the ``out_dir`` of a run that was
     stopped, the stages it finished are not done again.
     """
     folder, docs = output_folder(spark, out_dir), read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        if not paths.exists(spark, f"{folder}/{name}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table = StoredTable(spark, f"{folder}/{name}", schema=None)
+        if not table.exists():
+            table.overwrite(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
 
 
