@@ -37,7 +37,8 @@ def test_report_has_exact_counts_and_beats_them_on_held_out_texts(spark, corpus,
 def test_unruly_rows_with_joined_counts_and_several_shards(spark):
     training = Training(steps=2, shard_tokens=4000, hash_bits=10, broadcast_words=20)
     scored = score_documents(frame(spark, UNRULY_ROWS), F.col("doc_id") % 3 != 0, training).collect()
-    assert_same_rows([row[:6] for row in scored], base_columns(UNRULY_ROWS, lambda doc_id: not doc_id or doc_id % 3 == 0))
+    expected = base_columns(UNRULY_ROWS, lambda doc_id: not doc_id or doc_id % 3 == 0)
+    assert_same_rows([row[:6] for row in scored], expected)
     assert all(-math.inf < row.score < 0 for row in scored)
 
 

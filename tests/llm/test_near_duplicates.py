@@ -21,7 +21,8 @@ def all_pairs_groups(rows, percent: int) -> list[tuple]:
     sets = {}
     for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
         sets[doc_id] = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
-    links = [(a, b) for (a, x), (b, y) in combinations(sets.items(), 2) if x and 100 * len(x & y) >= percent * len(x | y)]
+    pairs = combinations(sets.items(), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if x and 100 * len(x & y) >= percent * len(x | y)]
     labels = least_reachable(sets, links)
     return [(doc_id, len(own), labels[doc_id], labels[doc_id] == doc_id) for doc_id, own in sets.items()]
 

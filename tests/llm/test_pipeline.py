@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from panelcast.llm import jobs
+from panelcast.sources.store import load
 from tests.compare import files_in
 from tests.llm.corpora import CLASHING, UNRULY_ROWS, frame, land, prose
 
@@ -21,7 +22,7 @@ def test_every_stage_takes_effect_and_a_rerun_does_nothing(spark, tmp_path):
     data_dir, out = land(tmp_path, clean + planted, [(n, 1, 0) for n in range(40)], [(0, item)]), tmp_path / "out"
     pieces = corpus_pipeline.run(spark, data_dir, str(out)).collect()
 
-    written = {name: spark.read.parquet(f"{out}/{name}").collect() for name in STAGES}
+    written = {name: load(spark, f"{out}/{name}").collect() for name in STAGES}
     extra = [sorted({row.doc_id for row in rows} ^ set(range(60))) for rows in written.values()]
     assert extra == [[102, 103], [102, 103], [103], [], []]
     assert all((row.text, row.n_chars) == (prose(row.doc_id, 150), len(row.text)) for row in written["decontamination"])

@@ -92,9 +92,10 @@ def test_only_the_hex_rule_needs_a_full_scan():
     assert [rule.kind for rule in BASE_RULES + FORMAT_RULES if trigram_query(rule.pattern) == ANY_TEXT] == ["hex"]
 
 
+FORMS = st.sampled_from(["{}{}", "({}|{})", "({})?{}", "{}({})+", "({})*{}"])
 PATTERNS = st.recursive(
     st.sampled_from(["a", "bC", "abc", "[ab]", "[^a]", ".", "[a-c]"]),
-    lambda parts: st.builds(str.format, st.sampled_from(["{}{}", "({}|{})", "({})?{}", "{}({})+", "({})*{}"]), parts, parts),
+    lambda parts: st.builds(str.format, FORMS, parts, parts),
     max_leaves=6,
 )
 
