@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from panelcast.jobs import JOBS
@@ -31,11 +31,11 @@ OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's own docstring."""
-    parser = argparse.ArgumentParser(prog="panelcast", description="Forecast CO2 series and plan budgets on Spark.")
+    parser = argparse.ArgumentParser(prog="panelcast", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -47,10 +47,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, destination = JOBS[arguments.pop("job")], arguments.pop("save")
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, destination = jobs[arguments.pop("job")], arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
