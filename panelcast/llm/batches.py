@@ -82,6 +82,11 @@ def raw_texts(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
+def joined_bytes(texts: pa.Array) -> bytes:
+    """Texts end to end."""
+    return pc.binary_join(list_array([len(texts)], texts.cast(pa.binary())), b"")[0].as_py()
+
+
 def octets(data: bytes, dtype: str = "<u8") -> np.ndarray:
     """The eight bytes from each position on, and from the end, as one number. Zeros follow the data."""
     return np.ndarray(len(data) + 1, dtype, data + bytes(8), strides=1)

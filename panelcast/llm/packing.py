@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import by_bytes, by_key, raw_texts
-from panelcast.llm.corpus import ROW_BYTES, corpus_bytes, task_count, texts_of
-from panelcast.llm.tokenizing import ID_TYPE, load_tokenizer, text_encoder
+from panelcast.llm.batches import by_bytes, by_key
+from panelcast.llm.corpus import corpus_bytes, task_count, texts_of
+from panelcast.llm.tokenizing import load_tokenizer
+from panelcast.llm.word_encoder import ID_TYPE, WordEncoder
 
 # A sequence's id is its pool's number times this, plus its number in the pool.
 SEQUENCES_PER_POOL = 1 << 32
@@ -46,19 +47,22 @@ def pack_documents(
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(shared.value)
+        # A worker keeps its copy of a broadcast, so an encoder stored there serves all its tasks.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordEncoder(shared.value["tokenizer"])
         for pool, rows in by_key(batches, "pool"):
             next_id = pool * SEQUENCES_PER_POOL
             # Only repeated rows can make a pool much larger than intended. It is then packed in several goes.
-            for doc_ids, raw in _portions(rows, 2 * pool_bytes):
-                encoded = [encode(text) + end for text in raw]
+            for portion in _portions(rows, 2 * pool_bytes):
+                encoded = [ids + end for ids in shared.value["encoder"].encode(portion["text"])]
                 sequences = plan_sequences([len(ids) // ID_TYPE.itemsize for ids in encoded], capacity)
-                yield _piece_rows(sequences, next_id, doc_ids, encoded)
+                yield _piece_rows(sequences, next_id, portion["doc_id"].to_pylist(), encoded)
                 next_id += len(sequences)
 
     n_bytes = corpus_bytes(texts)
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_bytes // pool_bytes + 1)))
-    ordered = pooled.repartition(task_count(spark, n_bytes), "pool").sortWithinPartitions("pool", "doc_id", "text")
+    dealt = pooled.repartitionById(task_count(spark, n_bytes), F.col("pool").cast("int"))
+    ordered = dealt.sortWithinPartitions("pool", "doc_id", "text")
     return ordered.mapInArrow(pack, ", ".join(f"{name} long" for name in _NUMBER_COLUMNS) + ", ids binary")
 
 
@@ -77,7 +81,7 @@ def plan_sequences(doc_lengths: Sequence[int], capacity: int) -> list[list[Piece
         excess = sum(max(0, load - capacity) for load, _ in windows)
         if not excess:
             return full + [[ends[item] for item in sorted(items)] for _, items in windows]
-        n_windows += -(-excess // capacity)
+        n_windows += 1 + max(excess // capacity, n_windows // 250)
 
 
 def balance(lengths: Sequence[int], n_windows: int) -> list[tuple[int, list[int]]]:
@@ -103,17 +107,16 @@ def balance(lengths: Sequence[int], n_windows: int) -> list[tuple[int, list[int]
     return partitions[0][3] if partitions else []
 
 
-def _portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[list, list[bytes]]]:
-    doc_ids, texts, size = [], [], 0
-    for batch in by_bytes(batches):
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), raw_texts(batch["text"])):
-            if size >= limit:
-                yield doc_ids, texts
-                doc_ids, texts, size = [], [], 0
-            doc_ids.append(doc_id)
-            texts.append(text)
-            size += len(text) + ROW_BYTES
-    yield doc_ids, texts
+def _portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows again, cut after each ``limit`` bytes of text wherever the batches happened to end."""
+    waiting = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        while len(portion := next(by_bytes([rows], limit))) < len(rows):
+            yield portion
+            rows = rows.slice(len(portion))
+        waiting = [rows]
+    yield from waiting
 
 
 def _piece_rows(sequences: list[list[Piece]], first_id: int, doc_ids: list, encoded: list[bytes]) -> pa.RecordBatch:

@@ -1,19 +1,13 @@
 """Loading a tokenizer, and sparing it the words that it has already seen."""
 
 import os
-import re
 from collections.abc import Callable
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # A worker remembers at most so many words of at most this length, which is about 130 MB.
 MEMO_WORDS = 1_000_000
 MEMO_WORD_LENGTH = 40
-ID_TYPE = np.dtype("<u4")
-
-_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
-_PROBE = b"It's  a Probe,\tof 12 ... WORDS?!\r\n\nand\vall\fblanks. "
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -40,30 +34,3 @@ class Memo(dict):
         if len(self) < MEMO_WORDS and len(word) <= MEMO_WORD_LENGTH:
             self[word] = result
         return result
-
-
-def text_encoder(state: dict) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to the ids, as ``ID_TYPE`` numbers, that ``state["tokenizer"]`` gives it.
-
-    A tokenizer that drops blanks and case is run once per different word. The words are remembered in ``state``,
-    so a worker's copy of a broadcast carries them from task to task. Any other tokenizer gets whole texts.
-    """
-    tokenizer = state["tokenizer"]
-    merge = tokenizer.model.tokenize
-
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
-
-    def encode_word(word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            return np.array([token.id for token in merge(word.decode())], ID_TYPE).tobytes()
-        if plain := _PLAIN_WORD.fullmatch(word):
-            return known[plain[1].lower()] + known[plain[2]]
-        return encode(word)
-
-    def encode_by_word(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
-
-    known = state.setdefault("memo", Memo(encode_word))
-    return encode_by_word if encode_by_word(_PROBE) == encode(_PROBE) else encode
