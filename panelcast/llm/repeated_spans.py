@@ -1,10 +1,13 @@
 """Exact substring deduplication with suffix arrays.
 
-1. Texts are dealt into small shards. A shard's suffix array and common prefixes show the windows repeated inside it.
+1. Texts are dealt into parts, and each part is cut into small shards. A shard's suffix array and common prefixes
+   show the windows that repeat inside it.
 2. Comparing all pairs of shards would be quadratic. Instead every window has an anchor that depends on its bytes
    alone, and only windows whose anchor also occurs in another shard go on, to the bucket of that anchor.
 3. A bucket takes its excerpts in corpus order, suffix-sorts them run by run, and merges each run into the sorted
    windows of the earlier ones by binary search. A window that is found there is a repeat.
+4. An anchor with too many windows for one bucket is salted. What is new in each of its buckets is then merged once
+   more, in buckets chosen by the hash of the whole window.
 
 Hashes only decide where windows meet. Whether they are equal is always decided on their bytes.
 """
@@ -18,21 +21,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import bounds_of, by_bytes, by_key, list_array, raw_texts, run_starts
+from panelcast.llm.batches import bounds_of, by_bytes, by_key, distinct, list_array, raw_texts, run_starts
 from panelcast.llm.corpus import DOC_KEY, corpus_bytes, keyed_texts, task_count
-from panelcast.llm.suffix_arrays import SeenWindows, anchors, fingerprints, first_windows
+from panelcast.llm.suffix_arrays import MAX_TEXT_BYTES, SeenWindows, anchors, fingerprints, first_windows
 
-# Long texts are cut into overlapping pieces of so many windows, which may lie in different shards.
+# Long texts are cut into overlapping pieces of so many windows, which may lie in different parts.
 PIECE_WINDOWS = 1 << 15
-# A shard that came out larger than this is sorted in several blocks, which then meet like different shards.
-BLOCK_BYTES = 1 << 20
 # An anchor found in more shards than this gets a bucket of its own, and one more for each so many windows.
 FEW_SHARDS = 32
 BUCKET_WINDOWS = 1 << 22
 
-# ``windows`` consecutive windows from byte ``start`` of a document: with their text, or without if they are repeats.
-_STRETCH_DDL = f"doc {DOC_KEY}, start long, windows long, bucket long, text binary"
-_UNIQUE, _REPEATED = -1, -2
+# ``windows`` consecutive windows from byte ``start`` of a document. Repeats have no text; the others are bound for
+# a ``bucket``, which is one of the ``n_buckets`` of their anchor.
+_STRETCH_DDL = f"doc {DOC_KEY}, start long, windows long, bucket long, n_buckets long, text binary"
+_SETTLED, _REPEATED = -1, -2
+# The lowest bits of a bucket tell those of one anchor apart.
+_SALT_BITS = 24
 
 
 def remove_repeated_spans(docs: DataFrame, width: int = 100, shard_bytes: int = 1 << 17) -> DataFrame:
@@ -45,68 +49,69 @@ def remove_repeated_spans(docs: DataFrame, width: int = 100, shard_bytes: int =
     Every row is answered. Rows equal in id and text are one document. Different texts under one id are ordered by
     their hash, and null ids come last. A null or empty text has no bytes; a long one is spread over several shards.
     """
-    if not 1 <= width <= PIECE_WINDOWS:
-        raise ValueError(f"The width must be from 1 to {PIECE_WINDOWS} bytes.")
+    if not (0 < width <= PIECE_WINDOWS and 1 < shard_bytes <= MAX_TEXT_BYTES // 2):
+        raise ValueError(f"The width may be up to {PIECE_WINDOWS} bytes, and a shard up to {MAX_TEXT_BYTES // 2}.")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    n_bytes = corpus_bytes(texts)
-    n_tasks = task_count(docs.sparkSession, n_bytes)
-    corpus_order = F.col("doc.doc_id").asc_nulls_last(), "doc.variant", "start"
+    n_parts = task_count(docs.sparkSession, corpus_bytes(texts))
 
     def count_anchors(pieces: pa.Table) -> pa.Table:
-        return _count_anchors(pieces, width)
-
-    def sort_shard(pieces: pa.Table, routes: pa.Table) -> pa.Table:
-        return _sort_shard(pieces, routes, width)
-
-    shards = _shards(texts, width, n_bytes // shard_bytes + 1, n_tasks).groupBy("shard")
-    held = shards.applyInArrow(count_anchors, "anchor long, shard long, windows int")
-    stretches = shards.cogroup(_routes(held).groupBy("shard")).applyInArrow(sort_shard, _STRETCH_DDL)
-    repeats = (
-        stretches.repartition(n_tasks, "bucket")
-        .sortWithinPartitions("bucket", *corpus_order)
-        .mapInArrow(partial(_merge_buckets, width, shard_bytes // 2), _STRETCH_DDL)
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("repeats"))
-    )
-    marked = texts.join(repeats.hint("shuffle_hash"), "doc", "left").select("doc_id", "text", "repeats")
+        return _count_anchors(_shards(pieces, width, shard_bytes), pieces["part"][0], n_parts)
+
+    def sort_shards(pieces: pa.Table, routes: pa.Table) -> pa.Table:
+        routes = routes.sort_by("anchor").combine_chunks()
+        return pa.Table.from_batches([_sort_shard(shard, routes) for shard in _shards(pieces, width, shard_bytes)])
+
+    def merged(stretches: DataFrame) -> DataFrame:
+        order = "bucket", F.col("doc.doc_id").asc_nulls_last(), "doc.variant", "start"
+        in_buckets = stretches.repartition(n_parts, "bucket").sortWithinPartitions(*order)
+        return in_buckets.mapInArrow(partial(_merge_buckets, width, shard_bytes // 2), _STRETCH_DDL)
+
+    parts = _pieces(texts, width, n_parts).groupBy("part")
+    held = parts.applyInArrow(count_anchors, "anchor long, part int, holders long, home long, windows long")
+    routes = _routes(held).repartitionById(n_parts, "part").groupBy("part")
+    repeats = merged(merged(parts.cogroup(routes).applyInArrow(sort_shards, _STRETCH_DDL)))
+    by_doc = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("repeats"))
+    marked = texts.join(by_doc.hint("shuffle_hash"), "doc", "left").select("doc_id", "text", "repeats")
     return marked.mapInArrow(
         partial(_cut, width), "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
     )
 
 
-def _shards(texts: DataFrame, width: int, n_shards: int, n_tasks: int) -> DataFrame:
-    """Pieces of the texts in which each window starts exactly once, partitioned by ``shard``."""
+def _pieces(texts: DataFrame, width: int, n_parts: int) -> DataFrame:
+    """Pieces of the texts in which each window starts exactly once, a ``part`` of them in each partition."""
     starts = F.sequence(F.lit(0).cast("long"), F.length("text") - width, F.lit(PIECE_WINDOWS))
     pieces = texts.where(F.length("text") >= width).withColumn("start", F.explode(starts))
     pieces = pieces.select(
-        F.pmod(F.xxhash64("doc", "start"), F.lit(n_shards)).alias("shard"),
+        F.pmod(F.xxhash64("doc", "start"), F.lit(n_parts)).cast("int").alias("part"),
         "doc",
         "start",
         F.substring("text", F.col("start").cast("int") + 1, PIECE_WINDOWS + width - 1).alias("text"),
     )
-    copy = F.row_number().over(Window.partitionBy("shard", "doc", "start").orderBy("start"))
-    return pieces.repartition(n_tasks, "shard").withColumn("copy", copy).where("copy = 1").drop("copy")
+    copy = F.row_number().over(Window.partitionBy("part", "doc", "start").orderBy("start"))
+    return pieces.repartitionById(n_parts, "part").withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
 def _routes(held: DataFrame) -> DataFrame:
-    """For each shard its anchors that occur elsewhere too, with their first ``bucket`` and number of buckets.
+    """For each part its anchors that several shards hold, with their first ``bucket`` and number of buckets.
 
     A rare anchor goes to the bucket named after the first shard that holds it. Its neighbours in a copied passage
-    then go there too, and the passage travels in one piece. ``held`` has one row per anchor and block at most.
+    then go there too, and the passage travels in one piece. However hot an anchor is, it has one row per part.
     """
     everywhere = Window.partitionBy("anchor")
     totals = held.withColumns(
         {
-            "holders": F.count("*").over(everywhere),
-            "home": F.min("shard").over(everywhere),
+            "holders": F.sum("holders").over(everywhere),
+            "home": F.min("home").over(everywhere),
             "n_buckets": F.ceil(F.sum("windows").over(everywhere) / BUCKET_WINDOWS),
         }
     )
-    bucket = F.when(F.col("holders") <= FEW_SHARDS, F.col("home")).otherwise(F.shiftrightunsigned("anchor", 2))
-    return totals.where("holders > 1").select("shard", "anchor", bucket.alias("bucket"), "n_buckets")
+    is_rare = (F.col("holders") <= FEW_SHARDS) & (F.col("n_buckets") == 1)
+    name = F.when(is_rare, F.col("home")).otherwise(F.pmod("anchor", F.lit(1 << 62 - _SALT_BITS)))
+    bucket = F.shiftleft(name, _SALT_BITS).alias("bucket")
+    return totals.where("holders > 1").select("part", "anchor", bucket, "n_buckets")
 
 
-class _Block:
+class _Shard:
     """Rows of ``doc``, ``start`` and ``text``, laid end to end."""
 
     def __init__(self, rows: pa.RecordBatch, width: int):
@@ -119,72 +124,93 @@ class _Block:
     def first_windows(self) -> np.ndarray:
         return first_windows(self.text, self.is_window, self.width)
 
-    def fates(self, firsts: np.ndarray) -> np.ndarray:
-        """For each position, ``_REPEATED`` if a window starts there that is not among ``firsts``."""
-        repeated = self.is_window.copy()
-        repeated[firsts] = False
-        return np.where(repeated, _REPEATED, _UNIQUE)
-
-    def stretches(self, fates: np.ndarray, own_bucket: int) -> pa.RecordBatch:
-        """A row for each run of windows that are repeats, or that are bound for the same bucket."""
-        cuts = np.union1d(run_starts(fates), self.bounds)
-        wanted = fates[cuts[:-1]] != _UNIQUE
+    def stretches(self, firsts: np.ndarray, buckets: np.ndarray | int, n_buckets: np.ndarray | int) -> pa.RecordBatch:
+        """A row for each run of repeats, and for each run of ``firsts`` that their position's bucket still awaits."""
+        is_first = np.zeros(len(self.text), bool)
+        is_first[firsts] = True
+        fates = np.where(is_first, buckets, np.where(self.is_window, _REPEATED, _SETTLED))
+        n_buckets = np.broadcast_to(n_buckets, fates.shape)
+        cuts = distinct(np.concatenate((run_starts(fates), run_starts(n_buckets), self.bounds)))
+        wanted = fates[cuts[:-1]] != _SETTLED
         starts, ends = cuts[:-1][wanted], cuts[1:][wanted]
-        rows, fate = np.searchsorted(self.bounds, starts, "right") - 1, fates[starts]
+        rows, is_repeat = np.searchsorted(self.bounds, starts, "right") - 1, fates[starts] == _REPEATED
+        docs = self.rows["doc"].take(rows)
+        places = self.rows["start"].to_numpy()[rows] + starts - self.bounds[rows]
+        # Repeats only travel along, so any bucket will do that spreads them.
+        anywhere = docs.field("doc_id").fill_null(0).to_numpy() + starts
         texts = [self.text[start : end + self.width - 1] for start, end in zip(starts.tolist(), ends.tolist())]
         return pa.record_batch(
             {
-                "doc": self.rows["doc"].take(rows),
-                "start": self.rows["start"].to_numpy()[rows] + starts - self.bounds[rows],
+                "doc": docs,
+                "start": places,
                 "windows": ends - starts,
-                "bucket": np.where(fate == _REPEATED, own_bucket, fate),
-                "text": pa.array(texts, pa.binary(), mask=fate == _REPEATED),
+                "bucket": np.where(is_repeat, anywhere, fates[starts]),
+                "n_buckets": n_buckets[starts],
+                "text": pa.array(texts, pa.binary(), mask=is_repeat),
             }
         )
 
 
-def _blocks(pieces: pa.Table, width: int) -> Iterator[_Block]:
+def _shards(pieces: pa.Table, width: int, shard_bytes: int) -> Iterator[_Shard]:
     order = pc.sort_indices(pieces.flatten(), [(key, "ascending") for key in ("doc.doc_id", "doc.variant", "start")])
-    return (_Block(rows, width) for rows in by_bytes(pieces.take(order).combine_chunks().to_batches(), BLOCK_BYTES))
-
-
-def _count_anchors(pieces: pa.Table, width: int) -> pa.Table:
-    counted = []
-    for block in _blocks(pieces, width):
-        found = anchors(block.text, width)[block.is_window]
-        runs = run_starts(found)
-        values, which = np.unique(found[runs], return_inverse=True)
-        windows = np.bincount(which, np.diff(runs, append=len(found))).astype(np.int32)
-        shard = pa.repeat(pieces["shard"][0], len(values))
-        counted.append(pa.record_batch({"anchor": values, "shard": shard, "windows": windows}))
-    return pa.Table.from_batches(counted)
+    return (_Shard(rows, width) for rows in by_bytes(pieces.take(order).combine_chunks().to_batches(), shard_bytes))
+
+
+def _count_anchors(shards: Iterator[_Shard], part: pa.Scalar, n_parts: int) -> pa.Table:
+    """For each anchor of a part: how many shards hold it, the first of them, and its windows."""
+    runs = []
+    for number, shard in enumerate(shards):
+        found = anchors(shard.text, shard.width)[shard.is_window]
+        starts, shard_id = run_starts(found), number * n_parts + part.as_py()
+        runs.append((found[starts], np.full(len(starts), shard_id), np.diff(starts, append=len(found))))
+    values, shard_ids, windows = map(np.concatenate, zip(*runs))
+    order = np.argsort(values, kind="stable")
+    firsts, shard_ids = run_starts(values[order]), shard_ids[order]
+    is_new_holder = np.diff(shard_ids, prepend=-1) != 0
+    is_new_holder[firsts] = True
+    return pa.table(
+        {
+            "anchor": values[order[firsts]],
+            "part": pa.repeat(part, len(firsts)),
+            "holders": np.add.reduceat(is_new_holder, firsts),
+            "home": shard_ids[firsts],
+            "windows": np.add.reduceat(windows[order], firsts),
+        }
+    )
 
 
-def _sort_shard(pieces: pa.Table, routes: pa.Table, width: int) -> pa.Table:
+def _sort_shard(shard: _Shard, routes: pa.Table) -> pa.RecordBatch:
     """A shard's own repeats, and its other windows as excerpts where they may occur elsewhere."""
-    routes, stretches = routes.sort_by("anchor"), []
-    shared, buckets, n_buckets = (routes[name].to_numpy() for name in ("anchor", "bucket", "n_buckets"))
-    for block in _blocks(pieces, width):
-        fates, found = block.fates(block.first_windows()), anchors(block.text, width)
-        runs = run_starts(found)
-        route = np.where(np.isin(found[runs], shared), np.searchsorted(shared, found[runs]), -1)
-        route = np.repeat(route, np.diff(runs, append=len(found)))
-        leaving = np.flatnonzero(block.is_window & (fates == _UNIQUE) & (route >= 0))
-        fates[leaving], spread = buckets[route[leaving]], n_buckets[route[leaving]]
-        if (spread > 1).any():
-            fates[leaving] += (fingerprints(block.text, width)[leaving] >> 24) % spread
-        stretches.append(block.stretches(fates, pieces["shard"][0].as_py()))
-    return pa.Table.from_batches(stretches)
+    found = anchors(shard.text, shard.width)
+    runs, shared = run_starts(found), routes["anchor"].to_numpy()
+    at = np.searchsorted(shared, found[runs])
+    own = routes.take(pa.array(at, mask=at == np.searchsorted(shared, found[runs], "right")))
+    n_buckets = own["n_buckets"].fill_null(1).to_numpy()
+    buckets = own["bucket"].fill_null(_SETTLED).to_numpy() + shard.rows["part"][0].as_py() % n_buckets
+    lengths = np.diff(runs, append=len(found))
+    return shard.stretches(shard.first_windows(), np.repeat(buckets, lengths), np.repeat(n_buckets, lengths))
 
 
 def _merge_buckets(width: int, run_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket, parts in by_key(batches, "bucket"):
-        seen = SeenWindows(width)
-        for rows in parts:
-            yield rows.filter(rows["text"].is_null())
-            for excerpts in by_bytes([rows.filter(rows["text"].is_valid())], run_bytes):
-                block = _Block(excerpts, width)
-                yield block.stretches(block.fates(seen.merge(block.text, block.first_windows())), bucket)
+    """The repeats among the excerpts of each bucket and, where it is one of several, the rest as excerpts again."""
+    bucket, seen = None, None
+    for batch in batches:
+        yield batch.filter(batch["text"].is_null())
+        for key, excerpts in by_key([batch.filter(batch["text"].is_valid())], "bucket"):
+            if key != bucket:
+                bucket, seen = key, SeenWindows(width)
+            for run in (_Shard(rows, width) for rows in by_bytes(excerpts, run_bytes)):
+                yield run.stretches(seen.merge(run.text, run.first_windows()), _last_buckets(run, bucket), 1)
+
+
+def _last_buckets(run: _Shard, bucket: int) -> np.ndarray | int:
+    """For each window of a salted anchor, the bucket in which all its copies meet."""
+    n_buckets = run.rows["n_buckets"].to_numpy()
+    if n_buckets.max() == 1:
+        return _SETTLED
+    n_buckets = np.repeat(n_buckets, np.diff(run.bounds))
+    salts = (fingerprints(run.text, run.width) >> _SALT_BITS) % n_buckets
+    return np.where(n_buckets > 1, (bucket >> _SALT_BITS << _SALT_BITS) + salts, _SETTLED)
 
 
 def _cut(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -68,12 +68,12 @@ def test_report_equals_remembering_every_window(spark, corpus, corpus_dir):
 
 
 @pytest.mark.parametrize("width", [7, 30])
-def test_tiny_pieces_blocks_and_buckets_change_nothing(spark, monkeypatch, width):
-    for name, value in {"PIECE_WINDOWS": 90, "BLOCK_BYTES": 700, "FEW_SHARDS": 3, "BUCKET_WINDOWS": 150}.items():
+def test_tiny_pieces_shards_and_buckets_change_nothing(spark, monkeypatch, width):
+    for name, value in {"PIECE_WINDOWS": 90, "FEW_SHARDS": 3, "BUCKET_WINDOWS": 150}.items():
         monkeypatch.setattr(repeated_spans, name, value)
     rng, passages = random.Random(0), [prose(n, 3 + 2 * n) for n in range(12)]
     rows = [(n * 37 % 101, f"{rng.choice(passages)}{prose(50 + n, 9)}{rng.choice(passages)}") for n in range(101)]
-    cut = remove_repeated_spans(frame(spark, rows), width, shard_bytes=1000)
+    cut = remove_repeated_spans(frame(spark, rows), width, shard_bytes=500)
     assert sorted(cut.collect()) == cut_by_set(rows, width)
 
 
