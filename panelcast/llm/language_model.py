@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import GOLDEN, bounds_of, by_bytes, by_key, list_array, octets, raw_texts, split_words
+from panelcast.llm.batches import (
+    GOLDEN,
+    bounds_of,
+    by_bytes,
+    by_key,
+    joined_bytes,
+    list_array,
+    octets,
+    raw_texts,
+    split_words,
+)
 from panelcast.llm.corpus import texts_of
 from panelcast.llm.maxent import N_UNITS, WIDTH, MaxEnt, context_features
 from panelcast.session import checkpoint, spread
@@ -37,7 +48,7 @@ class Training:
     """One pass over all training texts in ``steps`` steps, for a model of ``2 ** hash_bits`` rows of weights.
 
     In a step, each shard of about ``shard_tokens`` tokens descends from the current weights, and the changes are
-    averaged. The counts of the ``broadcast_words`` most frequent words are broadcast; all others are joined.
+    averaged. The counts of at most ``broadcast_words`` frequent words are broadcast; all others are joined.
     """
 
     steps: int = 3
@@ -62,7 +73,7 @@ def score_documents(docs: DataFrame, is_training: Column, training: Training = T
 
     counts = texts.where("NOT held_out").select("text").mapInArrow(_count_words, "word binary, unit int, n long")
     counts = checkpoint(counts.groupBy("word", "unit").agg(F.sum("n").alias("n")))
-    frequent = counts.orderBy(F.col("unit") != END_UNIT, F.desc("n"), "word").limit(training.broadcast_words).toArrow()
+    frequent = _frequent_words(counts, training.broadcast_words)
     by_unit = counts.groupBy("unit").agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).collect()
     train_tokens, n_words = sum(row.tokens for row in by_unit), sum(row.words for row in by_unit)
     masses = _unit_masses(by_unit, frequent)
@@ -96,8 +107,7 @@ def _shared_units(words: pa.Array) -> np.ndarray:
     """The unit that each word has by its last bytes."""
     lengths = pc.binary_length(words).to_numpy()
     ending = np.minimum(lengths, ENDING_BYTES)
-    joined = pc.binary_join(list_array([len(words)], words), b"")[0].as_py()
-    endings = octets(joined)[np.cumsum(lengths) - ending] << (64 - 8 * ending).astype(np.uint64)
+    endings = octets(joined_bytes(words))[np.cumsum(lengths) - ending] << (64 - 8 * ending).astype(np.uint64)
     return (OWN_UNITS + ((endings >> 32) * GOLDEN >> 40) % (N_UNITS - OWN_UNITS)).astype(np.int32)
 
 
@@ -109,6 +119,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [b""], "unit": pa.array([END_UNIT], pa.int32()), "n": [len(batch)]})
 
 
+def _frequent_words(counts: DataFrame, most: int) -> pa.Table:
+    """The end, then up to ``most`` words by falling count. A histogram finds the cut, so no task sorts all counts."""
+    levelled = counts.withColumn("level", F.floor(8 * F.log2("n")))
+    histogram = sorted(levelled.groupBy("level").count().collect(), reverse=True)
+    sizes = accumulate(n_words for _, n_words in histogram)
+    lowest = min((row.level for row, size in zip(histogram, sizes) if size <= most), default=math.inf)
+    words = levelled.where((F.col("level") >= lowest) | (F.col("unit") == END_UNIT))
+    listed = words.select("word", "unit", "n", (F.col("unit") == END_UNIT).alias("is_end")).toArrow()
+    return listed.sort_by([("is_end", "descending"), ("n", "descending"), ("word", "ascending")])
+
+
 def _unit_masses(by_unit: list, frequent: pa.Table) -> np.ndarray:
     """The add-one counts of each unit's words, once the most frequent words have left for units of their own."""
     masses = np.zeros(N_UNITS)

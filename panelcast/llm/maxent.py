@@ -60,7 +60,10 @@ class MaxEnt:
 
         A batch takes tokens at even steps through all the texts, so that no single text pulls it its way.
         """
-        n_batches, flat = -(-len(units) // BATCH_TOKENS), self.weights.ravel()
+        n_batches = -(-len(units) // BATCH_TOKENS)
+        # Scattering costs by the element, so neighbouring weights are added in pairs, as complex numbers.
+        pairs, per_row = self.weights.view(np.complex64).ravel(), WIDTH // 2
+        columns = np.tile(np.arange(per_row), BATCH_TOKENS)
         for first in range(n_batches):
             batch = slice(first, None, n_batches)
             for rows, odds, totals, chosen in self._softmaxes(units[batch], features[:, batch]):
@@ -69,7 +72,8 @@ class MaxEnt:
                 np.add.at(self.uses, rows.ravel(), np.float32(1))
                 for own in rows:
                     steps = odds * (LEARNING_RATE / np.sqrt(STEP_DELAY + self.uses[own]))[:, None]
-                    np.add.at(flat, (own[:, None] * WIDTH + np.arange(WIDTH)).ravel(), steps.ravel())
+                    places = np.repeat(own * per_row, per_row) + columns[: len(own) * per_row]
+                    np.add.at(pairs, places, steps.view(np.complex64).ravel())
 
     def _softmaxes(self, units: np.ndarray, features: np.ndarray):
         """For the class, then the slot: the rows used, all outcomes' odds, their sums, and where the true ones lie."""
