@@ -2,7 +2,9 @@
 
 import json
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from panelcast.llm.corpus import BLANKS, texts_of
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
+# Up to so many repeats, a text's windows are found faster by searching for each than by sorting them with their places.
+FEW_REPEATS = 32
 # Each bucket's ratio is drawn towards one as if it had been seen so often, just as expected, in trusted texts.
 PRIOR_COUNT = 2.0
 
@@ -22,15 +26,19 @@ def fit_likelihood_ratios(
     """For each bucket of hashed n-grams, the log of its probability in trusted texts over that in all texts.
 
     The raw multinomial counts every document. The target one counts those whose ``doc_id`` is in ``trusted``; of
-    more than ``max_trusted`` ids, that many are chosen by hash, which bounds their broadcast. Both come from one
-    pass that shuffles at most ``buckets`` sums per task. Without trusted words all ratios are zero.
+    more than ``max_trusted`` ids, at most that many are chosen by hash, which bounds their broadcast. Both come
+    from one pass that shuffles at most ``buckets`` sums per task. Without trusted words all ratios are zero.
     """
-    chosen = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    marked = texts_of(docs).join(F.broadcast(chosen.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    ids = trusted.select("doc_id").dropna().distinct().withColumn("lot", F.xxhash64("doc_id"))
+    thinned = ids.where(F.pmod("lot", F.lit(max(ids.count(), 1))) < max_trusted)
+    chosen = thinned.orderBy("lot", "doc_id").limit(max_trusted).select("doc_id", F.lit(True).alias("trusted"))
+    worded = _with_words(texts_of(docs).join(F.broadcast(chosen), "doc_id", "left"))
+    in_pairs = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
+    next_hash = F.when(F.isnotnull("next_word"), F.xxhash64("next_word"))
     counts = (
-        _with_words(marked)
-        .select("trusted", F.explode(_ngrams()).alias("ngram"))
-        .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
+        worded.select("trusted", F.inline(in_pairs).alias("word", "next_word"))
+        .withColumn("bucket", F.explode(F.array(*_buckets(F.col("word"), F.xxhash64("word"), next_hash, buckets))))
+        .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
         .collect()
     )
@@ -66,18 +74,26 @@ def judge_quality(
     n_words = F.size("words").cast("long")
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     table = F.from_json(F.lit(json.dumps(list(ratios))), "array<double>")
-    total = F.aggregate("ngrams", F.lit(0.0), lambda so_far, ngram: so_far + table[_bucket(ngram, len(ratios))])
+
+    def ratios_from(word: Column, at: Column) -> Column:
+        found = _buckets(word, F.get("hashes", at), F.get("hashes", at + 1), len(ratios))
+        return reduce(operator.add, (table[bucket] for bucket in found)) / len(found)
+
+    total = F.aggregate(F.transform("words", ratios_from), F.lit(0.0), lambda so_far, ratio: so_far + ratio)
     measures = {
         "n_words": n_words,
         "word_chars": F.length(F.array_join("words", "")).cast("long"),
         "n_symbols": F.regexp_count("text", F.lit(f"[{SYMBOLS}]")).cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        "n_repeat_words": _repeated_words(F.col("windows")).cast("long"),
-        "score": total / F.greatest(F.size("ngrams"), F.lit(1)),
+        "n_repeat_words": _repeated_words(F.col("windows"), F.col("twins")).cast("long"),
+        "score": total / F.greatest(F.size("words"), F.lit(1)),
     }
     measured = (
         _with_words(texts_of(docs, carry))
-        .withColumns({"lines": lines, "ngrams": _ngrams(), "windows": _word_runs(REPEAT_WINDOW)})
+        .withColumns({"lines": lines, "hashes": F.transform("words", lambda word: F.xxhash64(word))})
+        .withColumn("windows", _windows(F.col("hashes")))
+        .withColumn("ordered", F.sort_array("windows"))
+        .withColumn("twins", F.filter("ordered", lambda window, at: window == F.get("ordered", at + 1)))
         .select("doc_id", *carried, computed_once(*(value.alias(name) for name, value in measures.items())))
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
@@ -90,29 +106,28 @@ def _with_words(texts: DataFrame) -> DataFrame:
     for blank in BLANKS.replace(" ", ""):
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
     # Splitting at one plain character is several times faster than splitting by a pattern.
-    words = texts.withColumn("words", F.array_remove(F.split(spaced, " "), ""))
-    return words.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-
+    return texts.withColumn("words", F.array_remove(F.split(spaced, " "), ""))
 
-def _word_runs(width: int) -> Column:
-    """A hash of each run of ``width`` words."""
-    hashes = F.col("hashes")
-    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - width + 1, F.lit(0)))
-    return F.transform(firsts, lambda first, at: F.xxhash64(first, *(hashes[at + step] for step in range(1, width))))
 
+def _buckets(word: Column, word_hash: Column, next_hash: Column, buckets: int) -> list[Column]:
+    """The n-grams that begin with a word: itself, its pair with the next or the end, and its two outer characters.
 
-def _ngrams() -> Column:
-    """Words, word pairs, and each word's outer characters, which show shouting, numbers and markup in rare words."""
-    outlines = F.transform("words", lambda word: F.xxhash64(F.substring(word, 1, 1), F.substring(word, -1, 1)))
-    return F.concat("hashes", _word_runs(2), outlines)
+    Those show shouting, numbers and markup even in words too rare to have a ratio of their own.
+    """
+    pair = F.shiftright(word_hash, 32).bitwiseXOR(F.coalesce(next_hash, F.lit(0)))
+    outline = F.xxhash64(F.shiftleft(F.ascii(word).cast("long"), 21) + F.ascii(F.substring(word, -1, 1)))
+    return [F.pmod(ngram, F.lit(buckets)).cast("int") for ngram in (word_hash, pair, outline)]
 
 
-def _bucket(ngram: Column, buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(buckets)).cast("int")
+def _windows(hashes: Column) -> Column:
+    """A hash of each run of ``REPEAT_WINDOW`` words."""
+    later = range(1, REPEAT_WINDOW)
+    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - len(later), F.lit(0)))
+    return F.transform(firsts, lambda first, at: F.xxhash64(first, *(hashes[at + step] for step in later)))
 
 
-def _repeated_words(windows: Column) -> Column:
-    """How many words the windows that occur more than once cover."""
+def _repeated_words(windows: Column, twins: Column) -> Column:
+    """How many words are covered by the windows that occur more than once, the ``twins``."""
 
     def twice_found(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -124,7 +139,12 @@ def _repeated_words(windows: Column) -> Column:
         widths = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(widths, F.lit(0), lambda so_far, width: so_far + width)
 
+    searched = F.array_compact(F.transform(windows, lambda window, at: F.when(F.array_contains(twins, window), at)))
     placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-    # Each one-element array names its value for the next step, which would else compute it again at every use.
-    count = F.transform(F.transform(F.array(F.sort_array(placed)), twice_found), covered)[0]
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
+    starts = F.when(F.size(twins) <= FEW_REPEATS, searched).otherwise(_once(F.sort_array(placed), twice_found))
+    return F.when(F.size(twins) == 0, 0).otherwise(_once(starts, covered))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Hand a value to a function as a lambda variable, so that it is not computed again at each use."""
+    return F.transform(F.array(value), use)[0]
