@@ -154,7 +154,8 @@ def _seats(members: DataFrame, method: MinHash, passes_left: int) -> DataFrame:
         .groupBy("home", "doc", "component", "n_shingles")
         .agg(F.collect_set("value").alias("values"))
     )
-    loads = seats.groupBy("home", "component").agg(F.sum(F.col("n_shingles") + TEXT_WEIGHT).alias("load"))
+    weight = F.least(F.col("n_shingles") + TEXT_WEIGHT, F.lit(method.block_shingles))
+    loads = seats.groupBy("home", "component").agg(F.sum(weight).alias("load"))
     groups = loads.groupBy("home").agg(
         F.sum("load").alias("total"), F.max(F.struct("load", "component")).alias("largest")
     )
