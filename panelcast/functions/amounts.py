@@ -56,7 +56,7 @@ class Bands(NamedTuple):
         is_covered = " OR ".join([f"abs({amount}) = double('inf')", *(f"{_band(amount)} = {n}" for n in self.numbers)])
         parts = [
             f"CASE WHEN {_is_everyday(amount)} THEN {units} WHEN {is_covered} THEN 0 "
-            "ELSE raise_error('The amounts have changed since they were surveyed.') END"
+            "ELSE raise_error('The amounts have changed since they were measured.') END"
         ]
         digits, exponent = (f"get(split(string({amount}), 'E'), {at})" for at in (0, 1))
         for number in self.numbers:
