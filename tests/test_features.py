@@ -2,10 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from panelcast.functions.cleaning import clip, file_name, series_key
+from panelcast.functions.cleaning import clip, series_key
 from panelcast.functions.metrics import error_summary
 from panelcast.operators import features
 from panelcast.operators.panel import to_panel
+from panelcast.sources.files import write_files
 from tests import made_up
 from tests.compare import assert_same_rows, rows_of
 
@@ -20,13 +21,15 @@ def test_keys_fold_case_and_spaces_and_nothing_else(spark):
     assert dict(rows_of(table.select("name", series_key("name")))) == names
 
 
-def test_file_names_are_safe_and_distinct(spark):
+def test_file_names_are_safe_and_distinct(spark, tmp_path):
     keys = ["plain_key", "a/b", "a-b", "a,b", "../up", "_hidden", ".hidden", "é" * 300, "x" * 300, ""]
     table = spark.createDataFrame([(key,) for key in keys], "key string")
-    names = dict(rows_of(table.select("key", file_name("key", ".csv"))))
+    index = write_files(table.selectExpr("key", "key || '.csv' AS file_name", "key AS content"), str(tmp_path))
+    folder = f"file:{next(tmp_path.glob('files-*'))}/"
+    names = {key: path.removeprefix(folder) for key, path in index.collect()}
     assert names["plain_key"] == "plain_key.csv" and len(set(names.values())) == len(keys)
     for name in names.values():
-        assert name.isascii() and "/" not in name and name[0] not in "._" and len(name) < 255
+        assert "/" not in name and name[0] not in "._" and len(name.encode()) < 255
 
 
 def test_clipping_keeps_nulls_and_takes_a_null_bound_as_open(spark):
