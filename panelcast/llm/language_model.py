@@ -36,11 +36,13 @@ from panelcast.session import checkpoint, spread
 END_UNIT = 0
 OWN_UNITS = N_UNITS // 2
 ENDING_BYTES = 3
-# Weight changes travel in so many slices, which are averaged by different tasks.
+# Weight changes travel in so many slices. They are averaged in a tree, those of so many shards at a time.
 WEIGHT_SLICES = 256
+AVERAGING_FAN_IN = 1024
 
 _UNIT_TYPE = np.dtype("<u2")
 _WORD_BATCH_BYTES = 4 << 20
+_CHANGE_DDL = "shard long, slice long, tokens long, change binary"
 
 
 @dataclass(frozen=True)
@@ -182,11 +184,11 @@ def _train(encoded: DataFrame, model: MaxEnt, n_tokens: int, training: Training)
     for step in range(training.steps):
         current = encoded.sparkSession.sparkContext.broadcast(astuple(model))
         own = dealt.where(F.pmod("lot", F.lit(training.steps)) == step)
-        shards = own.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("lot").select("units")
-        changes = shards.mapInArrow(partial(_descend, current), "slice long, tokens long, change binary")
-        changes = spread(changes, "slice").sortWithinPartitions("slice")
-        if slices := sorted(changes.mapInArrow(_average, "slice long, change binary").collect()):
-            change = np.frombuffer(b"".join(row.change for row in slices), np.float32).reshape(-1, WIDTH + 1)
+        shards = own.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("lot")
+        changes = shards.mapInArrow(partial(_descend, current), _CHANGE_DDL)
+        if slices := sorted(_averaged(changes, n_shards).collect()):
+            change = np.frombuffer(b"".join(row.change for row in slices), np.float16)
+            change = change.astype(np.float32).reshape(-1, WIDTH + 1)
             model = MaxEnt(model.prior, model.weights + change[:, :WIDTH], model.uses + np.expm1(change[:, WIDTH]))
         current.destroy()
     return model
@@ -203,16 +205,27 @@ def _descend(current: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[
     if n_tokens:
         change = np.column_stack((model.weights - weights, np.log1p(model.uses - uses))).astype(np.float16)
         slices = [part.tobytes() for part in np.array_split(change, WEIGHT_SLICES)]
-        yield pa.record_batch({"slice": np.arange(len(slices)), "tokens": [n_tokens] * len(slices), "change": slices})
+        shard, tokens = (pa.repeat(value, WEIGHT_SLICES) for value in (batch["shard"][0], n_tokens))
+        yield pa.record_batch({"shard": shard, "slice": np.arange(WEIGHT_SLICES), "tokens": tokens, "change": slices})
+
+
+def _averaged(changes: DataFrame, n_shards: int) -> DataFrame:
+    """One row per slice, with the mean of the shards' changes weighted by their tokens."""
+    while n_shards > 1:
+        grouped = changes.withColumn("group", F.expr(f"shard DIV {AVERAGING_FAN_IN} * {WEIGHT_SLICES} + slice"))
+        changes = spread(grouped, "group").sortWithinPartitions("group").mapInArrow(_average, _CHANGE_DDL)
+        n_shards = math.ceil(n_shards / AVERAGING_FAN_IN)
+    return changes
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, parts in by_key(batches, "slice"):
+    for group, parts in by_key(batches, "group"):
         total, n_tokens = 0.0, 0
         for rows in by_bytes(parts, column="change"):
             for tokens, change in zip(rows["tokens"].to_pylist(), rows["change"].to_pylist()):
                 total, n_tokens = total + tokens * np.frombuffer(change, np.float16).astype(float), n_tokens + tokens
-        yield pa.record_batch({"slice": [number], "change": [(total / n_tokens).astype(np.float32).tobytes()]})
+        (shard, number), mean = divmod(group, WEIGHT_SLICES), (total / n_tokens).astype(np.float16)
+        yield pa.record_batch({"shard": [shard], "slice": [number], "tokens": [n_tokens], "change": [mean.tobytes()]})
 
 
 def _score(trained: Broadcast, masses: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

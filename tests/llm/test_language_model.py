@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.llm import language_model
 from panelcast.llm.jobs import language_model_scores
 from panelcast.llm.language_model import Training, score_documents
 from panelcast.llm.maxent import N_UNITS, MaxEnt, context_features
@@ -42,13 +43,15 @@ def test_unruly_rows_with_joined_counts_and_several_shards(spark):
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
-def test_word_order_is_learned(spark):
+def test_word_order_is_learned_through_several_levels_of_averaging(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "AVERAGING_FAN_IN", 2)
+
     def counting(first: int) -> list[str]:
         return [f"w{(first + step) % 50}" for step in range(60)]
 
     rows = [(n, " ".join(counting(n))) for n in range(300)]
     rows += [(-1, " ".join(counting(7))), (-2, " ".join(random.Random(0).sample(counting(7), 60)))]
-    scored = score_documents(frame(spark, rows), F.col("doc_id") >= 0, Training(shard_tokens=3000))
+    scored = score_documents(frame(spark, rows), F.col("doc_id") >= 0, Training(shard_tokens=2500))
     shuffled, ordered = sorted(scored.where("held_out").collect())
     assert ordered.base_score == pytest.approx(shuffled.base_score)
     assert shuffled.score < ordered.base_score < 5 * ordered.score
