@@ -12,6 +12,7 @@
 Hashes only decide where windows meet. Whether they are equal is always decided on their bytes.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,11 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import bounds_of, by_bytes, by_key, distinct, list_array, raw_texts, run_starts
+from panelcast.llm.batches import bounds_of, by_bytes, by_key, distinct, raw_texts, run_starts
 from panelcast.llm.corpus import DOC_KEY, corpus_bytes, keyed_texts, task_count
 from panelcast.llm.suffix_arrays import MAX_TEXT_BYTES, SeenWindows, anchors, fingerprints, first_windows
 
-# Long texts are cut into overlapping pieces of so many windows, which may lie in different parts.
+# Long texts are cut into overlapping pieces of so many windows, which may lie in different shards.
 PIECE_WINDOWS = 1 << 15
 # An anchor found in more shards than this gets a bucket of its own, and one more for each so many windows.
 FEW_SHARDS = 32
@@ -61,34 +62,38 @@ def remove_repeated_spans(docs: DataFrame, width: int = 100, shard_bytes: int =
         routes = routes.sort_by("anchor").combine_chunks()
         return pa.Table.from_batches([_sort_shard(shard, routes) for shard in _shards(pieces, width, shard_bytes)])
 
+    def cut(whole: pa.Table, repeats: pa.Table) -> pa.Table:
+        return _cut(whole, repeats, width)
+
     def merged(stretches: DataFrame) -> DataFrame:
         order = "bucket", F.col("doc.doc_id").asc_nulls_last(), "doc.variant", "start"
         in_buckets = stretches.repartition(n_parts, "bucket").sortWithinPartitions(*order)
         return in_buckets.mapInArrow(partial(_merge_buckets, width, shard_bytes // 2), _STRETCH_DDL)
 
-    parts = _pieces(texts, width, n_parts).groupBy("part")
+    def in_parts(rows: DataFrame) -> DataFrame:
+        part = F.pmod(F.xxhash64("doc"), F.lit(n_parts)).cast("int")
+        return rows.withColumn("part", part).repartitionById(n_parts, "part")
+
+    # All three passes over the texts read this one shuffle.
+    dealt = in_parts(texts.select("doc", "text")).groupBy("part", "doc")
+    dealt = dealt.agg(F.first("text").alias("text"), F.count("*").alias("n_rows"))
+    parts = _pieces(dealt, width).groupBy("part")
     held = parts.applyInArrow(count_anchors, "anchor long, part int, holders long, home long, windows long")
     routes = _routes(held).repartitionById(n_parts, "part").groupBy("part")
     repeats = merged(merged(parts.cogroup(routes).applyInArrow(sort_shards, _STRETCH_DDL)))
-    by_doc = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("repeats"))
-    marked = texts.join(by_doc.hint("shuffle_hash"), "doc", "left").select("doc_id", "text", "repeats")
-    return marked.mapInArrow(
-        partial(_cut, width), "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
+    cleaned = dealt.groupBy("part").cogroup(in_parts(repeats.select("doc", "start", "windows")).groupBy("part"))
+    cleaned = cleaned.applyInArrow(
+        cut, "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary, n_rows long"
     )
+    return cleaned.withColumn("n_rows", F.explode(F.sequence(F.lit(1), "n_rows"))).drop("n_rows")
 
 
-def _pieces(texts: DataFrame, width: int, n_parts: int) -> DataFrame:
-    """Pieces of the texts in which each window starts exactly once, a ``part`` of them in each partition."""
-    starts = F.sequence(F.lit(0).cast("long"), F.length("text") - width, F.lit(PIECE_WINDOWS))
-    pieces = texts.where(F.length("text") >= width).withColumn("start", F.explode(starts))
-    pieces = pieces.select(
-        F.pmod(F.xxhash64("doc", "start"), F.lit(n_parts)).cast("int").alias("part"),
-        "doc",
-        "start",
-        F.substring("text", F.col("start").cast("int") + 1, PIECE_WINDOWS + width - 1).alias("text"),
-    )
-    copy = F.row_number().over(Window.partitionBy("part", "doc", "start").orderBy("start"))
-    return pieces.repartitionById(n_parts, "part").withColumn("copy", copy).where("copy = 1").drop("copy")
+def _pieces(texts: DataFrame, width: int) -> DataFrame:
+    """Pieces of the texts in which each window starts exactly once."""
+    last = F.length("text") - width
+    starts = F.when(last >= 0, F.sequence(F.lit(0).cast("long"), last, F.lit(PIECE_WINDOWS)))
+    piece = F.substring("text", F.col("start").cast("int") + 1, PIECE_WINDOWS + width - 1)
+    return texts.withColumn("start", F.explode(starts)).select("part", "doc", "start", piece.alias("text"))
 
 
 def _routes(held: DataFrame) -> DataFrame:
@@ -213,26 +218,28 @@ def _last_buckets(run: _Shard, bucket: int) -> np.ndarray | int:
     return np.where(n_buckets > 1, (bucket >> _SALT_BITS << _SALT_BITS) + salts, _SETTLED)
 
 
-def _cut(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches):
-        edges, n_spans, kept = [], [], []
-        for text, repeats in zip(raw_texts(batch["text"]), batch["repeats"].to_pylist()):
-            own = []
-            for repeat in repeats or ():
-                end = repeat["start"] + repeat["windows"] + width - 1
-                if own and repeat["start"] <= own[-1]:
-                    own[-1] = end
-                else:
-                    own += [repeat["start"], end]
-            kept.append(b"".join(text[start:end] for start, end in zip([0, *own[1::2]], [*own[::2], len(text)])))
-            n_spans.append(len(own) // 2)
-            edges += own
-        spans = pa.StructArray.from_arrays([pa.array(edges[side::2], pa.int64()) for side in (0, 1)], ["start", "end"])
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
-                "removed": list_array(n_spans, spans),
-                "kept": pa.array(kept, pa.binary()),
-            }
-        )
+def _cut(whole: pa.Table, repeats: pa.Table, width: int) -> pa.Table:
+    """A part's texts without their repeats."""
+    repeats, edges_of = repeats.sort_by("start").flatten(), defaultdict(list)
+    columns = (repeats[name].to_pylist() for name in ("doc.doc_id", "doc.variant", "start", "windows"))
+    for doc_id, variant, start, windows in zip(*columns):
+        edges, end = edges_of[doc_id, variant], start + windows + width - 1
+        if edges and start <= edges[-1]:
+            edges[-1] = end
+        else:
+            edges += [start, end]
+
+    whole, removed, kept = whole.flatten(), [], []
+    for key, text in zip(zip(whole["doc.doc_id"].to_pylist(), whole["doc.variant"].to_pylist()), whole["text"]):
+        starts, ends, text = edges_of[key][::2], edges_of[key][1::2], text.as_py()
+        removed.append(list(zip(starts, ends)))
+        kept.append(b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])))
+    return pa.table(
+        {
+            "doc_id": whole["doc.doc_id"],
+            "n_bytes": pc.binary_length(whole["text"]).cast(pa.int64()),
+            "removed": pa.array(removed, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
+            "kept": pa.array(kept, pa.binary()),
+            "n_rows": whole["n_rows"],
+        }
+    )

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from panelcast.llm.batches import GOLDEN, octets, run_starts
+from panelcast.llm.batches import GOLDEN, octets
 
 # Two ranks and a position share one 64-bit sort key.
 POSITION_BITS = 21
@@ -32,11 +32,12 @@ def suffix_array(text: bytes) -> np.ndarray:
         opens = np.ones(len(keys) + 1, bool)
         np.not_equal(keys[1:], keys[:-1], out=opens[1:-1])
         groups = np.maximum.accumulate(slots * opens[:-1]) + 1
-        order[slots], rank[suffixes] = suffixes, groups
+        rank[suffixes] = groups.astype(np.int32)
         unsorted = np.flatnonzero(~(opens[:-1] & opens[1:]))
         slots, suffixes = slots[unsorted], suffixes[unsorted]
-        keys = (groups[unsorted] << POSITION_BITS | rank[suffixes + depth]) << POSITION_BITS | suffixes
+        keys = (groups[unsorted] << POSITION_BITS | rank[depth:].take(suffixes)) << POSITION_BITS | suffixes
         depth *= 2
+    order[rank[:size] - 1] = np.arange(size)
     return order
 
 
@@ -47,30 +48,37 @@ def common_prefixes(text: bytes, order: np.ndarray, limit: int) -> np.ndarray:
     The text is cut into short lanes that all take that step together, eight bytes at a time.
     """
     size, eight = len(text), octets(text).copy()
-    neighbour, shared = np.empty(size, np.int64), np.empty(size, np.int64)
-    neighbour[order] = np.concatenate(([size], order))[:-1]
-    most = np.minimum(size - np.maximum(np.arange(size), neighbour), limit)
+
+    def agreeing(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        difference = eight.take(one) ^ eight.take(other)
+        return np.bitwise_count(~difference & (difference - 1)) >> 3
+
+    neighbour, shared = np.empty(size, np.int32), np.empty(size, np.int32)
+    neighbour[order[:1]], neighbour[order[1:]] = size, order[:-1].astype(np.int32)
     known = np.zeros(size // _LANE + 1, np.int64)
     for step in range(_LANE):
-        here, there, bound = np.arange(step, size, _LANE), neighbour[step::_LANE], most[step::_LANE]
+        here, there = np.arange(step, size, _LANE), neighbour[step::_LANE].astype(np.int64)
+        bound = np.minimum(size - np.maximum(here, there), limit)
         known = np.maximum(known[: len(here)] - 1, 0)
-        going = np.flatnonzero(known < bound)
+        gained = agreeing(here + known, there + known)
+        known += gained
+        going = np.flatnonzero((gained == 8) & (known < bound))
         while len(going):
             reached = known[going]
-            difference = eight[here[going] + reached] ^ eight[there[going] + reached]
-            known[going] = reached + (np.bitwise_count(~difference & (difference - 1)) >> 3)
-            going = going[difference == 0]
-            going = going[known[going] < bound[going]]
+            gained = agreeing(here[going] + reached, there[going] + reached)
+            known[going] = reached = reached + gained
+            going = going[(gained == 8) & (reached < bound[going])]
         shared[step::_LANE] = known = np.minimum(known, bound)
-    return shared[order]
+    return shared.take(order)
 
 
 def first_windows(text: bytes, is_window: np.ndarray, width: int) -> np.ndarray:
     """Where each different window of ``width`` bytes first starts, in the windows' sorted order."""
     order = suffix_array(text)
     classes = np.cumsum(common_prefixes(text, order, width) < width, dtype=np.int32)
-    counted = is_window[order]
-    return np.minimum.reduceat(order[counted], run_starts(classes[counted]))
+    counted, firsts = is_window.take(order), np.full(len(text) + 1, len(text))
+    np.minimum.at(firsts, classes[counted], order[counted])
+    return firsts[firsts < len(text)]
 
 
 class SeenWindows:
@@ -88,11 +96,9 @@ class SeenWindows:
         while len(going):
             middle = (low[going] + high[going]) >> 1
             sought, found = self._windows(text, starts[going]), self._windows(self.text, self.starts[middle])
-            first_difference = np.arange(len(going)), (sought != found).argmax(axis=1)
-            sought, found = sought[first_difference], found[first_difference]
-            is_new[going] = sought != found
-            low[going] = np.where(sought >= found, middle + 1, low[going])
-            high[going] = np.where(sought <= found, middle, high[going])
+            is_after, is_before = sought > found, sought < found
+            is_new[going] = is_after | is_before
+            low[going[~is_before]], high[going[~is_after]] = middle[~is_before] + 1, middle[~is_after]
             going = going[low[going] < high[going]]
         self.starts = np.insert(self.starts, low[is_new], starts[is_new] + len(self.text))
         self.heads = np.insert(self.heads, low[is_new], heads[is_new])
@@ -100,7 +106,7 @@ class SeenWindows:
         return starts[is_new]
 
     def _windows(self, text: bytes, starts: np.ndarray) -> np.ndarray:
-        return np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), self.width)[starts]
+        return np.ndarray(len(text) - self.width + 1, f"S{self.width}", text, strides=1)[starts]
 
 
 def fingerprints(text: bytes, width: int) -> np.ndarray:
