@@ -8,7 +8,7 @@ from panelcast.operators.learners import Ridge, fit_series, train
 from panelcast.operators.panel import keyed_reports
 from panelcast.operators.replay import replay_forecasts
 from panelcast.operators.series_tasks import cut_to_last_window, pack_series
-from panelcast.plans.inputs import read_lagged, read_model_inputs, read_saved_pairs
+from panelcast.plans.inputs import read_lagged, read_model_inputs, read_pairs_for_feed, read_saved_pairs
 from panelcast.schema import ENRICHED, FEED
 from panelcast.session import checkpoint, output_folder
 from panelcast.sources.model_store import ModelStore
@@ -40,7 +40,7 @@ def replay_forecast_history(
 ) -> DataFrame:
     """The audit job: every month's forecast from only the readings received by then, beside the final value."""
     reports = keyed_reports(read_table(spark, data_dir, "readings"))
-    history = replay_forecasts(reports, read_saved_pairs(spark, data_dir, trained_dir))
+    history = replay_forecasts(reports, read_pairs_for_feed(spark, data_dir, trained_dir))
     return save(history, f"{output_folder(spark, out_dir)}/forecast_history")
 
 

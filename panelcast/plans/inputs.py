@@ -10,6 +10,8 @@ Jobs that train or run models take a ``panel``, which says where their rows come
 * a path or pattern that ends in ``.csv``: combined CSV files from elsewhere.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from panelcast.sources.panel_files import own_series
 from panelcast.sources.panel_outputs import PanelOutputs, without_bad_lines
 from panelcast.sources.tables import MissingInput, OnMissing, read_table
 
+log = logging.getLogger(__name__)
+
 
 def read_panel(spark: SparkSession, data_dir: str, panel: str = FEED, on_missing: OnMissing = "error") -> DataFrame:
     """One current row per series and date."""
@@ -73,6 +77,14 @@ def read_saved_pairs(spark: SparkSession, data_dir: str, trained_dir: str | None
     return resolve(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "saved_scalers"))
 
 
+def read_pairs_for_feed(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
+    """The pairs for a job that can only run them on the raw feed, with a warning if some learned from other rows."""
+    pairs = read_saved_pairs(spark, data_dir, trained_dir)
+    if trained_dir and (n_others := pairs.where(F.col("panel") != FEED).count()):
+        log.warning("%d models in %s learned from another panel than the feed they will get.", n_others, trained_dir)
+    return pairs
+
+
 def read_model_inputs(
     spark: SparkSession, data_dir: str, trained_dir: str | None = None, panel: str | None = None
 ) -> tuple[DataFrame, DataFrame]:

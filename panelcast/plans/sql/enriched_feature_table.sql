@@ -7,4 +7,4 @@ FROM (
     FROM build_enriched_panel
     WINDOW w AS (PARTITION BY series_key ORDER BY obs_date)
 )
-WHERE COLUMNS(*) IS NOT NULL
+WHERE COLUMNS(*) IS NOT NULL AND isfinite(gdp_per_capita)

@@ -7,7 +7,7 @@ from panelcast.operators.enrich import enrich_gdp
 from panelcast.operators.features import add_lags, latest_windows
 from panelcast.operators.inference import forecast_next_month
 from panelcast.operators.panel import keyed_reports, report_groups
-from panelcast.plans.inputs import read_indicator_lookup, read_saved_pairs
+from panelcast.plans.inputs import read_indicator_lookup, read_pairs_for_feed
 from panelcast.session import checkpoint, output_folder
 from panelcast.sources.panel_table import PanelTable
 from panelcast.sources.store import StoredTable, replace_by
@@ -107,6 +107,6 @@ def stream_next_month_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_dir: str | None = None
 ) -> DataFrame:
     """Keep every series' next-month forecast up to date as new and restated readings stream in."""
-    pairs = read_saved_pairs(spark, data_dir, trained_dir)
+    pairs = read_pairs_for_feed(spark, data_dir, trained_dir)
     job = NextMonthForecasts(spark, f"{output_folder(spark, out_dir)}/forecast_stream", pairs)
     return catch_up(job, spark, data_dir)
