@@ -31,6 +31,8 @@ TEXT_WEIGHT = 250
 # A larger one is first merged within its blocks, at most so many times, each time dealt anew.
 FEW_BLOCKS = 3
 MERGING_PASSES = 3
+# Texts are sieved by a hash with so many values before they are shuffled to their sketches. It bounds a broadcast.
+SIEVE_SLOTS = 1 << 22
 _NO_VALUE = np.iinfo(np.int32).max
 
 
@@ -95,8 +97,8 @@ def _components(texts: DataFrame, method: MinHash) -> tuple[DataFrame, DataFrame
         sets.selectExpr("digest", "doc.doc_id AS other"), "digest"
     )
 
-    members = texts.select("doc", "text").join(_listed_values(sets, method).hint("shuffle_hash"), "doc")
-    members = checkpoint(members.dropDuplicates(["doc"]).withColumn("component", F.col("doc.doc_id")))
+    members = _with_texts(checkpoint(_listed_values(sets, method)), texts)
+    members = checkpoint(members.withColumn("component", F.col("doc.doc_id")))
     links = copies.select("node", "other")
     for passes_left in reversed(range(MERGING_PASSES + 1)):
         seats = checkpoint(_seats(members, method, passes_left))
@@ -142,6 +144,12 @@ def _listed_values(sets: DataFrame, method: MinHash) -> DataFrame:
     return listed.where("n_listed > 0").select("doc", "n_shingles", values.alias("values"))
 
 
+def _with_texts(listed: DataFrame, texts: DataFrame) -> DataFrame:
+    slot = F.pmod(F.xxhash64("doc"), F.lit(SIEVE_SLOTS)).alias("slot")
+    sieved = texts.select("doc", "text", slot).join(F.broadcast(listed.select(slot).distinct()), "slot", "semi")
+    return sieved.drop("slot").join(listed.hint("shuffle_hash"), "doc").dropDuplicates(["doc"])
+
+
 def _seats(members: DataFrame, method: MinHash, passes_left: int) -> DataFrame:
     """Each text's place in each group, or ``home``: its ``values`` there, and the ``tiles`` it must be sent to.
 
