@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.corpus import lookup
 from panelcast.session import checkpoint
 
 
@@ -16,11 +17,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     edges = checkpoint(edges.where("node > other"))
     while True:
-        parents = checkpoint(edges.groupBy("node").agg(F.min("other").alias("parent")))
-        handed = edges.join(parents, "node").where("other > parent")
+        parents = edges.groupBy("node").agg(F.min("other").alias("parent"))
+        handed = lookup(edges, parents, "node").where("other > parent")
         handed = handed.selectExpr("other AS node", "parent AS other", "true AS changed").distinct()
-        moved = parents.join(parents.toDF("parent", "grandparent"), "parent", "left")
+        moved = lookup(parents, parents.toDF("parent", "grandparent"), "parent", "left")
         moved = moved.selectExpr("node", "coalesce(grandparent, parent) AS other", "grandparent IS NOT NULL AS changed")
         edges = checkpoint(moved.unionByName(handed))
         if not edges.where("changed").count():
-            return parents.toDF("node", "component")
+            return edges.selectExpr("node", "other AS component")

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.session import checkpoint, parallelism
+from panelcast.functions.barrier import computed_once
+from panelcast.session import parallelism
 from panelcast.sources.tables import input_present
 
 CORPUS_TABLES = {
@@ -68,6 +69,6 @@ def lookup(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") ->
     """Join rows, of which any share may have one key, to a ``summary`` with one row per key.
 
     Spark splits the hot partitions of a join only if both sides come straight from a shuffle, which the result of
-    an aggregation on the same key does not. So the summary is written out first.
+    an aggregation on the same key does not. Behind a generator the summary is shuffled anew, and the split applies.
     """
-    return rows.join(checkpoint(summary), key, how)
+    return rows.join(summary.select(computed_once(*summary.columns)), key, how)
