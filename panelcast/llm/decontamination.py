@@ -5,12 +5,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import AT_PUNCTUATION, by_bytes, list_array, places_in, split_words
-from panelcast.llm.corpus import DOC_KEY, keyed_texts
+from panelcast.llm.batches import AT_PUNCTUATION, by_bytes, distinct, list_array, places_in, split_words
+from panelcast.llm.corpus import DOC_KEY, keyed_texts, lookup
 from panelcast.llm.tiling import greedy_tiles
 from panelcast.session import checkpoint, spread
 
@@ -30,7 +31,8 @@ def find_contamination(
     the tiles cover ``min_coverage`` of the item, or if one of them has ``long_tile`` words.
 
     Returns ``doc_id``, ``item_id``, ``item_words``, ``covered_words``, ``coverage`` and the ``tiles`` (``item_start``,
-    ``doc_start`` and ``length``, in words). Only seeds that pass a Bloom filter are shuffled, never texts.
+    ``doc_start`` and ``length``, in words). Only seeds that pass a Bloom filter are shuffled, never texts. Pairs are
+    found through each item's rarer seeds, so a stock phrase does not pair all the items and documents that hold it.
 
     Null and empty texts, and others shorter than a seed, match nothing; long ones are searched whole. Rows that are
     equal in id and text are reported once. A null id is reported as null.
@@ -40,16 +42,22 @@ def find_contamination(
     )
     items = checkpoint(items.dropDuplicates(["item"]).where(F.size("words") >= seed_words))
     item_seeds = items.select("item", F.size("words").alias("item_words"), F.posexplode("seeds").alias("at", "seed"))
-    item_seeds = checkpoint(item_seeds.groupBy("item", "item_words", "seed").agg(F.min("at").alias("item_at")))
 
     sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
-    doc_seeds = _folded(docs).mapInArrow(
-        partial(_doc_seeds, seed_words, sieve), f"doc {DOC_KEY}, seed long, doc_at long"
+    doc_seeds = checkpoint(
+        _folded(docs).mapInArrow(partial(_doc_seeds, seed_words, sieve), f"doc {DOC_KEY}, seed long, doc_at long")
     )
+    shared = checkpoint(lookup(item_seeds, doc_seeds.groupBy("seed").count(), "seed"))
+    by_item = shared.groupBy("item", "item_words").agg(F.collect_list(F.struct("at", "seed", "count")).alias("shared"))
+    probes = by_item.mapInArrow(partial(_probes, seed_words, min_coverage, long_tile), f"item {DOC_KEY}, seed long")
+    candidates = doc_seeds.join(probes.hint("shuffle_hash"), "seed").select("doc", "item").distinct()
+    firsts = shared.groupBy("item", "item_words", "seed").agg(F.min("at").alias("item_at"))
+
     # A tile of n words holds n - seed_words + 1 seeds, which rules out most pairs that share some by chance.
     hits = F.size("hits")
     pairs = (
-        doc_seeds.join(item_seeds, "seed")
+        candidates.join(firsts, "item")
+        .join(doc_seeds, ["doc", "seed"])
         .groupBy("doc", "item", "item_words")
         .agg(F.sort_array(F.collect_set(F.array("doc_at", "item_at"))).alias("hits"))
         .where((hits * seed_words >= min_coverage * F.col("item_words")) | (hits + seed_words > long_tile))
@@ -66,6 +74,21 @@ def find_contamination(
     return leaks.select("doc_id", "item_id", "item_words", "covered_words", "coverage", "tiles")
 
 
+def probe_places(counts: np.ndarray, seed_words: int, min_coverage: float, long_tile: int) -> np.ndarray:
+    """Which of an item's seeds to search for, given how often the corpus holds each: every leak has one of them.
+
+    The commonest are left out while they cover too few words for a leak, but for the rarest in each long tile.
+    """
+    rank = np.argsort(np.argsort(counts, kind="stable"))
+    commonest_over_word = sliding_window_view(np.pad(rank, seed_words - 1), seed_words).max(axis=1)
+    n_words = len(commonest_over_word)
+    needed = int(np.clip(min_coverage * n_words, 1, n_words))
+    chosen = rank <= np.sort(commonest_over_word)[-needed]
+    if (tile_seeds := max(1, long_tile - seed_words + 1)) <= len(rank):
+        chosen |= np.isin(rank, sliding_window_view(rank, tile_seeds).min(axis=1))
+    return chosen & (counts > 0)
+
+
 def _folded(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).select("doc", F.lower("text").alias("text"))
 
@@ -96,6 +119,21 @@ def _doc_seeds(seed_words: int, sieve: Broadcast, batches: Iterator[pa.RecordBat
         yield pa.record_batch({"doc": docs, "seed": seeds[passed], "doc_at": places_in(counts)[passed]})
 
 
+def _probes(
+    seed_words: int, min_coverage: float, long_tile: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def of_item(item_words: int, shared: pa.ListScalar) -> np.ndarray:
+        places, seeds, found = (field.to_numpy() for field in shared.values.flatten())
+        counts = np.zeros(item_words - seed_words + 1, np.int64)
+        counts[places] = found
+        return distinct(seeds[probe_places(counts, seed_words, min_coverage, long_tile)[places]])
+
+    for batch in filter(len, batches):
+        seeds = list(map(of_item, batch["item_words"].to_pylist(), batch["shared"]))
+        items = batch["item"].take(np.repeat(np.arange(len(batch)), list(map(len, seeds))))
+        yield pa.record_batch({"item": items, "seed": np.concatenate(seeds)})
+
+
 def _tile(seed_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = zip(batch["words"], batch["hits"])
