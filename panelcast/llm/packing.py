@@ -1,5 +1,6 @@
 """Packing tokenised documents into training sequences by Karmarkar-Karp multiway differencing."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from typing import NamedTuple
@@ -16,6 +17,9 @@ from panelcast.llm.word_encoder import ID_TYPE, WordEncoder
 
 # A sequence's id is its pool's number times this, plus its number in the pool.
 SEQUENCES_PER_POOL = 1 << 32
+# Windows are added after a pass that leaves this share of the excess: enough for it, and one per so many overfull.
+STALLED_SHARE = 0.95
+OVERFULL_PER_NEW_WINDOW = 64
 _NUMBER_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 
 
@@ -74,14 +78,28 @@ def plan_sequences(doc_lengths: Sequence[int], capacity: int) -> list[list[Piece
         full += [[Piece(document, start, capacity)] for start in range(0, whole, capacity)]
         if whole < length:
             ends.append(Piece(document, whole, length - whole))
-    lengths = [piece.length for piece in ends]
-    n_windows = -(-sum(lengths) // capacity)
-    while True:
-        windows = balance(lengths, n_windows)
-        excess = sum(max(0, load - capacity) for load, _ in windows)
-        if not excess:
-            return full + [[ends[item] for item in sorted(items)] for _, items in windows]
-        n_windows += 1 + max(excess // capacity, n_windows // 250)
+    windows = fill_windows([piece.length for piece in ends], capacity)
+    return full + [[ends[item] for item in sorted(items)] for items in windows]
+
+
+def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
+    """Share items of at most ``capacity`` among few windows that keep within it; gives each window's items.
+
+    All items are first balanced over the fewest windows that could hold them. Overfull windows are then differenced
+    again, each with one of the emptiest. Whenever that stops helping and capacity is still exceeded, the count rises.
+    """
+    windows, earlier_excess = balance(lengths, -(-sum(lengths) // capacity)), math.inf
+    while overflows := [load - capacity for load, _ in windows if load > capacity]:
+        excess = sum(overflows)
+        if excess > STALLED_SHARE * earlier_excess:
+            windows += [(0, [])] * (1 + max(excess // capacity, len(overflows) // OVERFULL_PER_NEW_WINDOW))
+        windows, earlier_excess = sorted(windows), excess
+        for rank in range(min(len(overflows), len(windows) // 2)):
+            items = windows[rank][1] + windows[~rank][1]
+            halves = sorted(balance([lengths[item] for item in items], 2))
+            if halves[1][0] < windows[~rank][0]:
+                windows[rank], windows[~rank] = ((load, [items[at] for at in own]) for load, own in halves)
+    return [items for _, items in windows if items]
 
 
 def balance(lengths: Sequence[int], n_windows: int) -> list[tuple[int, list[int]]]:
