@@ -1,8 +1,7 @@
 """Greedy string tiling with running Karp-Rabin matching, after Wise (1993)."""
 
-from collections import defaultdict
+from collections import deque
 from collections.abc import Iterator, Sequence
-from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 _BASE, _MODULUS = 1_000_003, (1 << 61) - 1
@@ -20,28 +19,15 @@ def greedy_tiles(item: Sequence[int], doc: Sequence[int | None], min_length: int
     """Mark the longest match of unmarked tokens again and again, until none has ``min_length`` tokens.
 
     No token is used twice, and ``None`` matches nothing. Of equally long matches the first in the item is taken,
-    then the first in the document. The search length halves from pass to pass, so long copies are marked before
-    short seeds are looked for.
+    then the first in the document. Each tile length costs a few linear scans. Matching places are never paired up,
+    which would be quadratic where both texts repeat themselves, as tables of zeros do.
     """
     item, doc, tiles = list(item), list(doc), []
-    search = max(min_length, min(len(item), len(doc)))
-    while True:
-        matches = [(-length, *starts) for *starts, length in _maximal_matches(item, doc, search)]
-        heapify(matches)
-        while matches:
-            negated, item_start, doc_start = heappop(matches)
-            match = Tile(item_start, doc_start, -negated)
-            parts = list(_unmarked_parts(match, item, doc))
-            if parts == [match]:
-                tiles.append(match)
-                item[item_start : item_start - negated] = doc[doc_start : doc_start - negated] = [None] * -negated
-                continue
-            for *starts, length in parts:
-                if length >= search:
-                    heappush(matches, (-length, *starts))
-        if search == min_length:
-            return sorted(tiles)
-        search = max(min_length, search // 2)
+    longest_left = min(len(item), len(doc))
+    while length := _longest_match(item, doc, min_length, longest_left):
+        tiles += _mark_matches(item, doc, length)
+        longest_left = length - 1
+    return sorted(tiles)
 
 
 def _running_hashes(tokens: list, width: int) -> Iterator[tuple[int, int]]:
@@ -57,29 +43,40 @@ def _running_hashes(tokens: list, width: int) -> Iterator[tuple[int, int]]:
             yield at - width + 1, value
 
 
-def _maximal_matches(item: list, doc: list, search: int) -> Iterator[Tile]:
-    starts = defaultdict(list)
-    for start, value in _running_hashes(item, search):
-        starts[value].append(start)
-    for doc_start, value in _running_hashes(doc, search) if starts else ():
-        for item_start in starts.get(value, ()):
-            if not _agree(item, item_start - 1, doc, doc_start - 1):
-                length = 0
-                while _agree(item, item_start + length, doc, doc_start + length):
-                    length += 1
-                if length >= search:
-                    yield Tile(item_start, doc_start, length)
-
-
-def _agree(item: list, item_at: int, doc: list, doc_at: int) -> bool:
-    inside = 0 <= item_at < len(item) and 0 <= doc_at < len(doc)
-    return inside and doc[doc_at] is not None and item[item_at] == doc[doc_at]
-
-
-def _unmarked_parts(match: Tile, item: list, doc: list) -> Iterator[Tile]:
-    begun = 0
-    for step in range(match.length + 1):
-        if step == match.length or not _agree(item, match.item_start + step, doc, match.doc_start + step):
-            if step > begun:
-                yield Tile(match.item_start + begun, match.doc_start + begun, step - begun)
-            begun = step + 1
+def _longest_match(item: list, doc: list, least: int, most: int) -> int:
+    """The greatest width at which the texts share a hash, by bisection, or 0. A whole copy is found at once."""
+    found, width = 0, most
+    while least <= most:
+        wanted = {value for _, value in _running_hashes(item, width)}
+        if wanted and any(value in wanted for _, value in _running_hashes(doc, width)):
+            found, least = width, width + 1
+        else:
+            most = width - 1
+        width = (least + most) // 2
+    return found
+
+
+def _mark_matches(item: list, doc: list, length: int) -> list[Tile]:
+    """Mark matches of one length in both texts. Hashes propose them, and the tokens decide."""
+
+    # A new tile is as long as the runs that it overlaps, so it covers one of their ends.
+    def is_marked(tokens: list, start: int) -> bool:
+        return tokens[start] is None or tokens[start + length - 1] is None
+
+    runs, tiles = list(_running_hashes(item, length)), []
+    doc_starts = {value: deque() for _, value in runs}
+    for doc_start, value in _running_hashes(doc, length):
+        if value in doc_starts:
+            doc_starts[value].append(doc_start)
+    for item_start, value in runs:
+        proposed = doc_starts[value]
+        while proposed and is_marked(doc, proposed[0]):
+            proposed.popleft()
+        if is_marked(item, item_start):
+            continue
+        for doc_start in proposed:
+            if doc[doc_start : doc_start + length] == item[item_start : item_start + length]:
+                item[item_start : item_start + length] = doc[doc_start : doc_start + length] = [None] * length
+                tiles.append(Tile(item_start, doc_start, length))
+                break
+    return tiles
