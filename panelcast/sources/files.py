@@ -1,7 +1,8 @@
 """Loose files: landed CSV and JSON files read in the shape of the input tables, and one file written per row.
 
 Any name survives the round trip. Characters that file systems or Spark's readers do not take are spelled ``%XX`` on
-disk. A name that is then too long is replaced by its digest, and a ``.name`` file beside it holds the real one.
+disk. A name that is then too long, or is nothing but an extension, is replaced by its digest, and a ``.name`` file
+beside it holds the real one.
 """
 
 import hashlib
@@ -25,6 +26,7 @@ NAME_FILE_SUFFIX = ".name"
 
 # Spark skips files that begin with a dot or an underscore, and reads brackets and the like as patterns.
 _UNSAFE = re.compile(r'^[._]|[\x00-\x1f\x7f%/\\:*?"<>|\[\]{}]')
+_EXTENSION = re.compile(r"(\.\w{1,8})?\Z")
 _LISTING_DDL = "path string, modificationTime timestamp, content binary"
 
 
@@ -83,8 +85,9 @@ def write_files(files: DataFrame, path: str) -> DataFrame:
 
         def put_named(name: str, content: pa.Scalar) -> str:
             on_disk = _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
-            if not 0 < len(on_disk.encode()) <= MAX_NAME_BYTES:
-                on_disk = "%%" + hashlib.sha256(name.encode()).hexdigest() + re.search(r"(\.\w{1,8})?$", on_disk)[0]
+            extension = _EXTENSION.search(name)[0]
+            if not (0 < len(on_disk.encode()) <= MAX_NAME_BYTES and on_disk.endswith(extension)):
+                on_disk = "%%" + hashlib.sha256(name.encode()).hexdigest() + extension
                 put(on_disk + NAME_FILE_SUFFIX, name.encode())
             return put(on_disk, content.as_buffer())
 

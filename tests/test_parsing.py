@@ -127,6 +127,14 @@ def test_any_key_comes_back_from_its_file(spark, tmp_path):
     assert {f"{key}_timeseries.csv" for key in plain} <= {path.name for path in tmp_path.rglob("*.csv")}
 
 
+def test_any_code_comes_back_from_its_response_file(spark, tmp_path):
+    codes = ["", ".", "_", "DEU", "deu", "A/B", ".json", "X" * 300]
+    bodies = [(f"{code}.json", f"[{number}]") for number, code in enumerate(codes)]
+    index = files.write_files(spark.createDataFrame(bodies, "file_name string, content string"), str(tmp_path))
+    responses = files.read_responses(spark, index.first().path.rpartition("/")[0])
+    assert_same_rows(responses.selectExpr("indicator_code || '.json'", "body"), bodies)
+
+
 def test_missing_loose_files_stop_or_are_skipped(spark, tmp_path):
     with pytest.raises(MissingInput):
         files.read_panel_files(spark, f"{tmp_path}/*.csv")
