@@ -10,11 +10,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.cleaning import finite
 from panelcast.operators.asof import pick_match
 from panelcast.operators.ordered import OrderedGroups
 from panelcast.schema import MEASURES
 
 TOLERANCE = timedelta(days=400)
+GDP_LOOKUP = "gdp_lookup"
 
 
 def place_indicators(places: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -75,6 +77,20 @@ def enrich_panel(panel: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def with_gdp_lookup(pairs: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Give each series' model its place's yearly GDP, in the struct ``GDP_LOOKUP``, so that they are read together."""
+    own = F.struct("gdp_factor", "records", "n_earlier").alias(GDP_LOOKUP)
+    return pairs.join(lookup.select("series_key", own), "series_key", "left")
+
+
+def enrich_for_models(rows: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows, enriched in the series whose model carries a ``GDP_LOOKUP``, and the models without that column."""
+    if GDP_LOOKUP not in pairs.columns:
+        return rows, pairs
+    enriched = enrich_gdp(rows, pairs.select("series_key", f"{GDP_LOOKUP}.*"))
+    return enriched.withColumn("gdp_per_capita", finite("gdp_per_capita")).select(rows.columns), pairs.drop(GDP_LOOKUP)
+
+
 def coverage(panel: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per series, how many rows take the indicator (and from the future), their own GDP, or have none."""
     return (

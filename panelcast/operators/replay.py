@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.kernels.series import Series
+from panelcast.operators.enrich import enrich_for_models
 from panelcast.operators.latest import newest
 from panelcast.operators.panel import PANEL_KEY
 from panelcast.operators.saved import with_saved_pair
@@ -23,6 +24,7 @@ def replay_forecasts(reports: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     issued = reports.withColumn("issue_date", F.expr("last_day(date(received_at))"))
     changes = newest(issued, [*PANEL_KEY, "issue_date"], ["received_at", "report_id"])
+    changes, pairs = enrich_for_models(changes, pairs)
     change = f"struct(unix_date(issue_date) AS issue, unix_date(obs_date) AS day, array({', '.join(MEASURES)}) AS row)"
     packed = (
         spread(changes, "series_key")

@@ -36,11 +36,18 @@ def forecast_with_saved_models(
 
 
 def replay_forecast_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trained_dir: str | None = None,
+    enriched: bool = False,
 ) -> DataFrame:
-    """The audit job: every month's forecast from only the readings received by then, beside the final value."""
+    """The audit job: every month's forecast from only the readings received by then, beside the final value.
+
+    Models that learned from the enriched feed, or all if ``enriched``, get yearly GDP as it is known today.
+    """
     reports = keyed_reports(read_table(spark, data_dir, "readings"))
-    history = replay_forecasts(reports, read_pairs_for_feed(spark, data_dir, trained_dir))
+    history = replay_forecasts(reports, read_pairs_for_feed(spark, data_dir, trained_dir, enriched))
     return save(history, f"{output_folder(spark, out_dir)}/forecast_history")
 
 

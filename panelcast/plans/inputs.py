@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.allocation import clean_budgets, clean_lines
-from panelcast.operators.enrich import enrich_panel, place_indicators
+from panelcast.operators.enrich import enrich_panel, place_indicators, with_gdp_lookup
 from panelcast.operators.features import add_lags, complete_rows, label_splits
 from panelcast.operators.panel import to_panel
 from panelcast.operators.saved import resolve
@@ -77,12 +77,27 @@ def read_saved_pairs(spark: SparkSession, data_dir: str, trained_dir: str | None
     return resolve(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "saved_scalers"))
 
 
-def read_pairs_for_feed(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
-    """The pairs for a job that can only run them on the raw feed, with a warning if some learned from other rows."""
+def read_pairs_for_feed(
+    spark: SparkSession, data_dir: str, trained_dir: str | None = None, enriched: bool = False
+) -> DataFrame:
+    """The pairs for a job that follows the feed report by report, ready for :func:`enrich.enrich_for_models`.
+
+    Those that learned from the enriched feed, or all if ``enriched``, carry their yearly GDP. Files and stored panels
+    cannot be followed, so their models get the feed, with a warning.
+    """
     pairs = read_saved_pairs(spark, data_dir, trained_dir)
-    if trained_dir and (n_others := pairs.where(F.col("panel") != FEED).count()):
+    if enriched:
+        return with_gdp_lookup(pairs, read_indicator_lookup(spark, data_dir))
+    if not trained_dir:
+        return pairs
+    origins = trained_store(spark, trained_dir).origins()
+    n_models = dict(origins.groupBy("panel").count().collect())
+    if n_others := sum(count for panel, count in n_models.items() if panel not in (FEED, ENRICHED)):
         log.warning("%d models in %s learned from another panel than the feed they will get.", n_others, trained_dir)
-    return pairs
+    if ENRICHED not in n_models:
+        return pairs
+    wanted = origins.where(F.col("panel") == ENRICHED)
+    return with_gdp_lookup(pairs, read_indicator_lookup(spark, data_dir).join(wanted, "series_key", "semi"))
 
 
 def read_model_inputs(

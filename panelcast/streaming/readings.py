@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.cleaning import series_bucket
-from panelcast.operators.enrich import enrich_gdp
+from panelcast.operators.enrich import enrich_for_models, enrich_gdp
 from panelcast.operators.features import add_lags, latest_windows
 from panelcast.operators.inference import forecast_next_month
 from panelcast.operators.panel import keyed_reports, report_groups
@@ -83,7 +83,8 @@ class NextMonthForecasts:
         self.panel.merge(batch, batch_no=version, version=version)
         touched = checkpoint(keyed_reports(batch).select("series_key", series_bucket()).distinct())
         pairs = self.pairs.read_around(touched).join(touched, "series_key", "semi")
-        forecasts = forecast_next_month(latest_windows(add_lags(self.panel.read_series(touched))), pairs)
+        rows, pairs = enrich_for_models(self.panel.read_series(touched), pairs)
+        forecasts = forecast_next_month(latest_windows(add_lags(rows)), pairs)
         # A series that a restatement has spoiled is stored too, so that its earlier forecast is withdrawn.
         self.forecasts.update(forecasts, version)
 
@@ -104,9 +105,16 @@ def stream_enrich_readings(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def stream_next_month_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trained_dir: str | None = None,
+    enriched: bool = False,
 ) -> DataFrame:
-    """Keep every series' next-month forecast up to date as new and restated readings stream in."""
-    pairs = read_pairs_for_feed(spark, data_dir, trained_dir)
+    """Keep every series' next-month forecast up to date as new and restated readings stream in.
+
+    Models that learned from the enriched feed, or all if ``enriched``, get yearly GDP as of the job's start.
+    """
+    pairs = read_pairs_for_feed(spark, data_dir, trained_dir, enriched)
     job = NextMonthForecasts(spark, f"{output_folder(spark, out_dir)}/forecast_stream", pairs)
     return catch_up(job, spark, data_dir)
