@@ -1,10 +1,11 @@
 """Sums, lags and neighbours across chunks against a plain loop."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
+from panelcast.operators.numbering import numbered
 from panelcast.operators.ordered import OrderedGroups
 from tests.compare import assert_same_rows
 
@@ -41,3 +42,9 @@ def test_chunks_shorter_than_a_lag_and_chunks_without_values(spark, tiny_chunks,
     result = groups.with_lags(result, "value", {"lag_1": 1, "lag_7": 7})
     result = groups.with_neighbours(result, "value", "earlier", "later")
     assert_same_rows(groups.release(result).drop("key", "weight", "value"), _by_loop(rows))
+
+
+def test_a_whole_table_is_numbered_evenly_although_most_rows_tie(spark):
+    rows = numbered(spark.range(4000).selectExpr("nullif(greatest(3999 - id, 3000), 3999) AS key"), ["key"]).collect()
+    assert sorted((row.number, row.key) for row in rows) == list(enumerate([None, *[3000] * 3000, *range(3000, 3999)]))
+    assert max(Counter(row.part for row in rows).values()) < 1000
