@@ -15,7 +15,10 @@ REPORTS = (
     jobs.contamination_report,
     jobs.language_model_scores,
     jobs.token_report,
+    jobs.sentence_piece_report,
+    jobs.infilling_report,
     jobs.packing_layout,
+    jobs.manifest_report,
 )
 
 if __name__ == "__main__":

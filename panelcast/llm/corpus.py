@@ -65,7 +65,7 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def lookup(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows, of which any share may have one key, to a ``summary`` with one row per key.
 
     Spark splits the hot partitions of a join only if both sides come straight from a shuffle, which the result of

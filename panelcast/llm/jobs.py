@@ -1,23 +1,33 @@
 """Each operator applied to the ``documents`` of a data folder, reporting counts and digests in place of texts."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.corpus import read_corpus_table
 from panelcast.llm.decontamination import find_contamination
+from panelcast.llm.infilling import fill_in_middle, restored
 from panelcast.llm.language_model import score_documents
 from panelcast.llm.licence_templates import BASE_PHRASES
 from panelcast.llm.licences import scan_licences
 from panelcast.llm.line_dedup import drop_common_lines
+from panelcast.llm.manifest import Manifest, audit, build_manifest, missing_rows
 from panelcast.llm.near_duplicates import MinHash, near_duplicate_groups
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.quality import fit_likelihood_ratios, judge_quality
 from panelcast.llm.repeated_spans import remove_repeated_spans
 from panelcast.llm.secret_scan import BASE_RULES, scan_secrets
+from panelcast.llm.sentence_pieces import decode_documents, encode_documents
 from panelcast.llm.token_counts import count_tokens
+from panelcast.session import output_folder
+from panelcast.sources.store import StoredTable
+
+log = logging.getLogger(__name__)
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 
 
@@ -121,3 +131,33 @@ def common_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's lines are found in ten or more documents, and a digest of the rest."""
     cleaned = drop_common_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def audit_report(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Whether each document is the one that a manifest vouches for, with a digest of its proof."""
+    proof = F.sha2(F.array_join("proof.siblings", ""), 256).alias("proof_sha256")
+    return audit(manifest, docs).select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def manifest_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every document against the Merkle manifest in the output folder, which the first run writes there."""
+    docs, path = read_documents(spark, data_dir), f"{output_folder(spark, out_dir)}/manifest"
+    is_sealed = StoredTable(spark, path, schema=None).exists()
+    manifest = Manifest.load(spark, path) if is_sealed else build_manifest(docs).save(path)
+    log.info("The manifest at %s has the root %s.", path, manifest.root())
+    if is_sealed and (n_missing := missing_rows(manifest, docs).count()):
+        log.warning("%d documents of the manifest are missing.", n_missing)
+    return audit_report(manifest, docs)
+
+
+def infilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of that and of its way back."""
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored(), 256)}
+    return fill_in_middle(read_documents(spark, data_dir)).withColumns(digests).drop("output")
+
+
+def sentence_piece_report(spark: SparkSession, data_dir: str, tokenizer: str = PIECE_MODEL) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of them and of the text that they decode to."""
+    decoded = decode_documents(encode_documents(read_documents(spark, data_dir), tokenizer), tokenizer)
+    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", "n_tokens", *digests)

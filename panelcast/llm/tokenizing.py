@@ -10,13 +10,18 @@ MEMO_WORDS = 1_000_000
 MEMO_WORD_LENGTH = 40
 
 
+def tokenizer_file(path: str) -> str:
+    """Where a tokenizer's file lies. A bare file name is looked up in ``TOKENIZER_DIR``."""
+    if os.path.dirname(path):
+        return path
+    if "TOKENIZER_DIR" not in os.environ:
+        raise FileNotFoundError(f"Give the full path of {path}, or set TOKENIZER_DIR to the folder that holds it.")
+    return os.path.join(os.environ["TOKENIZER_DIR"], path)
+
+
 def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer in a JSON file, set to neither cut nor pad. A bare file name is looked up in ``TOKENIZER_DIR``."""
-    if not os.path.dirname(path):
-        if "TOKENIZER_DIR" not in os.environ:
-            raise FileNotFoundError(f"Give the full path of {path}, or set TOKENIZER_DIR to the folder that holds it.")
-        path = os.path.join(os.environ["TOKENIZER_DIR"], path)
-    tokenizer = Tokenizer.from_file(path)
+    """The tokenizer in a JSON file, set to neither cut nor pad."""
+    tokenizer = Tokenizer.from_file(tokenizer_file(path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
