@@ -11,9 +11,9 @@ def series_key(name: str) -> Column:
     return F.expr(f"replace(lower({name}), ' ', '_')")
 
 
-def series_bucket() -> Column:
-    """The ``bucket`` by which tables are clustered when single series must be found in them."""
-    return F.expr(f"int(pmod(xxhash64(series_key), {SERIES_BUCKETS})) AS bucket")
+def series_bucket(key: str = "series_key") -> Column:
+    """The ``bucket`` by which tables are clustered when single series, or other keys, must be found in them."""
+    return F.expr(f"int(pmod(xxhash64({key}), {SERIES_BUCKETS})) AS bucket")
 
 
 def finite(name: str) -> Column:

@@ -16,9 +16,10 @@ from panelcast.kernels.linear import descent_epochs, ridge_fits
 from panelcast.kernels.recurrent import Network, adam_epochs
 from panelcast.kernels.series import Series
 from panelcast.kernels.stopping import EarlyStopping
+from panelcast.operators.panel import series_digest
 from panelcast.operators.saved import with_saved_pair
 from panelcast.operators.series_tasks import ScalerScope, map_series, pack_series
-from panelcast.schema import LINEAR_DDL, MEASURES, NETWORK_DDL, SCALER_DDL, VALIDATION_PERCENT, WINDOW
+from panelcast.schema import LINEAR_DDL, NETWORK_DDL, SCALER_DDL, VALIDATION_PERCENT, WINDOW
 from panelcast.session import spread
 
 # Validation errors this close count as equal.
@@ -97,8 +98,7 @@ REFRESHER = Recurrent(dropout=0.0, batch_size=256, rate=0.06, stopping=EarlyStop
 
 def fingerprint(learner: Learner) -> Column:
     """An aggregate over a series' panel rows that changes with any date or measure, and with the learner."""
-    measures = (F.coalesce(name, F.lit(float("nan"))) for name in MEASURES)
-    return F.xxhash64(F.bit_xor(F.xxhash64("obs_date", *measures)), F.lit(repr(learner))).alias("fingerprint")
+    return F.xxhash64(series_digest(), F.lit(repr(learner))).alias("fingerprint")
 
 
 def fit_series(packed: DataFrame, learner: Learner, keep: Sequence[str] = ()) -> DataFrame:

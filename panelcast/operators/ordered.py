@@ -6,8 +6,8 @@ must know of the others (their sums, their last few values) comes from a summary
 
 As in Spark's range partitioning, the cut points are picked from a sample. They decide only how even the chunks
 are: every row is processed, and only sums of doubles can differ, by rounding. Sums that decide something belong in
-:mod:`.ladders`. Without long groups the plan is the plain window. Either way the input is read twice: for the
-sample, and for the work.
+:mod:`.ladders`. Without long groups the plan is the plain window. Unless it is small, the input is read twice:
+for the sample, and for the work.
 """
 
 import math
@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.latest import newest
-from panelcast.session import cached, checkpoint, parallelism
+from panelcast.session import cached, checkpoint, parallelism, source_bytes
 
 # Nothing is cut unless some group is longer than about this. The session setting overrides the default.
 LONG_GROUP_ROWS_SETTING = "spark.panelcast.longGroupRows"
 LONG_GROUP_ROWS = 100_000
+# Files that together have no more than so many bytes for each of those rows are less than one task's usual share.
+# They are not worth sampling.
+SMALL_BYTES_PER_ROW = 100
 
 # Chunks reach tasks by hashing, which evens out only if a task gets several.
 CHUNKS_PER_TASK = 4
@@ -44,17 +47,21 @@ class OrderedGroups:
     bits of the bigint expression of that name any row sets.
     """
 
-    def __init__(self, rows: DataFrame, by: str, order: Sequence[str], flags: str = "0L"):
+    def __init__(self, rows: DataFrame, by: str, order: Sequence[str], flags: str | None = None):
         self._by = by
         self._order = list(order)
         self._position = "struct({})".format(", ".join(f"{key} AS key_{i}" for i, key in enumerate(order)))
         self._place = F.expr(f"struct({by} AS key, _chunk AS chunk)")
         long_group_rows = int(rows.sparkSession.conf.get(LONG_GROUP_ROWS_SETTING, str(LONG_GROUP_ROWS)))
         self._rate = min(SAMPLES_PER_CHUNK * CHUNKS_PER_TASK / long_group_rows, 1.0)
-        with cached(self._sample(rows, flags)) as sample:
-            n_rows, longest, self.flags = self._measure(sample)
-            n_tasks = min(2 * parallelism(rows.sparkSession), MAX_CUTS / CHUNKS_PER_TASK)
-            self._cuts, self._most_cuts = self._pick_cuts(sample, longest, max(long_group_rows, n_rows / n_tasks))
+        self._cuts, self._most_cuts, self.flags = None, 0, 0
+        if source_bytes(rows) > SMALL_BYTES_PER_ROW * long_group_rows:
+            with cached(self._sample(rows, flags or "0L")) as sample:
+                n_rows, longest, self.flags = self._measure(sample)
+                n_tasks = min(2 * parallelism(rows.sparkSession), MAX_CUTS / CHUNKS_PER_TASK)
+                self._cuts, self._most_cuts = self._pick_cuts(sample, longest, max(long_group_rows, n_rows / n_tasks))
+        elif flags:
+            self.flags = rows.selectExpr(f"bit_or({flags})").first()[0] or 0
         self._partition = [by, "_is_long", "_chunk"] if self.is_split else [by]
 
     @property

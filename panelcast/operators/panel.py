@@ -5,7 +5,7 @@ row per calendar day, however large the feed grows. Every window or aggregate "p
 library runs on the panel and relies on that bound.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import finite, series_key
@@ -52,3 +52,13 @@ def panel_with_report_counts(readings: DataFrame) -> DataFrame:
         .select(*PANEL_KEY, "winner.*", "n_reports")
         .drop("received_at")
     )
+
+
+def row_digest() -> Column:
+    """A hash of a panel row's date and measures. Nulls keep their place in it, which Spark's hash would not see to."""
+    return F.xxhash64("obs_date", *(F.coalesce(name, F.lit(float("nan"))) for name in MEASURES))
+
+
+def series_digest() -> Column:
+    """An aggregate over a series' panel rows that changes with any date or measure, but not with their order."""
+    return F.bit_xor(row_digest())

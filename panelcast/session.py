@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +25,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A table is broadcast by hint only if it was measured at no more than so many bytes, with this many added per row.
+BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD_BYTES = 32
+# A checkpoint keeps Spark's estimate of its size, and a join multiplies estimates. In a loop their digits multiply too,
+# until planning takes hours. An estimate beyond this is therefore forgotten.
+_ABSURD_BYTES = 1 << 256
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under spark-submit, which names it itself."""
@@ -80,7 +89,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    return with_fixed_splits(stored) if source_bytes(stored) > _ABSURD_BYTES else stored
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute the lesser side of a join and measure it, so that the other side is shuffled only if it has to be."""
+    rows = checkpoint(rows)
+    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return rows.hint("broadcast" if size <= BROADCAST_BYTES else "shuffle_hash")
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that Spark knows to be empty, and so leaves out of its plans."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
+
+
+def with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """A scan that is planned once for all its uses, and stores nothing.
+
+    Spark would cut files anew for every action, by the number of cores, which changes when an executor is lost.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are read from, as Spark's planner knows it. An unknown size is huge."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(at).computeStats().sizeInBytes())) for at in range(leaves.size()))
 
 
 @contextmanager

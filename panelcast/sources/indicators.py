@@ -1,5 +1,7 @@
 """Landed responses of the yearly GDP service: ``[{paging}, [{"date": "2023", "value": 41250.5}, ...]]``."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,10 @@ from panelcast.functions.barrier import computed_once
 from panelcast.operators.latest import newest
 from panelcast.session import use_all_cores
 
+log = logging.getLogger(__name__)
+
 RECORDS_DDL = "records array<struct<year: int, amount: double>>"
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 # Spark's JSON reader ignores whatever follows a complete value. The body is therefore parsed as the first element
 # of an array; the second, the body's own hash, is only reached if the body is exactly one value.
@@ -41,7 +46,9 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     as its value, spoils it. No body makes the job fail. Of a key that an object repeats, the last counts.
     """
     # Spark's parser rejects repeated keys unless the session says otherwise; it takes no option of its own.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if (settings := responses.sparkSession.conf).get(_REPEATED_KEYS_SETTING) != "true":
+        log.info("Setting %s for this session, as responses may repeat a key.", _REPEATED_KEYS_SETTING)
+        settings.set(_REPEATED_KEYS_SETTING, "true")
     kept = [name for name in responses.columns if name not in ("body", "http_status")]
     return (
         responses.selectExpr("*", f"CASE WHEN http_status = 200 THEN {_PARSED} END AS parsed")

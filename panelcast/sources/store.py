@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.session import no_rows
 from panelcast.sources import paths
 from panelcast.sources.tables import MissingInput
 
@@ -85,9 +86,9 @@ class StoredTable:
         is_near = F.isnull(self.cluster_by) | _in_ranges(F.col(self.cluster_by), _ranges_around(values))
         return self.read(lambda rows: (narrow(rows) if narrow else rows).where(is_near))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(rows, 1, self.version() + 1)
+    def overwrite(self, rows: DataFrame, version: int = 0) -> None:
+        """Replace the whole table. A copy of another table can skip ahead to the ``version`` that it shows."""
+        self._write(rows, 1, max(version, self.version() + 1))
 
     def update(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge in rows that need no merging among themselves.
@@ -141,7 +142,7 @@ class StoredTable:
 
     def _merged(self, updates: list[DataFrame]) -> DataFrame:
         if not updates:
-            return self.spark.createDataFrame([], self.schema)
+            return no_rows(self.spark, self.schema)
         if self.merge is None or len(updates) == 1:
             return reduce(DataFrame.unionByName, updates)
         numbered = [rows.withColumn("update_no", F.lit(number)) for number, rows in enumerate(updates)]

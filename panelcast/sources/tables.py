@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.schema import TABLES
-from panelcast.session import parallelism
+from panelcast.session import no_rows, parallelism
 from panelcast.sources import paths
 
 log = logging.getLogger(__name__)
@@ -31,11 +31,21 @@ def input_present(spark: SparkSession, path: str, on_missing: OnMissing = "error
     return False
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An input table without rows."""
+    return no_rows(spark, TABLES[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, on_missing: OnMissing = "error") -> DataFrame:
     """One input table. With ``on_missing="empty"`` an absent table reads as one without rows."""
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     if not input_present(spark, path, on_missing):
-        return spark.createDataFrame([], TABLES[name])
+        return empty_table(spark, name)
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
@@ -49,7 +59,7 @@ def with_file_row(table: DataFrame) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream of the files that are, or later land, in it."""
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     input_present(spark, path)
     if paths.is_file(spark, path):
         # Spark streams folders and glob patterns but no single file, so name the file by a pattern.

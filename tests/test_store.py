@@ -205,3 +205,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_size_estimates_do_not_grow_without_end_in_a_loop_of_joins(spark):
+    rows = spark.range(100)
+    for _ in range(8):
+        rows = session.checkpoint(rows.join(rows.alias("again"), "id").join(rows.alias("and_again"), "id"))
+    assert rows.count() == 100 and session.source_bytes(rows) <= 1 << 256
