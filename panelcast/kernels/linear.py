@@ -25,14 +25,45 @@ class Linear(NamedTuple):
         return self._asdict()
 
 
+class Moments(NamedTuple):
+    """All that least squares needs of ``n`` rows of inputs, each followed by its target.
+
+    The Gram matrix is taken about the rows' own ``centre``, so a level far from zero costs no digits.
+    """
+
+    n: int
+    centre: np.ndarray
+    gram: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> "Moments":
+        """The moments of some rows."""
+        centre = rows.mean(axis=0)
+        offsets = rows - centre
+        return cls(len(rows), centre, offsets.T @ offsets)
+
+    def merged(self, other: "Moments") -> "Moments":
+        """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
+        n, gap = self.n + other.n, other.centre - self.centre
+        between = np.outer(gap, gap) * (self.n * other.n / n)
+        return Moments(n, self.centre + gap * (other.n / n), self.gram + other.gram + between)
+
+    def standardised(self, mean: float, scale: float) -> "Moments":
+        """The moments that the rows would have with their inputs, but not their targets, under a scaler."""
+        is_input = np.arange(len(self.centre)) < len(self.centre) - 1
+        scales = np.where(is_input, scale, 1.0)
+        return Moments(self.n, (self.centre - mean * is_input) / scales, self.gram / scales / scales[:, None])
+
+    def ridge_fits(self, penalties: Sequence[float]) -> list[Linear]:
+        """For each penalty, the least-squares fit with that penalty on the squared coefs but not on the intercept."""
+        inputs, with_target, identity = self.gram[:-1, :-1], self.gram[:-1, -1], np.eye(len(self.centre) - 1)
+        solutions = (np.linalg.solve(inputs + penalty * identity, with_target) for penalty in penalties)
+        return [Linear(self.centre[-1] - self.centre[:-1] @ coefs, coefs) for coefs in solutions]
+
+
 def ridge_fits(windows: np.ndarray, y: np.ndarray, penalties: Sequence[float]) -> list[Linear]:
-    """For each penalty, the least-squares fit with that penalty on the squared coefs but not on the intercept."""
-    x = _flat(windows)
-    centre, level = x.mean(axis=0), y.mean()
-    x = x - centre
-    gram, moments, identity = x.T @ x, x.T @ (y - level), np.eye(len(centre))
-    solutions = (np.linalg.solve(gram + penalty * identity, moments) for penalty in penalties)
-    return [Linear(level - centre @ coefs, coefs) for coefs in solutions]
+    """:meth:`Moments.ridge_fits` for windows that one task holds."""
+    return Moments.of(np.column_stack((_flat(windows), y))).ridge_fits(penalties)
 
 
 def descent_epochs(windows: np.ndarray, y: np.ndarray, rate: float) -> Iterator[Linear]:

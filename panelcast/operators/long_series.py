@@ -20,7 +20,7 @@ def report_lags(reports: DataFrame) -> DataFrame:
 def sliding_windows(rows: DataFrame, by: str, order: Sequence[str], value: str, length: int = WINDOW) -> DataFrame:
     """The rows that have ``length`` predecessors, with those values as ``inputs``, oldest first.
 
-    ``seq_no`` numbers them within their series, and ``split`` parts them in order into train and test.
+    ``seq_no`` numbers a series' ``n_sequences`` such rows, and ``split`` parts them in order into train and test.
     """
     lags = {f"_lag_{back}": back for back in range(length, 0, -1)}
     groups = OrderedGroups(rows, by, order)
@@ -30,6 +30,7 @@ def sliding_windows(rows: DataFrame, by: str, order: Sequence[str], value: str,
         .selectExpr(
             *rows.columns,
             f"row_no - {length} AS seq_no",
+            f"n_rows - {length} AS n_sequences",
             f"if(row_no - {length} <= (n_rows - {length}) * {TRAIN_PERCENT} DIV 100, 'train', 'test') AS split",
             f"array({', '.join(lags)}) AS inputs",
         )

@@ -71,7 +71,7 @@ def map_series(packed: DataFrame, task: Callable[[Series], dict], keep: Sequence
         for batch in batches:
             # Overflow in one series must show in that series' numbers and not disturb the others.
             with np.errstate(all="ignore"):
-                results = pa.RecordBatch.from_pylist([task(series) for series in _unpack(batch)], added_types)
+                results = pa.RecordBatch.from_pylist([task(series) for series in unpack(batch)], added_types)
             yield pa.RecordBatch.from_arrays([*batch.select(keep).columns, *results.columns], names)
 
     return packed.mapInArrow(run, StructType([*(packed.schema[name] for name in keep), *added]))
@@ -81,7 +81,7 @@ def sum_over_series(packed: DataFrame, task: Callable[[Series], np.ndarray], sha
     """The sum of an array of fixed shape over all series: first within each task, then cell by cell in Spark."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((task(series) for batch in batches for series in _unpack(batch)), np.zeros(shape))
+        total = sum((task(series) for batch in batches for series in unpack(batch)), np.zeros(shape))
         yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
 
     cells = packed.mapInArrow(run, "cell bigint, part double").groupBy("cell").agg(F.sum("part").alias("total"))
@@ -115,7 +115,7 @@ def holdout_predictions(scored: DataFrame) -> DataFrame:
     return dated_predictions(scored).where("is_test").select("series_key", "target_date", "y", "yhat")
 
 
-def _unpack(batch: pa.RecordBatch) -> Iterator[Series]:
+def unpack(batch: pa.RecordBatch) -> Iterator[Series]:
     """The batch's rows. Dates and structs are only ever passed through, so they stay in Arrow."""
     names = [field.name for field in batch.schema if not (is_temporal(field.type) or is_struct(field.type))]
     for cells in zip(*(_cells(batch[name]) for name in names)):

@@ -1,15 +1,28 @@
 """Jobs on series that may be far too long for one task: the feed as delivered, and finely timed events."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import finite
+from panelcast.functions.metrics import error_summary
+from panelcast.operators import long_ridge
 from panelcast.operators.asof import asof_join
+from panelcast.operators.learners import Ridge
 from panelcast.operators.long_series import report_lags, sliding_windows
+from panelcast.operators.ordered import OrderedGroups
 from panelcast.operators.panel import keyed_reports
+from panelcast.schema import TRAIN_PERCENT, WINDOW
+from panelcast.session import checkpoint, output_folder
+from panelcast.sources.model_store import NEW_SAVE_ID
+from panelcast.sources.panel_csv import csv_table
+from panelcast.sources.store import save
 from panelcast.sources.tables import read_table, with_file_row
 
+log = logging.getLogger(__name__)
+
 PURCHASE_TOLERANCE = timedelta(hours=6)
 
 
@@ -20,10 +33,49 @@ def long_series_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_series_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding twelve-step windows and a time-ordered split, with each event type as one series."""
-    events = with_file_row(read_table(spark, data_dir, "events")).withColumn("y", finite("value"))
-    events = events.where("event_type IS NOT NULL AND ts IS NOT NULL AND y IS NOT NULL")
-    windows = sliding_windows(events, "event_type", ["ts", "event_id", "y", "file_row"], "y")
-    return windows.select("event_type", "seq_no", "event_id", "split", "y", "inputs")
+    windows = _windows(_event_values(spark, data_dir))
+    return windows.selectExpr("series_key AS event_type", "seq_no", "event_id", "split", "y", "inputs")
+
+
+def train_long_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, ridge: Ridge = Ridge()
+) -> DataFrame:
+    """The training job for series too long for one task: a ridge forecaster of each event type's next value.
+
+    The penalty is chosen on the tail of the train windows. A row of ``long_models`` holds a series' model and scaler,
+    from which, as reloaded, ``long_predictions`` and the forecast are made. Returns the summary that is also written
+    as CSV. Series without a window to fit on are listed in ``skipped_series``.
+    """
+    out_dir, values = output_folder(spark, out_dir), _event_values(spark, data_dir)
+    scalers, windows = checkpoint(long_ridge.fit_value_scalers(values, "y")), checkpoint(_windows(values))
+    groups = OrderedGroups(windows, "series_key", ["seq_no"])
+    is_fit = f"seq_no <= (n_sequences * {TRAIN_PERCENT} DIV 100) * {100 - ridge.validation_percent} DIV 100"
+    fit, validation = windows.where(is_fit), windows.where(f"split = 'train' AND NOT {is_fit}")
+
+    candidates = checkpoint(long_ridge.ridge_candidates(long_ridge.series_moments(fit), scalers, ridge.penalties))
+    chosen = long_ridge.choose_penalties(validation, candidates, len(ridge.penalties), groups)
+    models = save(chosen.withColumn("model_id", F.expr(NEW_SAVE_ID)), f"{out_dir}/long_models")
+    skipped = scalers.join(models, "series_key", "anti").selectExpr("series_key", "'too_short' AS status", "n_values")
+    if n_skipped := save(skipped, f"{out_dir}/skipped_series").count():
+        log.warning("Skipped %d series that are too short; see %s/skipped_series.", n_skipped, out_dir)
+
+    tested = groups.look_up(windows.where("split = 'test'"), models).withColumn("yhat", long_ridge.prediction())
+    tested = tested.select("series_key", "seq_no", "event_id", "ts", "y", "yhat", "model_id")
+    errors = save(tested, f"{out_dir}/long_predictions").groupBy("series_key").agg(*error_summary())
+    newest_values = F.slice(F.array_append("inputs", F.col("y")), 2, WINDOW).alias("inputs")
+    latest = windows.where("seq_no = n_sequences").select("series_key", newest_values)
+    scored = models.join(errors, "series_key").join(latest, "series_key")
+    summary = checkpoint(
+        scored.select(
+            F.col("series_key").alias("event_type"),
+            *("n_fit", "n_test", "mean", "scale", "penalty", "val_mse", "intercept", "coefs", "mae", "rmse", "mape"),
+            long_ridge.prediction().alias("forecast"),
+            "model_id",
+        )
+    )
+    if not summary.isEmpty():
+        csv_table(spark, f"{out_dir}/long_metrics_csv").overwrite(summary.drop("coefs"))
+    return summary.drop("model_id")
 
 
 def asof_nearest_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +97,14 @@ def asof_nearest_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "match.value AS purchase_value",
         "(match.ts - ts) DIV INTERVAL 1 MICROSECOND AS gap_us",
     )
+
+
+def _event_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events under their type as ``series_key``. ``y`` is the value, if that is finite and has a time."""
+    events = with_file_row(read_table(spark, data_dir, "events")).where("event_type IS NOT NULL")
+    value = F.when(F.isnotnull("ts"), finite("value")).alias("y")
+    return events.select(F.col("event_type").alias("series_key"), "ts", "event_id", value, "file_row")
+
+
+def _windows(values: DataFrame) -> DataFrame:
+    return sliding_windows(values.where("y IS NOT NULL"), "series_key", ["ts", "event_id", "y", "file_row"], "y")

@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.parquet as pq
 
+from panelcast.schema import MEASURES
 from panelcast.sql_twins import twin_sql
 from tests.compare import duck
 
@@ -100,19 +101,62 @@ class RidgeFit(NamedTuple):
     weights: np.ndarray
 
 
+def ridge_weights(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
+    """Ridge as ordinary least squares with one extra row per penalised weight. The first weight is free."""
+    extra = penalty**0.5 * np.eye(x.shape[1])[1:]
+    return np.linalg.lstsq(np.vstack([x, extra]), np.r_[y, np.zeros(len(extra))])[0]
+
+
+def ridge_fit(history: History) -> RidgeFit:
+    x, y = history.xy(history.fit)
+    fits = []
+    for penalty in (100.0, 10.0, 1.0, 0.1):
+        weights = ridge_weights(x, y, penalty)
+        fits.append(RidgeFit(history, penalty, mse(history.errors(weights, history.validation)), weights))
+    return next(fit for fit in fits if fit.val_mse <= min(other.val_mse for other in fits) + 1e-9)
+
+
 @cache
 def ridge_fits(data_dir: str) -> dict[str, RidgeFit]:
-    """Ridge as ordinary least squares with one extra row per penalised weight."""
-    chosen = {}
-    for key, history in histories(data_dir).items():
-        if history.fit:
-            x, y = history.xy(history.fit)
-            fits = []
-            for penalty in (100.0, 10.0, 1.0, 0.1):
-                weights = np.linalg.lstsq(np.vstack([x, penalty**0.5 * np.eye(85)[1:]]), np.r_[y, np.zeros(84)])[0]
-                fits.append(RidgeFit(history, penalty, mse(history.errors(weights, history.validation)), weights))
-            chosen[key] = next(fit for fit in fits if fit.val_mse <= min(other.val_mse for other in fits) + 1e-9)
-    return chosen
+    return {key: ridge_fit(history) for key, history in histories(data_dir).items() if history.fit}
+
+
+class Deliveries:
+    """A panel in dictionaries, to which one data folder after another is applied."""
+
+    def __init__(self):
+        self.series, self.changed_in, self.forecasts, self.number = {}, {}, {}, 0
+
+    def apply(self, data_dir: str) -> list[tuple]:
+        """Every series afterwards, with its rows by source, its last change and a forecast fitted from scratch."""
+        before, self.number = {key: self.rows(key) for key in self.series}, self.number + 1
+        self._put(twin(data_dir, "panel"), "feed")
+        filed = [row for row in twin(data_dir, "replace_series_from_files") if row["file_id"] is not None]
+        self.series |= {row["series_key"]: {} for row in filed}
+        self._put(filed, "file")
+        fallback = twin(data_dir, "backfill_missing_series")
+        self._put([row for row in fallback if row["series_key"] not in self.series], "backfill")
+        report = []
+        for key, rows in self.series.items():
+            if self.rows(key) != before.get(key):
+                self.changed_in[key], self.forecasts[key] = self.number, self._forecast(History(list(rows.values())))
+            counts = [sum(row["source"] == source for row in rows.values()) for source in ("feed", "file", "backfill")]
+            report.append((self.number, key, *counts, self.changed_in[key], *self.forecasts[key]))
+        return report
+
+    def rows(self, key: str) -> list[tuple]:
+        return [(key, day, *(row[name] for name in MEASURES)) for day, row in sorted(self.series[key].items())]
+
+    def _put(self, rows: list[dict], source: str) -> None:
+        for row in rows:
+            self.series.setdefault(row["series_key"], {})[row["obs_date"]] = row | {"source": source}
+
+    @staticmethod
+    def _forecast(history: History) -> tuple:
+        if not history.fit:
+            return None, None
+        (window,) = history.design([history.features[-12:]])
+        return next_month_end(history.days[-1]), window @ ridge_fit(history).weights
 
 
 class SavedNetwork:
@@ -161,3 +205,21 @@ def with_networks(data_dir: str, min_complete: int) -> list[tuple[str, History,
         for key, history in histories(data_dir).items()
         if key in networks and len(history.y) >= min_complete
     ]
+
+
+def refreshed_results(first_dir: str, second_dir: str) -> list[tuple]:
+    """What scoring the saved networks of one data folder, and then those of another, does to each series' results."""
+
+    def scored(data_dir: str) -> dict[str, tuple]:
+        ids = {row["series_key"]: (row["model_id"], row["scaler_id"]) for row in twin(data_dir, "resolve_saved_models")}
+        return {
+            key: (history.rows, *ids[key], *summary(*zip(*((s.y, network(s.window)) for s in history.test))))
+            for key, history, network in with_networks(data_dir, 13)
+        }
+
+    before, after, nothing, rows = scored(first_dir), scored(second_dir), (None,) * 7, []
+    for key in before | after:
+        old, new = before.get(key, nothing), after.get(key, nothing)
+        both = "kept" if old[:3] == new[:3] else "redone"
+        rows.append((key, "new" if key not in before else both if key in after else "withdrawn", old[5], *new[1:]))
+    return rows
