@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from panelcast.operators.enrich import enrich_gdp, place_indicators
 from panelcast.plans.inputs import read_panel
 from panelcast.schema import PANEL_DDL
-from panelcast.session import output_folder, use_all_cores
-from panelcast.sources import panel_files
+from panelcast.session import no_rows, output_folder, spread, use_all_cores
+from panelcast.sources import panel_files, paths
 from panelcast.sources.europe import european_places
-from panelcast.sources.files import read_panel_files, read_responses
+from panelcast.sources.files import read_responses, write_files
 from panelcast.sources.indicators import decode_indicators
 from panelcast.sources.panel_csv import csv_table, to_file_layout
 from panelcast.sources.panel_outputs import PanelOutputs
-from panelcast.sources.store import StoredTable, replace_by, save, save_sorted_out
+from panelcast.sources.provenance import Provenance
+from panelcast.sources.split_files import SplitFiles
+from panelcast.sources.store import StoredTable, load, replace_by, save, save_sorted_out
 from panelcast.sources.tables import input_present, read_table
 
 log = logging.getLogger(__name__)
 
+COMBINED_FILE = "combined.csv"
+
+_SPLIT_OUTPUTS = ("checked_lines", "series_files", "line_counts")
+_IS_HARMLESS = "reason IS NULL OR line_text = ''"
+
 
 def load_panel_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows from the newest write of every file, columns aligned by name; bad lines go to quarantine."""
@@ -38,9 +45,11 @@ def load_landing_folder(
     landing_dir, out_dir = landing_dir or data_dir, output_folder(spark, out_dir)
     input_present(spark, landing_dir)
     places = european_places(spark) if europe else read_table(spark, data_dir, "places")
-    files, responses = read_panel_files(spark, landing_dir, "empty"), read_responses(spark, landing_dir, "empty")
+    source, responses = SplitFiles(spark, landing_dir, on_missing="empty"), read_responses(spark, landing_dir, "empty")
+    files = source.files
 
-    good, bad = _sort_out(panel_files.parse_lines(panel_files.own_files(places, files)), out_dir)
+    lines = panel_files.parse_split_files(source, panel_files.own_files(places, files)).where("line_text != ''")
+    good, bad = _sort_out(lines.withColumn("line_no", F.col("line_no").cast("int")), out_dir)
     if n_bad := bad.count():
         log.warning("Quarantined %d bad lines in %s/checked_lines.", n_bad, out_dir)
     _report(panel_files.places_without_file(places, files), out_dir, "places_without_file")
@@ -50,6 +59,41 @@ def load_landing_folder(
     return PanelOutputs(spark, out_dir).save_panel(enriched.select(rows.columns))
 
 
+def split_combined_file(
+    spark: SparkSession, data_dir: str, csv_file: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The split job: account for every line of one combined CSV file of any size, and give each series its own file.
+
+    The file is ``csv_file``, or else ``combined.csv`` in the data folder. If it is missing, or is the one that the
+    output folder was made from, nothing is written. Otherwise ``checked_lines`` gets the quarantine, ``series_files``
+    the files with their index, ``line_counts`` the lines per outcome, and the current rows become the stored panel.
+
+    Returns each line after the header with its ``outcome``: ``current`` if it is the last good one of its series and
+    date, else ``superseded``; or, without values, ``empty`` or the reason why it is bad.
+    """
+    csv_file, out_dir = csv_file or f"{data_dir}/{COMBINED_FILE}", output_folder(spark, out_dir)
+    if not input_present(spark, csv_file, "empty"):
+        return no_rows(spark, f"line_no bigint, outcome string, {PANEL_DDL}")
+    if not paths.is_file(spark, csv_file):
+        raise ValueError(f"{csv_file} is not a single file.")
+    checked, index, counts = (StoredTable(spark, f"{out_dir}/{name}", None) for name in _SPLIT_OUTPUTS)
+    outputs = PanelOutputs(spark, out_dir)
+
+    def outcomes() -> DataFrame:
+        return panel_files.line_outcomes(checked.read(), load(spark, outputs.panel.path))
+
+    origin = Provenance(spark, f"{out_dir}/provenance/split", [csv_file], [checked, index, counts, outputs.panel])
+    if not origin.is_current():
+        good, _ = _sort_out(panel_files.parse_split_files(SplitFiles(spark, csv_file)), out_dir)
+        current = outputs.save_panel(panel_files.last_lines(panel_files.good_lines(good)))
+        write_files(panel_files.to_own_files(spread(current, "series_key")), index.path)
+        counts.overwrite(outcomes().groupBy("outcome").agg(F.count("*").alias("n_lines")))
+        origin.record()
+    tally = ", ".join(f"{n_lines} {outcome}" for outcome, n_lines in sorted(counts.read().collect()))
+    log.info("Split %s into %d series. Its lines: %s.", csv_file, index.read().count(), tally or "none")
+    return outcomes()
+
+
 def panel_file_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every line of every write, replaced ones too, that does not fit the panel schema, kept in quarantine."""
     lines = panel_files.parse_lines(use_all_cores(read_table(spark, data_dir, "panel_files")))
@@ -80,8 +124,7 @@ def combine_series_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _sort_out(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store parsed lines, so that each text is parsed once. Only the bad ones keep their text."""
-    stored = lines.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-    return save_sorted_out(stored, "reason IS NULL", f"{out_dir}/checked_lines")
+    return save_sorted_out(panel_files.text_of_bad_only(lines), _IS_HARMLESS, f"{out_dir}/checked_lines")
 
 
 def _report(skipped: DataFrame, out_dir: str, name: str) -> None:

@@ -6,96 +6,173 @@ beside it holds the real one.
 """
 
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
+from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.session import shared_folder
+from panelcast.session import checkpoint, no_rows, shared_folder
 from panelcast.sources import paths
 from panelcast.sources.store import save
 from panelcast.sources.tables import OnMissing, input_present
 
+log = logging.getLogger(__name__)
+
 # File systems take 255 bytes, and Hadoop looks for a checksum file whose name is a little longer.
 MAX_NAME_BYTES = 240
 NAME_FILE_SUFFIX = ".name"
+FILE_ID = "shiftrightunsigned(xxhash64(path, modified), 1) AS file_id"
 
 # Spark skips files that begin with a dot or an underscore, and reads brackets and the like as patterns.
 _UNSAFE = re.compile(r'^[._]|[\x00-\x1f\x7f%/\\:*?"<>|\[\]{}]')
 _EXTENSION = re.compile(r"(\.\w{1,8})?\Z")
-_LISTING_DDL = "path string, modificationTime timestamp, content binary"
+_DIGEST_PREFIX = "%%"
+_WHOLE_FILES_DDL = "path string, modified timestamp, text string"
 
 
-def _read_whole_files(spark: SparkSession, pattern: str, extension: str, on_missing: OnMissing) -> DataFrame:
-    """Each file's ``write_id``, real ``name``, time ``modified`` and ``text``. Spark skips files without any byte."""
+def file_pattern(spark: SparkSession, pattern: str, extension: str) -> str:
+    """A path or pattern as it is, or that of a folder's files with an extension. Files that Spark hides are named."""
     if paths.is_folder(spark, pattern):
         pattern = f"{pattern}/*{extension}"
-    reader, nothing = spark.read.format("binaryFile"), spark.createDataFrame([], _LISTING_DDL).limit(0)
-    files = reader.load(pattern) if input_present(spark, pattern, on_missing) else nothing
-    name_files = reader.load(pattern + NAME_FILE_SUFFIX) if paths.exists(spark, pattern + NAME_FILE_SUFFIX) else nothing
-    long_names = name_files.selectExpr(
-        f"left(path, length(path) - {len(NAME_FILE_SUFFIX)}) AS path", "string(content) AS long_name"
-    )
-    on_disk = "substring_index(path, '/', -1)"
+    folder, slash, name = pattern.rpartition("/")
+    if name.startswith(("*", "_", ".")):
+        for hidden in paths.matching(spark, folder + slash + re.sub(r"^\*", "[_.]*", name)):
+            log.warning("Skipping %s: Spark cannot read a file whose name begins with a dot or an underscore.", hidden)
+    return pattern
+
+
+def with_real_names(files: DataFrame, pattern: str) -> DataFrame:
+    """Replace the ``path`` (a URL) and time ``modified`` of a pattern's files by their id, name and ``written_at``."""
+
+    def decoded(text: str) -> str:
+        return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+
+    spark, name_files = files.sparkSession, pattern + NAME_FILE_SUFFIX
+    names = _whole_files(spark, name_files) if paths.exists(spark, name_files) else no_rows(spark, _WHOLE_FILES_DDL)
+    on_disk = decoded("substring_index(path, '/', -1)")
+    long_names = names.selectExpr(f"left(path, length(path) - {len(NAME_FILE_SUFFIX)}) AS path", "text AS long_name")
     return files.join(long_names, "path", "left").selectExpr(
-        "shiftrightunsigned(xxhash64(path, modificationTime), 1) AS write_id",
-        f"coalesce(long_name, try_url_decode(replace({on_disk}, '+', '%2B')), {on_disk}) AS name",
-        "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified",
-        "make_valid_utf8(string(content)) AS text",
+        FILE_ID,
+        f"coalesce(long_name, {decoded(on_disk)}) AS file_name",
+        "convert_timezone('UTC', CAST(modified AS timestamp_ntz)) AS written_at",
+        "* EXCEPT (path, modified, long_name)",
     )
 
 
 def read_panel_files(spark: SparkSession, pattern: str, on_missing: OnMissing = "error") -> DataFrame:
-    """The CSV files at a path, folder or glob pattern, shaped like the ``panel_files`` table."""
-    return _read_whole_files(spark, pattern, ".csv", on_missing).toDF("file_id", "file_name", "written_at", "csv_text")
+    """Small CSV files at a path, folder or glob pattern, shaped like the ``panel_files`` table, a cell for each.
+
+    For files of any size see :class:`.split_files.SplitFiles`.
+    """
+    return _read_named(spark, pattern, ".csv", on_missing).withColumnRenamed("text", "csv_text")
 
 
 def read_responses(spark: SparkSession, pattern: str, on_missing: OnMissing = "error") -> DataFrame:
     """Response bodies saved as ``CODE.json``, shaped like the ``indicator_responses`` table."""
-    return _read_whole_files(spark, pattern, ".json", on_missing).selectExpr(
-        "write_id AS response_id",
-        r"regexp_replace(name, r'\.json\z', '') AS indicator_code",
-        "modified AS fetched_at",
+    return _read_named(spark, pattern, ".json", on_missing).selectExpr(
+        "file_id AS response_id",
+        r"regexp_replace(file_name, r'\.json\z', '') AS indicator_code",
+        "written_at AS fetched_at",
         "200 AS http_status",
         "text AS body",
     )
 
 
 def write_files(files: DataFrame, path: str) -> DataFrame:
+    """Write files as :func:`put_files` does, and then replace the table at ``path`` by their index."""
+    return save(put_files(files, path), path)
+
+
+def put_files(files: DataFrame, path: str) -> DataFrame:
     """Have the executors write each row's ``content`` to its ``file_name``, in a new folder below ``path``.
 
-    Returns the index, which is stored at ``path`` once all files are there: the other columns and each file's own
-    ``path``. Spark's writers cannot name a file, so Arrow's are used. A repeated task writes the same files again.
+    Returns the index: the other columns and each file's own ``path``. Spark's writers cannot name a file, so Arrow's
+    are used, under the same rules. Every attempt of a task writes to a hidden folder of its own. Once all tasks have
+    succeeded, the files of the attempts that Spark accepted are renamed into place. A failed, doubled or late attempt
+    thus never touches a file that the index names. The call removes its attempts, and if it fails its files too.
     """
     folder = paths.qualified(files.sparkSession, f"{path}/files-{uuid.uuid4().hex[:8]}")
-    uri = _shared_uri(files.sparkSession, folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        file_system.create_dir(root)
-
-        def put(on_disk: str, content: bytes | pa.Buffer) -> str:
-            with file_system.open_output_stream(f"{root}/{on_disk}", compression=None) as file:
-                file.write(content)
-            return f"{folder}/{on_disk}"
-
-        def put_named(name: str, content: pa.Scalar) -> str:
-            on_disk = _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
-            extension = _EXTENSION.search(name)[0]
-            if not (0 < len(on_disk.encode()) <= MAX_NAME_BYTES and on_disk.endswith(extension)):
-                on_disk = "%%" + hashlib.sha256(name.encode()).hexdigest() + extension
-                put(on_disk + NAME_FILE_SUFFIX, name.encode())
-            return put(on_disk, content.as_buffer())
-
-        for batch in batches:
-            written = pa.array(map(put_named, batch["file_name"].to_pylist(), batch["content"]), pa.string())
-            yield batch.drop_columns(["file_name", "content"]).append_column("path", written)
-
-    return save(files.mapInArrow(write, files.drop("file_name", "content").withColumn("path", F.lit("")).schema), path)
+    uri, others = _shared_uri(files.sparkSession, folder), files.drop("file_name", "content")
+    file_system, root = FileSystem.from_uri(uri)
+    left_over = [_attempts_beside(root), root]
+    for made in left_over:
+        file_system.create_dir(made)
+    try:
+        schema = others.withColumns({"attempt": F.lit(""), "on_disk": F.lit("")}).schema
+        accepted = checkpoint(files.mapInArrow(partial(_write_attempt, uri), schema))
+        accepted.select("attempt", "on_disk").mapInArrow(partial(_commit, uri), "on_disk string").count()
+        left_over.remove(root)
+    finally:
+        for made in left_over:
+            with suppress(OSError):
+                file_system.delete_dir(made)
+    return accepted.select(*others.columns, F.concat(F.lit(f"{folder}/"), "on_disk").alias("path"))
+
+
+def _attempts_beside(root: str) -> str:
+    parent, _, name = root.rpartition("/")
+    return f"{parent}/_attempts-{name}"
+
+
+def _write_attempt(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(uri)
+    attempt = f"{_attempts_beside(root)}/{uuid.uuid4().hex}"
+    file_system.create_dir(attempt)
+
+    def put(on_disk: str, content: bytes | pa.Buffer) -> str:
+        with file_system.open_output_stream(f"{attempt}/{on_disk}", compression=None) as file:
+            file.write(content)
+        return on_disk
+
+    def put_named(name: str, content: pa.Scalar) -> str:
+        on_disk = _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
+        extension = _EXTENSION.search(name)[0]
+        if not (0 < len(on_disk.encode()) <= MAX_NAME_BYTES and on_disk.endswith(extension)):
+            on_disk = _DIGEST_PREFIX + hashlib.sha256(name.encode()).hexdigest() + extension
+            put(on_disk + NAME_FILE_SUFFIX, name.encode())
+        return put(on_disk, content.as_buffer())
+
+    for batch in batches:
+        written = pa.array(map(put_named, batch["file_name"].to_pylist(), batch["content"]), pa.string())
+        others = batch.drop_columns(["file_name", "content"])
+        yield others.append_column("attempt", pa.repeat(attempt, len(batch))).append_column("on_disk", written)
+
+
+def _commit(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rename accepted files into place. One that is there already was moved by an earlier attempt of this task."""
+    file_system, root = FileSystem.from_uri(uri)
+
+    def move(attempt: str, on_disk: str) -> None:
+        try:
+            file_system.move(f"{attempt}/{on_disk}", f"{root}/{on_disk}")
+        except OSError:
+            if not file_system.get_file_info(f"{root}/{on_disk}").is_file:
+                raise
+
+    for batch in batches:
+        for attempt, on_disk in zip(batch["attempt"].to_pylist(), batch["on_disk"].to_pylist()):
+            if on_disk.startswith(_DIGEST_PREFIX):
+                move(attempt, on_disk + NAME_FILE_SUFFIX)
+            move(attempt, on_disk)
+        yield batch.select(["on_disk"])
+
+
+def _whole_files(spark: SparkSession, pattern: str) -> DataFrame:
+    columns = "_metadata.file_path AS path", "modificationTime AS modified", "make_valid_utf8(string(content)) AS text"
+    return spark.read.format("binaryFile").load(pattern).selectExpr(*columns)
+
+
+def _read_named(spark: SparkSession, pattern: str, extension: str, on_missing: OnMissing) -> DataFrame:
+    pattern = file_pattern(spark, pattern, extension)
+    is_there = input_present(spark, pattern, on_missing)
+    return with_real_names(_whole_files(spark, pattern) if is_there else no_rows(spark, _WHOLE_FILES_DDL), pattern)
 
 
 def _shared_uri(spark: SparkSession, folder: str) -> str:

@@ -1,22 +1,22 @@
 """CSV data sets in the panel file layout: a header, then ``date``, ``country`` and the four measures."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from panelcast.functions.barrier import computed_once
 from panelcast.functions.cleaning import series_key
 from panelcast.functions.csv_text import strict_date, to_number
 from panelcast.schema import MEASURES, MEASURES_DDL
 from panelcast.session import parallelism
-from panelcast.sources.panel_files import FILE_COLUMNS, line_fault
+from panelcast.sources.panel_files import FILE_COLUMNS, line_fault, parse_split_files, text_of_bad_only
+from panelcast.sources.split_files import SplitFiles
 from panelcast.sources.store import StoredTable, replace_by
-from panelcast.sources.tables import OnMissing, input_present
+from panelcast.sources.tables import OnMissing
 
 FILE_DDL = f"date date, country string, {MEASURES_DDL}"
+LINE_ORDER = ("written_at", "file_name", "line_no")
 
 # Names come back exactly as written, with their outer spaces, quotes and line breaks.
 # Such files cannot be split for reading, so their size is limited instead.
@@ -32,6 +32,7 @@ CSV_OPTIONS = {
 
 # Where Spark's reader puts a line that has more or fewer fields than the header.
 _MISSHAPEN = "misshapen_line"
+_INFINITIES = ("Infinity", "-Infinity", "inf", "-inf")
 
 
 def csv_table(spark: SparkSession, path: str, schema: StructType | str = FILE_DDL, **settings) -> StoredTable:
@@ -39,49 +40,42 @@ def csv_table(spark: SparkSession, path: str, schema: StructType | str = FILE_DD
     return StoredTable(spark, path, schema, format="csv", options=CSV_OPTIONS, **settings)
 
 
-def _judged(fields: DataFrame, names_are_keys: bool = False) -> DataFrame:
-    """Lines read as texts, turned into panel rows. A bad one has a ``reason`` and its ``line_text``."""
-    line_text = F.coalesce(_MISSHAPEN, F.concat_ws(",", *(F.coalesce(name, F.lit("")) for name in FILE_COLUMNS)))
-    return (
-        fields.replace(["Infinity", "-Infinity", "inf", "-inf"], "NaN", list(MEASURES))
-        .withColumn("obs_date", strict_date("date"))
-        .withColumn("reason", line_fault(F.isnotnull(_MISSHAPEN), F.isnull("country")))
-        .select(
-            (F.col("country") if names_are_keys else series_key("country")).alias("series_key"),
-            "obs_date",
-            *[to_number(name).alias(name) for name in MEASURES],
-            "reason",
-            F.when(F.isnotnull("reason"), line_text).alias("line_text"),
-        )
-    )
-
-
 def scan_panel_csv(spark: SparkSession, pattern: str, on_missing: OnMissing = "error") -> DataFrame:
-    """Every line of CSV files of any size that share one header; each file is split among many tasks.
+    """Every line of CSV files of any size, with its place in ``LINE_ORDER``; each file is split among many tasks.
 
-    Columns are found by name and no type is inferred. A line that does not fit has a ``reason`` and its
-    ``line_text``. For files whose headers differ, see :mod:`.panel_files`.
+    Columns are found by name in each file's own header, and no type is inferred. Infinities, as Spark and pandas
+    write them, count as missing. A line that does not fit has a ``reason`` and its ``line_text``.
     """
-    if not input_present(spark, pattern, on_missing):
-        return _judged(spark.createDataFrame([], _as_texts(FILE_COLUMNS)))
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"', columnNameOfCorruptRecord=_MISSHAPEN)
-    header = reader.csv(pattern).columns
-    absent = {name: F.lit(None).cast("string") for name in FILE_COLUMNS if name not in header}
-    return _judged(reader.csv(pattern, _as_texts(header)).select(computed_once("*")).withColumns(absent))
+    lines = parse_split_files(SplitFiles(spark, pattern, on_missing=on_missing), missing=_INFINITIES)
+    return _judged(lines.where("line_text != ''"), series_key("country"))
 
 
 def checked_lines(table: StoredTable, names_are_keys: bool) -> DataFrame:
-    """Every line of a stored CSV table, judged as in :func:`scan_panel_csv`, since other tools may have edited it."""
-    schema = _as_texts(FILE_COLUMNS)
+    """Every record of a stored CSV table, judged as in :func:`scan_panel_csv`, since other tools may have edited it.
+
+    Its records may span lines, so their ``line_no`` only rises through a file and does not count.
+    """
+    schema = StructType([StructField(name, StringType()) for name in (*FILE_COLUMNS, _MISSHAPEN)])
     for name in table.partition_by:
         schema.add(name, "integer")
     # A key may be empty. It is written in quotes, which with this null value tells it from a missing name.
     options = {**table.options, "columnNameOfCorruptRecord": _MISSHAPEN, "nullValue": "\0"}
-    return _judged(replace(table, schema=schema, options=options).read(), names_are_keys)
+    places = F.col("_metadata.file_modification_time"), F.col("_metadata.file_name"), F.monotonically_increasing_id()
+    as_texts = replace(table, schema=schema, options=options)
+    line_text = F.coalesce(_MISSHAPEN, F.concat_ws(",", *(F.coalesce(name, F.lit("")) for name in FILE_COLUMNS)))
+    lines = (
+        as_texts.read(lambda update: update.withColumns(dict(zip(LINE_ORDER, places))))
+        .replace(list(_INFINITIES), "NaN", list(MEASURES))
+        .withColumn("obs_date", strict_date("date"))
+        .withColumns({"reason": line_fault(F.isnotnull(_MISSHAPEN), F.isnull("country")), "line_text": line_text})
+        .withColumns({name: to_number(name) for name in MEASURES})
+    )
+    return _judged(lines, F.col("country") if names_are_keys else series_key("country"))
 
 
-def _as_texts(header: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*header, _MISSHAPEN)])
+def _judged(lines: DataFrame, key: Column) -> DataFrame:
+    columns = key.alias("series_key"), "obs_date", *MEASURES, *LINE_ORDER, "reason", "line_text"
+    return text_of_bad_only(lines).select(*columns)
 
 
 def to_file_layout(rows: DataFrame, name: str = "series_key") -> DataFrame:

@@ -1,5 +1,6 @@
 """Landed panel CSV files: one row per write of a file, with its whole text, turned into typed rows."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -21,6 +22,7 @@ from panelcast.operators.latest import newest
 from panelcast.operators.panel import PANEL_KEY
 from panelcast.schema import MEASURES, PANEL_DDL
 from panelcast.session import use_all_cores
+from panelcast.sources.split_files import SplitFiles
 
 FILE_SUFFIX = "_timeseries.csv"
 FILE_COLUMNS = ("date", "country", *MEASURES)
@@ -52,27 +54,44 @@ def parse_lines(files: DataFrame) -> DataFrame:
     of ``field_count``, ``bad_date``, ``no_country`` and ``bad_number``. Empty, NaN and absent measures are null.
     """
     kept = [name for name in files.columns if name != "csv_text"]
-    layout = (
-        files.selectExpr(*kept, r"split(csv_text, r'\r?\n') AS lines")
-        .withColumn("header", split_fields("lines[0]"))
-        .select(
-            *kept,
-            "lines",
-            F.array_size("header").alias("width"),
-            *[position_in("header", name).alias(f"{name}_at") for name in FILE_COLUMNS],
-        )
-    )
+    layout = _with_layout(files.selectExpr(*kept, r"split(csv_text, r'\r?\n') AS lines"), "lines[0]")
+    lines = layout.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_index, line_text)")
+    return _parsed(lines.where("line_index > 0 AND line_text != ''").selectExpr("*", "line_index + 1 AS line_no"), kept)
+
+
+def parse_split_files(source: SplitFiles, files: DataFrame | None = None, missing: Sequence[str] = ()) -> DataFrame:
+    """As :func:`parse_lines`, for all or some of the files on disk, but with their empty lines.
+
+    ``missing`` names further texts that stand for a missing measure.
+    """
+    files = source.files if files is None else files
+    lines = source.lines_of(_with_layout(files, "header").drop("header")).where("line_no > 1")
+    return _parsed(lines, files.drop("header").columns, missing)
+
+
+def text_of_bad_only(lines: DataFrame) -> DataFrame:
+    """Parsed lines as they are stored: a good one does without its ``line_text``."""
+    return lines.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+
+
+def _with_layout(files: DataFrame, header: str) -> DataFrame:
+    positions = [position_in("names", name).alias(f"{name}_at") for name in FILE_COLUMNS]
+    named = files.withColumn("names", split_fields(header))
+    return named.select(*files.columns, F.array_size("names").alias("width"), *positions)
+
+
+def _parsed(lines: DataFrame, kept: Sequence[str], missing: Sequence[str] = ()) -> DataFrame:
     texts = (
-        layout.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_index, line_text)")
-        .where("line_index > 0 AND line_text != ''")
-        .withColumn("fields", split_fields("line_text"))
+        lines.withColumn("fields", split_fields("line_text"))
         .withColumns({name: unquote(f"get(fields, {name}_at)") for name in FILE_COLUMNS})
         .withColumn("obs_date", strict_date("date"))
     )
+    if missing:
+        texts = texts.replace(list(missing), "NaN", list(MEASURES))
     reason = line_fault(F.expr("(array_size(fields) = width) IS NOT TRUE"), F.expr("coalesce(country, '') = ''"))
     measures = [to_number(name).alias(name) for name in MEASURES]
     verdict = computed_once(reason.alias("reason"), "obs_date", "country", *measures)
-    return texts.select(*kept, F.expr("line_index + 1 AS line_no"), "line_text", verdict)
+    return texts.select(*kept, "line_no", "line_text", verdict)
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
@@ -115,22 +134,42 @@ def files_without_place(places: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def last_lines(lines: DataFrame) -> DataFrame:
-    """A panel, with ``line_no``, from the good lines of places' own files. Of a date the last line wins."""
+    """A panel, with ``line_no``, from good lines of one file per series. Of a date the last line wins."""
     return newest(lines, PANEL_KEY, ["line_no"]).select(*PANEL_KEY, "line_no", *MEASURES)
 
 
+def line_outcomes(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """The parsed lines of one file, each with its ``outcome``, given those that :func:`last_lines` has kept.
+
+    They meet by line number, so a date that is restated without end is no hot key.
+    """
+    outcome = """CASE
+        WHEN line_text = '' THEN 'empty'
+        ELSE coalesce(reason, if(is_current, 'current', 'superseded'))
+    END"""
+    marked = lines.join(current.selectExpr("line_no", "true AS is_current"), "line_no", "left")
+    values = (F.when(F.isnull("reason"), F.col(name)).alias(name) for name in (*PANEL_KEY, *MEASURES))
+    keyed = marked.withColumn("series_key", series_key("country"))
+    return keyed.select("line_no", F.expr(outcome).alias("outcome"), *values)
+
+
 def own_series(places: DataFrame, files: DataFrame) -> DataFrame:
     """Each place's panel as its own file gives it, whatever names the lines bear."""
     return last_lines(parse_lines(own_files(places, files)).where("reason IS NULL")).drop("line_no")
 
 
 def named_series(files: DataFrame) -> DataFrame:
+    """:func:`series_in_lines` for the last write of every file."""
+    return series_in_lines(parse_lines(newest_writes(files)))
+
+
+def series_in_lines(lines: DataFrame) -> DataFrame:
     """The panel of every series that lines name, each from the newest file with rows for it, with that ``file_id``.
 
     Of a date the last line wins. Dates are settled first, so that a series in very many files is no hot key.
     """
     return (
-        newest(good_lines(parse_lines(newest_writes(files))), PANEL_KEY, [*WRITE_ORDER, "line_no"])
+        newest(good_lines(lines), PANEL_KEY, [*WRITE_ORDER, "line_no"])
         .selectExpr("*", "max(struct(written_at, file_id)) OVER (PARTITION BY series_key) AS newest_file")
         .where("file_id = newest_file.file_id")
         .select(*PANEL_KEY, *MEASURES, "file_id")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.latest import newest
 from panelcast.operators.panel import PANEL_KEY
-from panelcast.schema import MEASURES, PANEL_DDL
-from panelcast.sources.panel_csv import SeriesCsv, checked_lines, csv_table
-from panelcast.sources.store import StoredTable, save, save_sorted_out
+from panelcast.schema import PANEL_DDL
+from panelcast.sources.panel_csv import LINE_ORDER, SeriesCsv, checked_lines, csv_table
+from panelcast.sources.store import StoredTable, replace_by, save, save_sorted_out
 from panelcast.sources.tables import MissingInput, OnMissing
 
 log = logging.getLogger(__name__)
@@ -19,13 +19,18 @@ class PanelOutputs:
     """The panel for Spark, which every load job writes, and CSV per series and combined."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.panel = StoredTable(spark, f"{out_dir}/enriched_panel", f"{PANEL_DDL}, in_combined boolean")
+        schema = f"{PANEL_DDL}, in_combined boolean"
+        self.panel = StoredTable(spark, f"{out_dir}/enriched_panel", schema, merge=replace_by("series_key"))
         self.by_series = SeriesCsv(spark, f"{out_dir}/series_csv")
         self.combined = csv_table(spark, f"{out_dir}/combined_csv")
 
+    def tables(self) -> list[StoredTable]:
+        """All three."""
+        return [self.panel, self.by_series.table, self.combined]
+
     def exist(self) -> bool:
         """Whether all three have been written to the end."""
-        return self.panel.exists() and self.by_series.table.exists() and self.combined.exists()
+        return all(table.exists() for table in self.tables())
 
     def save_panel(self, rows: DataFrame) -> DataFrame:
         """Replace the panel by rows that may have further columns, and return them as read back."""
@@ -50,12 +55,12 @@ class PanelOutputs:
 def without_bad_lines(lines: DataFrame, path: str) -> DataFrame:
     """A panel from judged CSV lines. The bad ones are counted and kept in the quarantine of a table at ``path``.
 
-    The lines of such a data set have no order, so of several for one date the highest measures are taken.
+    Of several lines for one date the last wins whole, and of several files the newest.
     """
     good, bad = save_sorted_out(lines, "reason IS NULL", path)
     if n_bad := bad.count():
         log.warning("Quarantined %d bad lines in %s.", n_bad, path)
-    return newest(good.drop("reason", "line_text"), PANEL_KEY, MEASURES)
+    return newest(good.drop("reason", "line_text"), PANEL_KEY, LINE_ORDER).drop(*LINE_ORDER)
 
 
 def _note_if_missing(table: StoredTable, on_missing: OnMissing) -> None:

@@ -10,7 +10,7 @@ from panelcast.operators.baseline import baseline, with_month_ends
 from panelcast.operators.enrich import enrich_panel, place_indicators
 from panelcast.plans import landed_files, loading
 from panelcast.sources import europe, files, indicators, panel_files
-from panelcast.sources.panel_csv import SeriesCsv, scan_panel_csv
+from panelcast.sources.panel_csv import LINE_ORDER, SeriesCsv, scan_panel_csv
 from panelcast.sources.store import load
 from panelcast.sources.tables import MissingInput
 from panelcast.sql_twins import twin_sql
@@ -146,17 +146,17 @@ def test_a_large_csv_is_split_among_tasks_and_read_by_column_name(spark, tmp_pat
     lines = [f'"Far, ""East""",junk,{number},{made_up.month_end(number)},NaN' for number in range(250)]
     header = "country,gdp_per_capita_x,temp_avg,date,co2_per_capita"
     (tmp_path / "all.csv").write_text("\n".join([header, *lines, ",x,1,2020-01-31,2", "A,x,1,soon,2", "A,x,1"]))
-    bad = {"2020-01-31,,2,,1,": "no_country", "soon,A,2,,1,": "bad_date", "A,x,1": "field_count"}
+    bad = {",x,1,2020-01-31,2": "no_country", "A,x,1,soon,2": "bad_date", "A,x,1": "field_count"}
     scanned = scan_panel_csv(spark, str(tmp_path))
     assert scanned.rdd.getNumPartitions() > 3
     assert dict(rows_of(scanned.where("reason IS NOT NULL").select("line_text", "reason"))) == bad
-    panel = scanned.where("reason IS NULL").drop("reason", "line_text")
+    panel = scanned.where("reason IS NULL").drop("reason", "line_text", *LINE_ORDER)
     assert_same_rows(panel, [('far,_"east"', made_up.month_end(n), None, None, float(n), None) for n in range(250)])
     assert scan_panel_csv(spark, f"{tmp_path}/none.csv", on_missing="empty").dtypes == scanned.dtypes
 
     (tmp_path / "other.csv").write_text("country,gdp_per_capita_x,co2_per_capita,date,temp_avg\nB,x,1,2020-01-31,2")
-    with pytest.raises(Exception, match="other.csv"):
-        scan_panel_csv(spark, str(tmp_path)).collect()
+    other = scan_panel_csv(spark, str(tmp_path)).where("series_key = 'b'")
+    assert rows_of(other["file_name", "line_no", "co2_per_capita", "temp_avg"]) == [("other.csv", 2, 1.0, 2.0)]
 
 
 def test_calendar_holds_only_month_ends_within_its_bounds(spark):

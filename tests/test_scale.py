@@ -19,6 +19,7 @@ from panelcast.sources.tables import read_table
 from panelcast.streaming.readings import EnrichedReadings, NextMonthForecasts
 from panelcast.streaming.whatif import WhatIfAnswers
 from tests import made_up
+from tests.probes import rows_scanned
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -74,24 +75,6 @@ def test_one_series_is_fetched_from_one_bucket(spark, tiny_dir, tmp_path):
     assert files.read(files.read().first().series_key).rdd.getNumPartitions() == 1
 
 
-def _rows_scanned(spark, folder, action) -> int:
-    """How many rows the scans of files below a folder gave while an action ran, by the metrics of Spark's listener."""
-    queries, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
-    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
-    bus.waitUntilEmpty()
-    known = queries.executionsList().last().executionId()
-    action()
-    bus.waitUntilEmpty()
-    counts = {}
-    for query in range(known + 1, queries.executionsList().last().executionId() + 1):
-        values = dict(re.findall(r"^(\d+) -> ([\d,]+)$", queries.executionMetrics(query).mkString("\n"), re.MULTILINE))
-        for node in as_java(queries.planGraph(query).allNodes()):
-            if node.name().startswith("Scan parquet") and str(folder) in node.desc():
-                metric = re.search(r"number of output rows,(\d+)", node.metrics().toString())[1]
-                counts[query, metric] = int(values.get(metric, "0").replace(",", ""))
-    return sum(counts.values())
-
-
 def _mixed_batch(spark, table: str, number: int) -> DataFrame:
     """Rows of all days of three years and of a thousand series, in no order."""
     stamp = "TIMESTAMP_NTZ'2020-01-01' + make_dt_interval(pmod(hash(id), 1000))"
@@ -121,7 +104,7 @@ def test_a_small_stream_batch_reads_little_of_the_history(spark, awkward_dir, tm
         job.update(_mixed_batch(spark, job.source, version), version)
     stored = StoredTable(spark, f"{tmp_path}/{history}", None)
     copy, late_row = (_mixed_batch(spark, job.source, number).limit(1) for number in (1, 0))
-    assert 0 < _rows_scanned(spark, stored.path, lambda: job.update(copy.union(late_row), 11)) < 10_000
+    assert 0 < rows_scanned(spark, stored.path, lambda: job.update(copy.union(late_row), 11)) < 10_000
     assert stored.read().count() == 100_000 + (2 if history == "panel" else 1)
 
 
@@ -137,7 +120,7 @@ def test_a_small_stream_batch_reads_little_of_the_history(spark, awkward_dir, tm
 def test_a_large_table_is_not_scanned_again_and_again(spark, tiny_dir, settings, name, table, scans):
     settings({"spark.sql.maxMetadataStringLength": "1000", LONG_GROUP_ROWS_SETTING: "3"})
     n_rows = read_table(spark, tiny_dir, table).count()
-    assert _rows_scanned(spark, f"{table}.parquet", lambda: JOBS[name](spark, tiny_dir).collect()) == scans * n_rows
+    assert rows_scanned(spark, f"{table}.parquet", lambda: JOBS[name](spark, tiny_dir).collect()) == scans * n_rows
 
 
 def test_a_hot_group_is_cut_evenly_although_its_order_is_lopsided(spark, settings):
