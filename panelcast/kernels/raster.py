@@ -21,19 +21,28 @@ _GLYPHS = {
     **dict(zip("STUVWXYZ", "34216 72222 55557 55552 55775 55255 55222 71247".split())),
     **dict(zip("0123456789", "75557 26227 61247 61216 55711 74616 34757 71222 75757 75716".split())),
     **dict(zip(" .,:-+_/'?", "00000 00002 00024 02020 00700 02720 00007 11244 22000 61202".split())),
+    **dict(zip('"()[]', "55000 12221 42224 64446 31113".split())),
 }
-_DOT, _ADVANCE = 2, 8
+# Two more rows above a letter, for the accents grave, acute, circumflex, tilde, diaeresis, ring and caron.
+_ACCENTS = {"": "00", **dict(zip("\u0300\u0301\u0302\u0303\u0308\u030a\u030c", "42 12 25 36 50 22 52".split()))}
+_DOT, _ADVANCE, _LINE_HEIGHT = 2, 8, 22
+_TITLE_COLUMNS = (RIGHT - LEFT) // _ADVANCE
 
 
 def line_chart(title: str, days: np.ndarray, lines: Mapping[str, np.ndarray]) -> bytes:
     """One or two named lines over days since 1970, with a title, the ends of both axes and a legend.
 
-    The font has Latin letters only, so the title is also stored unchanged as the image's ``Title``.
+    The image grows by as many lines as the whole title needs, and no two titles look alike; see :func:`_shapes`.
+    The title is also stored as the image's ``Title``.
     """
-    image = np.zeros((HEIGHT, WIDTH), np.uint8)
+    shapes = _shapes(title)
+    title_lines = [shapes[at : at + _TITLE_COLUMNS] for at in range(0, len(shapes), _TITLE_COLUMNS)]
+    whole = np.zeros((HEIGHT + _LINE_HEIGHT * len(title_lines[1:]), WIDTH), np.uint8)
+    for number, line in enumerate(title_lines):
+        _stamp(whole, line, LEFT, TOP - 28 + _LINE_HEIGHT * number)
+    image = whole[-HEIGHT:]
     image[[TOP, BOTTOM], LEFT : RIGHT + 1] = image[TOP:BOTTOM, [LEFT, RIGHT]] = _FRAME
     low, high = min(map(np.min, lines.values())), max(map(np.max, lines.values()))
-    _write(image, title, LEFT, TOP - 28)
     for value, top in ((high, TOP), (low, BOTTOM)):
         _write(image, f"{value:>7.4g}", 6, top - 4)
     for day, left in ((days[0], LEFT), (days[-1], RIGHT - 10 * _ADVANCE)):
@@ -43,7 +52,7 @@ def line_chart(title: str, days: np.ndarray, lines: Mapping[str, np.ndarray]) ->
         _draw(image, _scaled(days, days[0], days[-1], LEFT, RIGHT), _scaled(values, low, high, BOTTOM, TOP), colour)
         _draw(image, np.array([key, key + 28]), np.array([378, 378]), colour)
         _write(image, name, key + 36, 374)
-    return _png(image, title)
+    return _png(whole, title)
 
 
 def _scaled(values: np.ndarray, low: float, high: float, start: int, end: int) -> np.ndarray:
@@ -58,16 +67,42 @@ def _draw(image: np.ndarray, across: np.ndarray, down: np.ndarray, colour: int)
     image[rows[:, None] + [0, 0, 1, 1], columns[:, None] + [0, 1, 0, 1]] = colour
 
 
-def _write(image: np.ndarray, text: str, left: int, top: int) -> None:
-    letters = (letter for letter in unicodedata.normalize("NFKD", text.upper()) if not unicodedata.combining(letter))
-    for column, letter in zip(range(left, WIDTH - _ADVANCE, _ADVANCE), letters):
-        dots = np.array(list(map(int, _GLYPHS.get(letter, _GLYPHS["?"]))))[:, None] >> [2, 1, 0] & 1
-        image[top : top + 5 * _DOT, column : column + 3 * _DOT] = _INK * dots.repeat(_DOT, 0).repeat(_DOT, 1)
+def _shapes(text: str) -> list[str]:
+    """The rows of dots that spell a text. The font has one case, so capitals are underlined.
+
+    A character that it lacks is given as its code point in brackets, such as ``[3B1]``, and so is a bracket.
+    """
+    shapes = []
+    for character in text:
+        parts = unicodedata.normalize("NFD", character)
+        letter, accent = parts[0], parts[1:]
+        is_in_font = letter.isascii() and letter not in "[]" and letter.upper() in _GLYPHS and accent in _ACCENTS
+        if is_in_font and unicodedata.is_normalized("NFC", character):
+            shapes.append(_shape(letter.upper(), accent, letter.isupper()))
+        else:
+            shapes += map(_shape, f"[{ord(character):X}]")
+    return shapes
+
+
+def _shape(letter: str, accent: str = "", is_underlined: bool = False) -> str:
+    return f"{_ACCENTS[accent]}0{_GLYPHS[letter]}0{7 * is_underlined}"
+
+
+def _write(image: np.ndarray, label: str, left: int, top: int) -> None:
+    _stamp(image, _shapes(label.lower()), left, top)
+
+
+def _stamp(image: np.ndarray, shapes: list[str], left: int, top: int) -> None:
+    """Draw one line of shapes, whose letters begin at the row ``top``."""
+    rows = np.array([list(map(int, shape)) for shape in shapes]).T
+    dots = (rows[:, :, None] << 1 >> [3, 2, 1, 0] & 1).reshape(len(rows), -1)
+    down, across = dots.repeat(_DOT, 0).repeat(_DOT, 1).nonzero()
+    image[top - 3 * _DOT + down, left + across] = _INK
 
 
 def _png(image: np.ndarray, title: str) -> bytes:
     chunks = (
-        b"IHDR" + struct.pack(">IIBBBBB", WIDTH, HEIGHT, 8, 3, 0, 0, 0),
+        b"IHDR" + struct.pack(">IIBBBBB", WIDTH, len(image), 8, 3, 0, 0, 0),
         b"PLTE" + _PALETTE,
         b"iTXtTitle" + bytes(5) + title.encode(),
         b"IDAT" + zlib.compress(np.pad(image, ((0, 0), (1, 0))).tobytes()),

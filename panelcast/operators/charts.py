@@ -14,7 +14,7 @@ _HOLDOUT_CHART = f"""<svg xmlns="http://www.w3.org/2000/svg" width="800" height=
 font-size="12">
 <rect width="800" height="400" fill="white"/>
 <rect x="{LEFT}" y="{TOP}" width="{RIGHT - LEFT}" height="{BOTTOM - TOP}" fill="none" stroke="lightgray"/>
-<text x="{LEFT}" y="{TOP - 20}" font-size="15">%s: actual and predicted CO2, tons per head</text>
+<text x="{LEFT}" y="{TOP - 20}" font-size="%.2f">%s: actual and predicted CO2, tons per head</text>
 <text x="{LEFT - 8}" y="{TOP + 4}" text-anchor="end">%.2f</text>
 <text x="{LEFT - 8}" y="{BOTTOM + 4}" text-anchor="end">%.2f</text>
 <text x="{LEFT}" y="{BOTTOM + 18}">%s</text>
@@ -44,12 +44,14 @@ def _polyline(value: str) -> Column:
 def _svg() -> Column:
     dates = F.expr("string(first_date)"), F.expr("string(last_date)")
     lines = _polyline("y"), _polyline("yhat")
-    return F.format_string(_HOLDOUT_CHART, _xml_text("series_key"), "high", "low", *dates, *lines)
+    # A long title is set smaller, so that all of it stays within the image.
+    title_size = F.least(F.lit(15.0), 1200 / (F.length("series_key") + 40))
+    return F.format_string(_HOLDOUT_CHART, title_size, _xml_text("series_key"), "high", "low", *dates, *lines)
 
 
 def _png() -> Column:
     def draw_one(key: str, days, y, yhat) -> bytes:
-        return line_chart(f"{key}: actual and predicted CO2, tons per head", days, {"Actual": y, "Predicted": yhat})
+        return line_chart(f"{key}: actual and predicted co2, tons per head", days, {"Actual": y, "Predicted": yhat})
 
     @F.pandas_udf("binary")
     def draw(keys: pd.Series, days: pd.Series, y: pd.Series, yhat: pd.Series) -> pd.Series:
