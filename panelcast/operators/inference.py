@@ -102,11 +102,15 @@ def forecast_what_ifs(windows: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def predict_holdout(packed: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each usable model's dated actual and predicted values on its series' test sequences."""
+    return predict_paired(with_saved_pair(packed.where("n_test > 0"), pairs))
+
+
+def predict_paired(ready: DataFrame) -> DataFrame:
+    """:func:`predict_holdout` for packed series that have test sequences and have been given their pair."""
 
     def task(series: Series) -> dict:
         return {"yhat": series.saved_model().predict(series.test_part().windows)}
 
-    ready = with_saved_pair(packed.where("n_test > 0"), pairs)
     kept = ["series_key", "model_id", "n_train", "n_test", "dates", "targets"]
     return dated_predictions(map_series(ready, task, kept, "yhat array<double>"))
 

@@ -78,5 +78,5 @@ def with_saved_pair(per_series: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Both sides come partitioned by series, so a merge join moves nothing and keeps the work spread over all tasks.
     """
-    usable = pairs.where("status = 'ok'").select("series_key", "folder", "model_id", *MODEL_COLUMNS, *SCALER_COLUMNS)
-    return per_series.join(usable.hint("merge"), "series_key")
+    columns = "series_key", "folder", "model_id", "scaler_id", *MODEL_COLUMNS, *SCALER_COLUMNS
+    return per_series.join(pairs.where("status = 'ok'").select(*columns).hint("merge"), "series_key")

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast import __version__
 from panelcast.operators.features import add_lags
 from panelcast.operators.inference import score_holdout
 from panelcast.operators.learners import LEARNERS
@@ -17,11 +18,14 @@ from panelcast.schema import ENRICHED
 from panelcast.session import checkpoint, output_folder
 from panelcast.sources.model_store import ModelStore
 from panelcast.sources.panel_outputs import PanelOutputs
+from panelcast.sources.provenance import Provenance
 from panelcast.sources.store import StoredTable
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
+LOAD_INPUTS = ("readings", "places", "indicator_responses")
+
 
 class StageFailed(RuntimeError):
     """A stage ended the run. The stages before it are kept, so a restart begins with this one."""
@@ -31,9 +35,14 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
-def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: str = "ridge") -> DataFrame:
+def run_end_to_end(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: str = "ridge", if_changed: bool = False
+) -> DataFrame:
     """Build the enriched panel, train the listed places and check the outputs, skipping what is already done.
 
+    A stage is done if its outputs exist, and inputs that have changed since only cause a warning. With ``if_changed``
+    they cause a new load, and the places whose rows or learner then differ are trained again.
+
     Returns each listed place's state, and the test error of its forecaster as reloaded from the output folder.
     The table ``still_missing`` there lists every panel, model and scaler that a listed place lacks.
     """
@@ -41,17 +50,22 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     outputs, store = PanelOutputs(spark, out_dir), ModelStore.in_folder(spark, out_dir, ENRICHED)
 
     with _stage("load"):
-        if was_loaded := outputs.exist():
+        inputs = [table_path(data_dir, name) for name in LOAD_INPUTS]
+        origin = Provenance(spark, f"{out_dir}/provenance/load", inputs, outputs.tables(), {"version": __version__})
+        if outputs.exist() and (origin.is_current() or not if_changed):
             log.info("The panel is already written; skipping the load.")
         else:
             build_enriched_panel(spark, data_dir, out_dir)
+            origin.record()
 
     with _stage("train"):
         listed = read_table(spark, data_dir, "places").where("listed").select("series_key")
         lagged = add_lags(outputs.panel.read().join(listed, "series_key", "semi"))
         packed = checkpoint(pack_for(LEARNERS[learner], lagged))
+        if if_changed:
+            store.withdraw_outdated(listed.join(packed, "series_key", "left"))
         unsaved = store.without_pair(packed.where("status = 'ok'"))
-        if was_trained := store.exists() and unsaved.isEmpty():
+        if store.exists() and unsaved.isEmpty():
             log.info("Models and scalers are already saved; skipping the training.")
         else:
             train_in_waves(unsaved, LEARNERS[learner], store)
@@ -61,7 +75,7 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         present = {"panel": packed, "model": usable, "scaler": usable}
         missing = missing_artifacts(listed, present).select("series_key", "artifact")
         report = StoredTable(spark, f"{out_dir}/still_missing", missing.schema)
-        if not (was_loaded and was_trained and report.exists()):
+        if not report.exists() or _differ(report.read(), missing):
             report.overwrite(missing)
         report_completeness(report)
         return _state_of_places(listed, packed, store)
@@ -77,6 +91,10 @@ def place_status(has_model: str) -> str:
     END"""
 
 
+def _differ(one: DataFrame, other: DataFrame) -> bool:
+    return not one.exceptAll(other).union(other.exceptAll(one)).isEmpty()
+
+
 @contextmanager
 def _stage(name: str) -> Iterator[None]:
     try:

@@ -9,11 +9,11 @@ from panelcast.operators.history import approx_quantiles
 from panelcast.operators.learners import LEARNERS, Ridge, train
 from panelcast.operators.series_tasks import holdout_predictions, pack_series
 from panelcast.plans.inputs import read_labelled, read_lagged, read_model_inputs
-from panelcast.plans.training_run import run_training, stored_predictions
+from panelcast.plans.training_run import current_holdout, run_training
 from panelcast.schema import FEED
-from panelcast.session import output_folder, spread
+from panelcast.session import checkpoint, output_folder, spread
 from panelcast.sources.files import write_files
-from panelcast.sources.model_store import ModelStore
+from panelcast.sources.holdout_outputs import HoldoutOutputs
 
 
 def naive_benchmark_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +75,15 @@ def render_holdout_charts(
 ) -> DataFrame:
     """Write every trained series' actual-against-predicted chart beside the metrics summary.
 
-    The charts show the predictions stored in the output folder, or else those of the models there. Only if it has
-    neither are the series trained first. Returns the index: each series' number of points and its image's ``path``.
+    The charts show the models in the output folder, and only if it has none are the series trained first. Where a
+    model has been replaced since its predictions were stored, those and the summary are renewed too. Returns the
+    index: each series' number of points and its image's ``path``.
     """
     out_dir = output_folder(spark, out_dir)
-    if (stored := stored_predictions(spark, out_dir)).exists():
-        predictions = stored.read()
-    elif ModelStore.in_folder(spark, out_dir).exists():
-        lagged, pairs = read_model_inputs(spark, data_dir, out_dir)
-        predictions = inference.predict_holdout(pack_series(lagged), pairs)
-    else:
-        predictions = run_training(read_lagged(spark, data_dir), LEARNERS[learner], out_dir, FEED).predictions
-    return write_files(holdout_charts(spread(predictions, "series_key"), image_format), f"{out_dir}/charts")
+    outputs = HoldoutOutputs(spark, out_dir)
+    if not outputs.store.exists():
+        run_training(read_lagged(spark, data_dir), LEARNERS[learner], out_dir, FEED)
+    elif not outputs.are_current():
+        lagged, _ = read_model_inputs(spark, data_dir, out_dir)
+        outputs.overwrite(current_holdout(outputs, checkpoint(pack_series(lagged))))
+    return write_files(holdout_charts(spread(outputs.predictions(), "series_key"), image_format), f"{out_dir}/charts")

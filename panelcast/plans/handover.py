@@ -13,10 +13,11 @@ from panelcast.operators.saved import SCALER_COLUMNS
 from panelcast.operators.series_tasks import cut_to_last_window, pack_series
 from panelcast.plans.end_to_end import place_status
 from panelcast.plans.inputs import read_model_inputs, trained_store
-from panelcast.plans.training_run import stored_predictions
+from panelcast.plans.training_run import current_holdout
 from panelcast.schema import NETWORK_ARRAYS
 from panelcast.session import checkpoint, output_folder, spread
 from panelcast.sources.files import write_files
+from panelcast.sources.holdout_outputs import HoldoutOutputs
 from panelcast.sources.model_store import ModelStore
 from panelcast.sources.panel_outputs import PanelOutputs
 from panelcast.sources.store import save
@@ -64,9 +65,7 @@ def report_finished_run(spark: SparkSession, data_dir: str, trained_dir: str, ou
     pairs = ModelStore.in_folder(spark, trained_dir).load()
     trained = packed.where("status = 'ok'").join(pairs.where("status = 'ok'"), "series_key", "semi")
 
-    stored = stored_predictions(spark, trained_dir).read().join(trained, "series_key", "semi")
-    computed = inference.predict_holdout(trained.join(stored, "series_key", "anti"), pairs)
-    points = checkpoint(stored.unionByName(computed.select(stored.columns)))
+    points = current_holdout(HoldoutOutputs(spark, trained_dir), trained)
     charts = write_files(holdout_charts(spread(points, "series_key"), "png"), f"{out_dir}/report_charts")
     plotted = points.groupBy("series_key").agg(
         F.count("*").alias("n_points"), F.min("target_date").alias("first_target"), rmse().alias("chart_rmse")

@@ -33,8 +33,9 @@ class ModelStore:
         return cls(spark, f"{out_dir}/{MAIN_FOLDER}", panel)
 
     def save(self, trained: DataFrame) -> None:
-        """Save the models and scalers of newly trained series."""
-        stamps = {"model_id": NEW_SAVE_ID, "model_saved_at": NOW, "scaler_id": NEW_SAVE_ID, "scaler_saved_at": NOW}
+        """Save the models and scalers of newly trained series, under their ``save_id`` if they bring one."""
+        save_id = "save_id" if "save_id" in trained.columns else NEW_SAVE_ID
+        stamps = {"model_id": save_id, "model_saved_at": NOW, "scaler_id": save_id, "scaler_saved_at": NOW}
         stamped = trained.withColumns({name: F.expr(sql) for name, sql in stamps.items()})
         self.put(stamped.withColumn("panel", F.lit(self.panel)))
 
@@ -47,6 +48,19 @@ class ModelStore:
         if not series.isEmpty():
             self.put(series.select("series_key"))
 
+    def withdraw_outdated(self, series: DataFrame) -> None:
+        """Withdraw the pairs of these series that did not learn from rows with the given ``fingerprint``.
+
+        That comes before training, so that no such pair is used while its successor is made, or if there is none.
+        """
+        if self.exists():
+            due = self.origins().join(series.selectExpr("series_key", "fingerprint AS wanted"), "series_key")
+            self.withdraw(due.where("NOT fingerprint <=> wanted"))
+
+    def of_current_models(self, results: DataFrame) -> DataFrame:
+        """The rows whose ``model_id`` is still their series' model here."""
+        return results.join(self._pairs(), ["series_key", "model_id"], "semi").select(results.columns)
+
     def adopt(self, pairs: DataFrame) -> None:
         """Take over, unchanged, pairs saved elsewhere, for the series that have none here."""
         new_pairs = self.without_pair(pairs)
