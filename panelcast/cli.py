@@ -20,6 +20,8 @@ OPTIONS = {
     "trained_dir": {"help": "use the models in this output folder of a training or publishing job"},
     "panel": {"help": "the rows to use: feed, enriched, files, a load job's output FOLDER, csv:FOLDER, or FILES.csv"},
     "landing_dir": {"help": "the folder of loose CSV and JSON files (default: the data folder)"},
+    "csv_file": {"help": "the combined CSV file (default: combined.csv in the data folder)"},
+    "if_changed": {"help": "redo the stages whose inputs or settings have changed", "action": "store_true"},
     "europe": {"help": "use the built-in list of European places", "action": "store_true"},
     "start": {"help": "the first day of the calendar", "type": date.fromisoformat},
     "end": {"help": "the last day of the calendar", "type": date.fromisoformat},

@@ -12,6 +12,7 @@ from panelcast.plans import (
     landed_files,
     loading,
     long_series,
+    results,
     training,
     upkeep,
 )
@@ -33,6 +34,7 @@ JOBS = {
         loading.fill_gaps_from_baseline,
         landed_files.load_panel_files,
         landed_files.load_landing_folder,
+        landed_files.split_combined_file,
         landed_files.panel_file_rejects,
         landed_files.replace_series_from_files,
         landed_files.combine_series_files,
@@ -53,6 +55,7 @@ JOBS = {
         features.inference_windows,
         long_series.long_series_lags,
         long_series.long_series_sequences,
+        long_series.train_long_series,
         long_series.asof_nearest_events,
         training.train_all_series,
         training.train_listed_series,
@@ -98,7 +101,10 @@ JOBS = {
         dashboard.slider_grid_sweep,
         dashboard.policy_brief,
         end_to_end.run_end_to_end,
+        upkeep.apply_successive_deliveries,
         upkeep.retrain_changed_series,
+        upkeep.restate_stored_gdp,
+        results.refresh_stale_results,
         handover.publish_trained_models,
         handover.report_finished_run,
         readings.stream_current_panel,

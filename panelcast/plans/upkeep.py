@@ -1,98 +1,156 @@
-"""Keeping a stored panel and its models current, retraining only the series that change."""
+"""Keeping a stored panel, its models and its forecasts current, at a cost that follows what is delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.baseline import fallback_series
-from panelcast.operators.features import add_lags, latest_windows
+from panelcast.operators.features import add_lags
 from panelcast.operators.inference import forecast_next_month
-from panelcast.operators.learners import LEARNERS, Learner, fingerprint
+from panelcast.operators.learners import LEARNERS, Learner
+from panelcast.operators.revisions import SOURCES
+from panelcast.operators.series_tasks import cut_to_last_window
 from panelcast.plans.training_run import pack_for, train_in_waves
-from panelcast.schema import MEASURES
 from panelcast.session import checkpoint, output_folder
+from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.model_store import ModelStore
-from panelcast.sources.panel_files import named_series
-from panelcast.sources.panel_outputs import PanelOutputs
-from panelcast.sources.panel_table import PanelTable
-from panelcast.sources.store import StoredTable
-from panelcast.sources.tables import read_table
+from panelcast.sources.standing_panel import StandingPanel
+from panelcast.sources.tables import empty_table, read_table
 
-_STATES_DDL = "series_key string, source string, n_rows bigint, fingerprint bigint, added_in int, changed_in int"
+_COUNTS = [f"n_{source}" for source in SOURCES]
+_STATES_DDL = f"""series_key string, {", ".join(f"{name} bigint" for name in _COUNTS)},
+    revision int, fingerprint bigint, added_in int, changed_in int"""
+_FORECASTS_DDL = "series_key string, model_id bigint, forecast_date date, forecast double"
+
+
+def apply_successive_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: str = "ridge", enriched: bool = False
+) -> DataFrame:
+    """The standing upkeep job: apply the next delivery of readings and files, and retrain only what it changes.
+
+    Each call on the same output folder is the next delivery, and any of its tables may be missing. Earlier
+    replacements, backfills and models last until they are written again. With ``enriched`` the delivery's GDP
+    responses are taken in too. Returns every stored series: its rows by source, its last change and its forecast.
+    """
+    return _after_delivery(spark, data_dir, out_dir, learner, enriched).series_by_source()
 
 
 def retrain_changed_series(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: str = "ridge"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: str = "ridge", enriched: bool = False
 ) -> DataFrame:
-    """The upkeep job: take in new readings, files and backfill, retrain only the series that changed, and forecast.
+    """Apply the next delivery, and tell for every series whether that made it new, changed it or left it alone.
 
-    Each call on the same output folder is the next run. Any of the three input tables may be missing.
+    It does the work of :func:`apply_successive_deliveries`, and the two can take turns on one folder.
     """
-    upkeep = Upkeep(spark, output_folder(spark, out_dir), LEARNERS[learner])
-    tables = (read_table(spark, data_dir, name, "empty") for name in ("readings", "panel_files", "places"))
-    return upkeep.run(upkeep.states.version() + 1, *tables)
+    return _after_delivery(spark, data_dir, out_dir, learner, enriched).series_by_state()
+
+
+def restate_stored_gdp(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The GDP upkeep job: take new responses into the stored panel, enriching only the places of their codes anew.
+
+    The first call on an output folder also stores the panel of ``readings``; later ones need only responses and
+    ``places``. Returns the stored log of every value that a batch has changed.
+    """
+    panel = StandingPanel(spark, output_folder(spark, out_dir))
+    panel.restate(read_table(spark, data_dir, "indicator_responses"), read_table(spark, data_dir, "places", "empty"))
+    if not panel.rows.version():
+        panel.load(read_table(spark, data_dir, "readings"))
+    return panel.gdp_changes()
 
 
 class Upkeep:
-    """A folder with the merged feed, the corrected panel, its models, and the run in which each series last changed.
+    """A folder with a :class:`StandingPanel`, its models and forecasts, and each series' state.
 
-    A model is stored with a fingerprint of the rows it learned from, and is due whenever that is not the panel's.
-    So a run that is stopped at any point can be started again, and a repeated one trains nothing.
+    The series that the panel has revised since the last delivery are the change set, and only their rows are read.
+    A model records a fingerprint of the rows it learned from, and a forecast counts only while its model is in use.
+    ``series_states`` is written last and closes a delivery, so one that is stopped at any point can be started again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, learner: Learner = LEARNERS["ridge"]):
         self.learner = learner
-        self.feed = PanelTable(spark, f"{folder}/merged_panel")
-        self.outputs = PanelOutputs(spark, folder)
+        self.panel = StandingPanel(spark, folder)
         self.store = ModelStore.in_folder(spark, folder, panel=folder)
-        self.states = StoredTable(spark, f"{folder}/series_states", _STATES_DDL)
-
-    def run(self, run_no: int, readings: DataFrame, files: DataFrame, places: DataFrame) -> DataFrame:
-        """Merge readings, replace the series that files hold, backfill places without rows, and update the models.
-
-        Returns each series' ``source``, its ``state`` against the run before (``new``, ``changed`` or
-        ``unchanged``), the ``model_run`` that made its model, and next month's forecast from what is stored.
+        self.successors = ModelStore(spark, f"{folder}/successor_models", panel=folder)
+        self.forecasts = KeyedTable(spark, f"{folder}/forecasts", _FORECASTS_DDL)
+        self.states = KeyedTable(spark, f"{folder}/series_states", _STATES_DDL)
+
+    def apply(
+        self,
+        readings: DataFrame,
+        files: DataFrame,
+        places: DataFrame,
+        responses: DataFrame | None = None,
+        delivery: int | None = None,
+    ) -> None:
+        """Take in a delivery, backfill the places that are still without rows, and renew what has changed.
+
+        A caller that numbers deliveries from 1 can replay them: a ``delivery`` that is closed is skipped. Otherwise
+        the next number is taken, unless nothing changes.
         """
-        self.feed.merge(readings, run_no)
-        panel = self.outputs.save_panel(_corrected(self.feed.read(), files, places))
-        states = checkpoint(self._compare(panel, run_no))
-        self._update_models(states)
-        self.states.overwrite(states)
-
-        forecasts = forecast_next_month(latest_windows(add_lags(self.outputs.read_panel())), self.store.load())
-        stored = self.states.read()
-        return stored.join(forecasts, "series_key").selectExpr(
+        number = self.states.version() + 1
+        if delivery and delivery < number:
+            return
+        if delivery and delivery > number:
+            raise ValueError(f"Delivery {delivery} cannot be applied before delivery {number}.")
+        no_responses = empty_table(places.sparkSession, "indicator_responses")
+        self.panel.restate(no_responses if responses is None else responses, places)
+        self.panel.deliver(readings, files, backfill=places.join(self.states.read(), "series_key", "anti"))
+
+        revised = checkpoint(self._change_set(number))
+        if is_revised := not revised.isEmpty():
+            self._renew_models(revised)
+        if is_revised or delivery:
+            self.states.replace(revised)
+
+    def series_by_source(self) -> DataFrame:
+        """Every series after the latest ``delivery``: how many rows each source last wrote, and its forecast."""
+        return self._series().select("delivery", "series_key", *_COUNTS, "changed_in", "forecast_date", "forecast")
+
+    def series_by_state(self) -> DataFrame:
+        """Every series with its ``state`` against the delivery before, and the ``model_run`` that made its model."""
+        return self._series().selectExpr(
             "series_key",
-            "n_rows",
-            "source",
-            f"CASE {run_no} WHEN added_in THEN 'new' WHEN changed_in THEN 'changed' ELSE 'unchanged' END AS state",
-            "if(status = 'ok', changed_in, NULL) AS model_run",
+            f"{' + '.join(_COUNTS)} AS n_rows",
+            "CASE WHEN n_file > 0 THEN 'file' WHEN n_backfill > 0 THEN 'backfill' ELSE 'feed' END AS source",
+            "CASE delivery WHEN added_in THEN 'new' WHEN changed_in THEN 'changed' ELSE 'unchanged' END AS state",
+            "nvl2(model_id, changed_in, NULL) AS model_run",
             "forecast_date",
             "forecast",
         )
 
-    def _compare(self, panel: DataFrame, run_no: int) -> DataFrame:
-        now = panel.groupBy("series_key", "source").agg(F.count("*").alias("n_rows"), fingerprint(self.learner))
-        before = self.states.read().selectExpr("series_key", "fingerprint AS earlier", "added_in", "changed_in")
-        return now.join(before, "series_key", "left").selectExpr(
-            *now.columns,
-            f"coalesce(added_in, {run_no}) AS added_in",
-            f"if(fingerprint = earlier, changed_in, {run_no}) AS changed_in",
+    def _series(self) -> DataFrame:
+        states = self.states.read().withColumn("delivery", F.lit(self.states.version()))
+        return states.join(self.store.of_current_models(self.forecasts.read()), "series_key", "left")
+
+    def _change_set(self, delivery: int) -> DataFrame:
+        """The revised series, packed for training, each with its new state."""
+        before = self.states.read()
+        rows = self.panel.revised_since(before.agg(F.max("revision")).first()[0] or 0)
+        counts = [F.count_if(F.col("source") == source).alias(name) for source, name in zip(SOURCES, _COUNTS)]
+        packed = pack_for(self.learner, add_lags(rows), *counts, F.max("revision").alias("revision"))
+        before = before.selectExpr("series_key", "fingerprint AS earlier", "added_in", "changed_in")
+        return packed.join(before, "series_key", "left").selectExpr(
+            *packed.columns,
+            f"coalesce(added_in, {delivery}) AS added_in",
+            f"if(fingerprint = earlier, changed_in, {delivery}) AS changed_in",
         )
 
-    def _update_models(self, states: DataFrame) -> None:
-        """Outdated pairs go first, so that none is used while its successor is being trained, or if there is none."""
-        key = ["series_key", "fingerprint"]
-        self.store.withdraw(self.store.origins().join(states, key, "anti"))
-        due = self.outputs.read_panel().join(states.join(self.store.origins(), key, "anti"), "series_key", "semi")
-        train_in_waves(pack_for(self.learner, add_lags(due)), self.learner, self.store)
+    def _renew_models(self, revised: DataFrame) -> None:
+        """Withdraw outdated pairs, train successors aside, forecast from those as reloaded, and put them in use.
 
-
-def _corrected(feed: DataFrame, files: DataFrame, places: DataFrame) -> DataFrame:
-    def labelled(rows: DataFrame, source: str) -> DataFrame:
-        return rows.select("series_key", "obs_date", *MEASURES, F.lit(source).alias("source"))
-
-    replaced = checkpoint(labelled(named_series(files), "file"))
-    replaced_keys, fed_keys = (rows.select("series_key").distinct() for rows in (replaced, feed))
-    without_rows = places.join(replaced_keys.union(fed_keys), "series_key", "anti")
-    kept = labelled(feed.join(replaced_keys, "series_key", "anti"), "feed")
-    return kept.unionByName(replaced).unionByName(labelled(fallback_series(without_rows), "backfill"))
+        The first and the last write each switch a series' model, scaler and forecast together.
+        """
+        self.store.withdraw_outdated(revised)
+        due = self.store.without_pair(revised.where("status = 'ok'"))
+        if due.isEmpty():
+            return
+        origin = ["series_key", "fingerprint"]
+        train_in_waves(due.join(self.successors.origins(), origin, "anti"), self.learner, self.successors)
+        pairs = self.successors.load().join(due, origin, "semi")
+        self.forecasts.replace(forecast_next_month(cut_to_last_window(due.drop("status")), pairs, keep=["model_id"]))
+        self.store.put(pairs)
+
+
+def _after_delivery(spark: SparkSession, data_dir: str, out_dir: str | None, learner: str, enriched: bool) -> Upkeep:
+    upkeep = Upkeep(spark, output_folder(spark, out_dir), LEARNERS[learner])
+    names = ["readings", "panel_files", "places", *(["indicator_responses"] if enriched else [])]
+    upkeep.apply(*(read_table(spark, data_dir, name, "empty") for name in names))
+    return upkeep
