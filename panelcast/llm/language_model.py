@@ -1,15 +1,17 @@
 """Scoring texts with a maximum-entropy language model that is trained on the corpus itself.
 
-Tokens are the runs of non-blank characters, with A-Z in lower case, and one end per text. The end and the most
-frequent words are units of their own; the other words share units by their last bytes. The model predicts the unit,
-and a word takes its add-one share of that unit, in which one count is set aside for unknown words.
+Tokens are the runs of non-blank characters, with A-Z in lower case, and one end per text. Features hash whole words,
+however rare. As outcomes, words fall into families by their last bytes. Within its family each frequent word is a leaf
+of the model's tree, and the others are hashed, whole, to further leaves. Words that meet in one of those take their
+add-one shares of it, with one count set aside for unknown words.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,29 +20,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import (
-    GOLDEN,
-    bounds_of,
-    by_bytes,
-    by_key,
-    joined_bytes,
-    list_array,
-    octets,
-    raw_texts,
-    split_words,
-)
+from panelcast.llm.batches import Words, bounds_of, by_bytes, by_key, joined_bytes, list_array, raw_texts, split_words
 from panelcast.llm.corpus import texts_of
-from panelcast.llm.maxent import N_UNITS, WIDTH, MaxEnt, context_features
+from panelcast.llm.maxent import LEAF_BITS, TOKEN_TYPE, WIDTH, ClassTree, MaxEnt
 from panelcast.session import checkpoint, spread
 
-END_UNIT = 0
-OWN_UNITS = N_UNITS // 2
 ENDING_BYTES = 3
+N_FAMILIES = 512
+# Every family has so many hashed leaves, or one if all words are frequent.
+HASHED_LEAVES = 256
 # Weight changes travel in so many slices. They are averaged in a tree, those of so many shards at a time.
 WEIGHT_SLICES = 256
 AVERAGING_FAN_IN = 1024
 
-_UNIT_TYPE = np.dtype("<u2")
 _WORD_BATCH_BYTES = 4 << 20
 _CHANGE_DDL = "shard long, slice long, tokens long, change binary"
 
@@ -55,9 +47,41 @@ class Training:
 
     steps: int = 3
     shard_tokens: int = 1_500_000
-    hash_bits: int = 16
+    hash_bits: int = 18
     broadcast_words: int = 1 << 18
 
+    def __post_init__(self):
+        if self.broadcast_words >= (most := (1 << LEAF_BITS) - N_FAMILIES * HASHED_LEAVES):
+            raise ValueError(f"Fewer than {most} words can be broadcast.")
+
+
+class Vocabulary(NamedTuple):
+    """The frequent ``words`` and their ``counts``, the end first, and how many hashed leaves each family has."""
+
+    words: pa.Array
+    counts: np.ndarray
+    n_hashed: int
+
+    def hashed_leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The leaves of rarer words, given their :func:`word_bins`."""
+        return len(self.words) + bins // HASHED_LEAVES * self.n_hashed + bins % HASHED_LEAVES % self.n_hashed
+
+    def tokens(self, words: pa.Array) -> np.ndarray:
+        """A frequent word's rank, and any other word's leaf with more of its hash above it."""
+        ranks = pc.index_in(words, self.words)
+        tokens = ranks.fill_null(0).to_numpy().astype(TOKEN_TYPE)
+        bins, hashes = word_bins(words.filter(ranks.is_null()))
+        tokens[np.asarray(ranks.is_null())] = (hashes >> 32 << LEAF_BITS).view(np.int64) | self.hashed_leaves(bins)
+        return tokens
+
+
+class LanguageModel(NamedTuple):
+    """What was learned from a corpus. ``masses`` has the add-one counts of each leaf's words."""
+
+    vocabulary: Vocabulary
+    masses: np.ndarray
+    maxent: MaxEnt
+
 
 def score_documents(docs: DataFrame, is_training: Column, training: Training = Training()) -> DataFrame:
     """Learn from the rows for which ``is_training`` is true, and score every row.
@@ -67,31 +91,29 @@ def score_documents(docs: DataFrame, is_training: Column, training: Training = T
 
     Every row counts and is scored on its own and whole, also one that is repeated or has a null id. A null or empty
     text is its end alone. A row for which ``is_training`` is null is held out. Without training rows all tokens are
-    unknown and the model is uniform.
+    unknown and the model is uniform. No rows give no rows.
     """
     context = docs.sparkSession.sparkContext
     marked = docs.select("doc_id", "text", (~is_training.eqNullSafe(True)).alias("held_out"))
     texts = texts_of(marked, carry=["held_out"]).select("doc_id", "carried.held_out", "text")
 
-    counts = texts.where("NOT held_out").select("text").mapInArrow(_count_words, "word binary, unit int, n long")
-    counts = checkpoint(counts.groupBy("word", "unit").agg(F.sum("n").alias("n")))
-    frequent = _frequent_words(counts, training.broadcast_words)
-    by_unit = counts.groupBy("unit").agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).collect()
-    train_tokens, n_words = sum(row.tokens for row in by_unit), sum(row.words for row in by_unit)
-    masses = _unit_masses(by_unit, frequent)
+    counts = texts.where("NOT held_out").select("text").mapInArrow(_count_words, "word binary, bin int, n long")
+    counts = checkpoint(counts.groupBy("word", "bin").agg(F.sum("n").alias("n")))
+    train_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    model = _untrained(counts, n_words, training)
 
     encoded = texts.mapInArrow(
-        partial(_encode, context.broadcast(frequent)),
-        "doc_id long, held_out boolean, n_known long, log_counts double, units binary, rare array<binary>",
+        partial(_encode, context.broadcast(model.vocabulary)),
+        "doc_id long, held_out boolean, n_known long, log_counts double, tokens binary, rare array<binary>",
     )
     encoded = checkpoint(encoded.withColumn("row_id", F.monotonically_increasing_id()))
-    model = _train(encoded.where("NOT held_out"), MaxEnt.untrained(masses, training.hash_bits), train_tokens, training)
+    model = model._replace(maxent=_train(encoded.where("NOT held_out"), model.maxent, train_tokens, training))
 
     rare = encoded.select("row_id", F.explode("rare").alias("word")).join(counts.hint("shuffle_hash"), "word")
     rare = rare.groupBy("row_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
     scored = encoded.drop("rare").mapInArrow(
-        partial(_score, context.broadcast(astuple(model)), masses),
-        "doc_id long, held_out boolean, n_known long, log_counts double, row_id long, n_tokens long, log_units double",
+        partial(_score, context.broadcast((model.maxent, model.masses))),
+        "doc_id long, held_out boolean, n_known long, log_counts double, row_id long, n_tokens long, log_rest double",
     )
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
     return scored.join(rare, "row_id", "left").select(
@@ -101,107 +123,102 @@ def score_documents(docs: DataFrame, is_training: Column, training: Training = T
         (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * math.log10(train_tokens + n_words + 1)).alias("base_score"),
-        (log_counts + F.col("log_units")).alias("score"),
+        (log_counts + F.col("log_rest")).alias("score"),
     )
 
 
-def _shared_units(words: pa.Array) -> np.ndarray:
-    """The unit that each word has by its last bytes."""
-    lengths = pc.binary_length(words).to_numpy()
-    ending = np.minimum(lengths, ENDING_BYTES)
-    endings = octets(joined_bytes(words))[np.cumsum(lengths) - ending] << (64 - 8 * ending).astype(np.uint64)
-    return (OWN_UNITS + ((endings >> 32) * GOLDEN >> 40) % (N_UNITS - OWN_UNITS)).astype(np.int32)
+def word_bins(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's bin, which is its family times ``HASHED_LEAVES`` plus a little of its hash, and that whole hash."""
+    lengths = pc.binary_length(words).to_numpy().astype(np.int64)
+    data, ends = joined_bytes(words), np.cumsum(lengths)
+    whole, ending = (Words(data, ends - n, n, None).hashes() for n in (lengths, np.minimum(lengths, ENDING_BYTES)))
+    return (ending % N_FAMILIES * HASHED_LEAVES + whole % HASHED_LEAVES).astype(np.int32), whole
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's word counts. The end is counted as the empty word."""
+    """Each batch's word counts. The end is counted as the empty word, which has no bin."""
     for batch in by_bytes(batches, _WORD_BATCH_BYTES):
         words, counts = pc.value_counts(split_words(batch["text"]).strings()).flatten()
-        yield pa.record_batch({"word": words, "unit": _shared_units(words), "n": counts})
-        yield pa.record_batch({"word": [b""], "unit": pa.array([END_UNIT], pa.int32()), "n": [len(batch)]})
+        yield pa.record_batch({"word": words, "bin": word_bins(words)[0], "n": counts})
+        yield pa.record_batch({"word": [b""], "bin": pa.nulls(1, pa.int32()), "n": [len(batch)]})
 
 
-def _frequent_words(counts: DataFrame, most: int) -> pa.Table:
-    """The end, then up to ``most`` words by falling count. A histogram finds the cut, so no task sorts all counts."""
+def _untrained(counts: DataFrame, n_words: int, training: Training) -> LanguageModel:
+    """The model of the word counts alone. A histogram finds the frequent words, so no task sorts all counts."""
     levelled = counts.withColumn("level", F.floor(8 * F.log2("n")))
     histogram = sorted(levelled.groupBy("level").count().collect(), reverse=True)
-    sizes = accumulate(n_words for _, n_words in histogram)
-    lowest = min((row.level for row, size in zip(histogram, sizes) if size <= most), default=math.inf)
-    words = levelled.where((F.col("level") >= lowest) | (F.col("unit") == END_UNIT))
-    listed = words.select("word", "unit", "n", (F.col("unit") == END_UNIT).alias("is_end")).toArrow()
-    return listed.sort_by([("is_end", "descending"), ("n", "descending"), ("word", "ascending")])
-
-
-def _unit_masses(by_unit: list, frequent: pa.Table) -> np.ndarray:
-    """The add-one counts of each unit's words, once the most frequent words have left for units of their own."""
-    masses = np.zeros(N_UNITS)
-    for unit, tokens, words in by_unit:
-        masses[unit] = tokens + words
-    for own, word in enumerate(frequent[:OWN_UNITS].to_pylist()):
-        masses[word["unit"]] -= word["n"] + 1
-        masses[own] += word["n"] + 1
-    masses[OWN_UNITS:] += 1
-    masses[END_UNIT] = max(1, masses[END_UNIT])
-    return masses
-
-
-def _encode(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's units, what its frequent tokens add to its scores, and its other words. The end has rank 0."""
-    listed, counts = frequent.value["word"].combine_chunks(), np.append(frequent.value["n"].to_numpy(), 0)
+    sizes = accumulate(size for _, size in histogram)
+    fitting = [row.level for row, size in zip(histogram, sizes) if size <= training.broadcast_words]
+    is_frequent = (F.col("level") >= min(fitting, default=math.inf)) | F.isnull("bin")
+    listed = levelled.where(is_frequent).select("word", "n", F.expr("bin IS NULL AS is_end")).toArrow()
+    listed = listed.sort_by([("is_end", "descending"), ("n", "descending"), ("word", "ascending")])
+    words = pa.concat_arrays([pa.array([b""]), *listed["word"][1:].chunks])
+    n_hashed = HASHED_LEAVES if n_words > len(listed) else 1
+    vocabulary = Vocabulary(words, listed["n"].to_numpy() if n_words else np.zeros(1, np.int64), n_hashed)
+
+    by_bin = levelled.where(~is_frequent).groupBy("bin").agg(F.sum(F.col("n") + 1).alias("mass")).toArrow()
+    masses = np.concatenate((vocabulary.counts + 1, np.ones(N_FAMILIES * n_hashed)))
+    np.add.at(masses, vocabulary.hashed_leaves(by_bin["bin"].to_numpy()), by_bin["mass"].to_numpy())
+    own_families = word_bins(words[1:])[0] // HASHED_LEAVES
+    families = np.concatenate(([N_FAMILIES], own_families, np.arange(N_FAMILIES).repeat(n_hashed)))
+    return LanguageModel(vocabulary, masses, MaxEnt.untrained(ClassTree.grow(masses, families), training.hash_bits))
+
+
+def _encode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's tokens, what its frequent words add to its scores, and its other words."""
+    vocabulary = shared.value
+    counts, n_listed = np.append(vocabulary.counts, 0), len(vocabulary.words)
     log_counts = np.log10(counts + 1)
     for batch in by_bytes(batches, _WORD_BATCH_BYTES):
         words = split_words(batch["text"])
-        strings, ends = words.strings(), bounds_of(words.per_text)[1:]
-        found = pc.index_in(strings, listed)
-        ranks = found.fill_null(len(listed)).to_numpy()
-        units, is_shared = ranks.astype(_UNIT_TYPE), ranks >= min(OWN_UNITS, len(listed))
-        units[is_shared] = _shared_units(strings.filter(is_shared))
-        n_rare = np.diff(np.searchsorted(np.flatnonzero(ranks == len(listed)), ends), prepend=0)
-        units, ranks = np.insert(units, ends, END_UNIT), np.insert(ranks, ends, 0)
-        starts = bounds_of(words.per_text + 1)
+        strings, ends, starts = words.strings(), bounds_of(words.per_text)[1:], bounds_of(words.per_text + 1)
+        tokens = vocabulary.tokens(strings)
+        rare, tokens = np.flatnonzero(tokens >= n_listed), np.insert(tokens, ends, 0)
+        ranks = np.minimum(tokens, n_listed)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "held_out": batch["held_out"],
-                "n_known": np.add.reduceat(ranks < len(listed), starts[:-1]),
+                "n_known": np.add.reduceat(counts[ranks] > 0, starts[:-1]),
                 "log_counts": np.add.reduceat(log_counts[ranks], starts[:-1]),
-                "units": [own.tobytes() for own in np.split(units, starts[1:-1])],
-                "rare": list_array(n_rare, strings.filter(found.is_null())),
+                "tokens": [own.tobytes() for own in np.split(tokens, starts[1:-1])],
+                "rare": list_array(np.diff(np.searchsorted(rare, ends), prepend=0), strings.take(rare)),
             }
         )
 
 
 def _tokens(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The units of consecutive texts, and how many each has."""
+    """The tokens of consecutive texts, and how many each has."""
     raw = raw_texts(encoded)
-    return np.frombuffer(b"".join(raw), _UNIT_TYPE), np.array([len(own) // _UNIT_TYPE.itemsize for own in raw])
+    return np.frombuffer(b"".join(raw), TOKEN_TYPE), np.array([len(own) // TOKEN_TYPE.itemsize for own in raw])
 
 
 def _train(encoded: DataFrame, model: MaxEnt, n_tokens: int, training: Training) -> MaxEnt:
-    n_shards = n_tokens // (training.steps * training.shard_tokens) + 1
-    dealt = encoded.select("units", F.xxhash64("doc_id", "units").alias("lot"))
+    n_shards, context = n_tokens // (training.steps * training.shard_tokens) + 1, encoded.sparkSession.sparkContext
+    dealt = encoded.select("tokens", F.xxhash64("doc_id", "tokens").alias("lot"))
     dealt = dealt.withColumn("shard", F.pmod(F.shiftright("lot", 16), F.lit(n_shards)))
+    tree = context.broadcast(model.tree)
     for step in range(training.steps):
-        current = encoded.sparkSession.sparkContext.broadcast(astuple(model))
+        current = context.broadcast((model.weights, model.uses))
         own = dealt.where(F.pmod("lot", F.lit(training.steps)) == step)
         shards = own.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("lot")
-        changes = shards.mapInArrow(partial(_descend, current), _CHANGE_DDL)
+        changes = shards.mapInArrow(partial(_descend, tree, current), _CHANGE_DDL)
         if slices := sorted(_averaged(changes, n_shards).collect()):
             change = np.frombuffer(b"".join(row.change for row in slices), np.float16)
             change = change.astype(np.float32).reshape(-1, WIDTH + 1)
-            model = MaxEnt(model.prior, model.weights + change[:, :WIDTH], model.uses + np.expm1(change[:, WIDTH]))
+            model = MaxEnt(model.tree, model.weights + change[:, :WIDTH], model.uses + np.expm1(change[:, WIDTH]))
         current.destroy()
     return model
 
 
-def _descend(current: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _descend(tree: Broadcast, current: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How one shard changes the weights, and the log of how often it used each row, in half precision."""
-    prior, weights, uses = current.value
-    model, n_tokens = MaxEnt(prior, weights.copy(), uses.copy()), 0
-    for batch in by_bytes(batches, column="units"):
-        units, lengths = _tokens(batch["units"])
-        model.descend(units, context_features(units, lengths))
-        n_tokens += len(units)
+    weights, uses = current.value
+    model, n_tokens = MaxEnt(tree.value, weights.copy(), uses.copy()), 0
+    for batch in by_bytes(batches, column="tokens"):
+        tokens, lengths = _tokens(batch["tokens"])
+        model.descend(tokens, lengths)
+        n_tokens += len(tokens)
     if n_tokens:
         change = np.column_stack((model.weights - weights, np.log1p(model.uses - uses))).astype(np.float16)
         slices = [part.tobytes() for part in np.array_split(change, WEIGHT_SLICES)]
@@ -228,12 +245,12 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"shard": [shard], "slice": [number], "tokens": [n_tokens], "change": [mean.tobytes()]})
 
 
-def _score(trained: Broadcast, masses: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's sum of log10(probability of the unit / mass of the unit)."""
-    model, log_masses = MaxEnt(*trained.value), np.log(np.maximum(masses, 1))
-    for batch in by_bytes(batches, column="units"):
-        units, lengths = _tokens(batch["units"])
-        logs = model.log_probabilities(units, context_features(units, lengths)) - log_masses[units]
+def _score(trained: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's sum of log10(probability of the leaf / mass of the leaf)."""
+    model, log_masses = trained.value[0], np.log(trained.value[1])
+    for batch in by_bytes(batches, column="tokens"):
+        tokens, lengths = _tokens(batch["tokens"])
+        logs = model.log_probabilities(tokens, lengths) - log_masses[tokens % (1 << LEAF_BITS)]
         sums = np.add.reduceat(logs, bounds_of(lengths)[:-1]) / math.log(10)
-        counted = batch.drop_columns("units").append_column("n_tokens", pa.array(lengths))
-        yield counted.append_column("log_units", pa.array(sums))
+        counted = batch.drop_columns("tokens").append_column("n_tokens", pa.array(lengths))
+        yield counted.append_column("log_rest", pa.array(sums))

@@ -1,88 +1,139 @@
-"""A hashed maximum-entropy model of the next unit of a text, with a class-factored softmax.
+"""A hashed maximum-entropy model of the next word of a text, with a class-factored softmax.
 
-A unit's probability is that of its class times that of its slot in the class. Either softmax adds up one row of
-weights for each active feature, found by hashing, so only a few rows are touched per token.
+Words are the leaves of a tree of nested classes. A word's probability is the product of the choices that lead to it,
+each a softmax over the few members of one class. A softmax adds up one row of weights for each active feature, found
+by hashing the feature with the class, so a token touches few rows however large the vocabulary is.
 """
 
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
+from typing import NamedTuple
 
 import numpy as np
 
-from panelcast.llm.batches import GOLDEN, places_in
+from panelcast.llm.batches import GOLDEN, places_in, run_starts, scramble
 
-# There are WIDTH classes of WIDTH units.
-WIDTH = 32
-N_UNITS = WIDTH * WIDTH
-BATCH_TOKENS = 2048
+# A class has up to WIDTH members.
+WIDTH = 8
+# A token is a number that stands for a whole word. Its lowest LEAF_BITS are its leaf.
+LEAF_BITS = 20
+TOKEN_TYPE = np.dtype("<u4")
+BATCH_TOKENS = 1024
 # A row's step is LEARNING_RATE / sqrt(STEP_DELAY + its uses so far): hashed rows differ vastly in how often they occur.
-LEARNING_RATE = 1.0
-STEP_DELAY = 50
+LEARNING_RATE = 0.5
+STEP_DELAY = 100
 
-_BEFORE_TEXT = N_UNITS
-_ROOT = WIDTH
+_LEAF_MASK = (1 << LEAF_BITS) - 1
+_NO_MEMBER = -1e4
 
 
-def context_features(units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each token of consecutive texts, a column of features: the last unit, the last two, and two skipped back."""
-    place, span = places_in(lengths), np.uint32(N_UNITS + 1)
-    units = units.astype(np.uint32)
-    last, second, third = (np.where(place < back, _BEFORE_TEXT, np.roll(units, back)) for back in (1, 2, 3))
-    return np.stack((last, second + span, third + 2 * span, (last + 3) * span + second))
+class ClassTree(NamedTuple):
+    """Nodes are numbered leaves first, then classes. ``above`` has each node's class times WIDTH plus its slot there.
+
+    ``prior`` has the log share of each class's members, and ``families`` each leaf's family.
+    """
+
+    above: np.ndarray
+    prior: np.ndarray
+    families: np.ndarray
+
+    @classmethod
+    def grow(cls, masses: np.ndarray, families: np.ndarray) -> "ClassTree":
+        """Huffman's tree within each family of leaves, then over the families: frequent words take few choices."""
+        members = []
+
+        def joined(nodes: list[tuple[float, int]]) -> tuple[float, int]:
+            heapify(nodes)
+            while len(nodes) > 1:
+                members.append([heappop(nodes) for _ in range((len(nodes) - 2) % (WIDTH - 1) + 2)])
+                heappush(nodes, (sum(mass for mass, _ in members[-1]), len(masses) + len(members) - 1))
+            return nodes[0]
+
+        order = np.argsort(families, kind="stable")
+        by_family = np.split(order, run_starts(families[order])[1:])
+        joined([joined(list(zip(masses[leaves].tolist(), leaves.tolist()))) for leaves in by_family])
+        sizes, placed = np.array(list(map(len, members))), np.array([node for nodes in members for node in nodes])
+        places = np.repeat(np.arange(len(sizes)) * WIDTH, sizes) + places_in(sizes)
+        above, prior = np.full(len(masses) + len(sizes), -1, np.int32), np.full(len(sizes) * WIDTH, _NO_MEMBER)
+        above[placed[:, 1].astype(int)] = places
+        prior[places] = np.log(placed[:, 0] / np.bincount(places // WIDTH, placed[:, 0]).repeat(sizes))
+        return cls(above, prior.astype(np.float32).reshape(-1, WIDTH), families.astype(np.uint16))
+
+    def choices(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every choice on the way to some token: which of the tokens that is, and the class and slot chosen."""
+        climbing, places, found = np.arange(len(tokens)), self.above[tokens & _LEAF_MASK], []
+        while len(climbing):
+            found.append((climbing, places))
+            places = self.above[places // WIDTH + len(self.families)]
+            climbing, places = climbing[places >= 0], places[places >= 0]
+        return tuple(np.concatenate(parts, dtype=np.int64) for parts in zip(*found))
 
 
 @dataclass
 class MaxEnt:
-    """``prior`` has the log shares of each class's slots, then of the classes. ``uses`` counts each row's updates."""
+    """The tree, the hashed rows of ``weights``, and how many updates each row has had."""
 
-    prior: np.ndarray
+    tree: ClassTree
     weights: np.ndarray
     uses: np.ndarray
 
     @classmethod
-    def untrained(cls, unit_masses: np.ndarray, hash_bits: int) -> "MaxEnt":
-        """The model that ignores context and gives each unit its share of the mass."""
-        masses = unit_masses.reshape(WIDTH, WIDTH) + 1e-12
-        masses = np.vstack((masses, masses.sum(axis=1)))
-        prior = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(prior, np.zeros((1 << hash_bits, WIDTH), np.float32), np.zeros(1 << hash_bits, np.float32))
-
-    def log_probabilities(self, units: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """The natural log of each unit's probability in its context."""
-        logs = np.zeros(len(units))
-        for start in range(0, len(units), BATCH_TOKENS):
+    def untrained(cls, tree: ClassTree, hash_bits: int) -> "MaxEnt":
+        """The model that ignores context and gives each leaf its share of the mass."""
+        return cls(tree, np.zeros((1 << hash_bits, WIDTH), np.float32), np.zeros(1 << hash_bits, np.float32))
+
+    def features(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each token of consecutive texts, a column of hashed features. Before a text stands token 0, an end.
+
+        They are the last word, the last two words, the words two and three back, and the last word's family.
+        """
+        place = places_in(lengths)
+        last, second, third = (np.roll(tokens, back).astype(np.uint64) * (place >= back) for back in (1, 2, 3))
+        values = last, last << 32 | second, second, third, self.tree.families[last & _LEAF_MASK]
+        kinds = scramble(np.arange(1, len(values) + 1, dtype=np.uint64))
+        return np.stack([scramble(value + kind) for value, kind in zip(values, kinds)])
+
+    def log_probabilities(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The natural log of the probability of each token's leaf in its context."""
+        features, logs = self.features(tokens, lengths), np.zeros(len(tokens))
+        for start in range(0, len(tokens), BATCH_TOKENS):
             batch = slice(start, start + BATCH_TOKENS)
-            for _, odds, totals, chosen in self._softmaxes(units[batch], features[:, batch]):
-                logs[batch] += np.log(odds.ravel()[chosen] / totals)
+            owners, _, odds, totals, chosen = self._softmaxes(tokens[batch], features[:, batch])
+            logs[batch] = np.bincount(owners, np.log(odds.ravel()[chosen] / totals))
         return logs
 
-    def descend(self, units: np.ndarray, features: np.ndarray) -> None:
-        """One pass of mini-batch gradient descent on the log loss of some tokens.
+    def descend(self, tokens: np.ndarray, lengths: np.ndarray) -> None:
+        """One pass of mini-batch gradient descent on the log loss of some texts.
 
         A batch takes tokens at even steps through all the texts, so that no single text pulls it its way.
         """
-        n_batches = -(-len(units) // BATCH_TOKENS)
+        features, n_batches = self.features(tokens, lengths), -(-len(tokens) // BATCH_TOKENS)
         # Scattering costs by the element, so neighbouring weights are added in pairs, as complex numbers.
-        pairs, per_row = self.weights.view(np.complex64).ravel(), WIDTH // 2
-        columns = np.tile(np.arange(per_row), BATCH_TOKENS)
+        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)[:, None]
         for first in range(n_batches):
             batch = slice(first, None, n_batches)
-            for rows, odds, totals, chosen in self._softmaxes(units[batch], features[:, batch]):
-                odds /= -totals[:, None]
-                odds.ravel()[chosen] += 1
-                np.add.at(self.uses, rows.ravel(), np.float32(1))
-                for own in rows:
-                    steps = odds * (LEARNING_RATE / np.sqrt(STEP_DELAY + self.uses[own]))[:, None]
-                    places = np.repeat(own * per_row, per_row) + columns[: len(own) * per_row]
-                    np.add.at(pairs, places, steps.view(np.complex64).ravel())
-
-    def _softmaxes(self, units: np.ndarray, features: np.ndarray):
-        """For the class, then the slot: the rows used, all outcomes' odds, their sums, and where the true ones lie."""
-        classes, slots = np.divmod(units.astype(np.int64), WIDTH)
-        features, shift = features.astype(np.int64) * (WIDTH + 1), 65 - len(self.weights).bit_length()
-        for nodes, outcomes in ((np.full_like(classes, _ROOT), classes), (classes, slots)):
-            rows = ((features + nodes).view(np.uint64) * GOLDEN >> shift).view(np.int64)
-            logits = self.prior.take(nodes, axis=0)
-            for own in rows:
-                logits += self.weights.take(own, axis=0)
-            odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
-            yield rows, odds, np.einsum("ij->i", odds), np.arange(len(units)) * WIDTH + outcomes
+            _, rows, odds, totals, chosen = self._softmaxes(tokens[batch], features[:, batch])
+            odds.ravel()[chosen] -= totals
+            np.add.at(self.uses, rows.ravel(), np.float32(1))
+            rates = (-LEARNING_RATE / totals) / np.sqrt(STEP_DELAY + _rows_of(self.uses, rows))
+            gradients = np.ascontiguousarray(odds.view(np.complex64).T)
+            for own, rate in zip(rows * len(columns), rates.astype(np.complex64)):
+                np.add.at(pairs, (own + columns).ravel(), (gradients * rate).ravel())
+
+    def _softmaxes(self, tokens: np.ndarray, features: np.ndarray) -> tuple:
+        """For all choices: their tokens, the rows used, all members' odds, their sums, and where the true ones lie."""
+        owners, places = self.tree.choices(tokens)
+        classes, rows = places // WIDTH, features.take(owners, axis=1, mode="clip")
+        rows += classes.view(np.uint64) * GOLDEN
+        rows = np.right_shift(rows, 65 - len(self.weights).bit_length(), out=rows).view(np.int64)
+        logits = _rows_of(self.tree.prior, classes)
+        for own in rows:
+            logits += _rows_of(self.weights, own)
+        odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
+        chosen = places + (np.arange(len(places)) - classes) * WIDTH
+        return owners, rows, odds, odds @ np.ones(WIDTH, np.float32), chosen
+
+
+def _rows_of(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The rows are known to be there, and clipping is numpy's fastest way not to check that."""
+    return table.take(rows, axis=0, mode="clip")

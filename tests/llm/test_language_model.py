@@ -4,15 +4,17 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import language_model
+from panelcast.llm.batches import GOLDEN, scramble
 from panelcast.llm.jobs import language_model_scores
 from panelcast.llm.language_model import Training, score_documents
-from panelcast.llm.maxent import N_UNITS, MaxEnt, context_features
+from panelcast.llm.maxent import LEAF_BITS, WIDTH, ClassTree, MaxEnt
 from tests.compare import assert_same_rows
-from tests.llm.corpora import UNRULY_ROWS, frame, words_of
+from tests.llm.corpora import UNRULY_ROWS, frame, prose, words_of
 
 
 def base_columns(rows, is_held_out) -> list[tuple]:
@@ -57,6 +59,58 @@ def test_word_order_is_learned_through_several_levels_of_averaging(spark, monkey
     assert shuffled.score < ordered.base_score < 5 * ordered.score
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 10_000])
+def test_thousands_of_words_with_one_ending_are_told_apart(spark, broadcast_words):
+    def cycle(first: int) -> list[str]:
+        return [f"w{(first + step) % 3000}ing" for step in range(100)]
+
+    rows = [(n, " ".join(cycle(n))) for n in range(3000)]
+    rows += [(-1, " ".join(cycle(7))), (-2, " ".join(random.Random(0).sample(cycle(7), 100)))]
+    scored = score_documents(frame(spark, rows), F.col("doc_id") >= 0, Training(broadcast_words=broadcast_words))
+    shuffled, ordered = sorted(scored.where("held_out").collect())
+    assert shuffled.score < ordered.base_score < 1.5 * ordered.score
+
+
+def test_score_equals_a_token_by_token_walk_over_the_same_weights(spark, monkeypatch):
+    def keeping(function):
+        return lambda *arguments: made.append(function(*arguments)) or made[-1]
+
+    def mixed(value: int) -> int:
+        return int(scramble(np.array([value % 2**64], np.uint64))[0])
+
+    def leaf_probability(leaf: int, third: int, second: int, last: int) -> float:
+        values = last, last << 32 | second, second, third, int(tree.families[last % 2**LEAF_BITS])
+        features, node, chance = [mixed(value + mixed(kind)) for kind, value in enumerate(values, 1)], leaf, 1.0
+        while tree.above[node] >= 0:
+            number, slot = divmod(int(tree.above[node]), WIDTH)
+            used = [(feature + number * int(GOLDEN)) % 2**64 >> 52 for feature in features]
+            odds = np.exp(tree.prior[number] + model.weights[used].sum(axis=0, dtype=float))
+            node, chance = len(tree.families) + number, chance * odds[slot] / odds.sum()
+        return chance
+
+    made, rows = [], [(n, prose(n % 40, 150)) for n in range(60)] + [(-1, f"{prose(99, 80)} unseen"), (-2, None)]
+    for name in ("_untrained", "_train"):
+        monkeypatch.setattr(language_model, name, keeping(getattr(language_model, name)))
+    scored = score_documents(frame(spark, rows), F.col("doc_id") >= 0, Training(hash_bits=12, broadcast_words=200))
+    vocabulary, model, tree = made[0].vocabulary, made[1], made[1].tree
+
+    words = sorted({word for _, text in rows for word in words_of(text)})
+    token_of = dict(zip(words, vocabulary.tokens(pa.array(words).cast(pa.binary())).tolist())) | {None: 0}
+    counts = Counter(word for doc_id, text in rows if doc_id >= 0 for word in [*words_of(text), None])
+    masses = Counter(range(len(vocabulary.words), len(tree.families)))
+    for word, count in counts.items():
+        masses[token_of[word] % 2**LEAF_BITS] += count + 1
+    expected = []
+    for doc_id, text in rows[-4:]:
+        history, total = [0, 0, 0], 0.0
+        for word in [*words_of(text), None]:
+            leaf = token_of[word] % 2**LEAF_BITS
+            total += math.log10(leaf_probability(leaf, *history[-3:]) * (counts[word] + 1) / masses[leaf])
+            history.append(token_of[word])
+        expected.append((doc_id, total))
+    assert_same_rows(scored.where("doc_id NOT BETWEEN 0 AND 57")["doc_id", "score"], expected, tolerance=1e-5)
+
+
 def test_without_training_rows_every_token_is_unknown(spark):
     rows = [(1, "a b"), (2, None)]
     scored = score_documents(frame(spark, rows), F.lit(False)).collect()
@@ -67,11 +121,12 @@ def test_without_training_rows_every_token_is_unknown(spark):
 def test_probabilities_add_up_to_one_and_skip_features_count():
     rng = np.random.default_rng(0)
     firsts = rng.integers(0, 4, 20_000)
-    units = np.column_stack((firsts, *rng.integers(100, 900, (2, len(firsts))), firsts + 40)).ravel()
-    model = MaxEnt.untrained(np.ones(N_UNITS), hash_bits=16)
-    model.descend(units, context_features(units, np.full(len(firsts), 4)))
-    probes = np.column_stack((np.tile([2, 950, 951], (N_UNITS, 1)), np.arange(N_UNITS))).ravel()
-    last = np.exp(model.log_probabilities(probes, context_features(probes, np.full(N_UNITS, 4))))[3::4]
+    tokens = np.column_stack((firsts, *rng.integers(100, 900, (2, len(firsts))), firsts + 40)).ravel()
+    leaves = np.arange(1024)
+    model = MaxEnt.untrained(ClassTree.grow(1 + np.bincount(tokens, minlength=1024), leaves % 37), hash_bits=18)
+    model.descend(tokens, np.full(len(firsts), 4))
+    probes = np.column_stack((np.tile([2, 950, 951], (len(leaves), 1)), leaves)).ravel()
+    last = np.exp(model.log_probabilities(probes, np.full(len(leaves), 4)))[3::4]
     assert last.sum() == pytest.approx(1, abs=1e-4) and last.argmax() == 42
 
 
