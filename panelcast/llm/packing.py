@@ -20,6 +20,9 @@ SEQUENCES_PER_POOL = 1 << 32
 # Windows are added after a pass that leaves this share of the excess: enough for it, and one per so many overfull.
 STALLED_SHARE = 0.95
 OVERFULL_PER_NEW_WINDOW = 64
+# Documents are cut further only while more than this share of their pool's windows is padding, and never for a room
+# of less than this share of a window.
+PADDING_SHARE = 0.01
 _NUMBER_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 
 
@@ -42,7 +45,8 @@ def pack_documents(
     bounded, and the result does not depend on the order or partitioning of the input.
 
     Every row is packed, also one that is repeated or has a null id. A null or empty text is the end id alone, and
-    a long one fills as many sequences as it needs.
+    a long one fills as many sequences as it needs. Other documents are cut only where that keeps padding near 1%.
+    Pieces that tie in length are taken in order of id and text. No rows give no pieces.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one id.")
@@ -79,7 +83,22 @@ def plan_sequences(doc_lengths: Sequence[int], capacity: int) -> list[list[Piece
         if whole < length:
             ends.append(Piece(document, whole, length - whole))
     windows = fill_windows([piece.length for piece in ends], capacity)
-    return full + [[ends[item] for item in sorted(items)] for items in windows]
+    return full + cut_to_fit([[ends[item] for item in sorted(items)] for items in windows], capacity)
+
+
+def cut_to_fit(windows: list[list[Piece]], capacity: int) -> list[list[Piece]]:
+    """Save windows where whole pieces leave much room, as they must if all are a little over a half or a third.
+
+    The emptiest windows are given up, and their pieces are cut into a partition whose imbalance opposes that of the
+    others. One more differencing step merges the two: the largest share goes to the emptiest window, and so on.
+    """
+    windows = sorted(windows, key=_load)
+    rooms, least_room = [capacity - _load(window) for window in windows], PADDING_SHARE * capacity
+    padding, spare, n_given_up = sum(rooms), sum(room for room in rooms if room > least_room), 0
+    while spare >= capacity and padding > least_room * (len(windows) - n_given_up):
+        padding, spare, n_given_up = padding - capacity, spare - capacity, n_given_up + 1
+    loose = [piece for window in windows[:n_given_up] for piece in window]
+    return [window + _cut_off(loose, room) for window, room in zip(windows[n_given_up:], rooms[n_given_up:])]
 
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
@@ -125,6 +144,22 @@ def balance(lengths: Sequence[int], n_windows: int) -> list[tuple[int, list[int]
     return partitions[0][3] if partitions else []
 
 
+def _load(window: list[Piece]) -> int:
+    return sum(piece.length for piece in window)
+
+
+def _cut_off(loose: list[Piece], room: int) -> list[Piece]:
+    """Take as many ids as there is room for from the loose pieces."""
+    share = []
+    while loose and room:
+        document, start, length = loose.pop()
+        share.append(Piece(document, start, min(length, room)))
+        if length > room:
+            loose.append(Piece(document, start + room, length - room))
+        room -= share[-1].length
+    return share
+
+
 def _portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The rows again, cut after each ``limit`` bytes of text wherever the batches happened to end."""
     waiting = []
