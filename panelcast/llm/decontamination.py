@@ -1,23 +1,34 @@
 """Finding the documents that give away benchmark items, also where an item's passages are reordered."""
 
+import logging
+import unicodedata
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import AT_PUNCTUATION, by_bytes, distinct, list_array, places_in, split_words
+from panelcast.llm.batches import AT_PUNCTUATION, Words, by_bytes, distinct, list_array, places_in, split_words
 from panelcast.llm.corpus import DOC_KEY, keyed_texts, lookup
 from panelcast.llm.tiling import greedy_tiles
 from panelcast.session import checkpoint, spread
 
+log = logging.getLogger(__name__)
+
 # Documents are sieved through a Bloom filter of the benchmark's seeds. Its size is fixed: 8 MB.
 FILTER_WORDS = 1 << 20
 
+# Scripts that are written without spaces. Each of their characters counts as a word.
+UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Khmer", "Lao", "Myanmar", "Thai")
+
+# Texts of nothing but printable ASCII and the commonest accented letters need no more than a byte table.
+_NEEDS_UNICODE = r"[^\t-\r -~ß-öø-ÿ]"
+_UNSPACED = "([{}]\\pM*)".format("".join(rf"\p{{{script}}}" for script in UNSPACED_SCRIPTS))
 _TILES_TYPE = pa.list_(pa.struct([(name, pa.int32()) for name in ("item_start", "doc_start", "length")]))
 
 
@@ -26,21 +37,23 @@ def find_contamination(
 ) -> DataFrame:
     """A row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it gives away.
 
-    Words are compared without case and ASCII punctuation. Documents and items are joined on shared runs of
-    ``seed_words`` words, and each pair is tiled greedily with its longest matches, in any order. It is reported if
-    the tiles cover ``min_coverage`` of the item, or if one of them has ``long_tile`` words.
+    Words are runs of letters, digits and accents in any script, or single characters of ``UNSPACED_SCRIPTS``. They
+    are compared in lower case and in Unicode form NFKC, without invisible characters. Documents and items are joined
+    on shared runs of ``seed_words`` words, and each pair is tiled greedily with its longest matches, in any order. It
+    is reported if the tiles cover ``min_coverage`` of the item, or if one of them has ``long_tile`` words.
 
     Returns ``doc_id``, ``item_id``, ``item_words``, ``covered_words``, ``coverage`` and the ``tiles`` (``item_start``,
     ``doc_start`` and ``length``, in words). Only seeds that pass a Bloom filter are shuffled, never texts. Pairs are
     found through each item's rarer seeds, so a stock phrase does not pair all the items and documents that hold it.
 
-    Null and empty texts, and others shorter than a seed, match nothing; long ones are searched whole. Rows that are
-    equal in id and text are reported once. A null id is reported as null.
+    Null and empty texts, and others shorter than a seed, match nothing, and a warning names such items. Long texts
+    are searched whole. Of matches that tie in length the first is taken. Rows that are equal in id and text are
+    reported once, and a null id as null. No documents, or no items, give no rows.
     """
     items = _folded(benchmark.selectExpr("item_id AS doc_id", "text")).mapInArrow(
         partial(_item_seeds, seed_words), f"item {DOC_KEY}, words array<long>, seeds array<long>"
     )
-    items = checkpoint(items.dropDuplicates(["item"]).where(F.size("words") >= seed_words))
+    items = _searchable(checkpoint(items.dropDuplicates(["item"])), seed_words)
     item_seeds = items.select("item", F.size("words").alias("item_words"), F.posexplode("seeds").alias("at", "seed"))
 
     sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
@@ -93,9 +106,26 @@ def _folded(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).select("doc", F.lower("text").alias("text"))
 
 
+def _words(texts: pa.Array) -> Words:
+    is_unusual = pc.match_substring_regex(texts, _NEEDS_UNICODE)
+    unusual = pa.array([unicodedata.normalize("NFKC", text).lower() for text in texts.filter(is_unusual).to_pylist()])
+    unusual = unusual.cast(texts.type)
+    for pattern, replacement in ((r"\p{Cf}", ""), (r"[^\pL\pM\pN -~]", " "), (_UNSPACED, r" \1 ")):
+        unusual = pc.replace_substring_regex(unusual, pattern, replacement)
+    return split_words(pc.replace_with_mask(texts, is_unusual, unusual), AT_PUNCTUATION)
+
+
+def _searchable(items: DataFrame, seed_words: int) -> DataFrame:
+    is_short = F.size("words") < seed_words
+    n_short, example = items.where(is_short).agg(F.count("*"), F.min("item.doc_id")).first()
+    if n_short:
+        log.warning("%d benchmark items, such as %s, are too short to search for.", n_short, example)
+    return items.where(~is_short)
+
+
 def _item_seeds(seed_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches):
-        words = split_words(batch["text"], AT_PUNCTUATION)
+        words = _words(batch["text"])
         seeds, counts = words.shingles(seed_words)
         lists = list_array(words.per_text, words.hashes().view(np.int64)), list_array(counts, seeds)
         yield pa.record_batch([batch["doc"], *lists], ["item", "words", "seeds"])
@@ -112,7 +142,7 @@ def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
 
 def _doc_seeds(seed_words: int, sieve: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches):
-        seeds, counts = split_words(batch["text"], AT_PUNCTUATION).shingles(seed_words)
+        seeds, counts = _words(batch["text"]).shingles(seed_words)
         bits = sieve.value[seeds & (FILTER_WORDS - 1)]
         passed = np.flatnonzero(bits >> (seeds >> 32 & 63) & bits >> (seeds >> 40 & 63) & 1)
         docs = batch["doc"].take(np.repeat(np.arange(len(batch)), counts)[passed])
