@@ -6,10 +6,12 @@ rows in give no rows out.
 """
 
 import argparse
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast import __version__
 from panelcast.llm.corpus import read_corpus_table, without_ids
 from panelcast.llm.decontamination import find_contamination
 from panelcast.llm.jobs import END_ID, PACKING_TOKENIZER, read_documents, trusted_ids, with_ids_crc32
@@ -18,7 +20,9 @@ from panelcast.llm.near_duplicates import drop_near_duplicates
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.quality import fit_likelihood_ratios, judge_quality
 from panelcast.session import build_session, output_folder
+from panelcast.sources.provenance import Provenance
 from panelcast.sources.store import StoredTable
+from panelcast.sources.tables import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,20 +60,28 @@ STAGES = [
     ("decontamination", remove_contaminated),
     ("packing", pack),
 ]
+# What the stages depend on beside the documents and their own definition.
+OTHER_INPUTS = {"quality_rules": ["labels"], "decontamination": ["benchmark"]}
+SETTINGS = {"packing": {"tokenizer": PACKING_TOKENIZER, "end_id": END_ID}}
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` in a folder, and return the packed pieces.
 
-    Each stage is written as a Parquet table of its name and read back. With the ``out_dir`` of a run that was
-    stopped, the stages it finished are not done again.
+    Each stage is written as a Parquet table of its name and read back. In the ``out_dir`` of an earlier run, a stage
+    is skipped if it was finished with the same input files and definition. Otherwise it and all later ones are redone.
     """
     folder, docs = output_folder(spark, out_dir), read_documents(spark, sf_dir)
+    sources = [table_path(sf_dir, "documents")]
     for name, stage in STAGES:
         table = StoredTable(spark, f"{folder}/{name}", schema=None)
-        if not table.exists():
+        sources += [table_path(sf_dir, other) for other in OTHER_INPUTS.get(name, ())]
+        settings = {"version": __version__, "definition": inspect.getsource(stage), **SETTINGS.get(name, {})}
+        origin = Provenance(spark, f"{folder}/provenance/{name}", sources, [table], settings)
+        if not origin.is_current():
             table.overwrite(stage(spark, docs, sf_dir))
-        docs = table.read()
+            origin.record()
+        docs, sources = table.read(), table.folders()
     return docs
 
 

@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 
 import pytest
@@ -33,6 +34,23 @@ def test_every_stage_takes_effect_and_a_rerun_does_nothing(spark, tmp_path):
     assert files_in(out) == before
 
 
+def test_a_rerun_redoes_the_stages_from_the_first_whose_input_changed(spark, tmp_path, monkeypatch):
+    def noting(name: str):
+        return name, lambda spark, docs, sf_dir: ran.append(name) or docs
+
+    def rerun(data_dir) -> tuple:
+        ran.clear()
+        return [row.doc_id for row in corpus_pipeline.run(spark, str(data_dir), f"{tmp_path}/out").collect()], ran
+
+    ran, names = [], ["line_dedup", "decontamination", "packing"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(noting, names)))
+    (other := tmp_path / "other").mkdir()
+    assert rerun(land(tmp_path, [(1, "one")])) == ([1], names)
+    assert rerun(land(other, [(2, "two")], benchmark=[(0, "an item")])) == ([2], names)
+    shutil.copy(tmp_path / "benchmark.parquet", other)
+    assert rerun(other) == ([2], names[1:])
+
+
 @pytest.mark.parametrize(
     ("name", "lost"),
     [
