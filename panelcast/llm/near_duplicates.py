@@ -6,6 +6,8 @@
 3. Lists that begin with the same component are worked together, in tiles of bounded size. There the lists give the
    overlapping texts, the union sketch estimates their similarity, and exact Jaccard on the full sets decides.
    Texts that are already connected are not compared, and only spanning links leave a tile.
+4. A large group that will not merge, such as pages of one template, is listed anew by its texts' full sets before its
+   tiles meet. That exact bound spares every text whose own shingles already rule out a link.
 """
 
 import hashlib
@@ -17,7 +19,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import bounds_of, by_bytes, distinct, list_array, run_starts, split_words
@@ -64,7 +66,8 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     (it is that document). Shingles are compared as 64-bit hashes.
 
     Every row is answered. A null, empty or blank text has no shingles and no links. Rows that share an id are one
-    document with the links of all their texts. A row with a null id is linked with nothing, and kept.
+    document with the links of all their texts. A row with a null id is linked with nothing, and kept. No rows give
+    no rows.
     """
     sketches, components = _components(keyed_texts(docs), method)
     rows = sketches.select("doc.doc_id", "n_shingles").join(components, F.col("doc_id") == F.col("node"), "left")
@@ -98,9 +101,11 @@ def _components(texts: DataFrame, method: MinHash) -> tuple[DataFrame, DataFrame
     )
 
     members = _with_texts(checkpoint(_listed_values(sets, method)), texts)
-    members = checkpoint(members.withColumn("component", F.col("doc.doc_id")))
+    members = checkpoint(members.withColumns({"component": F.col("doc.doc_id"), "n_leading": F.size("values")}))
     links = copies.select("node", "other")
     for passes_left in reversed(range(MERGING_PASSES + 1)):
+        if not passes_left:
+            members = checkpoint(_listed_by_full_sets(members, method))
         seats = checkpoint(_seats(members, method, passes_left))
         components = connected_components(links.unionByName(_verified_links(seats, members, method)))
         unfinished = seats.where("NOT finished")
@@ -135,13 +140,43 @@ def _listed_values(sets: DataFrame, method: MinHash) -> DataFrame:
     If a sketch of s values must share n of them, it shares one of its s - n + 1 rarest. Values that no other sketch
     holds are the rarest of all and need no list, so most sets end up in none.
     """
-    postings = sets.select("set_id", F.explode("sketch").alias("value"))
-    shared = lookup(postings, postings.groupBy("value").count().where("count > 1"), "value")
-    by_rarity = shared.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
     needed = F.least(F.expr(f"(n_shingles * {method.percent} + 99) div 100"), F.lit(method.shared_values_needed()))
-    listed = sets.join(by_rarity, "set_id").withColumn("n_listed", (F.size("shared") - needed + 1).cast("int"))
-    values = F.slice("shared.value", 1, F.col("n_listed"))
-    return listed.where("n_listed > 0").select("doc", "n_shingles", values.alias("values"))
+    listed = sets.join(_shared_by_rarity(sets.select("set_id", F.explode("sketch").alias("value"))), "set_id")
+    return listed.select("set_id", "doc", "n_shingles", _rarest(needed).alias("values")).where("size(values) > 0")
+
+
+def _listed_by_full_sets(members: DataFrame, method: MinHash) -> DataFrame:
+    """The members that may have a link with another, listed under their rarest shingles among all members.
+
+    A link takes the share t of either set, and 2t / (1 + t) of the smaller. So the rarest shingle that two linked sets
+    share is among the ``values`` of both, and among the first ``n_leading`` of the smaller one's.
+    """
+
+    def all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches):
+            sets = _shingle_sets(batch["text"], method)
+            holders = np.repeat(batch["set_id"].to_numpy(), list(map(len, sets)))
+            yield pa.record_batch({"set_id": holders, "value": np.concatenate(sets)})
+
+    postings = checkpoint(members.select("set_id", "text").mapInArrow(all_shingles, "set_id long, value long"))
+    of_either, of_smaller = (
+        F.expr(f"(n_shingles * {part} + {whole - 1}) div {whole}")
+        for part, whole in ((method.percent, 100), (2 * method.percent, 100 + method.percent))
+    )
+    listed = members.join(_shared_by_rarity(postings), "set_id")
+    listed = listed.withColumns({"values": _rarest(of_either), "n_leading": F.size(_rarest(of_smaller))})
+    return listed.where("size(values) > 0").drop("shared")
+
+
+def _shared_by_rarity(postings: DataFrame) -> DataFrame:
+    """For each ``set_id``, its values that some other set holds too, rarest first."""
+    shared = lookup(postings, postings.groupBy("value").count().where("count > 1"), "value")
+    return shared.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
+
+
+def _rarest(needed: Column) -> Column:
+    """The fewest ``shared`` values of which any ``needed`` ones must include one."""
+    return F.slice("shared.value", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int"))
 
 
 def _with_texts(listed: DataFrame, texts: DataFrame) -> DataFrame:
@@ -153,25 +188,27 @@ def _with_texts(listed: DataFrame, texts: DataFrame) -> DataFrame:
 def _seats(members: DataFrame, method: MinHash, passes_left: int) -> DataFrame:
     """Each text's place in each group, or ``home``: its ``values`` there, and the ``tiles`` it must be sent to.
 
-    A group is ``finished`` by this pass if any two of its texts from different components meet in some tile.
+    A group is ``finished`` by this pass if any two of its texts from different sides meet in some tile. Texts of one
+    side need no comparing: they are a component, or, on the side null, none of them has a leading value there.
     """
-    postings = members.select("doc", "component", "n_shingles", F.explode("values").alias("value"))
-    lists = postings.groupBy("value").agg(F.min("component").alias("home"), F.max("component").alias("last"))
+    postings = members.selectExpr("doc", "component", "n_shingles", "n_leading", "posexplode(values) AS (at, value)")
+    leads = F.bool_or(F.col("at") < F.col("n_leading"))
+    lists = postings.groupBy("value").agg(
+        F.min("component").alias("home"), ((F.min("component") < F.max("component")) & leads).alias("is_open")
+    )
     seats = checkpoint(
-        lookup(postings, lists.where("home < last").drop("last"), "value")
+        lookup(postings, lists.where("is_open").drop("is_open"), "value")
         .groupBy("home", "doc", "component", "n_shingles")
-        .agg(F.collect_set("value").alias("values"))
+        .agg(F.collect_set("value").alias("values"), F.when(leads, F.col("component")).alias("side"))
     )
     weight = F.least(F.col("n_shingles") + TEXT_WEIGHT, F.lit(method.block_shingles))
-    loads = seats.groupBy("home", "component").agg(F.sum(weight).alias("load"))
-    groups = loads.groupBy("home").agg(
-        F.sum("load").alias("total"), F.max(F.struct("load", "component")).alias("largest")
-    )
+    loads = seats.groupBy("home", "side").agg(F.sum(weight).alias("load"))
+    groups = loads.groupBy("home").agg(F.sum("load").alias("total"), F.max(F.struct("load", "side")).alias("largest"))
 
-    # The largest component fills the last blocks, which need not meet each other.
+    # The largest side fills the last blocks, which need not meet each other.
     size, dealt = method.block_shingles, F.xxhash64("doc", F.lit(passes_left))
     outer, inner = F.ceil((F.col("total") - F.col("largest.load")) / size), F.ceil(F.col("largest.load") / size)
-    is_inner = F.col("component") == F.col("largest.component")
+    is_inner = F.col("side").eqNullSafe(F.col("largest.side"))
     block = F.when(is_inner, outer + F.pmod(dealt, inner)).otherwise(F.pmod(dealt, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     with_partners = F.transform(partners, lambda partner: F.sort_array(F.array(block, partner)))

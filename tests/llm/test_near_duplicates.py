@@ -1,6 +1,9 @@
 import random
 from itertools import combinations
 
+import pytest
+
+from panelcast.llm import near_duplicates
 from panelcast.llm.components import connected_components
 from panelcast.llm.jobs import near_duplicate_report
 from panelcast.llm.near_duplicates import MinHash, near_duplicate_groups
@@ -46,11 +49,29 @@ def test_report_equals_its_sql(spark, corpus_dir):
     assert_matches_sql(near_duplicate_report(spark, corpus_dir), corpus_dir, twin_sql("near_duplicate_report"))
 
 
-def test_groups_far_larger_than_a_block_lose_no_link(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_groups_far_larger_than_a_block_lose_no_link(spark, percent):
     rows = edited_families()
-    expected = all_pairs_groups(rows, 80)
+    expected = all_pairs_groups(rows, percent)
     assert 30 < sum(kept for *_, kept in expected) < len(rows) - 100
-    assert_same_rows(near_duplicate_groups(frame(spark, rows), MinHash(block_shingles=2500)), expected)
+    assert_same_rows(near_duplicate_groups(frame(spark, rows), MinHash(percent, block_shingles=2500)), expected)
+
+
+def test_pages_of_one_template_are_not_all_sent_to_each_other(spark, monkeypatch):
+    def page(number: int, n_own: int) -> str:
+        return " ".join([prose(0, 240), *(f"own{number}x{at}" for at in range(n_own))])
+
+    def counted(seats, *others):
+        sent.append(seats.selectExpr("coalesce(sum(size(tiles)), 0)").first()[0])
+        return verify(seats, *others)
+
+    # Pages with 25 words of their own are 0.83 alike, and linked only through the one that is almost bare.
+    rows = [(n, page(n, 60 if n % 2 else 25)) for n in range(600)] + [(600, page(1, 58)), (601, page(601, 3))]
+    sent, verify = [], near_duplicates._verified_links
+    monkeypatch.setattr(near_duplicates, "_verified_links", counted)
+    groups = near_duplicate_groups(frame(spark, rows), MinHash(85, block_shingles=2000))
+    assert_same_rows(groups, all_pairs_groups(rows, 85))
+    assert len(sent) == near_duplicates.MERGING_PASSES + 1 and max(sent) < 2 * len(rows)
 
 
 def test_threshold_short_texts_and_unruly_ids(spark):
