@@ -7,6 +7,7 @@ rows in give no rows out.
 
 import argparse
 import inspect
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         table = StoredTable(spark, f"{folder}/{name}", schema=None)
         sources += [table_path(sf_dir, other) for other in OTHER_INPUTS.get(name, ())]
-        settings = {"version": __version__, "definition": inspect.getsource(stage), **SETTINGS.get(name, {})}
+        settings = {"version": __version__, "definition": _definition(stage), **SETTINGS.get(name, {})}
         origin = Provenance(spark, f"{folder}/provenance/{name}", sources, [table], settings)
         if not origin.is_current():
             table.overwrite(stage(spark, docs, sf_dir))
@@ -85,6 +86,13 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def _definition(stage: Callable) -> str:
+    try:
+        return inspect.getsource(stage)
+    except (OSError, TypeError):
+        return repr(stage)
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a text corpus.")

@@ -40,7 +40,7 @@ def scan_licences(
     and ``score``. The index is bounded by the templates and is part of the plan, so no text is shuffled.
 
     Every row is scanned on its own and whole, also one that is repeated or has a null id. A null or empty text has
-    no words and no matches.
+    no words and no matches. No rows give no rows.
     """
     idf = licence_word_idf(docs, templates)
     rarest, second = _postings(templates, idf)

@@ -19,7 +19,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, c
     Lines are counted as 128-bit hashes and joined back as positions, so the texts are shuffled once at most.
 
     Every row is answered. Rows with one id count as one document, as do all rows with a null id. A null or empty
-    text is one empty line, and a text that loses all its lines becomes empty.
+    text is one empty line, and a text that loses all its lines becomes empty. No rows give no rows.
     """
     texts = keyed_texts(docs, carry)
     lines = F.split("text", "\n")

@@ -68,7 +68,7 @@ def judge_quality(
     - the struct ``carried`` with the input columns named in ``carry``.
 
     Every row is judged on its own and whole, also one that is repeated or has a null id. A null or empty text has
-    zero for all counts and its score, and fails the word rule.
+    zero for all counts and its score, and fails the word rule. No rows give no rows.
     """
     carried = ["carried"] if carry else []
     n_words = F.size("words").cast("long")

@@ -49,6 +49,7 @@ def remove_repeated_spans(docs: DataFrame, width: int = 100, shard_bytes: int =
 
     Every row is answered. Rows equal in id and text are one document. Different texts under one id are ordered by
     their hash, and null ids come last. A null or empty text has no bytes; a long one is spread over several shards.
+    No rows give no rows.
     """
     if not (0 < width <= PIECE_WINDOWS and 1 < shard_bytes <= MAX_TEXT_BYTES // 2):
         raise ValueError(f"The width may be up to {PIECE_WINDOWS} bytes, and a shard up to {MAX_TEXT_BYTES // 2}.")

@@ -37,7 +37,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     tokens counted without merging. A special token's string inside a text is one token.
 
     Every row is counted on its own, also one that is repeated or has a null id. A null or empty text has no tokens,
-    and a long one is counted whole. Nothing is shuffled; the broadcast is bounded by the vocabulary.
+    and a long one is counted whole. No rows give no rows. Nothing is shuffled; the broadcast is bounded by the
+    vocabulary.
     """
     tokenizer = load_tokenizer(tokenizer_path)
     _require_byte_level(tokenizer)

@@ -1,9 +1,11 @@
+import math
 import re
+from collections import Counter
 
 import pytest
 
 from panelcast.llm.jobs import licence_report
-from panelcast.llm.licence_templates import NOTICES, Template
+from panelcast.llm.licence_templates import BASE_PHRASES, NOTICES, Template
 from panelcast.llm.licences import licence_word_idf, scan_licences
 from tests.compare import assert_same_rows
 from tests.llm.corpora import UNRULY_ROWS, frame, land
@@ -18,8 +20,12 @@ TRICKY = [
 ]
 
 
+def plain_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def base_columns(doc_id, text):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+    words = plain_words(text)
     places = [
         (at, label)
         for phrase, label in ((phrase.split(), label) for phrase, label in PHRASES.items())
@@ -30,10 +36,28 @@ def base_columns(doc_id, text):
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
+def labels_and_scores(rows):
+    """Lay every template over every place where its first mandatory word stands."""
+    texts = [(doc_id, dict(enumerate(plain_words(text)))) for doc_id, text in rows]
+    holders = Counter(word for _, words in texts for word in set(words.values()))
+    for doc_id, words in texts:
+        found = []
+        for label, wanted in ((template.label, template.words()) for template in BASE_PHRASES + NOTICES):
+            weights = [1 + math.log((1 + len(rows)) / (1 + holders[word])) for word, _ in wanted]
+            first = [needed for _, needed in wanted].index(True)
+            for start in [at - first for at, word in words.items() if word == wanted[first][0]]:
+                stands = [words.get(at) == word for at, (word, _) in enumerate(wanted, start)]
+                score = sum(weight for weight, there in zip(weights, stands) if there) / sum(weights)
+                if score >= 0.5 and all(there for there, (_, needed) in zip(stands, wanted) if needed):
+                    found.append((score, label))
+        yield doc_id, ",".join(sorted({label for _, label in found})), max(found, default=[0.0])[0]
+
+
 def test_report_equals_a_plain_search(spark, corpus, tmp_path):
     rows = corpus + UNRULY_ROWS + list(enumerate(TRICKY))
     report = licence_report(spark, land(tmp_path, rows)).collect()
     assert_same_rows([row[:6] for row in report], [base_columns(*row) for row in rows])
+    assert_same_rows([(row.doc_id, row.labels, row.score) for row in report], labels_and_scores(rows))
     for row in report:
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
         assert 0.5 <= row.score <= 1 if row.labels else row.score == 0

@@ -1,3 +1,6 @@
+import hashlib
+from collections import Counter
+
 from panelcast.llm.jobs import common_line_report
 from panelcast.llm.line_dedup import drop_common_lines
 from panelcast.sql_twins import twin_sql
@@ -9,6 +12,16 @@ def test_report_equals_its_sql(spark, corpus_dir):
     assert_matches_sql(common_line_report(spark, corpus_dir), corpus_dir, twin_sql("common_line_report"))
 
 
+def test_report_equals_plain_counting(spark, corpus, corpus_dir):
+    split = [(doc_id, (text or "").encode().split(b"\n")) for doc_id, text in corpus]
+    holders = Counter(key for _, lines in split for key in {line.strip().lower() for line in lines} if key)
+    expected = []
+    for doc_id, lines in split:
+        kept = [line for line in lines if holders[line.strip().lower()] < 10]
+        expected.append((doc_id, len(lines), len(lines) - len(kept), hashlib.sha256(b"\n".join(kept)).hexdigest()))
+    assert_same_rows(common_line_report(spark, corpus_dir), expected)
+
+
 def test_keys_ignore_outer_blanks_and_ascii_case_only(spark):
     rows = [(1, "Menu\nÉté\n\nown\nmenu"), (2, " \tMENU\r\nété\n\nown "), (3, "menu\v"), (4, "x\nx\nx\nx")]
     expected = [(1, "Été\n\nown", 5, 2), (2, "été\n\nown ", 4, 1), (3, "", 1, 1), (4, "x\nx\nx\nx", 4, 0)]

@@ -55,5 +55,11 @@ def test_ratios_are_zero_if_none_or_all_are_trusted(spark, trusted):
     assert fit_likelihood_ratios(docs, frame(spark, trusted), buckets=16) == [0] * 16
 
 
+def test_no_more_trusted_documents_count_than_allowed(spark):
+    docs = frame(spark, [(n, f"word{n}") for n in range(400)])
+    # A trusted text of one word raises the ratios of three buckets at most.
+    assert 10 < sum(ratio > 0 for ratio in fit_likelihood_ratios(docs, docs, max_trusted=20)) <= 3 * 20
+
+
 def test_no_documents_give_no_rows(spark, empty_dir):
     assert quality_report(spark, empty_dir).collect() == []

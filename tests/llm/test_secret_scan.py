@@ -29,13 +29,17 @@ FORMATS = {
 }
 
 
-def base_columns(doc_id, text):
-    spans = sorted(
+def plain_spans(text, rules):
+    return sorted(
         (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
-        for number, (kind, pattern, group, shortest) in enumerate(PLAIN_RULES)
+        for number, (kind, pattern, group, shortest) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
     )
+
+
+def base_columns(doc_id, text):
+    spans = plain_spans(text, PLAIN_RULES)
     counts = [sum(span[1] == number for span in spans) for number in range(3)]
     return doc_id, *counts, hashlib.sha256(",".join(span[2] for span in spans).encode()).hexdigest()
 
@@ -50,7 +54,10 @@ def test_report_equals_a_plain_search(spark, corpus, tmp_path):
     rng = random.Random(0)
     texts = ["".join(rng.choices(FRAGMENTS, k=40)) for _ in range(1000)]
     rows = corpus + UNRULY_ROWS + list(enumerate([*texts, "token=token = abcdefgh", "é secret=abcdef " * 5000]))
+    rows += [(-n, " ".join(rng.choices([*FORMATS.values(), *texts[:9]], k=6))) for n in range(100)]
     report = secret_report(spark, land(tmp_path, rows)).collect()
+    listed = [",".join(span[2] for span in plain_spans(text, [*PLAIN_RULES, *FORMAT_RULES])) for _, text in rows]
+    assert_same_rows([(row.doc_id, row.spans) for row in report], [(row[0], own) for row, own in zip(rows, listed)])
     assert_same_rows([row[:5] for row in report], [base_columns(*row) for row in rows])
     assert all(sum(row[column] for row in report) > 10 for column in ("n_assign", "n_access", "n_hex"))
 
