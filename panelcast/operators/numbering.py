@@ -15,8 +15,8 @@ _PLACE_BITS = 33
 def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``number``, which counts all rows from 0 in ascending order, and the ``part`` of the sort that holds the row.
 
-    The rows are read twice, as for any sort. Ties are numbered in no set order, but for good, and may span parts.
-    Only the size of each part reaches the driver.
+    Pass stored rows: they are read twice, as for any sort, and ties are numbered in their stored order, which lets
+    them span parts. Only the size of each part reaches the driver.
     """
     n_parts, keys = parallelism(rows.sparkSession), [*order, "_id"]
     parts = rows.withColumn("_id", F.monotonically_increasing_id()).repartitionByRange(n_parts, *keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.enrich import enrich_gdp, place_indicators
 from panelcast.plans.inputs import read_panel
-from panelcast.schema import PANEL_DDL
+from panelcast.schema import MEASURES_DDL, PANEL_DDL
 from panelcast.session import no_rows, output_folder, spread, use_all_cores
 from panelcast.sources import panel_files, paths
 from panelcast.sources.europe import european_places
@@ -24,7 +24,11 @@ log = logging.getLogger(__name__)
 
 COMBINED_FILE = "combined.csv"
 
-_SPLIT_OUTPUTS = ("checked_lines", "series_files", "line_counts")
+_SPLIT_OUTPUTS = {
+    "checked_lines": f"line_no bigint, line_text string, reason string, obs_date date, country string, {MEASURES_DDL}",
+    "series_files": "series_key string, n_rows bigint, path string",
+    "line_counts": "outcome string, n_lines bigint",
+}
 _IS_HARMLESS = "reason IS NULL OR line_text = ''"
 
 
@@ -76,7 +80,7 @@ def split_combined_file(
         return no_rows(spark, f"line_no bigint, outcome string, {PANEL_DDL}")
     if not paths.is_file(spark, csv_file):
         raise ValueError(f"{csv_file} is not a single file.")
-    checked, index, counts = (StoredTable(spark, f"{out_dir}/{name}", None) for name in _SPLIT_OUTPUTS)
+    checked, index, counts = (StoredTable(spark, f"{out_dir}/{name}", ddl) for name, ddl in _SPLIT_OUTPUTS.items())
     outputs = PanelOutputs(spark, out_dir)
 
     def outcomes() -> DataFrame:

@@ -91,10 +91,9 @@ class StandingPanel:
         ``indicators`` is written first and ``gdp_links`` last, once each, so a stopped batch shows as a gap between
         their versions. It is finished before anything else is taken in.
         """
-        batch_no = batch_no or self.links.version() + 1
-        if self.links.version() < self.indicators.version():
-            self._relink(self._outdated_links(self.indicators.read(), places, batch_no))
-        stored = self.indicators.read()
+        if self.links.version() < (n_taken := self.indicators.version()):
+            self._relink(self._outdated_links(self.indicators.read(), places, batch_no or n_taken))
+        batch_no, stored = batch_no or n_taken + 1, self.indicators.read()
         newer = checkpoint(_newer_responses(responses, stored).withColumn("batch_no", F.lit(batch_no)))
         due = self._outdated_links(stored.join(newer, "indicator_code", "anti").unionByName(newer), places, batch_no)
         if not (newer.isEmpty() and due.isEmpty()):
