@@ -8,8 +8,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from panelcast.functions.cleaning import series_key
 from panelcast.functions.csv_text import strict_date, to_number
-from panelcast.schema import MEASURES, MEASURES_DDL
-from panelcast.session import parallelism
+from panelcast.schema import MEASURES, MEASURES_DDL, PANEL_DDL
+from panelcast.session import no_rows, parallelism
 from panelcast.sources.panel_files import FILE_COLUMNS, line_fault, parse_split_files, text_of_bad_only
 from panelcast.sources.split_files import SplitFiles
 from panelcast.sources.store import StoredTable, replace_by
@@ -32,6 +32,7 @@ CSV_OPTIONS = {
 
 # Where Spark's reader puts a line that has more or fewer fields than the header.
 _MISSHAPEN = "misshapen_line"
+_JUDGED_DDL = f"{PANEL_DDL}, written_at timestamp, file_name string, line_no bigint, reason string, line_text string"
 _INFINITIES = ("Infinity", "-Infinity", "inf", "-inf")
 
 
@@ -55,6 +56,8 @@ def checked_lines(table: StoredTable, names_are_keys: bool) -> DataFrame:
 
     Its records may span lines, so their ``line_no`` only rises through a file and does not count.
     """
+    if not table.exists():
+        return no_rows(table.spark, _JUDGED_DDL)
     schema = StructType([StructField(name, StringType()) for name in (*FILE_COLUMNS, _MISSHAPEN)])
     for name in table.partition_by:
         schema.add(name, "integer")
