@@ -18,7 +18,7 @@ from panelcast.llm.packing import pack_documents
 from panelcast.llm.quality import fit_likelihood_ratios, judge_quality
 from panelcast.llm.repeated_spans import remove_repeated_spans
 from panelcast.llm.secret_scan import BASE_RULES, scan_secrets
-from panelcast.llm.sentence_pieces import decode_documents, encode_documents
+from panelcast.llm.sentence_pieces import encode_documents
 from panelcast.llm.token_counts import count_tokens
 from panelcast.session import output_folder
 from panelcast.sources.store import StoredTable
@@ -158,6 +158,6 @@ def infilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_report(spark: SparkSession, data_dir: str, tokenizer: str = PIECE_MODEL) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of the text that they decode to."""
-    decoded = decode_documents(encode_documents(read_documents(spark, data_dir), tokenizer), tokenizer)
+    decoded = encode_documents(read_documents(spark, data_dir), tokenizer, decode_again=True)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)

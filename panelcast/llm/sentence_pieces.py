@@ -9,8 +9,9 @@ merged for it, and, for the steps around the merging, its first text and every `
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from operator import add
 from pathlib import Path
@@ -18,6 +19,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
@@ -29,7 +31,8 @@ from panelcast.llm.word_encoder import ID_TYPE
 
 CHECK_EVERY = 16
 
-_ENCODING_BATCH_BYTES = 2 << 20
+_ENCODED_DDL = "doc_id long, ids binary"
+_DECODED_DDL = f"{_ENCODED_DDL}, text string"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -38,22 +41,25 @@ class LibraryMismatch(RuntimeError):
 
 
 def encode_documents(
-    docs: DataFrame, model_path: str, with_ends: bool = True, check_every: int = CHECK_EVERY
+    docs: DataFrame, model_path: str, with_ends: bool = True, decode_again: bool = False, check_every: int = CHECK_EVERY
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``n_tokens``, and the ``ids`` as little-endian 32-bit numbers.
 
     ``with_ends`` adds the model's begin and end ids. Of pairs that tie in score the leftmost is merged first.
+    ``decode_again`` adds the ``text`` of :func:`decode_documents` in the same pass, which spares each task a worker.
 
     Every row is encoded on its own and whole, also one that is repeated or has a null id. A null or empty text has
     no ids but those two. No rows give no rows.
     """
-    encoder = _per_worker(docs.sparkSession, PieceEncoder, model_path, check_every)
+    coders = _ship(docs.sparkSession, model_path, check_every)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, _ENCODING_BATCH_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder().encode(batch["text"], with_ends)})
+        for batch in by_bytes(batches):
+            ids = coders.value.encoder.encode(batch["text"], with_ends)
+            decoded = {"text": coders.value.decoder.decode(ids)} if decode_again else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
-    return _with_token_counts(texts_of(docs).mapInArrow(encode, "doc_id long, ids binary"))
+    return _with_token_counts(texts_of(docs).mapInArrow(encode, _DECODED_DDL if decode_again else _ENCODED_DDL))
 
 
 def decode_documents(encoded: DataFrame, model_path: str, check_every: int = CHECK_EVERY) -> DataFrame:
@@ -62,14 +68,14 @@ def decode_documents(encoded: DataFrame, model_path: str, check_every: int = CHE
     Control ids spell nothing, and a byte piece that is no part of a character gives U+FFFD. Null ids count as none,
     and an id beyond the vocabulary fails the job. Every row is answered.
     """
-    decoder = _per_worker(encoded.sparkSession, PieceDecoder, model_path, check_every)
+    coders = _ship(encoded.sparkSession, model_path, check_every)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, column="ids"):
-            yield batch.append_column("text", decoder().decode(batch["ids"]))
+            yield batch.append_column("text", coders.value.decoder.decode(batch["ids"]))
 
     rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, X'') AS ids")
-    return _with_token_counts(rows.mapInArrow(decode, "doc_id long, ids binary, text string"))
+    return _with_token_counts(rows.mapInArrow(decode, _DECODED_DDL))
 
 
 def merge_by_score(text: str, costs: Mapping[str, float]) -> list[str]:
@@ -210,19 +216,27 @@ class PieceDecoder:
         return texts
 
 
-def _per_worker(spark: SparkSession, coder: Callable, model_path: str, check_every: int) -> Callable:
-    """Ship a model to the workers. Each builds its coder on first use and keeps it with the broadcast."""
+@dataclass
+class _Coders:
+    """What is broadcast. A worker builds each coder on first use, and keeps it for all its tasks."""
+
+    model: PieceModel
+    check_every: int
+
+    @cached_property
+    def encoder(self) -> PieceEncoder:
+        return PieceEncoder(self.model, self.check_every)
+
+    @cached_property
+    def decoder(self) -> PieceDecoder:
+        return PieceDecoder(self.model, self.check_every)
+
+
+def _ship(spark: SparkSession, model_path: str, check_every: int) -> Broadcast:
     if check_every < 1:
         raise ValueError("check_every must be 1 or more.")
     model = PieceModel.parse(Path(tokenizer_file(model_path)).read_bytes())
-    shared = spark.sparkContext.broadcast({"build": partial(coder, model, check_every)})
-
-    def own_coder():
-        if "coder" not in shared.value:
-            shared.value["coder"] = shared.value["build"]()
-        return shared.value["coder"]
-
-    return own_coder
+    return spark.sparkContext.broadcast(_Coders(model, check_every))
 
 
 def _with_token_counts(rows: DataFrame) -> DataFrame:
