@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.batches import Words, bounds_of, by_bytes, by_key, joined_bytes, list_array, raw_texts, split_words
 from panelcast.llm.corpus import texts_of
-from panelcast.llm.maxent import LEAF_BITS, TOKEN_TYPE, WIDTH, ClassTree, MaxEnt
+from panelcast.llm.maxent import LEAF_BITS, TOKEN_TYPE, ClassTree, MaxEnt
 from panelcast.session import checkpoint, spread
 
 ENDING_BYTES = 3
@@ -47,7 +47,7 @@ class Training:
 
     steps: int = 3
     shard_tokens: int = 1_500_000
-    hash_bits: int = 18
+    hash_bits: int = 17
     broadcast_words: int = 1 << 18
 
     def __post_init__(self):
@@ -199,28 +199,26 @@ def _train(encoded: DataFrame, model: MaxEnt, n_tokens: int, training: Training)
     dealt = dealt.withColumn("shard", F.pmod(F.shiftright("lot", 16), F.lit(n_shards)))
     tree = context.broadcast(model.tree)
     for step in range(training.steps):
-        current = context.broadcast((model.weights, model.uses))
+        current = context.broadcast(model.weights)
         own = dealt.where(F.pmod("lot", F.lit(training.steps)) == step)
         shards = own.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("lot")
         changes = shards.mapInArrow(partial(_descend, tree, current), _CHANGE_DDL)
         if slices := sorted(_averaged(changes, n_shards).collect()):
             change = np.frombuffer(b"".join(row.change for row in slices), np.float16)
-            change = change.astype(np.float32).reshape(-1, WIDTH + 1)
-            model = MaxEnt(model.tree, model.weights + change[:, :WIDTH], model.uses + np.expm1(change[:, WIDTH]))
+            model = model._replace(weights=model.weights + change.reshape(model.weights.shape))
         current.destroy()
     return model
 
 
 def _descend(tree: Broadcast, current: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How one shard changes the weights, and the log of how often it used each row, in half precision."""
-    weights, uses = current.value
-    model, n_tokens = MaxEnt(tree.value, weights.copy(), uses.copy()), 0
+    """How one shard changes the weights, in half precision."""
+    model, n_tokens = MaxEnt(tree.value, current.value.copy()), 0
     for batch in by_bytes(batches, column="tokens"):
         tokens, lengths = _tokens(batch["tokens"])
         model.descend(tokens, lengths)
         n_tokens += len(tokens)
     if n_tokens:
-        change = np.column_stack((model.weights - weights, np.log1p(model.uses - uses))).astype(np.float16)
+        change = (model.weights - current.value).astype(np.float16)
         slices = [part.tobytes() for part in np.array_split(change, WEIGHT_SLICES)]
         shard, tokens = (pa.repeat(value, WEIGHT_SLICES) for value in (batch["shard"][0], n_tokens))
         yield pa.record_batch({"shard": shard, "slice": np.arange(WEIGHT_SLICES), "tokens": tokens, "change": slices})

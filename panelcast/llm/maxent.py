@@ -5,101 +5,119 @@ each a softmax over the few members of one class. A softmax adds up one row of w
 by hashing the feature with the class, so a token touches few rows however large the vocabulary is.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
 
-from panelcast.llm.batches import GOLDEN, places_in, run_starts, scramble
+from panelcast.llm.batches import bounds_of, places_in, run_starts
 
-# A class has up to WIDTH members.
+# A class has up to WIDTH members. The upper classes lead to a family of words, and the lower ones to a word of it.
 WIDTH = 8
 # A token is a number that stands for a whole word. Its lowest LEAF_BITS are its leaf.
 LEAF_BITS = 20
 TOKEN_TYPE = np.dtype("<u4")
-BATCH_TOKENS = 1024
-# A row's step is LEARNING_RATE / sqrt(STEP_DELAY + its uses so far): hashed rows differ vastly in how often they occur.
-LEARNING_RATE = 0.5
-STEP_DELAY = 100
+BATCH_TOKENS = 2048
+LEARNING_RATE = 0.035
+# Tokens of one batch that share a feature add up their steps. Their rates may sum to this, or they would overshoot.
+MAX_JOINT_RATE = 3.0
+# All features have a say in the choice of a family. So many of them, the n-grams, also choose the word within it.
+N_GRAM_FEATURES = 2
 
 _LEAF_MASK = (1 << LEAF_BITS) - 1
 _NO_MEMBER = -1e4
+_GOLDEN = np.uint32(0x9E3779B1)
+_KINDS = np.arange(1, 6, dtype=np.uint32) * _GOLDEN
 
 
-class ClassTree(NamedTuple):
-    """Nodes are numbered leaves first, then classes. ``above`` has each node's class times WIDTH plus its slot there.
+class Paths(NamedTuple):
+    """For each leaf, some of the choices that lead to it: the ``places`` (class times WIDTH plus slot) in a range."""
 
-    ``prior`` has the log share of each class's members, and ``families`` each leaf's family.
-    """
+    bounds: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def climb(cls, above: np.ndarray, n_leaves: int) -> "Paths":
+        """The paths in a forest whose nodes, leaves first and then classes, have their place or -1 in ``above``."""
+        leaves, places, found = np.arange(n_leaves, dtype=np.int32), above[:n_leaves], []
+        while len(leaves):
+            found.append((leaves := leaves[places >= 0], places := places[places >= 0]))
+            places = above[places // WIDTH + n_leaves]
+        leaves, places = map(np.concatenate, zip(*found))
+        return cls(bounds_of(np.bincount(leaves, minlength=n_leaves)).astype(np.int32), places[np.argsort(leaves)])
+
+    def choices(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every choice on the way to some leaves: which of them it leads to, and its place."""
+        starts = self.bounds.take(leaves)
+        lengths = self.bounds.take(leaves + 1) - starts
+        owners = np.arange(len(leaves)).repeat(lengths)
+        at = (starts + lengths - lengths.cumsum()).take(owners) + np.arange(len(owners))
+        return owners, self.places.take(at).astype(np.int64)
+
+
+class ClassTree(NamedTuple):
+    """Each leaf's family, the paths to the families and within them, and the log share of each class's members."""
 
-    above: np.ndarray
-    prior: np.ndarray
     families: np.ndarray
+    to_family: Paths
+    in_family: Paths
+    prior: np.ndarray
 
     @classmethod
     def grow(cls, masses: np.ndarray, families: np.ndarray) -> "ClassTree":
         """Huffman's tree within each family of leaves, then over the families: frequent words take few choices."""
-        members = []
-
-        def joined(nodes: list[tuple[float, int]]) -> tuple[float, int]:
-            heapify(nodes)
-            while len(nodes) > 1:
-                members.append([heappop(nodes) for _ in range((len(nodes) - 2) % (WIDTH - 1) + 2)])
-                heappush(nodes, (sum(mass for mass, _ in members[-1]), len(masses) + len(members) - 1))
-            return nodes[0]
-
-        order = np.argsort(families, kind="stable")
-        by_family = np.split(order, run_starts(families[order])[1:])
-        joined([joined(list(zip(masses[leaves].tolist(), leaves.tolist()))) for leaves in by_family])
-        sizes, placed = np.array(list(map(len, members))), np.array([node for nodes in members for node in nodes])
-        places = np.repeat(np.arange(len(sizes)) * WIDTH, sizes) + places_in(sizes)
-        above, prior = np.full(len(masses) + len(sizes), -1, np.int32), np.full(len(sizes) * WIDTH, _NO_MEMBER)
-        above[placed[:, 1].astype(int)] = places
-        prior[places] = np.log(placed[:, 0] / np.bincount(places // WIDTH, placed[:, 0]).repeat(sizes))
-        return cls(above, prior.astype(np.float32).reshape(-1, WIDTH), families.astype(np.uint16))
-
-    def choices(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every choice on the way to some token: which of the tokens that is, and the class and slot chosen."""
-        climbing, places, found = np.arange(len(tokens)), self.above[tokens & _LEAF_MASK], []
-        while len(climbing):
-            found.append((climbing, places))
-            places = self.above[places // WIDTH + len(self.families)]
-            climbing, places = climbing[places >= 0], places[places >= 0]
-        return tuple(np.concatenate(parts, dtype=np.int64) for parts in zip(*found))
-
-
-@dataclass
-class MaxEnt:
-    """The tree, the hashed rows of ``weights``, and how many updates each row has had."""
+        in_family, lower = _huffman_forest(masses, families)
+        family_masses = np.bincount(families, masses)
+        to_family, upper = _huffman_forest(family_masses, np.zeros(len(family_masses)))
+        in_family = in_family._replace(places=in_family.places + upper.size)
+        return cls(families.astype(np.uint16), to_family, in_family, np.concatenate((upper, lower)))
+
+
+def _huffman_forest(masses: np.ndarray, groups: np.ndarray) -> tuple[Paths, np.ndarray]:
+    members, order = [], np.argsort(groups, kind="stable")
+    for leaves in np.split(order, run_starts(groups[order])[1:]):
+        heapify(nodes := list(zip(masses[leaves].tolist(), leaves.tolist())))
+        while len(nodes) > 1:
+            members.append([heappop(nodes) for _ in range((len(nodes) - 2) % (WIDTH - 1) + 2)])
+            heappush(nodes, (sum(mass for mass, _ in members[-1]), len(masses) + len(members) - 1))
+    sizes = np.array(list(map(len, members)), int)
+    shares, nodes = np.array([node for own in members for node in own]).reshape(-1, 2).T
+    places = np.repeat(np.arange(len(sizes)) * WIDTH, sizes) + places_in(sizes)
+    above, prior = np.full(len(masses) + len(sizes), -1, np.int32), np.full(len(sizes) * WIDTH, _NO_MEMBER, np.float32)
+    above[nodes.astype(int)] = places
+    prior[places] = np.log(shares / np.bincount(places // WIDTH, shares).repeat(sizes))
+    return Paths.climb(above, len(masses)), prior.reshape(-1, WIDTH)
+
+
+class MaxEnt(NamedTuple):
+    """The tree and the hashed rows of weights."""
 
     tree: ClassTree
     weights: np.ndarray
-    uses: np.ndarray
 
     @classmethod
     def untrained(cls, tree: ClassTree, hash_bits: int) -> "MaxEnt":
         """The model that ignores context and gives each leaf its share of the mass."""
-        return cls(tree, np.zeros((1 << hash_bits, WIDTH), np.float32), np.zeros(1 << hash_bits, np.float32))
+        return cls(tree, np.zeros((1 << hash_bits, WIDTH), np.float32))
 
     def features(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each token of consecutive texts, a column of hashed features. Before a text stands token 0, an end.
+        """For each token of consecutive texts, a column of 32-bit features. Before a text stands token 0, an end.
 
-        They are the last word, the last two words, the words two and three back, and the last word's family.
+        They hash the last word, the last two words, the words two and three back, and the last word's family.
         """
         place = places_in(lengths)
-        last, second, third = (np.roll(tokens, back).astype(np.uint64) * (place >= back) for back in (1, 2, 3))
-        values = last, last << 32 | second, second, third, self.tree.families[last & _LEAF_MASK]
-        kinds = scramble(np.arange(1, len(values) + 1, dtype=np.uint64))
-        return np.stack([scramble(value + kind) for value, kind in zip(values, kinds)])
+        last, second, third = (np.roll(tokens.astype(np.uint32), back) * (place >= back) for back in (1, 2, 3))
+        values = last, _mixed(last) ^ second, second, third, self.tree.families.take(last & _LEAF_MASK)
+        return np.stack([_mixed(value + kind) for value, kind in zip(values, _KINDS)])
 
     def log_probabilities(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each token's leaf in its context."""
         features, logs = self.features(tokens, lengths), np.zeros(len(tokens))
         for start in range(0, len(tokens), BATCH_TOKENS):
             batch = slice(start, start + BATCH_TOKENS)
-            owners, _, odds, totals, chosen = self._softmaxes(tokens[batch], features[:, batch])
-            logs[batch] = np.bincount(owners, np.log(odds.ravel()[chosen] / totals))
+            for owners, _, odds, totals, chosen in self._softmaxes(tokens[batch], features[:, batch]):
+                logs[batch] += np.bincount(owners, np.log(odds.take(chosen) / totals), len(logs[batch]))
         return logs
 
     def descend(self, tokens: np.ndarray, lengths: np.ndarray) -> None:
@@ -111,29 +129,33 @@ class MaxEnt:
         # Scattering costs by the element, so neighbouring weights are added in pairs, as complex numbers.
         pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)[:, None]
         for first in range(n_batches):
-            batch = slice(first, None, n_batches)
-            _, rows, odds, totals, chosen = self._softmaxes(tokens[batch], features[:, batch])
-            odds.ravel()[chosen] -= totals
-            np.add.at(self.uses, rows.ravel(), np.float32(1))
-            rates = (-LEARNING_RATE / totals) / np.sqrt(STEP_DELAY + _rows_of(self.uses, rows))
-            gradients = np.ascontiguousarray(odds.view(np.complex64).T)
-            for own, rate in zip(rows * len(columns), rates.astype(np.complex64)):
-                np.add.at(pairs, (own + columns).ravel(), (gradients * rate).ravel())
-
-    def _softmaxes(self, tokens: np.ndarray, features: np.ndarray) -> tuple:
-        """For all choices: their tokens, the rows used, all members' odds, their sums, and where the true ones lie."""
-        owners, places = self.tree.choices(tokens)
-        classes, rows = places // WIDTH, features.take(owners, axis=1, mode="clip")
-        rows += classes.view(np.uint64) * GOLDEN
-        rows = np.right_shift(rows, 65 - len(self.weights).bit_length(), out=rows).view(np.int64)
-        logits = _rows_of(self.tree.prior, classes)
-        for own in rows:
-            logits += _rows_of(self.weights, own)
-        odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
-        chosen = places + (np.arange(len(places)) - classes) * WIDTH
-        return owners, rows, odds, odds @ np.ones(WIDTH, np.float32), chosen
-
-
-def _rows_of(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The rows are known to be there, and clipping is numpy's fastest way not to check that."""
-    return table.take(rows, axis=0, mode="clip")
+            own_tokens, own_features = tokens[first::n_batches].copy(), features[:, first::n_batches].copy()
+            sharers = np.cumsum([np.bincount(slots).take(slots) for slots in own_features >> 20], axis=0)
+            for owners, rows, odds, totals, chosen in self._softmaxes(own_tokens, own_features):
+                odds.ravel()[chosen] -= totals
+                rates = np.minimum(LEARNING_RATE, MAX_JOINT_RATE / sharers[len(rows) - 1], dtype=np.float32)
+                scales = (-rates.take(owners) / totals).astype(np.complex64)
+                steps = np.multiply(odds.view(np.complex64).T, scales, order="C").ravel()
+                for own in rows * len(columns):
+                    np.add.at(pairs, (own + columns).ravel(), steps)
+
+    def _softmaxes(self, tokens: np.ndarray, features: np.ndarray) -> Iterator[tuple]:
+        """The choices of families, then of words: their tokens, rows of weights, odds, sums of odds and true places."""
+        leaves, tree = (tokens & _LEAF_MASK).astype(np.int64), self.tree
+        of_family, of_word = tree.to_family.choices(tree.families.take(leaves)), tree.in_family.choices(leaves)
+        for (owners, places), active in ((of_family, features), (of_word, features[:N_GRAM_FEATURES])):
+            classes, keys = places // WIDTH, active.take(owners, axis=1, mode="clip")
+            keys += classes.astype(np.uint32) * _GOLDEN
+            rows = (keys >> 33 - len(self.weights).bit_length()).astype(np.int64)
+            # All rows are there, and clipping is numpy's fastest way not to check that.
+            logits = tree.prior.take(classes, axis=0, mode="clip")
+            for own in rows:
+                logits += self.weights.take(own, axis=0, mode="clip")
+            odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
+            chosen = places + (np.arange(len(places)) - classes) * WIDTH
+            yield owners, rows, odds, odds @ np.ones(WIDTH, np.float32), chosen
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * _GOLDEN
+    return (values ^ values >> 15) * _GOLDEN

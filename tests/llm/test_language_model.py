@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import language_model
-from panelcast.llm.batches import GOLDEN, scramble
 from panelcast.llm.jobs import language_model_scores
 from panelcast.llm.language_model import Training, score_documents
 from panelcast.llm.maxent import LEAF_BITS, WIDTH, ClassTree, MaxEnt
@@ -75,17 +74,20 @@ def test_score_equals_a_token_by_token_walk_over_the_same_weights(spark, monkeyp
     def keeping(function):
         return lambda *arguments: made.append(function(*arguments)) or made[-1]
 
+    def times_golden(value: int) -> int:
+        return value * 0x9E3779B1 % 2**32
+
     def mixed(value: int) -> int:
-        return int(scramble(np.array([value % 2**64], np.uint64))[0])
+        return times_golden(times_golden(value) ^ times_golden(value) >> 15)
 
     def leaf_probability(leaf: int, third: int, second: int, last: int) -> float:
-        values = last, last << 32 | second, second, third, int(tree.families[last % 2**LEAF_BITS])
-        features, node, chance = [mixed(value + mixed(kind)) for kind, value in enumerate(values, 1)], leaf, 1.0
-        while tree.above[node] >= 0:
-            number, slot = divmod(int(tree.above[node]), WIDTH)
-            used = [(feature + number * int(GOLDEN)) % 2**64 >> 52 for feature in features]
-            odds = np.exp(tree.prior[number] + model.weights[used].sum(axis=0, dtype=float))
-            node, chance = len(tree.families) + number, chance * odds[slot] / odds.sum()
+        values = last, mixed(last) ^ second, second, third, int(tree.families[last % 2**LEAF_BITS])
+        features, chance = [mixed(value + times_golden(kind)) for kind, value in enumerate(values, 1)], 1.0
+        for paths, end, n_active in ((tree.to_family, tree.families[leaf], 5), (tree.in_family, leaf, 2)):
+            for place in paths.places[paths.bounds[end] : paths.bounds[end + 1]].tolist():
+                used = [(feature + times_golden(place // WIDTH)) % 2**32 >> 20 for feature in features[:n_active]]
+                odds = np.exp(tree.prior[place // WIDTH] + model.weights[used].sum(axis=0, dtype=float))
+                chance *= odds[place % WIDTH] / odds.sum()
         return chance
 
     made, rows = [], [(n, prose(n % 40, 150)) for n in range(60)] + [(-1, f"{prose(99, 80)} unseen"), (-2, None)]
