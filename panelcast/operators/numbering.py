@@ -23,5 +23,6 @@ def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     placed = checkpoint(parts.sortWithinPartitions(*keys).withColumn("_id", F.monotonically_increasing_id()))
     placed = placed.withColumn("part", F.shiftright("_id", _PLACE_BITS).cast("int"))
     sizes = dict(placed.groupBy("part").count().collect())
-    starts = ", ".join(f"{start}L" for start in accumulate((sizes.get(part, 0) for part in range(n_parts)), initial=0))
+    in_order = (sizes.get(part, 0) for part in range(max(sizes, default=0)))
+    starts = ", ".join(f"{start}L" for start in accumulate(in_order, initial=0))
     return placed.selectExpr("* EXCEPT (_id)", f"array({starts})[part] + _id % {1 << _PLACE_BITS} AS number")

@@ -76,19 +76,19 @@ def split_combined_file(
     date, else ``superseded``; or, without values, ``empty`` or the reason why it is bad.
     """
     csv_file, out_dir = csv_file or f"{data_dir}/{COMBINED_FILE}", output_folder(spark, out_dir)
-    if not input_present(spark, csv_file, "empty"):
+    if not input_present(spark, pattern := paths.as_pattern(csv_file), "empty"):
         return no_rows(spark, f"line_no bigint, outcome string, {PANEL_DDL}")
-    if not paths.is_file(spark, csv_file):
-        raise ValueError(f"{csv_file} is not a single file.")
+    if not paths.is_file(spark, csv_file) or csv_file.rpartition("/")[2].startswith(("_", ".")):
+        raise ValueError(f"{csv_file} is not a single file, or its name begins so that Spark takes it for hidden.")
     checked, index, counts = (StoredTable(spark, f"{out_dir}/{name}", ddl) for name, ddl in _SPLIT_OUTPUTS.items())
     outputs = PanelOutputs(spark, out_dir)
 
     def outcomes() -> DataFrame:
         return panel_files.line_outcomes(checked.read(), load(spark, outputs.panel.path))
 
-    origin = Provenance(spark, f"{out_dir}/provenance/split", [csv_file], [checked, index, counts, outputs.panel])
+    origin = Provenance(spark, f"{out_dir}/provenance/split", [pattern], [checked, index, counts, outputs.panel])
     if not origin.is_current():
-        good, _ = _sort_out(panel_files.parse_split_files(SplitFiles(spark, csv_file)), out_dir)
+        good, _ = _sort_out(panel_files.parse_split_files(SplitFiles(spark, pattern)), out_dir)
         current = outputs.save_panel(panel_files.last_lines(panel_files.good_lines(good)))
         write_files(panel_files.to_own_files(spread(current, "series_key")), index.path)
         counts.overwrite(outcomes().groupBy("outcome").agg(F.count("*").alias("n_lines")))

@@ -139,12 +139,12 @@ class Upkeep:
         The first and the last write each switch a series' model, scaler and forecast together.
         """
         self.store.withdraw_outdated(revised)
-        due = self.store.without_pair(revised.where("status = 'ok'"))
+        due = checkpoint(self.store.without_pair(revised.where("status = 'ok'")))
         if due.isEmpty():
             return
         origin = ["series_key", "fingerprint"]
         train_in_waves(due.join(self.successors.origins(), origin, "anti"), self.learner, self.successors)
-        pairs = self.successors.load().join(due, origin, "semi")
+        pairs = checkpoint(self.successors.load().join(due, origin, "semi"))
         self.forecasts.replace(forecast_next_month(cut_to_last_window(due.drop("status")), pairs, keep=["model_id"]))
         self.store.put(pairs)
 

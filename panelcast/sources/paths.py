@@ -1,5 +1,7 @@
 """Questions about paths, asked of the cluster's own file systems. Nothing here changes a file."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that names just this path, whatever brackets or stars it holds."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern names."""
     file_system, location = _locate(spark, pattern)

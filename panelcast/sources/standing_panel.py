@@ -66,21 +66,21 @@ class StandingPanel:
 
         Everything else stays. New rows get the yearly GDP that has been taken in so far.
         """
-        with cached(panel_files.parse_lines(panel_files.newest_writes(files))) as lines:
-            self._quarantine(lines)
-            named = (keyed_reports(readings), panel_files.good_lines(lines), backfill)
-            fed, filed, filled = (rows.select("series_key") for rows in named)
-            touched = checkpoint(fed.union(filed).union(filled).distinct())
-            revised = revise_series(
-                unenriched(self.rows.fetch(touched)),
-                feed=to_panel(readings),
-                file=panel_files.series_in_lines(lines),
-                backfill=fallback_series(filled.subtract(fed.union(filed).distinct())),
-            )
-            lookup = self._lookup(self.links.read().join(touched, "series_key", "semi"))
-            with cached(enrich_keeping_own(revised, lookup)) as enriched:
-                if enriched.count():
-                    self._write(enriched)
+        lines = checkpoint(panel_files.text_of_bad_only(panel_files.parse_lines(panel_files.newest_writes(files))))
+        self._quarantine(lines)
+        fed, filed = (rows.select("series_key") for rows in (keyed_reports(readings), panel_files.good_lines(lines)))
+        named = fed.union(filed).withColumn("has_rows", F.lit(True)).union(backfill.select("series_key", F.lit(False)))
+        touched = checkpoint(named.groupBy("series_key").agg(F.bool_or("has_rows").alias("has_rows")))
+        revised = revise_series(
+            unenriched(self.rows.fetch(touched)),
+            feed=to_panel(readings),
+            file=panel_files.series_in_lines(lines),
+            backfill=fallback_series(touched.where("NOT has_rows")),
+        )
+        lookup = self._lookup(self.links.read().join(touched, "series_key", "semi"))
+        with cached(enrich_keeping_own(revised, lookup)) as enriched:
+            if enriched.count():
+                self._write(enriched)
 
     def restate(self, responses: DataFrame, places: DataFrame, batch_no: int | None = None) -> None:
         """Take in a batch of responses, and enrich anew the series whose code has other records than they last took.
@@ -121,7 +121,7 @@ class StandingPanel:
         self.links.replace(due)
 
     def _lookup(self, links: DataFrame) -> DataFrame:
-        return place_indicators(links, year_end_values(self.indicators.fetch(links)))
+        return checkpoint(place_indicators(links, year_end_values(self.indicators.fetch(links))))
 
     def _write(self, series: DataFrame) -> None:
         self.rows.replace(series.withColumn("revision", F.lit(self.rows.version() + 1)))

@@ -55,7 +55,7 @@ def test_files_on_disk_parse_like_their_texts_in_a_table(spark, tmp_path, settin
 
 def test_a_combined_file_is_accounted_for_split_once_and_again_when_it_changes(spark, tmp_path, settings, caplog):
     settings({SPLIT_BYTES: "1500"})
-    rng, out, combined = random.Random(1), tmp_path / "out", tmp_path / "combined.csv"
+    rng, out, combined = random.Random(1), tmp_path / "out", tmp_path / "all [v2].csv"
     names = {"Ash": "ash", "ASH": "ash", '"Elm, ""Old"""': 'elm,_"old"'}
     good = [(rng.choice(list(names)), made_up.month_end(rng.randrange(9)), rng.random()) for _ in range(300)]
     bad = {"": "empty", "1,Ash": "field_count", "1,Ash,soon": "bad_date", "x,Ash,2000-01-31": "bad_number"}
@@ -66,7 +66,7 @@ def test_a_combined_file_is_accounted_for_split_once_and_again_when_it_changes(s
     expected += [(n, reason, *[None] * 6) for n, reason in enumerate(bad.values(), 2)]
 
     def split():
-        return landed_files.split_combined_file(spark, str(tmp_path), out_dir=str(out))
+        return landed_files.split_combined_file(spark, "unused", str(combined), str(out))
 
     with stopped_before_writing("series_files"):
         split()
@@ -74,7 +74,7 @@ def test_a_combined_file_is_accounted_for_split_once_and_again_when_it_changes(s
         assert_same_rows(split(), expected, tolerance=0)
     assert "into 2 series" in caplog.text and "18 current, 1 empty, 1 field_count, 282 superseded" in caplog.text
     quarantine = load(spark, f"{out}/checked_lines").where("verdict = 'quarantine'")
-    rejects = [("combined.csv", n, text) for n, text in enumerate(bad, 2) if text]
+    rejects = [(combined.name, n, text) for n, text in enumerate(bad, 2) if text]
     assert_same_rows(quarantine["file_name", "line_no", "line_text"], rejects)
     for key, _, path in load(spark, f"{out}/series_files").collect():
         header, *lines = Path(path.removeprefix("file:")).read_text().splitlines()
