@@ -1,7 +1,9 @@
+import math
 import re
 from collections import Counter
 
 import pytest
+import xxhash
 
 from panelcast.llm.jobs import quality_report
 from panelcast.llm.quality import fit_likelihood_ratios, judge_quality
@@ -20,10 +22,31 @@ def base_columns(doc_id, text):
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def ngram_buckets(text):
+    def hashed(data: bytes) -> int:
+        return int.from_bytes(xxhash.xxh64_digest(data, seed=42), signed=True)
+
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    hashes = [hashed(word.encode()) for word in words]
+    pairs = [own >> 32 ^ following for own, following in zip(hashes, [*hashes[1:], 0])]
+    outlines = [hashed(((ord(word[0]) << 21) + ord(word[-1])).to_bytes(8, "little")) for word in words]
+    return [ngram % 2**15 for ngram in hashes + pairs + outlines]
+
+
+def plain_scores(rows, trusted) -> dict:
+    buckets = {doc_id: ngram_buckets(text) for doc_id, text in rows}
+    raw, target = (Counter(bucket for doc_id in ids for bucket in buckets[doc_id]) for ids in (buckets, trusted))
+    share = target.total() / raw.total()
+    ratios = {bucket: round(math.log((target[bucket] + 2) / (count * share + 2)), 4) for bucket, count in raw.items()}
+    return {doc_id: sum(map(ratios.get, own)) / max(len(own), 1) for doc_id, own in buckets.items()}
+
+
 def test_report_equals_plain_counting(spark, corpus, corpus_dir):
     report = quality_report(spark, corpus_dir).collect()
     assert_same_rows([row[:7] for row in report], [base_columns(*row) for row in corpus])
-    assert not any(row.kept and row.base_failed for row in report)
+    scores = plain_scores(corpus, [row[0] for row in stored_rows(corpus_dir, "labels", 3) if row[1:] == (1, 0)])
+    assert_same_rows([(row.doc_id, row.score) for row in report], scores.items())
+    assert all(row.kept == (not row.base_failed and scores[row.doc_id] >= -0.3) for row in report)
 
 
 def test_unruly_rows_and_exact_limits(spark):
