@@ -1,8 +1,9 @@
 """The corpus tables, and the few DataFrame steps that all text operators share."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,21 @@ def task_count(spark: SparkSession, n_bytes: int) -> int:
     return max(parallelism(spark), n_bytes // TASK_BYTES)
 
 
+def per_worker(spark: SparkSession, build: Callable) -> Callable:
+    """Broadcast a function with all that it refers to. Each worker calls it once, and keeps the result for all tasks.
+
+    It is pickled like task code. A plain broadcast of this package's classes would need them installed on executors.
+    """
+    shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def result():
+        if "result" not in shared.value:
+            shared.value["result"] = cloudpickle.loads(shared.value["build"])()
+        return shared.value["result"]
+
+    return result
+
+
 def ascii_lower(text: Column | str) -> Column:
     """A text with A-Z in lower case and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

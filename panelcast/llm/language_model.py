@@ -7,7 +7,7 @@ add-one shares of it, with one count set aside for unknown words.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import Words, bounds_of, by_bytes, by_key, joined_bytes, list_array, raw_texts, split_words
-from panelcast.llm.corpus import texts_of
+from panelcast.llm.corpus import per_worker, texts_of
 from panelcast.llm.maxent import LEAF_BITS, TOKEN_TYPE, ClassTree, MaxEnt
 from panelcast.session import checkpoint, spread
 
@@ -93,26 +93,26 @@ def score_documents(docs: DataFrame, is_training: Column, training: Training = T
     text is its end alone. A row for which ``is_training`` is null is held out. Without training rows all tokens are
     unknown and the model is uniform. No rows give no rows.
     """
-    context = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
     marked = docs.select("doc_id", "text", (~is_training.eqNullSafe(True)).alias("held_out"))
     texts = texts_of(marked, carry=["held_out"]).select("doc_id", "carried.held_out", "text")
 
     counts = texts.where("NOT held_out").select("text").mapInArrow(_count_words, "word binary, bin int, n long")
     counts = checkpoint(counts.groupBy("word", "bin").agg(F.sum("n").alias("n")))
     train_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = _untrained(counts, n_words, training)
+    vocabulary, masses, untrained = _untrained(counts, n_words, training)
 
     encoded = texts.mapInArrow(
-        partial(_encode, context.broadcast(model.vocabulary)),
+        partial(_encode, per_worker(spark, lambda: vocabulary)),
         "doc_id long, held_out boolean, n_known long, log_counts double, tokens binary, rare array<binary>",
     )
     encoded = checkpoint(encoded.withColumn("row_id", F.monotonically_increasing_id()))
-    model = model._replace(maxent=_train(encoded.where("NOT held_out"), model.maxent, train_tokens, training))
+    model = _train(encoded.where("NOT held_out"), untrained, train_tokens, training)
 
     rare = encoded.select("row_id", F.explode("rare").alias("word")).join(counts.hint("shuffle_hash"), "word")
     rare = rare.groupBy("row_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
     scored = encoded.drop("rare").mapInArrow(
-        partial(_score, context.broadcast((model.maxent, model.masses))),
+        partial(_score, per_worker(spark, lambda: (model, np.log(masses)))),
         "doc_id long, held_out boolean, n_known long, log_counts double, row_id long, n_tokens long, log_rest double",
     )
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
@@ -164,9 +164,9 @@ def _untrained(counts: DataFrame, n_words: int, training: Training) -> LanguageM
     return LanguageModel(vocabulary, masses, MaxEnt.untrained(ClassTree.grow(masses, families), training.hash_bits))
 
 
-def _encode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(shared: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's tokens, what its frequent words add to its scores, and its other words."""
-    vocabulary = shared.value
+    vocabulary = shared()
     counts, n_listed = np.append(vocabulary.counts, 0), len(vocabulary.words)
     log_counts = np.log10(counts + 1)
     for batch in by_bytes(batches, _WORD_BATCH_BYTES):
@@ -194,12 +194,12 @@ def _tokens(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _train(encoded: DataFrame, model: MaxEnt, n_tokens: int, training: Training) -> MaxEnt:
-    n_shards, context = n_tokens // (training.steps * training.shard_tokens) + 1, encoded.sparkSession.sparkContext
+    n_shards = n_tokens // (training.steps * training.shard_tokens) + 1
     dealt = encoded.select("tokens", F.xxhash64("doc_id", "tokens").alias("lot"))
     dealt = dealt.withColumn("shard", F.pmod(F.shiftright("lot", 16), F.lit(n_shards)))
-    tree = context.broadcast(model.tree)
+    tree = per_worker(encoded.sparkSession, lambda tree=model.tree: tree)
     for step in range(training.steps):
-        current = context.broadcast(model.weights)
+        current = encoded.sparkSession.sparkContext.broadcast(model.weights)
         own = dealt.where(F.pmod("lot", F.lit(training.steps)) == step)
         shards = own.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("lot")
         changes = shards.mapInArrow(partial(_descend, tree, current), _CHANGE_DDL)
@@ -210,9 +210,9 @@ def _train(encoded: DataFrame, model: MaxEnt, n_tokens: int, training: Training)
     return model
 
 
-def _descend(tree: Broadcast, current: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _descend(tree: Callable, current: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How one shard changes the weights, in half precision."""
-    model, n_tokens = MaxEnt(tree.value, current.value.copy()), 0
+    model, n_tokens = MaxEnt(tree(), current.value.copy()), 0
     for batch in by_bytes(batches, column="tokens"):
         tokens, lengths = _tokens(batch["tokens"])
         model.descend(tokens, lengths)
@@ -243,9 +243,9 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"shard": [shard], "slice": [number], "tokens": [n_tokens], "change": [mean.tobytes()]})
 
 
-def _score(trained: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(trained: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's sum of log10(probability of the leaf / mass of the leaf)."""
-    model, log_masses = trained.value[0], np.log(trained.value[1])
+    model, log_masses = trained()
     for batch in by_bytes(batches, column="tokens"):
         tokens, lengths = _tokens(batch["tokens"])
         logs = model.log_probabilities(tokens, lengths) - log_masses[tokens % (1 << LEAF_BITS)]

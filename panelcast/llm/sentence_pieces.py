@@ -9,9 +9,8 @@ merged for it, and, for the steps around the merging, its first text and every `
 """
 
 import re
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from heapq import heapify, heappop, heappush
 from operator import add
 from pathlib import Path
@@ -19,12 +18,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from panelcast.llm.batches import bounds_of, by_bytes, joined_bytes, list_array, octets
-from panelcast.llm.corpus import texts_of
+from panelcast.llm.corpus import per_worker, texts_of
 from panelcast.llm.piece_model import SPACE, Kind, PieceModel
 from panelcast.llm.tokenizing import MEMO_WORD_LENGTH, MEMO_WORDS, tokenizer_file
 from panelcast.llm.word_encoder import ID_TYPE
@@ -51,12 +49,13 @@ def encode_documents(
     Every row is encoded on its own and whole, also one that is repeated or has a null id. A null or empty text has
     no ids but those two. No rows give no rows.
     """
-    coders = _ship(docs.sparkSession, model_path, check_every)
+    encoder = _ship(docs.sparkSession, PieceEncoder, model_path, check_every)
+    decoder = _ship(docs.sparkSession, PieceDecoder, model_path, check_every) if decode_again else None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
-            ids = coders.value.encoder.encode(batch["text"], with_ends)
-            decoded = {"text": coders.value.decoder.decode(ids)} if decode_again else {}
+            ids = encoder().encode(batch["text"], with_ends)
+            decoded = {"text": decoder().decode(ids)} if decode_again else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
     return _with_token_counts(texts_of(docs).mapInArrow(encode, _DECODED_DDL if decode_again else _ENCODED_DDL))
@@ -68,11 +67,11 @@ def decode_documents(encoded: DataFrame, model_path: str, check_every: int = CHE
     Control ids spell nothing, and a byte piece that is no part of a character gives U+FFFD. Null ids count as none,
     and an id beyond the vocabulary fails the job. Every row is answered.
     """
-    coders = _ship(encoded.sparkSession, model_path, check_every)
+    decoder = _ship(encoded.sparkSession, PieceDecoder, model_path, check_every)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, column="ids"):
-            yield batch.append_column("text", coders.value.decoder.decode(batch["ids"]))
+            yield batch.append_column("text", decoder().decode(batch["ids"]))
 
     rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, X'') AS ids")
     return _with_token_counts(rows.mapInArrow(decode, _DECODED_DDL))
@@ -216,27 +215,11 @@ class PieceDecoder:
         return texts
 
 
-@dataclass
-class _Coders:
-    """What is broadcast. A worker builds each coder on first use, and keeps it for all its tasks."""
-
-    model: PieceModel
-    check_every: int
-
-    @cached_property
-    def encoder(self) -> PieceEncoder:
-        return PieceEncoder(self.model, self.check_every)
-
-    @cached_property
-    def decoder(self) -> PieceDecoder:
-        return PieceDecoder(self.model, self.check_every)
-
-
-def _ship(spark: SparkSession, model_path: str, check_every: int) -> Broadcast:
+def _ship(spark: SparkSession, coder: type, model_path: str, check_every: int) -> Callable:
     if check_every < 1:
         raise ValueError("check_every must be 1 or more.")
     model = PieceModel.parse(Path(tokenizer_file(model_path)).read_bytes())
-    return spark.sparkContext.broadcast(_Coders(model, check_every))
+    return per_worker(spark, partial(coder, model, check_every))
 
 
 def _with_token_counts(rows: DataFrame) -> DataFrame:
