@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.barrier import computed_once
-from panelcast.session import parallelism
+from panelcast.session import broadcast_if_small, parallelism
 from panelcast.sources.tables import input_present
 
 CORPUS_TABLES = {
@@ -47,7 +47,7 @@ def keyed_texts(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not among those of ``unwanted``. A null id counts as an id like any other."""
-    ids = unwanted.select(F.col("doc_id").alias("doc_id")).hint("shuffle_hash")
+    ids = broadcast_if_small(unwanted.select(F.col("doc_id").alias("doc_id")).distinct())
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
 
 
