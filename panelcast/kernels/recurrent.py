@@ -1,6 +1,6 @@
 """The recurrent forecaster: an LSTM layer, a rectified dense layer and one output."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 
@@ -9,9 +9,6 @@ from panelcast.schema import FEATURES, NETWORK_ARRAYS
 N_FEATURES = len(FEATURES)
 PREDICT_BLOCK = 512
 
-# Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
-MOMENTUM_DECAY, VARIANCE_DECAY, EPSILON = 0.9, 0.999, 1e-7
-
 
 class Network:
     """All weights in one float32 vector, in the order of the stored columns.
@@ -71,77 +68,24 @@ class Network:
         """One output per window of scaled feature rows, oldest first."""
         outputs = []
         for start in range(0, len(windows), PREDICT_BLOCK):
-            state = self._unroll(windows[start : start + PREDICT_BLOCK])[0][-1, N_FEATURES:]
+            state = self._last_state(windows[start : start + PREDICT_BLOCK])
             outputs.append(self._output[:-1] @ np.maximum(self._dense.T @ state, 0) + self._output[-1])
         return np.concatenate(outputs)
 
-    def gradient(self, windows: np.ndarray, y: np.ndarray, keep: np.ndarray | float = 1.0) -> np.ndarray:
-        """The gradient of the mean squared error, by backpropagation through time. ``keep`` is the dropout mask."""
-        inputs, gates, cells = self._unroll(windows)
-        state = inputs[-1, N_FEATURES:]
-        state[:-1] *= keep
-        hidden = np.maximum(self._dense.T @ state, 0)
-        d_output = (self._output[:-1] @ hidden + self._output[-1] - y) * (2 / len(y))
-        d_hidden = np.outer(self._output[:-1], d_output) * (hidden > 0)
-        d_state, d_cell = (self._dense[:-1] @ d_hidden) * keep, 0
-
-        i, f, g, o = gates.swapaxes(0, 1)
-        squashed = np.tanh(cells[1:])
-        state_by_cell = o * (1 - squashed * squashed)
-        d_gates = 1 - gates
-        for block, factor in enumerate((i * g, f * cells[:-1], i + i * g, o * squashed)):
-            d_gates[:, block] *= factor
-        d_sums = d_gates.reshape(len(gates), -1, len(y))
-        for t in reversed(range(len(gates))):
-            d_cell = d_cell + d_state * state_by_cell[t]
-            d_gates[t, :3] *= d_cell
-            d_gates[t, 3] *= d_state
-            d_state, d_cell = self._recurrent[N_FEATURES:-1] @ d_sums[t], d_cell * f[t]
-        d_recurrent = np.tensordot(inputs[:-1], d_sums, axes=([0, 2], [0, 2]))
-        return np.concatenate([d_recurrent.ravel(), (state @ d_hidden.T).ravel(), hidden @ d_output, [d_output.sum()]])
-
-    def _unroll(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each step's inputs (features, state, 1), gates (i, f, g, o) and cells, with windows along the last axis."""
-        (n, steps, _), u, dtype = windows.shape, self.units, windows.dtype
-        inputs = np.ones((steps + 1, N_FEATURES + u + 1, n), dtype)
-        inputs[:-1, :N_FEATURES], inputs[0, N_FEATURES:-1] = windows.transpose(1, 2, 0), 0
-        gates, cells = np.empty((steps, 4, u, n), dtype), np.zeros((steps + 1, u, n), dtype)
+    def _last_state(self, windows: np.ndarray) -> np.ndarray:
+        """The state after the newest row, above a constant 1, with windows along the last axis."""
+        n, u, dtype = len(windows), self.units, windows.dtype
+        inputs, gates, cell = np.ones((N_FEATURES + u + 1, n), dtype), np.empty((4 * u, n), dtype), 0
+        inputs[N_FEATURES:-1] = 0
         # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves all four gates, and nothing overflows.
         slope = np.array([0.5, 0.5, 1, 0.5], dtype).repeat(u * n).reshape(4 * u, n)
         weights, shift = np.multiply(self._recurrent.T, slope[:, :1], order="C"), 1 - slope
-        i, f, g, o = gates.swapaxes(0, 1)
-        for t, step_gates in enumerate(gates.reshape(steps, 4 * u, n)):
-            np.tanh(weights.dot(inputs[t]), out=step_gates)
-            step_gates *= slope
-            step_gates += shift
-            cell = np.add(f[t] * cells[t], i[t] * g[t], out=cells[t + 1])
-            np.multiply(o[t], np.tanh(cell), out=inputs[t + 1, N_FEATURES:-1])
-        return inputs, gates, cells
-
-
-def adam_epochs(
-    start: Network,
-    windows: np.ndarray,
-    y: np.ndarray,
-    rng: np.random.Generator,
-    *,
-    batch_size: int,
-    rate: float,
-    dropout: float,
-) -> Iterator[Network]:
-    """The network after each pass over the sequences in shuffled batches."""
-    network, windows, y = start.copy(), windows.astype(np.float32), y.astype(np.float32)
-    momentum, variance, step = np.zeros_like(network.weights), np.zeros_like(network.weights), 0
-    while True:
-        order = rng.permutation(len(y))
-        for batch in np.split(order, range(batch_size, len(y), batch_size)):
-            keep = 1.0
-            if dropout:
-                keep = (rng.random((network.units, len(batch))) >= dropout) / np.float32(1 - dropout)
-            gradient = network.gradient(windows[batch], y[batch], keep)
-            step += 1
-            momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
-            variance += (1 - VARIANCE_DECAY) * (gradient * gradient - variance)
-            step_size = rate * (1 - VARIANCE_DECAY**step) ** 0.5 / (1 - MOMENTUM_DECAY**step)
-            network.weights -= step_size * momentum / (np.sqrt(variance) + EPSILON)
-        yield network.copy()
+        i, f, g, o = gates.reshape(4, u, n)
+        for features in windows.transpose(1, 2, 0):
+            inputs[:N_FEATURES] = features
+            np.tanh(weights.dot(inputs), out=gates)
+            gates *= slope
+            gates += shift
+            cell = f * cell + i * g
+            np.multiply(o, np.tanh(cell), out=inputs[N_FEATURES:-1])
+        return inputs[N_FEATURES:]

@@ -24,6 +24,10 @@ class Sequences(NamedTuple):
         errors = model.predict(self.windows) - self.y
         return float(errors @ errors) / len(errors)
 
+    def in_single_precision(self) -> "Sequences":
+        """With windows on which a network runs twice as fast."""
+        return Sequences(self.windows.astype(np.float32), self.y)
+
 
 class Scaler(NamedTuple):
     """Each feature's mean and population deviation. A constant feature has scale 1, and so becomes 0."""

@@ -26,11 +26,18 @@ class EarlyStopping:
     def best_of(self, epochs: Iterable, loss: Callable[[Any], float], start: Any = None) -> Best:
         """Take the model after each epoch until it is time to stop. A ``start`` model competes as epoch 0."""
         best = None if start is None else Best(start, loss(start), 0, 0)
-        for epoch, model in enumerate(islice(epochs, self.max_epochs), 1):
-            error = loss(model)
-            if best is None or best.val_mse - error > self.min_gain:
-                best = Best(model, error, epoch, epoch)
-            best = best._replace(epochs_run=epoch)
-            if epoch - best.best_epoch >= self.patience:
+        for model in islice(epochs, self.max_epochs):
+            if self.is_due(best := self.after_epoch(best, model, loss(model))):
                 break
         return best
+
+    def after_epoch(self, best: Best | None, model: Any, error: float) -> Best:
+        """The best so far, once one more epoch has given this model and loss."""
+        epoch = 1 if best is None else best.epochs_run + 1
+        if best is None or best.val_mse - error > self.min_gain:
+            return Best(model, error, epoch, epoch)
+        return best._replace(epochs_run=epoch)
+
+    def is_due(self, best: Best) -> bool:
+        """Whether it is time to stop."""
+        return best.epochs_run >= min(best.best_epoch + self.patience, self.max_epochs)

@@ -4,6 +4,7 @@ Every learner sees the same scaled windows, fits on the fit part, and chooses it
 validation tail. None of them touches the test part.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -13,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.kernels.linear import descent_epochs, ridge_fits
-from panelcast.kernels.recurrent import Network, adam_epochs
+from panelcast.kernels.recurrent import Network
 from panelcast.kernels.series import Series
-from panelcast.kernels.stopping import EarlyStopping
+from panelcast.kernels.stacks import STACK_SIZE, Shape, Trainee, padded_width, shuffled_batches, train_stacked
+from panelcast.kernels.stopping import Best, EarlyStopping
 from panelcast.operators.panel import series_digest
 from panelcast.operators.saved import with_saved_pair
-from panelcast.operators.series_tasks import ScalerScope, map_series, pack_series
+from panelcast.operators.series_tasks import ScalerScope, map_batches, pack_series
 from panelcast.schema import LINEAR_DDL, NETWORK_DDL, SCALER_DDL, VALIDATION_PERCENT, WINDOW
 from panelcast.session import spread
 
@@ -26,13 +28,20 @@ from panelcast.session import spread
 TIE = 1e-9
 
 # Networks take unequal time to train, so each core gets several tasks and none is left with a long last one.
+# It gets fewer where they would not fill a stack each.
 NETWORK_TASKS_PER_CORE = 4
 
 COUNTS = ("n_rows", "n_complete", "n_sequences", "n_train", "n_fit", "n_test")
 
 
+class _OneByOne:
+    def fit_all(self, batch: Sequence[Series]) -> list[dict]:
+        """The outcome of ``fit`` for each series."""
+        return list(map(self.fit, batch))
+
+
 @dataclass(frozen=True)
-class Ridge:
+class Ridge(_OneByOne):
     """Penalised least squares on the whole window. Of equally good penalties the largest is kept."""
 
     penalties: tuple[float, ...] = (0.1, 1.0, 10.0, 100.0)
@@ -48,7 +57,7 @@ class Ridge:
 
 
 @dataclass(frozen=True)
-class Descent:
+class Descent(_OneByOne):
     """A linear model trained epoch by epoch with full-batch gradient descent. It draws no random numbers."""
 
     rate: float = 0.01
@@ -75,12 +84,35 @@ class Recurrent:
     validation_percent: int = 20
     is_costly: ClassVar[bool] = True
 
-    def fit(self, series: Series, start: Network | None = None) -> dict:
-        """Train a new network, or go on from ``start``, which is kept unless some epoch beats it."""
-        part, rng = series.fit_part(), series.rng()
+    def fit_all(self, batch: Sequence[Series], starts: Sequence[Network] | None = None) -> list[dict]:
+        """Train a new network for each series, or go on from ``starts``, which are kept unless some epoch beats them.
+
+        Networks of one shape are trained together, in a stack. A series' outcome does not depend on the others.
+        """
+        starts, by_shape, outcomes = starts or [None] * len(batch), defaultdict(list), {}
+        for at, (series, start) in enumerate(zip(batch, starts)):
+            sizes, width = start or self, padded_width(series.row["n_fit"], self.batch_size)
+            by_shape[Shape(sizes.units, sizes.dense_units, width)].append(at)
+        for shape, members in by_shape.items():
+            trainees = (self._trainee(batch[at], starts[at]) for at in members)
+            outcomes.update(zip(members, train_stacked(trainees, shape, self.rate, self.stopping)))
+        return [self._confirmed(outcomes[at], series, starts[at])._asdict() for at, series in enumerate(batch)]
+
+    def _trainee(self, series: Series, start: Network | None) -> Trainee:
+        part, validation = series.fit_part().in_single_precision(), series.validation_part().in_single_precision()
+        rng, to_beat = series.rng(), start and Best(start, validation.mse(start), 0, 0)
         network = (start or Network.untrained(self.units, self.dense_units, rng)).centred(*part)
-        epochs = adam_epochs(network, *part, rng, batch_size=self.batch_size, rate=self.rate, dropout=self.dropout)
-        return self.stopping.best_of(epochs, series.validation_part().mse, start)._asdict()
+        batches = shuffled_batches(part, rng, self.batch_size, network.units, self.dropout)
+        return Trainee(network, batches, validation, to_beat)
+
+    @staticmethod
+    def _confirmed(best: Best, series: Series, start: Network | None) -> Best:
+        """Epochs compete in single precision. The winner's loss is taken, and set against the start's, in double."""
+        validation = series.validation_part()
+        best = best._replace(val_mse=validation.mse(best.model))
+        if start and not best.val_mse < (before := validation.mse(start)):
+            return Best(start, before, 0, best.epochs_run)
+        return best
 
 
 Learner = Ridge | Descent | Recurrent
@@ -101,18 +133,21 @@ def fingerprint(learner: Learner) -> Column:
     return F.xxhash64(series_digest(), F.lit(repr(learner))).alias("fingerprint")
 
 
-def fit_series(packed: DataFrame, learner: Learner, keep: Sequence[str] = ()) -> DataFrame:
+def fit_series(packed: DataFrame, learner: Learner, keep: Sequence[str] = (), n_due: int | None = None) -> DataFrame:
     """Fit a model for every packed series whose ``status`` is ``ok``; the other series pass through without one.
 
     Beside the counts, scaler and model, the result holds what the learner chose (``penalty`` or ``best_epoch`` and
     ``epochs_run``), ``val_mse``, ``yhat`` for the validation and test sequences, and next month's ``forecast``.
-    A series whose numbers overflow gets no model but the status ``diverged``.
+    A series whose numbers overflow gets no model but the status ``diverged``. ``n_due`` is about how many series
+    are to be fitted, if that is known, and only sizes the tasks.
     """
 
-    def task(series: Series) -> dict:
-        if series.row["status"] != "ok":
-            return {"status": series.row["status"]}
-        outcome = learner.fit(series)
+    def task(batch: list[Series]) -> list[dict]:
+        due = [series for series in batch if series.row["status"] == "ok"]
+        results = map(scored, due, learner.fit_all(due))
+        return [next(results) if (status := series.row["status"]) == "ok" else {"status": status} for series in batch]
+
+    def scored(series: Series, outcome: dict) -> dict:
         model = outcome.pop("model")
         unseen = series.sequences(series.row["n_fit"], series.row["n_sequences"])
         forecast = model.predict(series.scale(series.features[None, -WINDOW:]))[0]
@@ -122,8 +157,8 @@ def fit_series(packed: DataFrame, learner: Learner, keep: Sequence[str] = ()) ->
             return {"status": "diverged"}
         return {"status": "ok", **outcome, **numbers}
 
-    return map_series(
-        spread(packed, tasks_per_core=NETWORK_TASKS_PER_CORE) if learner.is_costly else packed,
+    return map_batches(
+        _spread_networks(packed, n_due) if learner.is_costly else packed,
         task,
         keep=["series_key", *COUNTS, "dates", "targets", *keep],
         returns=f"""status string, {SCALER_DDL}, {NETWORK_DDL}, {LINEAR_DDL}, penalty double, best_epoch int,
@@ -139,9 +174,11 @@ def train(lagged: DataFrame, learner: Learner, scaler_scope: ScalerScope = "all"
 def refresh_networks(packed: DataFrame, pairs: DataFrame, learner: Recurrent = REFRESHER) -> DataFrame:
     """Train each saved network further under its saved scaler, keeping its weights unless validation improves."""
 
-    def task(series: Series) -> dict:
-        saved = series.saved_model()
-        outcome = learner.fit(series, start=saved)
+    def task(batch: list[Series]) -> list[dict]:
+        saved = [series.saved_model() for series in batch]
+        return list(map(compared, batch, saved, learner.fit_all(batch, saved)))
+
+    def compared(series: Series, saved: Network, outcome: dict) -> dict:
         return {
             **outcome["model"].columns(),
             "val_rmse_before": series.validation_part().mse(saved) ** 0.5,
@@ -150,9 +187,15 @@ def refresh_networks(packed: DataFrame, pairs: DataFrame, learner: Recurrent = R
         }
 
     ready = with_saved_pair(packed.where("n_fit > 0"), pairs.where("coefs IS NULL"))
-    return map_series(
-        spread(ready, tasks_per_core=NETWORK_TASKS_PER_CORE),
+    return map_batches(
+        _spread_networks(ready),
         task,
         keep=["series_key", "model_id", "folder"],
         returns=f"val_rmse_before double, epochs_run int, val_rmse_after double, {NETWORK_DDL}",
     )
+
+
+def _spread_networks(packed: DataFrame, n_due: int | None = None) -> DataFrame:
+    n_slots = STACK_SIZE * packed.sparkSession.sparkContext.defaultParallelism
+    tasks_per_core = NETWORK_TASKS_PER_CORE if n_due is None else min(n_due // n_slots, NETWORK_TASKS_PER_CORE)
+    return spread(packed, tasks_per_core=max(tasks_per_core, 1))

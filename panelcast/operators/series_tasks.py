@@ -64,6 +64,13 @@ def map_series(packed: DataFrame, task: Callable[[Series], dict], keep: Sequence
 
     A column that the task leaves out of its result is null.
     """
+    return map_batches(packed, lambda batch: list(map(task, batch)), keep, returns)
+
+
+def map_batches(
+    packed: DataFrame, task: Callable[[list[Series]], list[dict]], keep: Sequence[str], returns: str
+) -> DataFrame:
+    """:func:`map_series` for a task that takes all series of an Arrow batch together, and answers them in order."""
     added = StructType.fromDDL(returns)
     added_types, names = to_arrow_schema(added), [*keep, *added.names]
 
@@ -71,7 +78,7 @@ def map_series(packed: DataFrame, task: Callable[[Series], dict], keep: Sequence
         for batch in batches:
             # Overflow in one series must show in that series' numbers and not disturb the others.
             with np.errstate(all="ignore"):
-                results = pa.RecordBatch.from_pylist([task(series) for series in unpack(batch)], added_types)
+                results = pa.RecordBatch.from_pylist(task(list(unpack(batch))), added_types)
             yield pa.RecordBatch.from_arrays([*batch.select(keep).columns, *results.columns], names)
 
     return packed.mapInArrow(run, StructType([*(packed.schema[name] for name in keep), *added]))

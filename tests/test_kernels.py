@@ -8,13 +8,19 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from panelcast.kernels.knapsack import best_subset
-from panelcast.kernels.recurrent import PREDICT_BLOCK, Network, adam_epochs
+from panelcast.kernels.recurrent import PREDICT_BLOCK, Network
 from panelcast.kernels.series import Scaler, Sequences
+from panelcast.kernels.stacks import Backpropagation, Batch, Shape, Trainee, shuffled_batches, train_stacked
 from panelcast.kernels.stopping import EarlyStopping
 from tests import brute_force as slow
 from tests import made_up
 
 
+def padded_gradient(network: Network, batch: Batch) -> np.ndarray:
+    shape = Shape(network.units, network.dense_units, width=8)
+    return Backpropagation(shape, 1).gradients(network.weights[None], [batch])[0]
+
+
 def test_network_matches_the_gate_equations_beyond_one_block():
     network = Network.from_columns(made_up.network("a", units=5, dense=3))
     stored = {name: np.asarray(value).tolist() for name, value in network.columns().items()}
@@ -43,13 +49,14 @@ def test_gradient_matches_finite_differences():
     for step in np.eye(len(network.weights)) / 1024:
         up, down = (Network(network.weights + change, 3, 2) for change in (step, -step))
         slopes.append((data.mse(up) - data.mse(down)) / (up.weights - down.weights).sum())
-    assert network.gradient(*data) == pytest.approx(slopes, abs=1e-5)
+    assert padded_gradient(network, Batch(*data)) == pytest.approx(slopes, abs=1e-5)
 
 
 def test_a_dropped_unit_passes_nothing_on():
     rng = np.random.default_rng(2)
     network = Network.from_columns(made_up.network("a"))
-    gradient = network.gradient(rng.normal(size=(4, 12, 7)), rng.normal(size=4), keep=np.array([[0], [1.5], [1.5]]))
+    batch = Batch(rng.normal(size=(4, 12, 7)), rng.normal(size=4), keep=np.array([[0], [1.5], [1.5]]))
+    gradient = padded_gradient(network, batch)
     dense = Network(gradient, 3, 2).columns()["dense_w"].reshape(3, 2)
     assert not dense[0].any() and dense[1:].any()
 
@@ -59,8 +66,10 @@ def test_training_learns_what_needs_memory():
     windows = rng.normal(size=(1800, 12, 7))
     y = windows[:, -3, 0]
     start, unseen = Network.untrained(16, 8, rng), Sequences(windows[1600:], y[1600:])
-    epochs = adam_epochs(start, windows[:1600], y[:1600], rng, batch_size=16, rate=0.01, dropout=0.2)
-    assert EarlyStopping(patience=5, max_epochs=15).best_of(epochs, unseen.mse).val_mse < 0.1 * y.var()
+    batches = shuffled_batches(Sequences(windows[:1600], y[:1600]), rng, size=16, units=16, dropout=0.2)
+    stopping = EarlyStopping(patience=5, max_epochs=15)
+    [best] = train_stacked([Trainee(start, batches, unseen)], Shape(16, 8, width=16), 0.01, stopping)
+    assert best.val_mse < 0.1 * y.var()
 
 
 @pytest.mark.parametrize(
