@@ -3,16 +3,28 @@
 Amounts are added as the decimal numbers that they print as. One decimal type holds all everyday amounts: those
 under 10^12 with at most 15 decimals. Any other amount falls into a band of ten powers of ten, which has a decimal
 scale of its own. Each band is summed exactly, and only the finished sums are rounded to doubles.
+
+Spark converts between doubles and decimals by way of text, which is slow. Short amounts, those under 10^9 with at most
+six decimals, are converted by arithmetic instead, with the same results.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-# The bands from this one up cover all doubles, and are as many as a bigint has bits.
-_LOWEST_BAND = -33
+# This band also takes the few doubles below it. That leaves one bit of a bigint for amounts that are not short.
+_LOWEST_BAND = -32
+_LONG_BIT = 63
 _DIGITS = 17
 
 
+def _millionths(amount: str) -> str:
+    return f"rint({amount} * 1E6D)"
+
+
+def _is_short(amount: str) -> str:
+    return f"(abs({amount}) < 1E9D AND {_millionths(amount)} / 1E6D = {amount})"
+
+
 def _decimal(amount: str) -> str:
     return f"try_cast({amount} AS decimal(27, 15))"
 
@@ -23,39 +35,51 @@ def _is_everyday(amount: str) -> str:
 
 def _band(amount: str) -> str:
     has_band = f"abs({amount}) < double('inf') AND NOT {_is_everyday(amount)}"
-    return f"CASE WHEN {has_band} THEN floor(log10(abs({amount})) / 10) END"
+    return f"CASE WHEN {has_band} THEN greatest(floor(log10(abs({amount})) / 10), {_LOWEST_BAND}) END"
 
 
 def add(*amounts: str) -> str:
     """The sum of a few amounts of one row, rounded only once if all are everyday ones."""
     exact = f"double({' + '.join(map(_decimal, amounts))})"
-    return f"if({' AND '.join(map(_is_everyday, amounts))}, {exact}, {' + '.join(amounts)})"
+    return f"""CASE
+        WHEN {" AND ".join(map(_is_short, amounts))} THEN (0D + {" + ".join(map(_millionths, amounts))}) / 1E6D
+        WHEN {" AND ".join(map(_is_everyday, amounts))} THEN {exact}
+        ELSE {" + ".join(amounts)}
+    END"""
 
 
 def band_bits(*amounts: str) -> str:
-    """A bigint with one bit for each band in which any of these amounts lies."""
-    return " | ".join(f"coalesce(shiftleft(1L, int({_band(amount)}) - ({_LOWEST_BAND})), 0)" for amount in amounts)
+    """A bigint with a bit for each band in which any of these amounts lies, and one if a finite one is not short."""
+
+    def bits(amount: str) -> str:
+        band = f"coalesce(shiftleft(1L, int({_band(amount)}) - ({_LOWEST_BAND})), 0)"
+        return f"if(abs({amount}) < double('inf') AND NOT {_is_short(amount)}, shiftleft(1L, {_LONG_BIT}) | {band}, 0)"
+
+    return " | ".join(map(bits, amounts))
 
 
 class Bands(NamedTuple):
-    """The bands that some amounts need beside the everyday one. Most tables need none."""
+    """The bands that some amounts need beside the everyday one. Most tables need none, and are ``all_short`` too."""
 
     numbers: tuple[int, ...]
+    all_short: bool = False
 
     @classmethod
     def from_bits(cls, bits: int) -> "Bands":
         """The bands that :func:`band_bits` found."""
-        return cls(tuple(_LOWEST_BAND + bit for bit in range(64) if bits >> bit & 1))
+        return cls(tuple(_LOWEST_BAND + bit for bit in range(_LONG_BIT) if bits >> bit & 1), all_short=not bits)
 
     def split(self, amount: str) -> list[str]:
         """An amount as one whole number per band, all but one of them zero. An infinite amount counts as zero.
 
         Whole numbers, because Spark gives up decimal places for range when it adds wide decimals.
         """
-        units = f"CAST({_decimal(amount)} * 1E15BD AS decimal(27, 0))"
+        fits, units = _is_everyday(amount), f"CAST({_decimal(amount)} * 1E15BD AS decimal(27, 0))"
+        if self.all_short:
+            fits, units = _is_short(amount), f"CAST(bigint({_millionths(amount)}) AS decimal(15, 0))"
         is_covered = " OR ".join([f"abs({amount}) = double('inf')", *(f"{_band(amount)} = {n}" for n in self.numbers)])
         parts = [
-            f"CASE WHEN {_is_everyday(amount)} THEN {units} WHEN {is_covered} THEN 0 "
+            f"CASE WHEN {fits} THEN {units} WHEN {is_covered} THEN 0 "
             "ELSE raise_error('The amounts have changed since they were measured.') END"
         ]
         digits, exponent = (f"get(split(string({amount}), 'E'), {at})" for at in (0, 1))
@@ -66,5 +90,9 @@ class Bands(NamedTuple):
 
     def join(self, sums: Sequence[str]) -> str:
         """The double that the sums of split amounts stand for."""
+        if self.all_short:
+            [total] = sums
+            # Up to 2^53 a whole number is an exact double, so the division is the only rounding.
+            return f"if(abs({total}) <= {2**53}, double(bigint({total})) / 1E6D, double(concat({total}, 'E-6')))"
         exponents = [-15, *(10 * number - _DIGITS for number in self.numbers)]
         return "({})".format(" + ".join(f"double(concat({part}, 'E{power}'))" for part, power in zip(sums, exponents)))
