@@ -54,7 +54,7 @@ class PieceModel:
         kinds = [entry.get(_KIND, Kind.NORMAL) for entry in entries]
         obstacles = {
             "is not of the BPE type": trainer.get(_MODEL_TYPE) != _BPE,
-            "has user-defined or unused pieces": Kind.USER_DEFINED in kinds or Kind.UNUSED in kinds,
+            "has unused pieces": Kind.UNUSED in kinds,
             "does not mark spaces before words": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, 1),
             "rewrites decoded text": denormaliser.get(_CHARACTER_MAP),
         }

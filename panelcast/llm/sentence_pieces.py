@@ -2,7 +2,8 @@
 
 Pairs of adjacent symbols wait on an agenda in order of score, and the best one is merged until none is left. No merge
 can join two characters that stand side by side in no piece. Texts are cut at all such places, and a worker merges
-each different segment only once. Nothing is shuffled.
+each different segment only once. User-defined pieces, such as the markers of a code or chat model, are found first,
+leftmost and then longest, and merge with nothing. Nothing is shuffled.
 
 Every Arrow batch is checked against the sentencepiece library, and a difference fails the job: all segments that were
 merged for it, and, for the steps around the merging, its first text and every ``check_every``-th after it, whole.
@@ -111,6 +112,10 @@ class PieceEncoder:
         self.bare_library = SentencePieceProcessor(model_proto=model.without_normalising())
         self.ids, self.byte_ids = model.ids_of(Kind.NORMAL), model.ids_of(Kind.BYTE)
         self.costs = {piece: -model.scores[number] for piece, number in self.ids.items()}
+        user_defined = model.ids_of(Kind.USER_DEFINED)
+        self.ids |= user_defined
+        longest_first = "|".join(map(re.escape, sorted(user_defined, key=len, reverse=True)))
+        self.user_defined = re.compile(f"({longest_first})") if user_defined else None
         self.may_join = np.zeros(1 << 16, bool)
         self.may_join[np.concatenate([octets(piece.encode(), "<u2")[:-2] for piece in self.ids])] = True
         self.known: dict[str, bytes] = {}
@@ -157,10 +162,14 @@ class PieceEncoder:
         return pc.replace_with_mask(known, known.is_null(), merged)
 
     def _merged(self, segment: str) -> list[int]:
-        pieces = merge_by_score(segment, self.costs)
+        pieces = self._around_user_defined(segment) if self.user_defined else merge_by_score(segment, self.costs)
         ids = list(map(self.ids.get, pieces))
         return [number for piece in pieces for number in self._spelled(piece)] if None in ids else ids
 
+    def _around_user_defined(self, segment: str) -> list[str]:
+        parts = enumerate(self.user_defined.split(segment))
+        return [piece for at, part in parts for piece in ([part] if at % 2 else merge_by_score(part, self.costs))]
+
     def _spelled(self, piece: str) -> list[int]:
         if piece in self.ids or not self.model.byte_fallback:
             return [self.ids.get(piece, self.library.unk_id())]
