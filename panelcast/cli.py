@@ -33,7 +33,7 @@ OPTIONS = {
 }
 
 
-def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS, options: Mapping[str, dict] = OPTIONS) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's own docstring."""
     parser = argparse.ArgumentParser(prog="panelcast", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -43,15 +43,17 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder; else show its top")
         for option, parameter in inspect.signature(job).parameters.items():
-            if option in OPTIONS:
+            if option in options:
                 flag, required = "--" + option.replace("_", "-"), parameter.default is parameter.empty
-                command.add_argument(flag, default=argparse.SUPPRESS, required=required, **OPTIONS[option])
+                command.add_argument(flag, default=argparse.SUPPRESS, required=required, **options[option])
     return parser
 
 
-def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, options: Mapping[str, dict] = OPTIONS
+) -> int:
     """Run one job and return the exit status."""
-    arguments = vars(build_parser(jobs).parse_args(argv))
+    arguments = vars(build_parser(jobs, options).parse_args(argv))
     job, destination = jobs[arguments.pop("job")], arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
