@@ -2,7 +2,7 @@
 
 import sys
 
-from panelcast.cli import main
+from panelcast.cli import OPTIONS, main
 from panelcast.llm import jobs
 
 REPORTS = (
@@ -20,6 +20,10 @@ REPORTS = (
     jobs.packing_layout,
     jobs.manifest_report,
 )
+CORPUS_OPTIONS = {
+    "published_root": {"help": "verify only the documents that fold to this root, in hex"},
+    "tokenizer": {"help": "a tokenizer file, by its path or by its name in $TOKENIZER_DIR"},
+}
 
 if __name__ == "__main__":
-    sys.exit(main(jobs={job.__name__: job for job in REPORTS}))
+    sys.exit(main(jobs={job.__name__: job for job in REPORTS}, options=OPTIONS | CORPUS_OPTIONS))

@@ -133,21 +133,30 @@ def common_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def audit_report(manifest: Manifest, docs: DataFrame) -> DataFrame:
+def audit_report(manifest: Manifest, docs: DataFrame, published_root: str | None = None) -> DataFrame:
     """Whether each document is the one that a manifest vouches for, with a digest of its proof."""
     proof = F.sha2(F.array_join("proof.siblings", ""), 256).alias("proof_sha256")
-    return audit(manifest, docs).select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+    audited = audit(manifest, docs, published_root=published_root)
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
 
 
-def manifest_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every document against the Merkle manifest in the output folder, which the first run writes there."""
+def manifest_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, published_root: str | None = None
+) -> DataFrame:
+    """Check every document against the Merkle manifest in the output folder, which the first run writes there.
+
+    With a ``published_root``, no document is verified if that manifest has been replaced by another.
+    """
     docs, path = read_documents(spark, data_dir), f"{output_folder(spark, out_dir)}/manifest"
     is_sealed = StoredTable(spark, path, schema=None).exists()
     manifest = Manifest.load(spark, path) if is_sealed else build_manifest(docs).save(path)
-    log.info("The manifest at %s has the root %s.", path, manifest.root())
+    root = manifest.root()
+    log.info("The manifest at %s has the root %s.", path, root)
+    if published_root is not None and root != published_root.lower():
+        log.warning("The manifest at %s is not the one that was published.", path)
     if is_sealed and (n_missing := missing_rows(manifest, docs).count()):
         log.warning("%d documents of the manifest are missing.", n_missing)
-    return audit_report(manifest, docs)
+    return audit_report(manifest, docs, published_root)
 
 
 def infilling_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 _BATCH_ROWS = 512
 # A task keeps so many upper nodes, which neighbouring blocks share.
 _KEPT_PARENTS = 256
+# A block that more rows than this lay claim to, because they repeat an id, is copied for each so many of them.
+CLAIMS_PER_BLOCK = 4096
 _AUDIT_DDL = """doc_id long, leaf string, subroot string, root string, proof array<struct<slot int, siblings string>>,
     folded_root string"""
 
@@ -135,13 +137,18 @@ def build_manifest(
     )
 
 
-def audit(manifest: Manifest, rows: DataFrame, columns: Sequence[str] = LEAF_COLUMNS) -> DataFrame:
+def audit(
+    manifest: Manifest, rows: DataFrame, columns: Sequence[str] = LEAF_COLUMNS, published_root: str | None = None
+) -> DataFrame:
     """Check each row of a table against a manifest, by putting it in the place of its id and folding up to the root.
 
     Returns ``doc_id``; from the manifest that place's ``leaf``, ``subroot``, ``root`` and ``proof`` (its ``slot`` and
     its ``siblings`` on each level, lowest first); the ``folded_root`` that the row gives; and ``verified``, which
     says whether that is the root. A row is judged on its own, whatever has happened to the others.
 
+    Whoever can change the rows may be able to change the manifest too. Give a ``published_root``, in hex of either
+    case, to verify only the rows that fold to that one.
+
     Every row is answered, also a repeated one. A null id is an id like any other. Where the manifest holds an id more
     than once, a row takes the first such place with an equal leaf, or else the first of all. A row whose id it lacks
     is not verified and has nulls otherwise. No rows give no rows.
@@ -156,7 +163,8 @@ def audit(manifest: Manifest, rows: DataFrame, columns: Sequence[str] = LEAF_COL
     # Each block goes just ahead of its rows. Rows without a place may go anywhere.
     both = manifest.blocks.unionByName(claims.select("doc_id", "claim", "place.*"), allowMissingColumns=True)
     both = checkpoint(both.withColumn("block", F.coalesce("block", F.xxhash64("claim"))))
-    ordered = both.repartitionByRange(parallelism(rows.sparkSession), "block").sortWithinPartitions("block", "claim")
+    dealt = _with_crowds_split(both).repartitionByRange(parallelism(rows.sparkSession), "block", "share")
+    ordered = dealt.sortWithinPartitions("block", "share", "claim")
     schema = StructType.fromDDL(_AUDIT_DDL)
     row_type = pa.struct(to_arrow_schema(schema))
 
@@ -165,7 +173,8 @@ def audit(manifest: Manifest, rows: DataFrame, columns: Sequence[str] = LEAF_COL
         while some := list(islice(answers, _BATCH_ROWS)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    return ordered.mapInArrow(fold, schema).withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
+    trusted = F.col("root") if published_root is None else F.lit(published_root.lower())
+    return ordered.mapInArrow(fold, schema).withColumn("verified", (F.col("folded_root") == trusted).eqNullSafe(True))
 
 
 def missing_rows(manifest: Manifest, rows: DataFrame) -> DataFrame:
@@ -227,6 +236,18 @@ def _handed_down(above: DataFrame, levels: Sequence[DataFrame], inherited: Seque
     return above
 
 
+def _with_crowds_split(both: DataFrame) -> DataFrame:
+    """Give blocks and claims a ``share``: a crowded block is in every one of its shares, and a claim in one of them."""
+    sizes = both.where("run IS NOT NULL").groupBy("block").agg(F.ceil(F.count("*") / CLAIMS_PER_BLOCK).alias("shares"))
+    crowded = checkpoint(sizes.where("shares > 1"))
+    if crowded.isEmpty():
+        return both.withColumn("share", F.lit(0))
+    # Copies of a row differ only in where they lie, which the checkpoint fixes for repeated tasks.
+    sized = lookup(both.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())), crowded, "block", "left")
+    shares = F.expr("explode(if(claim IS NULL, sequence(0, shares - 1), array(pmod(lot, shares))))")
+    return sized.fillna({"shares": 1}).withColumn("share", shares).drop("lot", "shares")
+
+
 def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Answer a stream in which every block is followed by the rows that claim a place in it."""
     ancestor = lru_cache(_KEPT_PARENTS)(Parent)

@@ -1,11 +1,13 @@
 """All documents here, and the changes to them, are made up for the tests."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.jobs import audit_report, manifest_report
-from panelcast.llm.manifest import Parent, audit, build_manifest, missing_rows
+from panelcast.llm.manifest import CLAIMS_PER_BLOCK, Parent, audit, build_manifest, missing_rows
 from tests.compare import assert_same_rows
 from tests.llm.corpora import CLASHING, UNRULY_ROWS, land
 from tests.llm.plain_merkle import Tree, leaf_of, sha
@@ -67,6 +69,26 @@ def test_a_stored_manifest_shows_later_changes(spark, corpus, corpus_dir, tmp_pa
     assert [row.doc_id for row in failed] == [corpus[0][0]] and "2 documents of the manifest are missing" in caplog.text
 
 
+def test_a_replaced_manifest_does_not_pass_for_the_published_one(spark, tmp_path, caplog):
+    docs = sources_of_sizes({"only": 3})
+    honest = table(spark, docs)
+    published = Tree(docs).root.upper()
+    assert audit(build_manifest(honest), honest, published_root=published).where("verified").count() == 3
+    forged = land(tmp_path, [(doc["doc_id"], "forged") for doc in docs])
+    assert [row.verified for row in manifest_report(spark, forged, published_root=published).collect()] == [False] * 3
+    assert "not the one that was published" in caplog.text
+
+
+def test_rows_that_repeat_one_id_are_folded_in_many_tasks(spark):
+    docs = sources_of_sizes({"a": 300, "b": 5})
+    forged = [docs[0] | {"text": f"forged {n}"} for n in range(CLAIMS_PER_BLOCK)]
+    shown = [*docs, *[docs[0]] * (4 * CLAIMS_PER_BLOCK), *forged, {"doc_id": 10**6}]
+    report = audit_report(build_manifest(table(spark, docs)), table(spark, shown))
+    rows = report.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in rows) == Counter(map(Tree(docs).report, shown))
+    assert max(Counter(row.task for row in rows).values()) < 2 * CLAIMS_PER_BLOCK
+
+
 def test_a_parent_resumes_its_states_without_using_them_up():
     children = [sha(str(n)) for n in range(5)]
     parent = Parent(children)
