@@ -13,9 +13,9 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import UNRULY_ROWS, frame, land
 
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    ("access", "AKIA[A-Z0-9]+", 0, 20),
-    ("hex", "[0-9a-f]+", 0, 24),
+    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, True),
+    ("access", "AKIA[A-Z0-9]+", 0, 20, True),
+    ("hex", "[0-9a-f]+", 0, 24, True),
 ]
 # All credentials in this file are made up for the tests.
 FRAGMENTS = ["token", "API_Key", "PassWD", "toKen", "=", " : ", "'", "AKIA", "EXAMPLE0", "0123abcd0123", "😀", " ", "x"]
@@ -31,8 +31,8 @@ FORMATS = {
 
 def plain_spans(text, rules):
     return sorted(
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
-        for number, (kind, pattern, group, shortest) in enumerate(rules)
+        (start := match.start(0 if whole else group), number, f"{kind}:{start}:{match.end(group)}")
+        for number, (kind, pattern, group, shortest, whole) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
     )
@@ -68,6 +68,12 @@ def test_known_formats_are_found_with_their_places(spark):
     assert found == {**FORMATS, "bearer": "y" * 20, "url_password": "opensesame"}
 
 
+def test_an_assignment_spans_its_name_too_but_is_kept_by_the_length_of_its_value(spark):
+    text = "é😀 password = short API_Key': 'abcdef' token=token = abcdefgh"
+    spans = scan_secrets(frame(spark, [(1, text)])).first().spans
+    assert [(span.kind, text[span.start : span.end]) for span in spans] == [("assign", "API_Key': 'abcdef")]
+
+
 def test_index_gives_only_texts_that_meet_a_query(spark):
     docs = frame(spark, enumerate(["a Secret", "sec ret", "ecre sec ret", "pin", "", None]))
     found = candidate_documents(docs, [trigram_query("secret"), trigram_query("pin|secret")])
