@@ -14,7 +14,10 @@ A table takes one writer at a time.
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 from functools import reduce
+from itertools import pairwise
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +34,9 @@ FAN_IN = 8
 
 # A clustered table is sorted, and searched by the statistics of Parquet pages of at most so many rows.
 CLUSTER_PAGE_ROWS = 500
-# The wanted values are searched as at most so many ranges, parted at the widest gaps.
-MAX_RANGES = 128
+# The wanted values are searched as so many ranges, parted at the widest gaps. More ranges skip more pages, but their
+# longer filter makes each row that is read about so many times as costly.
+ROW_COST_BY_RANGES = {1: 1, 16: 2, 128: 8}
 
 _WRITE_FOLDERS = "[0-9]*-[0-9]*-????????"
 
@@ -161,9 +165,19 @@ class StoredTable:
 
 
 def _ranges_around(values: Sequence) -> list[tuple]:
+    """Ranges that hold all the sorted values: as many as make the rows within them cheapest to read."""
+    if not values:
+        return []
     by_gap = sorted(range(1, len(values)), key=lambda at: values[at] - values[at - 1], reverse=True)
-    cuts = sorted(by_gap[: MAX_RANGES - 1])
-    return [(values[start], values[end - 1]) for start, end in zip([0, *cuts], [*cuts, len(values)]) if start < end]
+
+    def parted(n_ranges: int) -> list[tuple]:
+        cuts = [0, *sorted(by_gap[: n_ranges - 1]), len(values)]
+        return [(values[start], values[end - 1]) for start, end in pairwise(cuts)]
+
+    def cost(n_ranges: int) -> int | timedelta:
+        return reduce(add, (high - low for low, high in parted(n_ranges))) * ROW_COST_BY_RANGES[n_ranges]
+
+    return parted(min(ROW_COST_BY_RANGES, key=cost))
 
 
 def _in_ranges(column: Column, ranges: Sequence[tuple]) -> Column:
