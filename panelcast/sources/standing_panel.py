@@ -101,7 +101,10 @@ class StandingPanel:
             self._relink(due)
 
     def _outdated_links(self, indicators: DataFrame, places: DataFrame, batch_no: int) -> DataFrame:
-        """The links as they should be, where they are not so, with the response and the batch behind each."""
+        """The links as they should be, where they are not so, with the response and the batch behind each.
+
+        ``may_alter_rows`` is false where a series has no records before or after, and stays held out or not.
+        """
         had, given = (F.struct(*_LINK).alias(name) for name in ("had", "given"))
         links = self.links.read().select("series_key", had, F.col("records_digest").alias("taken"))
         wanted = links.join(places.select("series_key", given), "series_key", "full")
@@ -109,12 +112,14 @@ class StandingPanel:
         newest = indicators.select("indicator_code", "response_id", "batch_no", "records_digest")
         due = wanted.join(newest, "indicator_code", "left").where("NOT (link <=> had AND records_digest <=> taken)")
         cause = f"if(link <=> had, batch_no, {batch_no}) AS batch_no"
-        return checkpoint(due.selectExpr("series_key", *_LINK, "records_digest", "response_id", cause))
+        effect = """coalesce(records_digest, taken) IS NOT NULL
+            OR (held_out IS TRUE) != (had.held_out IS TRUE) AS may_alter_rows"""
+        return checkpoint(due.selectExpr("series_key", *_LINK, "records_digest", "response_id", cause, effect))
 
     def _relink(self, due: DataFrame) -> None:
         """Log the changes, then make them, then note the links. Done again, each step replaces its own work."""
-        if self.rows.version():
-            with cached(re_enrich(self.rows.fetch(due), self._lookup(due))) as restated:
+        if self.rows.version() and not (affected := due.where("may_alter_rows")).isEmpty():
+            with cached(re_enrich(self.rows.fetch(affected), self._lookup(affected))) as restated:
                 if restated.count():
                     self.changes.update(_log_entries(restated, due, self.indicators.version()))
                     self._write(restated)

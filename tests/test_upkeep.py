@@ -161,3 +161,18 @@ def test_one_reading_or_one_response_reads_and_writes_a_small_part_of_the_panel(
         assert 0 < rows_scanned(spark, panel.rows.table.path, step) < 12_000
         assert spark.read.parquet(panel.rows.table.folders()[-1]).count() == n_written
     assert panel.rows.read().count() == 200_000
+
+
+def test_newly_listed_places_without_yearly_gdp_are_read_only_if_held_out(spark, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    panel = StandingPanel(spark, str(tmp_path))
+    panel.load(made_up.frame(spark, "readings", FEED))
+
+    def link(*places: dict) -> None:
+        panel.restate(empty_table(spark, "indicator_responses"), made_up.frame(spark, "places", list(places)))
+
+    assert rows_scanned(spark, panel.rows.table.path, lambda: link(PLACES[0], PLACES[2])) == 0
+    assert panel.links.read().count() == 2
+    for held_out in (True, False):
+        link(PLACES[1] | {"held_out": held_out})
+        assert rows_of(panel.rows.read().where("NOT in_combined").select("series_key")) == [("city",)] * 30 * held_out
