@@ -4,6 +4,7 @@ A series' rows cross into Python once. Its overlapping windows, twelve times the
 task. A packed row is bounded, because a panel series has at most one row per day.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from typing import Literal
 
@@ -20,8 +21,14 @@ from panelcast.kernels.series import Series
 from panelcast.operators.features import IS_COMPLETE, row_counts, with_training_status
 from panelcast.schema import FEATURES, N_INPUTS, TARGET, VALIDATION_PERCENT, WINDOW
 
+log = logging.getLogger(__name__)
+
 ScalerScope = Literal["all", "train"]
 
+# Spark's own limits suit narrow rows. A worker would get thousands of packed series at once, and hold them repeatedly.
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def pack_series(
     lagged: DataFrame,
@@ -81,7 +88,7 @@ def map_batches(
                 results = pa.RecordBatch.from_pylist(task(list(unpack(batch))), added_types)
             yield pa.RecordBatch.from_arrays([*batch.select(keep).columns, *results.columns], names)
 
-    return packed.mapInArrow(run, StructType([*(packed.schema[name] for name in keep), *added]))
+    return _in_small_batches(packed, run, StructType([*(packed.schema[name] for name in keep), *added]))
 
 
 def sum_over_series(packed: DataFrame, task: Callable[[Series], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
@@ -91,7 +98,8 @@ def sum_over_series(packed: DataFrame, task: Callable[[Series], np.ndarray], sha
         total = sum((task(series) for batch in batches for series in unpack(batch)), np.zeros(shape))
         yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
 
-    cells = packed.mapInArrow(run, "cell bigint, part double").groupBy("cell").agg(F.sum("part").alias("total"))
+    parts = _in_small_batches(packed, run, "cell bigint, part double")
+    cells = parts.groupBy("cell").agg(F.sum("part").alias("total"))
     found, total = cells.toArrow(), np.zeros(shape)
     total.flat[found["cell"].to_numpy()] = found["total"].to_numpy()
     return total
@@ -129,6 +137,14 @@ def unpack(batch: pa.RecordBatch) -> Iterator[Series]:
         yield Series(dict(zip(names, cells)))
 
 
+def _in_small_batches(packed: DataFrame, run: Callable, returns: StructType | str) -> DataFrame:
+    """``mapInArrow`` has no batch size of its own, so the session gets one unless the caller has chosen it."""
+    if (settings := packed.sparkSession.conf).get(BATCH_BYTES_SETTING, None) is None:
+        log.info("Setting %s for this session, as packed series are wide rows.", BATCH_BYTES_SETTING)
+        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return packed.mapInArrow(run, returns)
+
+
 def _cells(column: pa.Array) -> list:
     """A column's values; those of an array column as numpy views of one buffer."""
     if not is_list(column.type):
