@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelcast.functions.cleaning import series_bucket
+from panelcast.session import broadcast_if_small
 from panelcast.sources.store import StoredTable, replace_by
 
 
@@ -27,8 +28,11 @@ class KeyedTable:
         return self.table.read().drop("bucket")
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the keys that another table holds. Only the Parquet pages around them are read."""
+        """The rows of the keys that another table holds. Only the Parquet pages around them are read.
+
+        While the keys fit a broadcast, the other rows of those pages are dropped in the scan and never shuffled.
+        """
         if not self.table.exists():
             return self.read()
-        keys = wanted.select(self.key, series_bucket(self.key)).distinct()
+        keys = broadcast_if_small(wanted.select(self.key, series_bucket(self.key)).distinct())
         return self.table.read_around(keys, lambda update: update.join(keys, self.key, "semi")).drop("bucket")

@@ -2,9 +2,14 @@
 
 import pytest
 
+from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.store import StoredTable
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def ranges_searched(rows) -> int:
     return rows._jdf.queryExecution().analyzed().toString().count(" >= ")
 
@@ -20,3 +25,13 @@ def test_values_are_searched_as_many_ranges_only_if_that_skips_much(spark, tmp_p
     found = table.read_around(rows.where(wanted))
     assert ranges_searched(found) == n_ranges
     assert set(found.collect()) >= set(rows.where(wanted).collect())
+
+
+def test_fetched_keys_meet_the_rows_in_the_scan(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable(spark, str(tmp_path), "series_key string, id bigint")
+    rows = spark.range(3000).selectExpr("string(id % 1000) AS series_key", "id")
+    table.replace(rows)
+    found = table.fetch(rows.where("id % 4 = 0"))
+    assert "BroadcastHashJoin" in plan_of(found) and "hashpartitioning" not in plan_of(found)
+    assert sorted(row.id for row in found.collect()) == list(range(0, 3000, 4))
