@@ -1,8 +1,11 @@
 """A Python worker holds few packed series at a time, however many its task has."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from panelcast.operators.learners import Ridge, fit_series
 from panelcast.operators.series_tasks import map_batches, pack_series
+from panelcast.schema import FEATURES, TARGET
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -16,3 +19,23 @@ def test_a_batch_is_bounded_in_bytes_and_a_chosen_bound_holds(spark, settings, c
     sizes = map_batches(packed, lambda batch: [{"n": len(batch)}] * len(batch), ["id"], "n int").collect()
     assert [row.id for row in sizes] == list(range(1000))
     assert max(row.n for row in sizes) * 2500 * 8 < most_bytes
+
+
+def fitted_in_one_task(spark, n_series: int):
+    """Copies of one long series, fitted by a learner that refuses large batches."""
+
+    class Frugal(Ridge):
+        def fit_all(self, batch):
+            if sum(series.features.nbytes for series in batch) > 5 << 20:
+                raise MemoryError("too many series at once")
+            return list(map(self.fit, batch))
+
+    values = [f"rand({seed}) AS {name}" for seed, name in enumerate((TARGET, *FEATURES))]
+    lagged = spark.range(2000).selectExpr("'p' AS series_key", "DATE'2000-01-01' + int(id) AS obs_date", *values)
+    copies = pack_series(lagged).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(n_series))))
+    return fit_series(copies.withColumn("series_key", F.concat("series_key", "copy")).coalesce(1), Frugal())
+
+
+def test_training_takes_the_series_of_a_large_task_a_few_at_a_time(spark):
+    fitted = fitted_in_one_task(spark, 80).select("series_key", "forecast").collect()
+    assert dict(fitted) == pytest.approx({f"p{n}": fitted[0].forecast for n in range(1, 81)})
