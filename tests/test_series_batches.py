@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators.evaluation import forecast_bands
 from panelcast.operators.learners import Ridge, fit_series
 from panelcast.operators.series_tasks import map_batches, pack_series
 from panelcast.schema import FEATURES, TARGET
@@ -39,3 +40,8 @@ def fitted_in_one_task(spark, n_series: int):
 def test_training_takes_the_series_of_a_large_task_a_few_at_a_time(spark):
     fitted = fitted_in_one_task(spark, 80).select("series_key", "forecast").collect()
     assert dict(fitted) == pytest.approx({f"p{n}": fitted[0].forecast for n in range(1, 81)})
+
+
+def test_bands_do_not_depend_on_the_batch_that_a_series_falls_into(spark):
+    bands = forecast_bands(fitted_in_one_task(spark, 80)).drop("series_key", "forecast_date").collect()
+    assert list(map(tuple, bands)) == [pytest.approx(tuple(bands[0]))] * 80
