@@ -1,9 +1,14 @@
 """Reading many keys of a clustered table costs no more than a plain scan."""
 
+from datetime import date
+
 import pytest
 
+from panelcast.functions.cleaning import series_bucket
 from panelcast.sources.keyed_table import KeyedTable
+from panelcast.sources.panel_table import PanelTable
 from panelcast.sources.store import StoredTable
+from tests import made_up
 
 
 def plan_of(rows) -> str:
@@ -35,3 +40,10 @@ def test_fetched_keys_meet_the_rows_in_the_scan(spark, tmp_path, settings):
     found = table.fetch(rows.where("id % 4 = 0"))
     assert "BroadcastHashJoin" in plan_of(found) and "hashpartitioning" not in plan_of(found)
     assert sorted(row.id for row in found.collect()) == list(range(0, 3000, 4))
+
+
+def test_a_batch_that_touches_every_series_reads_the_panel_as_one_range(spark, tmp_path):
+    panel = PanelTable(spark, str(tmp_path))
+    panel.merge(made_up.frame(spark, "readings", [made_up.reading(f"p{n}", date(2000, 1, 31)) for n in range(500)]), 1)
+    found = panel.read_series(panel.read().select("series_key", series_bucket()))
+    assert ranges_searched(found) == 1 and found.count() == 500
