@@ -1,6 +1,7 @@
 """Jobs on landed panel CSV files."""
 
 import logging
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +84,7 @@ def split_combined_file(
     checked, index, counts = (StoredTable(spark, f"{out_dir}/{name}", ddl) for name, ddl in _SPLIT_OUTPUTS.items())
     outputs = PanelOutputs(spark, out_dir)
 
+    @cache
     def outcomes() -> DataFrame:
         return panel_files.line_outcomes(checked.read(), load(spark, outputs.panel.path))
 

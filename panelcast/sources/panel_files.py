@@ -21,7 +21,7 @@ from panelcast.functions.csv_text import (
 from panelcast.operators.latest import newest
 from panelcast.operators.panel import PANEL_KEY
 from panelcast.schema import MEASURES, PANEL_DDL
-from panelcast.session import use_all_cores
+from panelcast.session import broadcast_if_small, use_all_cores
 from panelcast.sources.split_files import SplitFiles
 
 FILE_SUFFIX = "_timeseries.csv"
@@ -141,13 +141,18 @@ def last_lines(lines: DataFrame) -> DataFrame:
 def line_outcomes(lines: DataFrame, current: DataFrame) -> DataFrame:
     """The parsed lines of one file, each with its ``outcome``, given those that :func:`last_lines` has kept.
 
-    They meet by line number, so a date that is restated without end is no hot key.
+    They meet by line number, so a date that is restated without end is no hot key. The kept numbers travel as bitmaps,
+    a bit for each line, and the lines are shuffled only if even those are too large to broadcast.
     """
-    outcome = """CASE
+    block, place = F.bitmap_bucket_number("line_no").alias("block"), "bitmap_bit_position(line_no)"
+    by_block = current.select(block, "line_no").repartition("block").groupBy("block")
+    bitmaps = broadcast_if_small(by_block.agg(F.expr(f"bitmap_construct_agg({place}) AS kept")))
+    own_byte = f"int(conv(hex(substr(kept, int({place} DIV 8) + 1, 1)), 16, 10))"
+    outcome = f"""CASE
         WHEN line_text = '' THEN 'empty'
-        ELSE coalesce(reason, if(is_current, 'current', 'superseded'))
+        ELSE coalesce(reason, if(bit_get({own_byte}, int({place} % 8)) = 1, 'current', 'superseded'))
     END"""
-    marked = lines.join(current.selectExpr("line_no", "true AS is_current"), "line_no", "left")
+    marked = lines.select("*", block).join(bitmaps, "block", "left")
     values = (F.when(F.isnull("reason"), F.col(name)).alias(name) for name in (*PANEL_KEY, *MEASURES))
     keyed = marked.withColumn("series_key", series_key("country"))
     return keyed.select("line_no", F.expr(outcome).alias("outcome"), *values)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelcast import session
 from panelcast.plans import landed_files, loading
 from panelcast.plans.inputs import read_panel
+from panelcast.schema import MEASURES
 from panelcast.sources import files, panel_files
 from panelcast.sources.split_files import SplitFiles
 from panelcast.sources.store import load
@@ -89,6 +90,18 @@ def test_a_combined_file_is_accounted_for_split_once_and_again_when_it_changes(s
     assert rows_of(split()["line_no", "series_key"]) == [(2, "oak")] and load(spark, f"{out}/series_files").count() == 1
 
 
+def test_lines_learn_their_outcome_without_being_shuffled(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = "'Ash' AS country", "string(NULL) AS line_text", "string(NULL) AS reason"
+    values = "DATE'2000-01-31' AS obs_date", *(f"1D AS {name}" for name in MEASURES)
+    lines = spark.range(2, 100_000).selectExpr("id AS line_no", *texts, *values)
+    kept = [2, 8, 9, *range(120, 140), 32_767, 32_768, 32_769, 65_536, 99_999]
+    outcomes = panel_files.line_outcomes(lines, lines.where(F.col("line_no").isin(kept)))
+    assert "hashpartitioning" not in outcomes._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.line_no for row in outcomes.where("outcome = 'current'").collect()) == kept
+    assert outcomes.where("outcome = 'superseded'").count() == lines.count() - len(kept)
+
+
 def test_a_missing_combined_file_is_named_and_nothing_is_written(spark, tmp_path, caplog):
     assert landed_files.split_combined_file(spark, "unused", f"{tmp_path}/gone.csv", str(tmp_path)).isEmpty()
     assert "gone.csv" in caplog.text and not files_in(tmp_path)
