@@ -112,7 +112,7 @@ def score_documents(docs: DataFrame, is_training: Column, training: Training = T
     rare = encoded.select("row_id", F.explode("rare").alias("word")).join(counts.hint("shuffle_hash"), "word")
     rare = rare.groupBy("row_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
     scored = encoded.drop("rare").mapInArrow(
-        partial(_score, per_worker(spark, lambda: (model, np.log(masses)))),
+        partial(_score, per_worker(spark, lambda: (model.copy(), np.log(masses)))),
         "doc_id long, held_out boolean, n_known long, log_counts double, row_id long, n_tokens long, log_rest double",
     )
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
@@ -212,7 +212,7 @@ def _train(encoded: DataFrame, model: MaxEnt, n_tokens: int, training: Training)
 
 def _descend(tree: Callable, current: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How one shard changes the weights, in half precision."""
-    model, n_tokens = MaxEnt(tree(), current.value.copy()), 0
+    model, n_tokens = MaxEnt(tree(), current.value).copy(), 0
     for batch in by_bytes(batches, column="tokens"):
         tokens, lengths = _tokens(batch["tokens"])
         model.descend(tokens, lengths)

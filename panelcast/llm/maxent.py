@@ -7,6 +7,7 @@ by hashing the feature with the class, so a token touches few rows however large
 
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ N_GRAM_FEATURES = 2
 
 _LEAF_MASK = (1 << LEAF_BITS) - 1
 _NO_MEMBER = -1e4
+_HUGE_PAGE_BYTES = 2 << 20
 _GOLDEN = np.uint32(0x9E3779B1)
 _KINDS = np.arange(1, 6, dtype=np.uint32) * _GOLDEN
 
@@ -101,6 +103,10 @@ class MaxEnt(NamedTuple):
         """The model that ignores context and gives each leaf its share of the mass."""
         return cls(tree, np.zeros((1 << hash_bits, WIDTH), np.float32))
 
+    def copy(self) -> "MaxEnt":
+        """A model with weights of its own, laid out in memory for fast lookups of single rows."""
+        return MaxEnt(self.tree._replace(prior=_aligned(self.tree.prior)), _aligned(self.weights))
+
     def features(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each token of consecutive texts, a column of 32-bit features. Before a text stands token 0, an end.
 
@@ -125,19 +131,21 @@ class MaxEnt(NamedTuple):
 
         A batch takes tokens at even steps through all the texts, so that no single text pulls it its way.
         """
-        features, n_batches = self.features(tokens, lengths), -(-len(tokens) // BATCH_TOKENS)
+        # A token lies beside its features, so that a batch fetches them from memory together.
+        table = np.column_stack((tokens.astype(np.uint32), *self.features(tokens, lengths)))
         # Scattering costs by the element, so neighbouring weights are added in pairs, as complex numbers.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)[:, None]
+        pairs, n_batches = self.weights.view(np.complex64).T, -(-len(tokens) // BATCH_TOKENS)
         for first in range(n_batches):
-            own_tokens, own_features = tokens[first::n_batches].copy(), features[:, first::n_batches].copy()
-            sharers = np.cumsum([np.bincount(slots).take(slots) for slots in own_features >> 20], axis=0)
-            for owners, rows, odds, totals, chosen in self._softmaxes(own_tokens, own_features):
+            batch = table[first::n_batches].T.copy()
+            sharers = list(accumulate(np.bincount(slots).take(slots) for slots in (batch[1:] >> 20).astype(np.int64)))
+            for owners, rows, odds, totals, chosen in self._softmaxes(batch[0], batch[1:]):
                 odds.ravel()[chosen] -= totals
                 rates = np.minimum(LEARNING_RATE, MAX_JOINT_RATE / sharers[len(rows) - 1], dtype=np.float32)
                 scales = (-rates.take(owners) / totals).astype(np.complex64)
-                steps = np.multiply(odds.view(np.complex64).T, scales, order="C").ravel()
-                for own in rows * len(columns):
-                    np.add.at(pairs, (own + columns).ravel(), steps)
+                steps = np.multiply(odds.view(np.complex64).T, scales, order="C")
+                for own in rows:
+                    for column, step in zip(pairs, steps):
+                        np.add.at(column, own, step)
 
     def _softmaxes(self, tokens: np.ndarray, features: np.ndarray) -> Iterator[tuple]:
         """The choices of families, then of words: their tokens, rows of weights, odds, sums of odds and true places."""
@@ -156,6 +164,14 @@ class MaxEnt(NamedTuple):
             yield owners, rows, odds, odds @ np.ones(WIDTH, np.float32), chosen
 
 
+def _aligned(rows: np.ndarray) -> np.ndarray:
+    """A copy that starts on a huge page, so that it takes few pages and no row straddles two cache lines."""
+    room = np.empty(rows.nbytes + 2 * _HUGE_PAGE_BYTES, np.uint8)
+    copy = np.ndarray(rows.shape, rows.dtype, room, offset=-room.ctypes.data % _HUGE_PAGE_BYTES)
+    copy[:] = rows
+    return copy
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = values * _GOLDEN
     return (values ^ values >> 15) * _GOLDEN

@@ -132,5 +132,16 @@ def test_probabilities_add_up_to_one_and_skip_features_count():
     assert last.sum() == pytest.approx(1, abs=1e-4) and last.argmax() == 42
 
 
+def test_a_working_copy_has_aligned_rows_of_its_own_and_learns_the_same():
+    tokens, lengths = np.random.default_rng(0).integers(0, 300, 9000), np.full(90, 100)
+    model = MaxEnt.untrained(ClassTree.grow(1 + np.bincount(tokens), np.arange(300) % 17), hash_bits=12)
+    copy = model.copy()
+    assert copy.weights.ctypes.data % 64 == copy.tree.prior.ctypes.data % 64 == 0
+    copy.descend(tokens, lengths)
+    assert copy.weights.any() and not model.weights.any()
+    model.descend(tokens, lengths)
+    assert np.array_equal(copy.weights, model.weights)
+
+
 def test_no_documents_give_no_rows(spark, empty_dir):
     assert language_model_scores(spark, empty_dir).collect() == []
