@@ -5,6 +5,8 @@ row per calendar day, however large the feed grows. Every window or aggregate "p
 library runs on the panel and relies on that bound.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ from panelcast.schema import MEASURES
 
 PANEL_KEY = ["series_key", "obs_date"]
 
+_HAS_KEY = "obs_date IS NOT NULL AND country != ''"
+
 
 def keyed_reports(readings: DataFrame) -> DataFrame:
     """The readings that have a date and a name, under their series key, with non-finite measures as null."""
-    return readings.where("obs_date IS NOT NULL AND country != ''").select(
+    return readings.where(_HAS_KEY).select(
         series_key("country").alias("series_key"),
         "obs_date",
         "report_id",
@@ -27,14 +31,23 @@ def keyed_reports(readings: DataFrame) -> DataFrame:
     )
 
 
+def reported_series(readings: DataFrame) -> DataFrame:
+    """The distinct ``series_key`` of :func:`keyed_reports`, made once per spelling of a name and not per reading."""
+    names = readings.where(_HAS_KEY).select("country").distinct()
+    return names.select(series_key("country").alias("series_key")).distinct()
+
+
 def report_groups(reports: DataFrame) -> OrderedGroups:
     """How to split the series of raw reports. Unlike a panel's, they can be too long for one task of a join."""
     return OrderedGroups(reports, "series_key", ["report_id"])
 
 
-def current_reports(reports: DataFrame) -> DataFrame:
-    """The report that holds for each series and date: the last received, then the highest id. It wins whole."""
-    return newest(reports, PANEL_KEY, ["received_at", "report_id"])
+def current_reports(reports: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
+    """The report that holds for each series and date: the last received, then the highest id. It wins whole.
+
+    The sort that ranks them also leaves each task's rows ``sorted_by`` columns that follow from series and date.
+    """
+    return newest(reports, [*sorted_by, *PANEL_KEY], ["received_at", "report_id"])
 
 
 def to_panel(readings: DataFrame) -> DataFrame:

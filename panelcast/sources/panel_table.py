@@ -34,7 +34,8 @@ class PanelTable:
     def merge(self, readings: DataFrame, batch_no: int, version: int | None = None) -> None:
         """Merge in a batch of raw readings. For ``version`` see :meth:`StoredTable.update`."""
         batch = [F.lit(batch_no).alias(name) for name in ("first_batch", "last_batch")]
-        self.table.update(current_reports(keyed_reports(readings)).select("*", *batch, series_bucket()), version)
+        reports = keyed_reports(readings).select("*", series_bucket())
+        self.table.update(current_reports(reports, sorted_by=["bucket"]).select("*", *batch), version)
 
     def read(self) -> DataFrame:
         """The current panel."""

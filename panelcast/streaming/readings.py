@@ -6,9 +6,9 @@ from panelcast.functions.cleaning import series_bucket
 from panelcast.operators.enrich import enrich_for_models, enrich_gdp
 from panelcast.operators.features import add_lags, latest_windows
 from panelcast.operators.inference import forecast_next_month
-from panelcast.operators.panel import keyed_reports, report_groups
+from panelcast.operators.panel import keyed_reports, report_groups, reported_series
 from panelcast.plans.inputs import read_indicator_lookup, read_pairs_for_feed
-from panelcast.session import checkpoint, output_folder
+from panelcast.session import broadcast_if_small, checkpoint, output_folder
 from panelcast.sources.panel_table import PanelTable
 from panelcast.sources.store import StoredTable, replace_by
 from panelcast.streaming.runner import catch_up, first_arrivals
@@ -81,7 +81,7 @@ class NextMonthForecasts:
     def update(self, batch: DataFrame, version: int) -> None:
         """Merge the batch, then replace the forecasts of its series from their whole stored history."""
         self.panel.merge(batch, batch_no=version, version=version)
-        touched = checkpoint(keyed_reports(batch).select("series_key", series_bucket()).distinct())
+        touched = broadcast_if_small(reported_series(batch).select("series_key", series_bucket()))
         pairs = self.pairs.read_around(touched).join(touched, "series_key", "semi")
         rows, pairs = enrich_for_models(self.panel.read_series(touched), pairs)
         forecasts = forecast_next_month(latest_windows(add_lags(rows)), pairs)

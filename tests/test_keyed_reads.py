@@ -1,13 +1,16 @@
 """Reading many keys of a clustered table costs no more than a plain scan."""
 
+import re
 from datetime import date
 
 import pytest
 
 from panelcast.functions.cleaning import series_bucket
+from panelcast.plans.inputs import read_saved_pairs
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.panel_table import PanelTable
 from panelcast.sources.store import StoredTable
+from panelcast.streaming.readings import NextMonthForecasts
 from tests import made_up
 
 
@@ -47,3 +50,35 @@ def test_a_batch_that_touches_every_series_reads_the_panel_as_one_range(spark, t
     panel.merge(made_up.frame(spark, "readings", [made_up.reading(f"p{n}", date(2000, 1, 31)) for n in range(500)]), 1)
     found = panel.read_series(panel.read().select("series_key", series_bucket()))
     assert ranges_searched(found) == 1 and found.count() == 500
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict:
+    """The rows that were last written to each stored table, by its name."""
+    write, by_name = StoredTable._write, {}
+
+    def note_and_write(table, rows, *versions):
+        by_name[table.path.rpartition("/")[2]] = rows
+        write(table, rows, *versions)
+
+    monkeypatch.setattr(StoredTable, "_write", note_and_write)
+    return by_name
+
+
+def test_one_sort_both_ranks_a_batch_and_clusters_it(spark, tmp_path, written):
+    panel, restated = PanelTable(spark, f"{tmp_path}/panel"), made_up.series("A", 3) + made_up.series("a", 3)
+    panel.merge(made_up.frame(spark, "readings", restated), 1)
+    assert sorted(row.report_id for row in panel.read().collect()) == [row["report_id"] for row in restated[3:]]
+    after_shuffle, before_shuffle = plan_of(written["panel"].sortWithinPartitions("bucket")).split("Exchange ")
+    assert re.search("WindowGroupLimit .* Partial", before_shuffle)
+    assert after_shuffle.count("Sort ") == 1
+
+
+def test_the_forecast_stream_finds_the_touched_series_without_a_sort(spark, tmp_path, settings, written):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    saves = {"saved_models": [made_up.network("new_a")], "saved_scalers": [made_up.scaler("new_a")]}
+    job = NextMonthForecasts(spark, str(tmp_path), read_saved_pairs(spark, made_up.land(tmp_path / "in", **saves)))
+    rows = made_up.series("New A", 12) + made_up.series("NEW_A", 12, start=12) + [made_up.reading("B", None)]
+    job.update(made_up.frame(spark, "readings", rows), 1)
+    assert [(row.series_key, row.forecast_date) for row in job.read().collect()] == [("new_a", made_up.month_end(24))]
+    assert not re.search("SortMergeJoin .* LeftSemi", plan_of(written["forecasts"]))
