@@ -1,5 +1,7 @@
 """Networks trained in a stack, against the same networks trained alone."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -63,6 +65,29 @@ def test_company_changes_no_bit(shape):
     assert trained(LENGTHS, 1) == trained(LENGTHS, 8) == trained(LENGTHS[::-1], 3)[::-1]
 
 
+def test_a_gradient_allocates_far_less_than_a_copy_of_the_weights():
+    trainees, backpropagation = [trainee(n_fit, FULL) for n_fit in range(40, 48)], Backpropagation(FULL, 8)
+    weights, batches = np.vstack([own.start.weights for own in trainees]), [next(own.batches) for own in trainees]
+    tracemalloc.start()
+    try:
+        backpropagation.gradients(weights, batches)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < weights.nbytes / 2
+
+
+@pytest.mark.parametrize("n_fit", [1, 16, 17, 256, 257, 600])
+def test_batches_are_those_that_are_drawn_one_by_one(n_fit):
+    part, rng = Sequences(np.arange(n_fit * 84.0).reshape(-1, 12, 7), np.arange(n_fit)), np.random.default_rng(0)
+    batches = shuffled_batches(part, np.random.default_rng(0), size=16, units=5, dropout=0.2)
+    for _ in range(2):
+        epoch = np.split(rng.permutation(n_fit), range(16, n_fit, 16))
+        for chosen, batch in zip(epoch, batches):
+            keep = (rng.random((5, len(chosen))) >= 0.2) * 1.25
+            assert all(map(np.array_equal, batch, (part.windows[chosen], chosen, keep, chosen is epoch[-1])))
+
+
 def test_overflow_spoils_neither_a_neighbour_nor_the_next_in_its_slot():
     with np.errstate(all="ignore"):
         trainees = [trainee(16, magnitude=1e200), *map(trainee, LENGTHS)]
